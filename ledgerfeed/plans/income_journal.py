@@ -7,6 +7,10 @@ pays them); post surpluses, deficits, income offsets and refund payouts; split
 VAT per posting; sum per cashup and posting key; code accounts; number and
 describe the rows.
 
+The session membership, the offsets the run touches and the repaired lines
+it needs are written to the shared checkpoint folder once each, since every
+later step reads them.
+
 Only the lines a run needs are read in full: the session lines (pruned by the
 window's time bounds at the scan), the charges their payments apply to, and the
 credits behind refunds.  Those sets are semi-joins, so the ledger history is
@@ -21,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfeed.session import materialize
 from ledgerfeed.operators import attributes, income, postings, repair, selection, sessions, submissions
 from ledgerfeed.sources.ledger import Ledger
 from ledgerfeed.sources.settings import Defaults, load_defaults
@@ -95,6 +100,7 @@ def run_income(
     assigned = sessions.session_lines(
         selection.distinct_lines(till).select("line_id", "register_id", "posted_at"), cashups, selected
     ).select("line_id", "cashup_id")
+    assigned = materialize(assigned)
 
     # lines the run needs: session lines, the charges their payments apply to,
     # and the credits behind payouts together with those credits' charges
@@ -112,10 +118,12 @@ def run_income(
         .unionByName(origin_links.select(F.col("debit_id").alias("line_id")))
         .distinct()
     )
-    repaired = repair.repair_subset(raw, needed, ledger.staff_members, offsets)
+    links = materialize(
+        income_links.unionByName(payout_links).unionByName(origin_links).dropDuplicates(["offset_id"])
+    )
+    repaired = materialize(repair.repair_subset(raw, needed, ledger.staff_members, offsets))
     session = repaired.join(assigned, "line_id")
 
-    links = income_links.unionByName(payout_links).unionByName(origin_links).dropDuplicates(["offset_id"])
     posted = postings.all_postings(session, links, repaired, marker, carry=["cashup_id"])
     split = income.split_vat(posted, ledger.attribute_values, defaults)
     summary = income.summarize_income(split)
