@@ -154,7 +154,7 @@ def submission_history(ledger: DataFrame) -> DataFrame:
         bucket_order=[F.col("_day").desc_nulls_last()],
         row_order=[F.col("submitted_at").desc_nulls_last(), F.col("entry_id").desc()],
     )
-    return numbered.withColumn("position", F.col("position").cast("int")).drop("_day")
+    return numbered.select(*ledger.columns, F.col("position").cast("int").alias("position"))
 
 
 def runs_status(runs: DataFrame) -> DataFrame:
