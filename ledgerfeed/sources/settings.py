@@ -117,7 +117,7 @@ def fund_mapping_wide(settings: DataFrame) -> DataFrame:
     )
 
 
-def _vendor_rows(settings: DataFrame, key: str, column: str) -> DataFrame:
+def vendor_rows(settings: DataFrame, key: str, column: str) -> DataFrame:
     return _parsed(settings, key, VENDOR_MAP_TYPE).select(F.explode("m").alias("vendor_key", column))
 
 
@@ -127,8 +127,8 @@ def vendor_mapping_rows(settings: DataFrame) -> DataFrame:
     Columns: vendor_id (key text read as an integer), vendor_key, supplier_number,
     contract_number.  A malformed mapping contributes nothing.
     """
-    suppliers = _vendor_rows(settings, "vendor_supplier_mappings", "supplier_number")
-    contracts = _vendor_rows(settings, "vendor_contract_mappings", "contract_number")
+    suppliers = vendor_rows(settings, "vendor_supplier_mappings", "supplier_number")
+    contracts = vendor_rows(settings, "vendor_contract_mappings", "contract_number")
     both = suppliers.join(contracts, "vendor_key", "full_outer")
     return both.select(
         F.expr("try_cast(vendor_key AS BIGINT)").alias("vendor_id"),
