@@ -107,12 +107,13 @@ class ExportResult:
     status: str = "success"
 
 
-def _selected_keys(ledger: Ledger, defaults: Defaults, kind: str, start, end) -> tuple[DataFrame, DataFrame]:
+def _selected_keys(ledger: Ledger, defaults: Defaults, kind: str, start, end,
+                   only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     if kind == INCOME:
-        run = income_plan.run_income(ledger, defaults, start, end, exclude=True)
+        run = income_plan.run_income(ledger, defaults, start, end, exclude=True, only=only)
         keys = run.selected.select(F.col("cashup_id").cast("string").alias("record_key"))
         return run.journal, keys
-    run = invoice_plan.run_invoices(ledger, defaults, start, end, exclude=True)
+    run = invoice_plan.run_invoices(ledger, defaults, start, end, exclude=True, only=only)
     keys = run.invoices.select(F.col("invoice_number").alias("record_key"))
     return run.records, keys
 
@@ -127,6 +128,7 @@ def export_incremental(
     submitted_by: str = "cron",
     defaults: Defaults | None = None,
     ledger_out: str | None = None,
+    only: dict[str, DataFrame] | None = None,
 ) -> ExportResult:
     """Export the unsent records of each kind, then mark them sent and log the run.
 
@@ -134,7 +136,8 @@ def export_incremental(
     the new export ledger to ``ledger_out`` (default ``out_dir/ledger/<run>``,
     a path never read by this run) and the run row is appended to
     ``out_dir/runs``.  Every selected cashup is marked, even one without journal
-    rows, unless the whole feed is empty.
+    rows, unless the whole feed is empty.  ``only`` maps a kind to the ids
+    (cashup_id or invoice_id) it may export.
     """
     spark = ledger.spark
     defaults = defaults or load_defaults(ledger.plugin_settings)
@@ -143,7 +146,7 @@ def export_incremental(
     current = ledger.export_ledger
     try:
         for kind in kinds:
-            feed, keys = _selected_keys(ledger, defaults, kind, start, end)
+            feed, keys = _selected_keys(ledger, defaults, kind, start, end, (only or {}).get(kind))
             keys_path = os.path.join(out_dir, "selected", kind, f"run={run_id}")
             keys.write.mode("overwrite").parquet(keys_path)
             saved = spark.read.parquet(keys_path)

@@ -81,14 +81,21 @@ def run_income(
     end=None,
     exclude: bool = True,
     prune_by_time: bool = True,
+    only: DataFrame | None = None,
 ) -> IncomeRun:
-    """Build every table of one income run (lazy, apart from the time bounds)."""
+    """Build every table of one income run (lazy, apart from the time bounds).
+
+    ``only`` (column ``cashup_id``) further restricts the cashups, as when a
+    stream of closings drives the export.
+    """
     defaults = defaults or load_defaults(ledger.plugin_settings)
     marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
     raw = ledger.account_lines
     offsets = ledger.account_offsets
     cashups = ledger.cashups
     selected = select_cashups(ledger, start, end, exclude)
+    if only is not None:
+        selected = selected.join(only.select("cashup_id").distinct(), "cashup_id", "left_semi")
 
     till = raw.where(F.col("register_id").isNotNull())
     if prune_by_time:

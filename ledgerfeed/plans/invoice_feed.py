@@ -62,9 +62,13 @@ def build_lines(ledger: Ledger, chosen: DataFrame, defaults: Defaults) -> tuple[
     return coded, priced_orders, priced_adj
 
 
-def run_invoices(ledger: Ledger, defaults: Defaults | None = None, start=None, end=None, exclude: bool = True) -> InvoiceRun:
+def run_invoices(ledger: Ledger, defaults: Defaults | None = None, start=None, end=None, exclude: bool = True,
+                 only: DataFrame | None = None) -> InvoiceRun:
+    """Build every table of one invoice run; ``only`` (invoice_id) restricts the invoices."""
     defaults = defaults or load_defaults(ledger.plugin_settings)
     chosen = select_invoices(ledger, start, end, exclude)
+    if only is not None:
+        chosen = chosen.join(only.select("invoice_id").distinct(), "invoice_id", "left_semi")
     lines, priced_orders, priced_adj = build_lines(ledger, chosen, defaults)
     numbers = chosen.select("invoice_id", "invoice_number")
     lines = lines.join(numbers, "invoice_id")

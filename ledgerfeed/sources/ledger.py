@@ -45,6 +45,12 @@ class Ledger:
     location: str
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def with_table(self, name: str, df: DataFrame) -> "Ledger":
+        """A copy of this ledger that reads ``name`` from ``df`` instead."""
+        copy = Ledger(self.spark, self.location, dict(self._cache))
+        copy._cache[name] = df
+        return copy
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.location, name)

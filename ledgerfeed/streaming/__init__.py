@@ -1,0 +1 @@
+"""Structured Streaming jobs: the export driven by arriving records, and the ledger ingest."""
