@@ -19,6 +19,7 @@ from ledgerfeed.jobs.common import (
 )
 from ledgerfeed.operators import attributes, income, postings, repair, selection, sessions
 from ledgerfeed.plans.income_journal import income_journal
+from ledgerfeed.session import materialize
 from ledgerfeed.sources.schemas import MONEY
 
 # --------------------------------------------------------------------------
@@ -301,11 +302,20 @@ def all_postings_job(spark: SparkSession, location: str) -> DataFrame:
 # VAT split and sums
 
 
-def _split_postings(ledger, defaults) -> DataFrame:
+def sessioned_lines(ledger) -> DataFrame:
+    """Distinct lines with their cashup (NULL off the till), written once.
+
+    Every posting rule and lookup reads this one table, so the ledger is
+    de-duplicated and assigned to sessions a single time per job.
+    """
+    return materialize(sessions.assign_cashup_session(lines_of(ledger), ledger.cashups), "sessioned-lines")
+
+
+def _split_postings(ledger, defaults, lines: DataFrame | None = None) -> DataFrame:
     """Income postings of every session (stored branches), VAT split."""
     marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
-    lines = lines_of(ledger)
-    assigned = sessions.assign_cashup_session(lines, ledger.cashups).where(F.col("cashup_id").isNotNull())
+    lines = sessioned_lines(ledger) if lines is None else lines
+    assigned = lines.where(F.col("cashup_id").isNotNull())
     posted = postings.all_postings(assigned, ledger.account_offsets, lines, marker, carry=["cashup_id"])
     return income.split_vat(posted, ledger.attribute_values, defaults)
 
@@ -396,12 +406,12 @@ def reconcile_cashups_job(spark: SparkSession, location: str) -> DataFrame:
     """
     ledger, defaults = open_ledger(spark, location)
     marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
-    split = _split_postings(ledger, defaults)
+    lines = sessioned_lines(ledger)
+    split = _split_postings(ledger, defaults, lines)
     journal = income.summarize_income(split).groupBy("cashup_id").agg(
         F.sum(F.col("net") + F.col("vat")).cast("decimal(18,2)").alias("journal_total")
     )
-    lines = lines_of(ledger)
-    assigned = sessions.assign_cashup_session(lines, ledger.cashups).where(F.col("cashup_id").isNotNull())
+    assigned = lines.where(F.col("cashup_id").isNotNull())
     posting_lines = assigned.where(
         selection.income_condition(marker)
         | selection.payout_condition()

@@ -90,13 +90,28 @@ def run_income(
     """
     defaults = defaults or load_defaults(ledger.plugin_settings)
     marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
-    raw = ledger.account_lines
-    offsets = ledger.account_offsets
-    cashups = ledger.cashups
     selected = select_cashups(ledger, start, end, exclude)
     if only is not None:
         selected = selected.join(only.select("cashup_id").distinct(), "cashup_id", "left_semi")
 
+    if start is None and end is None and only is None:
+        session, posted = _whole_history_postings(ledger, selected, marker)
+    else:
+        session, posted = _window_postings(ledger, selected, marker, prune_by_time)
+    split = income.split_vat(posted, ledger.attribute_values, defaults)
+    summary = income.summarize_income(split)
+    numbered = income.number_journal_rows(summary, selected)
+    described = income.describe_journal_rows(numbered)
+    coded = attributes.resolve_income_accounts(described, ledger.attribute_values, defaults)
+    journal = income.journal_fields(coded)
+    return IncomeRun(selected, session, posted, split, summary, journal)
+
+
+def _window_postings(ledger: Ledger, selected: DataFrame, marker: str, prune_by_time: bool):
+    """Postings of a window's cashups, reading only the lines the window needs."""
+    raw = ledger.account_lines
+    offsets = ledger.account_offsets
+    cashups = ledger.cashups
     till = raw.where(F.col("register_id").isNotNull())
     if prune_by_time:
         lo, hi = session_time_bounds(cashups, selected)
@@ -132,13 +147,23 @@ def run_income(
     session = repaired.join(assigned, "line_id")
 
     posted = postings.all_postings(session, links, repaired, marker, carry=["cashup_id"])
-    split = income.split_vat(posted, ledger.attribute_values, defaults)
-    summary = income.summarize_income(split)
-    numbered = income.number_journal_rows(summary, selected)
-    described = income.describe_journal_rows(numbered)
-    coded = attributes.resolve_income_accounts(described, ledger.attribute_values, defaults)
-    journal = income.journal_fields(coded)
-    return IncomeRun(selected, session, posted, split, summary, journal)
+    return session, posted
+
+
+def _whole_history_postings(ledger: Ledger, selected: DataFrame, marker: str):
+    """Postings of every selected cashup when no window bounds the run.
+
+    The whole ledger is needed anyway, so it is de-duplicated, repaired and
+    assigned to sessions once, written, and read by every later step.
+    """
+    # the repair reads the lines three times (debits, credits, the result), so
+    # the de-duplicated ledger is written first and re-read cheaply
+    lines = materialize(selection.distinct_lines(ledger.account_lines), "distinct-lines")
+    repaired = repair.repair_branches(lines, ledger.staff_members, ledger.account_offsets)
+    prepared = materialize(sessions.assign_cashup_session(repaired, ledger.cashups), "journal-lines")
+    session = prepared.where(F.col("cashup_id").isNotNull()).join(selected.select("cashup_id"), "cashup_id", "left_semi")
+    posted = postings.all_postings(session, ledger.account_offsets, prepared, marker, carry=["cashup_id"])
+    return session, posted
 
 
 def income_journal(ledger: Ledger, defaults: Defaults | None = None, start=None, end=None, exclude: bool = True) -> DataFrame:

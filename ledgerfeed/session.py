@@ -69,11 +69,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+def materialize(df, name: str = "step"):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Cuts the lineage of a table that several later steps read, so the plan
-    stays small and a lost executor never recomputes the steps before it.
+    Cuts the lineage of a table that several later steps read: the plan stays
+    small, the rows are computed once, and a lost executor re-reads the written
+    files instead of recomputing the steps before them.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
