@@ -29,7 +29,7 @@ def known_branches(ledger: Ledger) -> DataFrame:
     )
 
 
-# SQL building blocks shared by the reference statements (DuckDB dialect).
+# SQL building blocks shared by the statements that state the jobs' results (DuckDB dialect).
 DISTINCT_LINES_SQL = "SELECT DISTINCT * FROM account_lines"
 
 INCOME_CONDITION_SQL = """

@@ -84,7 +84,7 @@ def order_ref(note: Column) -> Column:
 def place_adjustments(adjustments: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Classify adjustments as general, linked (to an order on its invoice) or orphan.
 
-    The reference matches as text, so ``Order #007`` is not order 7.
+    The match is on text, so ``Order #007`` is not order 7.
     """
     refs = adjustments.withColumn("ref", order_ref(F.col("note")))
     orders = order_lines.select(

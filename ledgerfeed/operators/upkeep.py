@@ -1,4 +1,4 @@
-"""Upkeep of the reference tables: settings, attributes, charge types, tills, vendors.
+"""Upkeep of the lookup tables: settings, attributes, charge types, tills, vendors.
 
 Parquet tables cannot be updated in place, so every step returns the new table
 as a DataFrame, and applying a step twice gives the same table as applying it

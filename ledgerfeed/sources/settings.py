@@ -52,7 +52,7 @@ class Defaults:
 
     @property
     def amounts_include_tax(self) -> bool:
-        """Perl truth of the setting: NULL, '' and '0' are false."""
+        """Truth of the setting as the host reads it: NULL, '' and '0' are false."""
         return self.adjustments_include_tax not in (None, "", "0")
 
     def replace(self, **changes) -> "Defaults":
