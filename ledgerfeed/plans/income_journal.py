@@ -99,7 +99,9 @@ def run_income(
     else:
         session, posted = _window_postings(ledger, selected, marker, prune_by_time)
     split = income.split_vat(posted, ledger.attribute_values, defaults)
-    summary = income.summarize_income(split)
+    # the summary is small (one row per cashup and posting key) and read twice
+    # by the numbering, so it is written once
+    summary = materialize(income.summarize_income(split), "journal-summary")
     numbered = income.number_journal_rows(summary, selected)
     described = income.describe_journal_rows(numbered)
     coded = attributes.resolve_income_accounts(described, ledger.attribute_values, defaults)
