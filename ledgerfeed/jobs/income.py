@@ -685,3 +685,172 @@ SELECT line_id, paid::DECIMAL(28,6) AS paid, coalesce(applied, 0)::DECIMAL(28,6)
 FROM p LEFT JOIN a ON a.credit_id = p.line_id
 WHERE paid - coalesce(applied, 0) > 0
 """
+
+
+# --------------------------------------------------------------------------
+# statements for the per-session income jobs (stored branches, every cashup)
+
+
+def _blank_default_sql(c: str, default: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} IN ('', '0') THEN '{default}' ELSE {c} END"
+
+
+def split_postings_sql(sessions_sql: str, lines_sql: str) -> str:
+    """Split postings of the session lines ``sessions_sql`` with lookups in ``lines_sql``."""
+    return f"""
+WITH s AS ({sessions_sql}),
+l AS ({lines_sql}),
+origin AS ({ORIGIN_SQL}),
+postings AS (
+    SELECT cashup_id, 'surplus' AS source, {_blank_default_sql('branch', 'UNKNOWN')} AS credit_branch,
+           {_blank_default_sql('branch', 'UNKNOWN')} AS debit_branch, 'CASHUP_SURPLUS' AS credit_type,
+           'CASHUP_SURPLUS' AS debit_type, {_blank_default_sql('payment_type', 'CASH')} AS payment_type,
+           'INCOME' AS direction, abs(amount) AS gross
+    FROM s WHERE cashup_id IS NOT NULL AND credit_type = 'CASHUP_SURPLUS' AND debit_type IS NULL AND amount < 0
+    UNION ALL
+    SELECT cashup_id, 'deficit', {_blank_default_sql('branch', 'UNKNOWN')}, {_blank_default_sql('branch', 'UNKNOWN')},
+           'CASHUP_DEFICIT', 'CASHUP_DEFICIT', {_blank_default_sql('payment_type', 'CASH')}, 'DEFICIT', abs(amount)
+    FROM s WHERE cashup_id IS NOT NULL AND debit_type = 'CASHUP_DEFICIT' AND credit_type IS NULL AND amount > 0
+    UNION ALL
+    SELECT c.cashup_id, 'income', {_unknown_sql('c.branch')}, {_unknown_sql('d.branch')}, c.credit_type, d.debit_type,
+           {_unknown_sql('c.payment_type')}, 'INCOME', -o.amount
+    FROM account_offsets o JOIN s c ON c.line_id = o.credit_id JOIN l d ON d.line_id = o.debit_id
+    WHERE c.cashup_id IS NOT NULL AND o.amount < 0 AND c.debit_type IS NULL AND c.credit_type IS NOT NULL
+      AND c.credit_type <> 'CASHUP_SURPLUS' AND c.payment_type IS NOT NULL AND c.amount < 0
+      AND (c.description IS NULL OR NOT contains(lower(c.description), 'pay360'))
+    UNION ALL
+    SELECT p.cashup_id, 'payout', {_unknown_sql('p.branch')}, {_unknown_sql('c.branch')}, 'REFUND',
+           coalesce(g.origin_type, 'UNKNOWN'), {_unknown_sql('p.payment_type')}, 'PAYOUT', abs(o.amount)
+    FROM account_offsets o JOIN s p ON p.line_id = o.debit_id JOIN l c ON c.line_id = o.credit_id
+    LEFT JOIN origin g ON g.credit_id = o.credit_id
+    WHERE p.cashup_id IS NOT NULL AND p.debit_type = 'PAYOUT' AND p.credit_type IS NULL AND p.amount > 0 AND o.amount <> 0
+),
+coded AS ({VAT_CODE_OF_DEBIT_SQL}),
+parts AS (
+    SELECT *, printf('%.2f', gross::DOUBLE)::DECIMAL(18,2) AS gross2,
+           CASE WHEN source IN ('surplus', 'deficit') OR vat_code <> 'STANDARD'
+                THEN printf('%.2f', gross::DOUBLE)::DECIMAL(18,2)
+                ELSE printf('%.2f', gross::DOUBLE / 1.2)::DECIMAL(18,2) END AS net_pos,
+           CASE WHEN direction IN ('PAYOUT', 'DEFICIT') THEN -1 ELSE 1 END AS sign
+    FROM coded
+)
+SELECT cashup_id, source, credit_branch, debit_branch, credit_type, debit_type, payment_type, direction, vat_code,
+       gross2 AS gross, (net_pos * sign)::DECIMAL(18,2) AS net, ((gross2 - net_pos) * sign)::DECIMAL(18,2) AS vat
+FROM parts
+"""
+
+
+SPLIT_POSTINGS_SQL = split_postings_sql(SESSION_SQL, DISTINCT_LINES_SQL)
+
+SUMMARY_KEYS_SQL = "cashup_id, credit_branch, debit_branch, credit_type, debit_type, payment_type, direction"
+
+INCOME_SUMMARY_SQL = f"""
+SELECT {SUMMARY_KEYS_SQL}, sum(net)::DECIMAL(18,2) AS net, sum(vat)::DECIMAL(18,2) AS vat, count(*) AS postings
+FROM ({SPLIT_POSTINGS_SQL}) GROUP BY {SUMMARY_KEYS_SQL} HAVING sum(net) <> 0
+"""
+
+VAT_ROUNDING_DRIFT_SQL = f"""
+WITH g AS (
+    SELECT cashup_id, debit_type, count(*) AS postings, sum(gross)::DECIMAL(18,2) AS gross,
+           sum(net)::DECIMAL(18,2) AS net_each, sum(vat)::DECIMAL(18,2) AS vat_each
+    FROM ({SPLIT_POSTINGS_SQL}) WHERE vat_code = 'STANDARD' AND source = 'income'
+    GROUP BY cashup_id, debit_type
+),
+o AS (SELECT *, printf('%.2f', gross::DOUBLE / 1.2)::DECIMAL(18,2) AS net_once FROM g)
+SELECT cashup_id, debit_type, postings, gross, net_each, vat_each, net_once, (gross - net_once)::DECIMAL(18,2) AS vat_once,
+       (vat_each - (gross - net_once))::DECIMAL(18,2) AS drift
+FROM o
+"""
+
+NUMBER_JOURNAL_ROWS_SQL = f"""
+WITH s AS ({INCOME_SUMMARY_SQL})
+SELECT row_number() OVER (ORDER BY c.closed_at, s.cashup_id, credit_branch NULLS FIRST, debit_branch NULLS FIRST,
+                                   credit_type NULLS FIRST, debit_type NULLS FIRST, payment_type NULLS FIRST,
+                                   direction NULLS FIRST) AS seq,
+       printf('AGG%06d', seq) AS document_number, s.cashup_id, c.closed_at,
+       credit_branch, debit_branch, credit_type, debit_type, payment_type, direction, net, vat
+FROM s JOIN cashups c USING (cashup_id)
+"""
+
+RECONCILE_CASHUPS_SQL = f"""
+WITH j AS (SELECT cashup_id, sum(net + vat)::DECIMAL(18,2) AS journal_total FROM ({INCOME_SUMMARY_SQL}) GROUP BY cashup_id),
+sess AS ({SESSION_SQL}),
+e AS (
+    SELECT cashup_id, (-sum(amount))::DECIMAL(18,2) AS expected_total FROM sess
+    WHERE cashup_id IS NOT NULL AND (
+        ({INCOME_CONDITION_SQL})
+        OR (debit_type = 'PAYOUT' AND credit_type IS NULL AND amount > 0)
+        OR (credit_type = 'CASHUP_SURPLUS' AND debit_type IS NULL AND amount < 0)
+        OR (debit_type = 'CASHUP_DEFICIT' AND credit_type IS NULL AND amount > 0))
+    GROUP BY cashup_id
+),
+b AS (
+    SELECT coalesce(j.cashup_id, e.cashup_id) AS cashup_id, coalesce(journal_total, 0)::DECIMAL(18,2) AS journal_total,
+           coalesce(expected_total, 0)::DECIMAL(18,2) AS expected_total
+    FROM j FULL OUTER JOIN e ON j.cashup_id = e.cashup_id
+)
+SELECT cashup_id, journal_total, expected_total, (expected_total - journal_total)::DECIMAL(18,2) AS difference,
+       abs(expected_total - journal_total) > 0.01 AS flagged
+FROM b
+"""
+
+
+def _journal_sql() -> str:
+    """The whole unsent income journal: repaired branches, unsent cashups only."""
+    repaired = f"SELECT l.* REPLACE (r.branch AS branch) FROM ({DISTINCT_LINES_SQL}) l JOIN ({DEBIT_REPAIR_SQL}) r USING (line_id)"
+    unsent = (
+        "SELECT * FROM cashups c WHERE NOT EXISTS (SELECT 1 FROM export_ledger e "
+        "WHERE e.kind = 'cashup' AND e.record_key = c.cashup_id::VARCHAR)"
+    )
+    sessions_sql = (
+        f"SELECT r.*, a.cashup_id FROM ({repaired}) r JOIN ({SESSION_SQL}) a USING (line_id) "
+        f"WHERE a.cashup_id IN (SELECT cashup_id FROM ({unsent}))"
+    )
+    split = split_postings_sql(sessions_sql, repaired)
+    return f"""
+WITH summary AS (
+    SELECT {SUMMARY_KEYS_SQL}, sum(net)::DECIMAL(18,2) AS net, sum(vat)::DECIMAL(18,2) AS vat
+    FROM ({split}) GROUP BY {SUMMARY_KEYS_SQL} HAVING sum(net) <> 0
+),
+numbered AS (
+    SELECT s.*, c.closed_at, c.register_id,
+           row_number() OVER (ORDER BY c.closed_at, s.cashup_id, credit_branch NULLS FIRST, debit_branch NULLS FIRST,
+                                       credit_type NULLS FIRST, debit_type NULLS FIRST, payment_type NULLS FIRST,
+                                       direction NULLS FIRST) AS seq
+    FROM summary s JOIN cashups c USING (cashup_id)
+),
+b AS (
+    SELECT record_id AS branch,
+           arg_min(value, value_id) FILTER (WHERE field_name = 'Income Cost Centre') AS cc,
+           arg_min(value, value_id) FILTER (WHERE field_name = 'Income Objective') AS obj
+    FROM attribute_values WHERE tablename = 'branches' GROUP BY record_id
+),
+ct AS ({STORED_CHARGE_SQL}),
+coded AS (
+    SELECT n.*,
+           CASE WHEN NOT {_blank_sql('ct.cost_centre')} THEN ct.cost_centre
+                ELSE coalesce(b.cc, {setting_sql('cost_centre')}) END AS cost_centre,
+           CASE WHEN NOT {_blank_sql('ct.objective')} THEN ct.objective
+                ELSE coalesce(b.obj, {setting_sql('objective')}) END AS objective,
+           coalesce(ct.subjective, {setting_sql('subjective')}) AS subjective,
+           coalesce(ct.subanalysis, {setting_sql('subanalysis')}) AS subanalysis,
+           {VAT_LABEL_SQL.format(letter=f"coalesce(ct.vat_letter, {setting_sql('default_vat_code')})")} AS vat_code,
+           replace(replace(CASE WHEN direction = 'PAYOUT' THEN 'REFUND ' || coalesce(payment_type, '') || ' ' || coalesce(n.debit_type, '')
+                WHEN direction = 'DEFICIT' THEN 'CASHUP DEFICIT ' || coalesce(payment_type, '')
+                WHEN n.debit_type = 'CASHUP_SURPLUS' THEN 'CASHUP SURPLUS ' || coalesce(payment_type, '')
+                ELSE coalesce(payment_type, '') || ' ' || coalesce(n.debit_type, '') END, '|', ''), '"', '') AS line_description
+    FROM numbered n LEFT JOIN b ON b.branch = n.credit_branch LEFT JOIN ct ON ct.code = n.debit_type
+)
+SELECT printf('AGG%06d', seq) AS document_number,
+       strftime(closed_at, '%b%d/%y') || ':' || register_id::VARCHAR || '(' || cashup_id::VARCHAR || ')-' || credit_branch
+           AS document_description,
+       strftime(closed_at, '%Y/%m/%d') AS document_date, 1 AS line_number, net AS line_amount,
+       cost_centre, objective, subjective, subanalysis, {setting_sql('cost_centre_offset')} AS cost_centre_offset,
+       objective AS objective_offset, {setting_sql('subjective_offset')} AS subjective_offset,
+       {setting_sql('subanalysis_offset')} AS subanalysis_offset, line_description, vat_code, vat AS vat_amount,
+       seq, cashup_id
+FROM coded
+"""
+
+
+INCOME_JOURNAL_SQL = _journal_sql()

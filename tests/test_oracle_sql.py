@@ -26,6 +26,11 @@ PAIRS = {
     "payout_postings": (income.payout_postings_job, income.PAYOUT_POSTINGS_SQL),
     "split_vat": (income.split_vat_job, income.SPLIT_VAT_SQL),
     "vat_totals_by_month": (income.vat_totals_by_month_job, income.VAT_TOTALS_BY_MONTH_SQL),
+    "income_summary": (income.income_summary_job, income.INCOME_SUMMARY_SQL),
+    "vat_rounding_drift": (income.vat_rounding_drift_job, income.VAT_ROUNDING_DRIFT_SQL),
+    "number_journal_rows": (income.number_journal_rows_job, income.NUMBER_JOURNAL_ROWS_SQL),
+    "reconcile_cashups": (income.reconcile_cashups_job, income.RECONCILE_CASHUPS_SQL),
+    "income_journal": (income.income_journal_job, income.INCOME_JOURNAL_SQL),
     "branch_attributes": (income.branch_attributes_job, income.BRANCH_ATTRIBUTES_SQL),
     "charge_type_attributes": (income.charge_type_attributes_job, income.CHARGE_TYPE_ATTRIBUTES_SQL),
     "resolve_income_accounts": (income.resolve_income_accounts_job, income.RESOLVE_INCOME_ACCOUNTS_SQL),
