@@ -382,3 +382,70 @@ SELECT fund_code, month, sum(n)::BIGINT AS units, sum(line_amount * n)::DECIMAL(
        sum(tax_amount * n)::DECIMAL(18,2) AS tax
 FROM u GROUP BY fund_code, month
 """
+
+
+def _fund_field_sql(key: str, setting: str) -> str:
+    v = (
+        f"(CASE WHEN coalesce(x.fund_code, '') <> '' "
+        f"THEN json_extract_string(m.map, '$.\"' || x.fund_code || '\".{key}') END)"
+    )
+    return f"CASE WHEN {v} IS NULL OR {v} IN ('', '0') THEN {setting_sql(setting)} ELSE {v} END"
+
+
+def invoice_records_sql(exclude: bool) -> str:
+    """Headers and lines of closed invoices (unsent ones only with ``exclude``)."""
+    unsent = (
+        "AND NOT EXISTS (SELECT 1 FROM export_ledger e WHERE e.kind = 'invoice' "
+        "AND lower(rtrim(e.record_key)) = lower(rtrim(i.invoice_number)))"
+        if exclude else ""
+    )
+    return f"""
+WITH chosen AS (SELECT * FROM invoices i WHERE close_date IS NOT NULL {unsent}),
+o AS ({PRICE_ORDER_LINES_SQL}),
+a AS ({PRICE_ADJUSTMENTS_SQL}),
+placed AS ({PLACE_ADJUSTMENTS_SQL}),
+items AS (
+    SELECT q.invoice_id, 1 AS section, q.order_id AS k1, 0 AS k2, u AS k3, o.line_amount, o.tax_amount, o.tax_code,
+           CASE WHEN q.title IS NULL OR q.title IN ('', '0') THEN 'Library Materials' ELSE q.title END AS description,
+           q.fund_code
+    FROM invoice_orders q JOIN o USING (order_id),
+         range(1, CASE WHEN q.quantity IS NULL OR q.quantity = 0 THEN 1 WHEN q.quantity < 0 THEN 0 ELSE q.quantity END + 1) t(u)
+    WHERE q.invoice_id IN (SELECT invoice_id FROM chosen)
+    UNION ALL
+    SELECT p.invoice_id, CASE p.placement WHEN 'general' THEN 0 WHEN 'linked' THEN 1 ELSE 2 END,
+           CASE WHEN p.placement = 'linked' THEN p.linked_order_id ELSE p.adjustment_id END, 1, p.adjustment_id,
+           a.line_amount, a.tax_amount, a.tax_code, a.description, a.fund_code
+    FROM placed p JOIN a USING (adjustment_id) WHERE p.invoice_id IN (SELECT invoice_id FROM chosen)
+),
+m AS (
+    SELECT CASE WHEN {STRICT_JSON_SQL.format(v='setting_value')} THEN setting_value END AS map
+    FROM plugin_settings WHERE setting_key = 'fund_field_mappings'
+),
+lines AS (
+    SELECT x.*, row_number() OVER (PARTITION BY x.invoice_id ORDER BY section, k1, k2, k3) AS lin_num,
+           {_fund_field_sql('costcenter', 'acq_cost_centre')} AS cost_centre,
+           {_fund_field_sql('objective', 'acq_objective')} AS objective,
+           {_fund_field_sql('subjective', 'acq_subjective')} AS subjective,
+           {_fund_field_sql('subanalysis', 'acq_subanalysis')} AS subanalysis
+    FROM items x LEFT JOIN m ON TRUE
+),
+totals AS (SELECT invoice_id, sum(line_amount + tax_amount) AS total FROM items GROUP BY invoice_id),
+refs AS ({RESOLVE_VENDOR_REFS_SQL})
+SELECT c.invoice_id, 0 AS record_no, c.invoice_number AS INVOICE_NUMBER,
+       coalesce(t.total, 0)::DECIMAL(18,2)::VARCHAR AS INVOICE_TOTAL,
+       coalesce(strftime(c.billing_date, '%Y/%m/%d'), '') AS INVOICE_DATE,
+       r.supplier_number AS SUPPLIER_NUMBER, r.contract_number AS CONTRACT_NUMBER,
+       coalesce(strftime(c.shipment_date, '%Y/%m/%d'), '') AS SHIPMENT_DATE,
+       '' AS LINE_AMOUNT, '' AS TAX_AMOUNT, '' AS TAX_CODE, '' AS DESCRIPTION, '' AS COST_CENTRE, '' AS OBJECTIVE,
+       '' AS SUBJECTIVE, '' AS SUBANALYSIS, '' AS LIN_NUM
+FROM chosen c LEFT JOIN totals t USING (invoice_id) LEFT JOIN refs r USING (invoice_id)
+UNION ALL
+SELECT l.invoice_id, l.lin_num, c.invoice_number, '', '', '', '', '',
+       l.line_amount::DECIMAL(18,2)::VARCHAR, l.tax_amount::DECIMAL(18,2)::VARCHAR, l.tax_code, l.description,
+       l.cost_centre, l.objective, l.subjective, l.subanalysis, l.lin_num::VARCHAR
+FROM lines l JOIN chosen c USING (invoice_id)
+"""
+
+
+INVOICE_FEED_SQL = invoice_records_sql(exclude=True)
+INVOICE_RECORDS_SQL = invoice_records_sql(exclude=False)

@@ -52,6 +52,8 @@ PAIRS = {
     "fund_mapping_rows": (invoices.fund_mapping_rows_job, invoices.FUND_MAPPING_ROWS_SQL),
     "vendor_mapping_rows": (invoices.vendor_mapping_rows_job, invoices.VENDOR_MAPPING_ROWS_SQL),
     "fund_spend_by_month": (invoices.fund_spend_by_month_job, invoices.FUND_SPEND_BY_MONTH_SQL),
+    "invoice_feed": (invoices.invoice_feed_job, invoices.INVOICE_FEED_SQL),
+    "invoice_records": (invoices.invoice_records_job, invoices.INVOICE_RECORDS_SQL),
     "cashups_in_window": (submissions.cashups_in_window_job, submissions.CASHUPS_IN_WINDOW_SQL),
     "exclude_submitted_cashups": (submissions.exclude_submitted_cashups_job, submissions.EXCLUDE_SUBMITTED_CASHUPS_SQL),
     "assign_export_window": (submissions.assign_export_window_job, submissions.ASSIGN_EXPORT_WINDOW_SQL),
