@@ -854,3 +854,43 @@ FROM coded
 
 
 INCOME_JOURNAL_SQL = _journal_sql()
+
+
+ALL_POSTINGS_SQL = f"""
+WITH l AS ({DISTINCT_LINES_SQL}),
+origin AS ({ORIGIN_SQL})
+SELECT 'surplus' AS source, line_id AS source_id, posted_at, {_blank_default_sql('branch', 'UNKNOWN')} AS credit_branch,
+       {_blank_default_sql('branch', 'UNKNOWN')} AS debit_branch, 'CASHUP_SURPLUS' AS credit_type,
+       'CASHUP_SURPLUS' AS debit_type, {_blank_default_sql('payment_type', 'CASH')} AS payment_type,
+       'INCOME' AS direction, abs(amount) AS gross
+FROM l WHERE credit_type = 'CASHUP_SURPLUS' AND debit_type IS NULL AND amount < 0
+UNION ALL
+SELECT 'deficit', line_id, posted_at, {_blank_default_sql('branch', 'UNKNOWN')}, {_blank_default_sql('branch', 'UNKNOWN')},
+       'CASHUP_DEFICIT', 'CASHUP_DEFICIT', {_blank_default_sql('payment_type', 'CASH')}, 'DEFICIT', abs(amount)
+FROM l WHERE debit_type = 'CASHUP_DEFICIT' AND credit_type IS NULL AND amount > 0
+UNION ALL
+SELECT 'income', o.offset_id, c.posted_at, {_unknown_sql('c.branch')}, {_unknown_sql('d.branch')}, c.credit_type,
+       d.debit_type, {_unknown_sql('c.payment_type')}, 'INCOME', -o.amount
+FROM account_offsets o JOIN l c ON c.line_id = o.credit_id JOIN l d ON d.line_id = o.debit_id
+WHERE o.amount < 0 AND c.debit_type IS NULL AND c.credit_type IS NOT NULL AND c.credit_type <> 'CASHUP_SURPLUS'
+  AND c.payment_type IS NOT NULL AND c.amount < 0
+  AND (c.description IS NULL OR NOT contains(lower(c.description), 'pay360'))
+UNION ALL
+SELECT 'payout', o.offset_id, p.posted_at, {_unknown_sql('p.branch')}, {_unknown_sql('c.branch')}, 'REFUND',
+       coalesce(g.origin_type, 'UNKNOWN'), {_unknown_sql('p.payment_type')}, 'PAYOUT', abs(o.amount)
+FROM account_offsets o JOIN l p ON p.line_id = o.debit_id JOIN l c ON c.line_id = o.credit_id
+LEFT JOIN origin g ON g.credit_id = o.credit_id
+WHERE p.debit_type = 'PAYOUT' AND p.credit_type IS NULL AND p.amount > 0 AND o.amount <> 0
+"""
+
+DESCRIBE_JOURNAL_ROWS_SQL = f"""
+SELECT n.seq, n.cashup_id, credit_branch, debit_branch, credit_type, debit_type, payment_type, direction,
+       strftime(n.closed_at, '%b%d/%y') || ':' || c.register_id::VARCHAR || '(' || n.cashup_id::VARCHAR || ')-' || credit_branch
+           AS document_description,
+       strftime(n.closed_at, '%Y/%m/%d') AS document_date,
+       replace(replace(CASE WHEN direction = 'PAYOUT' THEN 'REFUND ' || coalesce(payment_type, '') || ' ' || coalesce(debit_type, '')
+            WHEN direction = 'DEFICIT' THEN 'CASHUP DEFICIT ' || coalesce(payment_type, '')
+            WHEN debit_type = 'CASHUP_SURPLUS' THEN 'CASHUP SURPLUS ' || coalesce(payment_type, '')
+            ELSE coalesce(payment_type, '') || ' ' || coalesce(debit_type, '') END, '|', ''), '"', '') AS line_description
+FROM ({NUMBER_JOURNAL_ROWS_SQL}) n JOIN cashups c USING (cashup_id)
+"""

@@ -31,6 +31,8 @@ PAIRS = {
     "number_journal_rows": (income.number_journal_rows_job, income.NUMBER_JOURNAL_ROWS_SQL),
     "reconcile_cashups": (income.reconcile_cashups_job, income.RECONCILE_CASHUPS_SQL),
     "income_journal": (income.income_journal_job, income.INCOME_JOURNAL_SQL),
+    "all_postings": (income.all_postings_job, income.ALL_POSTINGS_SQL),
+    "describe_journal_rows": (income.describe_journal_rows_job, income.DESCRIBE_JOURNAL_ROWS_SQL),
     "branch_attributes": (income.branch_attributes_job, income.BRANCH_ATTRIBUTES_SQL),
     "charge_type_attributes": (income.charge_type_attributes_job, income.CHARGE_TYPE_ATTRIBUTES_SQL),
     "resolve_income_accounts": (income.resolve_income_accounts_job, income.RESOLVE_INCOME_ACCOUNTS_SQL),
