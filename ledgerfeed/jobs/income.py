@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from ledgerfeed.jobs.common import (
     setting_sql,
 )
 from ledgerfeed.operators import attributes, income, postings, repair, selection, sessions
-from ledgerfeed.plans.income_journal import income_journal
+from ledgerfeed.plans.income_journal import income_journal, run_income
 from ledgerfeed.session import materialize
 from ledgerfeed.sources.schemas import MONEY
 
@@ -463,6 +465,52 @@ def income_journal_job(spark: SparkSession, location: str) -> DataFrame:
     return income_journal(ledger, defaults, start=None, end=None, exclude=True)
 
 
+# the reporting window the windowed journal covers by default: June 2025
+JUNE_2025 = (dt.date(2025, 6, 1), dt.date(2025, 7, 1))
+
+
+def journal_for_window_job(
+    spark: SparkSession, location: str, start: dt.date = JUNE_2025[0], end: dt.date = JUNE_2025[1]
+) -> DataFrame:
+    """The unsent income journal for cashups closed in ``[start, end)``.
+
+    This is what a daily or weekly run produces.  The plan reads only the lines
+    the window needs: the till scan is pruned to the window's session time
+    bounds, and the charges and refund credits those lines touch are fetched by
+    semi-joins, so the cost follows the window rather than the ledger history.
+    """
+    ledger, defaults = open_ledger(spark, location)
+    return income_journal(ledger, defaults, start=start, end=end, exclude=True)
+
+
+def cashup_variance_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per cashup with a declared till amount: that amount against the journal total.
+
+    The journal total is the summed net plus VAT of the cashup's journal rows
+    (whether or not the cashup was already sent); a cashup with no journal rows
+    totals 0.00.  ``variance`` is declared minus journal, so a positive value
+    means the till declared more than its postings account for.
+    """
+    ledger, defaults = open_ledger(spark, location)
+    summary = run_income(ledger, defaults, exclude=False).summary
+    journal = summary.groupBy("cashup_id").agg(
+        F.sum(F.col("net") + F.col("vat")).cast("decimal(18,2)").alias("journal_total")
+    )
+    declared = ledger.cashups.where(F.col("amount").isNotNull()).select(
+        "cashup_id", "register_id", "closed_at", F.col("amount").cast("decimal(18,2)").alias("declared_amount")
+    )
+    zero = F.lit(0).cast("decimal(18,2)")
+    total = F.coalesce("journal_total", zero)
+    return declared.join(journal, "cashup_id", "left").select(
+        "cashup_id",
+        "register_id",
+        "closed_at",
+        "declared_amount",
+        total.alias("journal_total"),
+        (F.col("declared_amount") - total).cast("decimal(18,2)").alias("variance"),
+    )
+
+
 # --------------------------------------------------------------------------
 # attributes
 
@@ -795,13 +843,24 @@ FROM b
 """
 
 
-def _journal_sql() -> str:
-    """The whole unsent income journal: repaired branches, unsent cashups only."""
+def _journal_sql(exclude: bool = True, start: dt.date | None = None, end: dt.date | None = None) -> str:
+    """The income journal with repaired branches.
+
+    ``exclude`` keeps unsent cashups only; ``start`` and ``end`` bound the
+    cashups' closing day (half-open).
+    """
     repaired = f"SELECT l.* REPLACE (r.branch AS branch) FROM ({DISTINCT_LINES_SQL}) l JOIN ({DEBIT_REPAIR_SQL}) r USING (line_id)"
-    unsent = (
-        "SELECT * FROM cashups c WHERE NOT EXISTS (SELECT 1 FROM export_ledger e "
-        "WHERE e.kind = 'cashup' AND e.record_key = c.cashup_id::VARCHAR)"
-    )
+    conditions = ["TRUE"]
+    if exclude:
+        conditions.append(
+            "NOT EXISTS (SELECT 1 FROM export_ledger e "
+            "WHERE e.kind = 'cashup' AND e.record_key = c.cashup_id::VARCHAR)"
+        )
+    if start is not None:
+        conditions.append(f"c.closed_at >= TIMESTAMP '{start.isoformat()}'")
+    if end is not None:
+        conditions.append(f"c.closed_at < TIMESTAMP '{end.isoformat()}'")
+    unsent = f"SELECT * FROM cashups c WHERE {' AND '.join(conditions)}"
     sessions_sql = (
         f"SELECT r.*, a.cashup_id FROM ({repaired}) r JOIN ({SESSION_SQL}) a USING (line_id) "
         f"WHERE a.cashup_id IN (SELECT cashup_id FROM ({unsent}))"
@@ -854,6 +913,19 @@ FROM coded
 
 
 INCOME_JOURNAL_SQL = _journal_sql()
+JOURNAL_FOR_WINDOW_SQL = _journal_sql(start=JUNE_2025[0], end=JUNE_2025[1])
+
+CASHUP_VARIANCE_SQL = f"""
+WITH j AS (
+    SELECT cashup_id, sum(line_amount + vat_amount)::DECIMAL(18,2) AS journal_total
+    FROM ({_journal_sql(exclude=False)}) GROUP BY cashup_id
+)
+SELECT c.cashup_id, c.register_id, c.closed_at, c.amount::DECIMAL(18,2) AS declared_amount,
+       coalesce(j.journal_total, 0)::DECIMAL(18,2) AS journal_total,
+       (c.amount::DECIMAL(18,2) - coalesce(j.journal_total, 0))::DECIMAL(18,2) AS variance
+FROM cashups c LEFT JOIN j USING (cashup_id)
+WHERE c.amount IS NOT NULL
+"""
 
 
 ALL_POSTINGS_SQL = f"""

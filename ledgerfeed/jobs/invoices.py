@@ -311,6 +311,19 @@ def invoice_feed_job(spark: SparkSession, location: str) -> DataFrame:
     return invoice_feed(ledger, defaults, start=None, end=None, exclude=True)
 
 
+def invoice_feed_for_window_job(
+    spark: SparkSession, location: str, start: dt.date = JUNE_2025[0], end: dt.date = JUNE_2025[1]
+) -> DataFrame:
+    """The unsent invoice feed for invoices closed in ``[start, end)``.
+
+    The close-date bounds are a filter on the invoice scan, and order lines and
+    adjustments are fetched for the chosen invoices only (semi-joins), so a
+    daily run reads its own day's children rather than the purchasing history.
+    """
+    ledger, defaults = open_ledger(spark, location)
+    return invoice_feed(ledger, defaults, start=start, end=end, exclude=True)
+
+
 def audit_invoice_feed(records: DataFrame) -> DataFrame:
     """Per invoice in a feed: header total against lines, numbering 1..N,
     unmapped tax codes, and supplier and contract presence."""
@@ -392,13 +405,18 @@ def _fund_field_sql(key: str, setting: str) -> str:
     return f"CASE WHEN {v} IS NULL OR {v} IN ('', '0') THEN {setting_sql(setting)} ELSE {v} END"
 
 
-def invoice_records_sql(exclude: bool) -> str:
-    """Headers and lines of closed invoices (unsent ones only with ``exclude``)."""
+def invoice_records_sql(exclude: bool, start: dt.date | None = None, end: dt.date | None = None) -> str:
+    """Headers and lines of closed invoices (unsent ones only with ``exclude``),
+    closed in ``[start, end)`` when bounds are given."""
     unsent = (
         "AND NOT EXISTS (SELECT 1 FROM export_ledger e WHERE e.kind = 'invoice' "
         "AND lower(rtrim(e.record_key)) = lower(rtrim(i.invoice_number)))"
         if exclude else ""
     )
+    if start is not None:
+        unsent += f" AND close_date >= DATE '{start.isoformat()}'"
+    if end is not None:
+        unsent += f" AND close_date < DATE '{end.isoformat()}'"
     return f"""
 WITH chosen AS (SELECT * FROM invoices i WHERE close_date IS NOT NULL {unsent}),
 o AS ({PRICE_ORDER_LINES_SQL}),
@@ -448,4 +466,5 @@ FROM lines l JOIN chosen c USING (invoice_id)
 
 
 INVOICE_FEED_SQL = invoice_records_sql(exclude=True)
+INVOICE_FEED_FOR_WINDOW_SQL = invoice_records_sql(exclude=True, start=JUNE_2025[0], end=JUNE_2025[1])
 INVOICE_RECORDS_SQL = invoice_records_sql(exclude=False)

@@ -1,30 +1,37 @@
 """Streaming ingest of the ledger extract into a clean table with one row per line.
 
-Files arrive in the order the extract records them.  Each micro-batch keeps one
-row per ``line_id`` (copies are identical), drops ids the clean table already
-holds, and appends the rest.  The stream's checkpoint records which files were
-processed; if a batch is replayed after a stop, its rows are already in the
-table and the anti-join keeps them out, so a restart never duplicates a line.
-No watermark is used, so a line recorded days late is still kept.
+Files arrive in the order the extract records them.  The stream drops repeated
+``line_id`` values with Structured Streaming's stateful de-duplication: the
+state is the set of ids seen so far, kept per shuffle partition in the state
+store (RocksDB by default, see ``ledgerfeed.session``) and saved with every
+checkpoint.  Each micro-batch therefore looks up only its own ids instead of
+re-reading the clean table, so a batch costs what its own rows cost however
+long the ledger history grows.
+
+The clean table is the stream's file sink, which commits each batch's files in
+its metadata log together with the checkpoint: a batch replayed after a stop
+rewrites nothing twice, and readers of the table see committed files only.
+Copies re-delivered later (even under another file name) meet their id in the
+state and are dropped.  No watermark is used, so a line recorded days late is
+still kept; the price is that the id set is never pruned.
+
+The number of state partitions is fixed by ``spark.sql.shuffle.partitions``
+when the checkpoint is first created, so size it for the expected ledger
+before the first start.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfeed.sources import schemas
 
+COLUMNS = [f.name for f in schemas.ACCOUNT_LINES.fields]
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Append the batch's new line ids to ``target`` (a Parquet table)."""
-    fresh = batch.dropDuplicates(["line_id"])
-    try:
-        known = spark.read.schema(schemas.ACCOUNT_LINES).parquet(target).select("line_id")
-        fresh = fresh.join(known, "line_id", "left_anti")
-    except AnalysisException:
-        pass  # nothing ingested yet
-    fresh.select(*[f.name for f in schemas.ACCOUNT_LINES.fields]).write.mode("append").parquet(target)
+
+def clean_lines_stream(stream: DataFrame) -> DataFrame:
+    """One row per ``line_id`` of a stream of account lines (copies are identical)."""
+    return stream.dropDuplicates(["line_id"]).select(*COLUMNS)
 
 
 def ledger_stream_ingest(
@@ -38,14 +45,19 @@ def ledger_stream_ingest(
 ):
     """Start (and, with ``available_now``, drain) the ingest stream over folder ``source``.
 
-    ``file_glob`` limits the stream to matching file names.  Returns the query.
+    ``target`` is the clean Parquet table, ``checkpoint`` the stream's
+    checkpoint folder (both on shared storage).  ``file_glob`` limits the
+    stream to matching file names.  Returns the query.
     """
     reader = spark.readStream.schema(schemas.ACCOUNT_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(lambda batch, _id: ingest_batch(spark, batch, target)).option(
-        "checkpointLocation", checkpoint
+    clean = clean_lines_stream(reader.parquet(source))
+    writer = (
+        clean.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", target)
+        .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -54,7 +66,12 @@ def ledger_stream_ingest(
     return query
 
 
+def read_clean_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The clean table as committed by the stream."""
+    return spark.read.schema(schemas.ACCOUNT_LINES).parquet(target)
+
+
 def ingest_extract(spark: SparkSession, location: str, target: str, checkpoint: str) -> DataFrame:
     """Stream the extract's account lines into ``target`` and return the clean table."""
     ledger_stream_ingest(spark, location, target, checkpoint, file_glob="account_lines.parquet")
-    return spark.read.schema(schemas.ACCOUNT_LINES).parquet(target)
+    return read_clean_lines(spark, target)

@@ -31,6 +31,8 @@ PAIRS = {
     "number_journal_rows": (income.number_journal_rows_job, income.NUMBER_JOURNAL_ROWS_SQL),
     "reconcile_cashups": (income.reconcile_cashups_job, income.RECONCILE_CASHUPS_SQL),
     "income_journal": (income.income_journal_job, income.INCOME_JOURNAL_SQL),
+    "journal_for_window": (income.journal_for_window_job, income.JOURNAL_FOR_WINDOW_SQL),
+    "cashup_variance": (income.cashup_variance_job, income.CASHUP_VARIANCE_SQL),
     "all_postings": (income.all_postings_job, income.ALL_POSTINGS_SQL),
     "describe_journal_rows": (income.describe_journal_rows_job, income.DESCRIBE_JOURNAL_ROWS_SQL),
     "branch_attributes": (income.branch_attributes_job, income.BRANCH_ATTRIBUTES_SQL),
@@ -55,6 +57,7 @@ PAIRS = {
     "vendor_mapping_rows": (invoices.vendor_mapping_rows_job, invoices.VENDOR_MAPPING_ROWS_SQL),
     "fund_spend_by_month": (invoices.fund_spend_by_month_job, invoices.FUND_SPEND_BY_MONTH_SQL),
     "invoice_feed": (invoices.invoice_feed_job, invoices.INVOICE_FEED_SQL),
+    "invoice_feed_for_window": (invoices.invoice_feed_for_window_job, invoices.INVOICE_FEED_FOR_WINDOW_SQL),
     "invoice_records": (invoices.invoice_records_job, invoices.INVOICE_RECORDS_SQL),
     "cashups_in_window": (submissions.cashups_in_window_job, submissions.CASHUPS_IN_WINDOW_SQL),
     "exclude_submitted_cashups": (submissions.exclude_submitted_cashups_job, submissions.EXCLUDE_SUBMITTED_CASHUPS_SQL),

@@ -12,7 +12,7 @@ from ledgerfeed.plans import export
 from ledgerfeed.sources.ledger import read_ledger
 from ledgerfeed.sources.schemas import ACCOUNT_LINES, CASHUPS
 from ledgerfeed.streaming.export_stream import export_stream
-from ledgerfeed.streaming.ingest import ingest_batch, ledger_stream_ingest
+from ledgerfeed.streaming.ingest import ledger_stream_ingest
 
 
 def _split_by_month(spark, df, ts_col, folder, months):
@@ -44,8 +44,16 @@ def test_ingest_restart_keeps_one_row_per_line(spark, data_dir):
         if name.endswith(".parquet"):
             os.replace(os.path.join(staging, name), os.path.join(source, f"late-{name}"))
     ledger_stream_ingest(spark, source, target, ckpt, file_glob="*.parquet")
-    # a replayed batch adds nothing
-    ingest_batch(spark, lines, target)
+    # the extract re-delivers its first month under a new name: every line is a copy
+    again = os.path.join(work, "again")
+    os.makedirs(again)
+    _split_by_month(spark, lines, "recorded_at", again, months[:1])
+    for name in sorted(os.listdir(again)):
+        if name.endswith(".parquet"):
+            os.replace(os.path.join(again, name), os.path.join(source, f"again-{name}"))
+    ledger_stream_ingest(spark, source, target, ckpt, file_glob="*.parquet")
+    # a restart with nothing new adds nothing
+    ledger_stream_ingest(spark, source, target, ckpt, file_glob="*.parquet")
     clean = spark.read.parquet(target)
     assert clean.count() == clean.select("line_id").distinct().count() == lines.select("line_id").distinct().count()
     assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, lines.distinct().collect()))
