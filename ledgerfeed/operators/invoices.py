@@ -7,11 +7,12 @@ multiply by the unit count and the expansion into rows happens last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfeed.functions.columns import or_default
 from ledgerfeed.functions.money import amount_text, invoice_tax_code, round_half_up
+from ledgerfeed.operators.numbering import running_total_before
 from ledgerfeed.sources.schemas import AMOUNT, RATE
 from ledgerfeed.sources.settings import Defaults, fund_mapping_wide
 
@@ -19,6 +20,8 @@ DEFAULT_TITLE = "Library Materials"
 DEFAULT_ADJUSTMENT_TEXT = "Invoice adjustment"
 ORDER_REF_PATTERN = r"Order #(\d+)"
 TAX_RATE_PATTERN = r"Tax Rate:\s*(\d+(?:\.\d+)?)\s*%"
+# feed-order blocks are numbered within ranges of 2**BLOCK_KEY_BITS ids
+BLOCK_KEY_BITS = 12
 
 FEED_FIELDS = [
     "INVOICE_NUMBER",
@@ -187,13 +190,22 @@ def feed_blocks(orders: DataFrame, adjustments: DataFrame, carry: list[str] | No
         *carry,
     )
     blocks = order_blocks.unionByName(adj_blocks)
-    # an invoice holds tens of orders and adjustments, so this window is small
-    order = Window.partitionBy("invoice_id").orderBy("_section", "_k1", "_k2", "_k3").rowsBetween(
-        Window.unboundedPreceding, -1
+    # blocks are summed within ranges of BLOCK_KEY_RANGE order or adjustment
+    # ids, then across ranges, so even an invoice with a very large share of
+    # all orders is numbered by many tasks
+    # a NULL key sorts first, and so does its range
+    key_range = F.coalesce(F.shiftright(F.col("_k1"), BLOCK_KEY_BITS), F.lit(-(2**62)).cast("bigint"))
+    numbered = running_total_before(
+        blocks,
+        "_lines_before",
+        "_size",
+        by=["invoice_id"],
+        buckets=[F.col("_section"), key_range],
+        row_order=["_k1", "_k2", "_k3"],
+    )
+    return numbered.withColumn("first_lin", (F.col("_lines_before") + 1).cast("bigint")).drop(
+        "_lines_before", "_section", "_k1", "_k2", "_k3"
     )
-    return blocks.withColumn(
-        "first_lin", (F.coalesce(F.sum("_size").over(order), F.lit(0)) + 1).cast("bigint")
-    ).drop("_section", "_k1", "_k2", "_k3")
 
 
 def feed_lines(orders: DataFrame, adjustments: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -206,27 +218,20 @@ def feed_lines(orders: DataFrame, adjustments: DataFrame, carry: list[str] | Non
     carry = list(carry or [])
     counted = orders.withColumn("units", unit_count(F.col("quantity")))
     blocks = feed_blocks(counted, adjustments, carry)
-    units = (
-        blocks.where(F.col("order_id").isNotNull() & (F.col("_size") >= 1))
-        .withColumn("unit_no", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))))
-        .select(
-            "invoice_id",
-            (F.col("first_lin") + F.col("unit_no") - 1).cast("int").alias("lin_num"),
-            "order_id",
-            "unit_no",
-            F.lit(None).cast("bigint").alias("adjustment_id"),
-            *carry,
-        )
+    # one pass over the blocks: an order block expands to its units, an
+    # adjustment block is one row; an order with no units emits nothing
+    is_order = F.col("order_id").isNotNull()
+    expanded = blocks.where(~is_order | (F.col("_size") >= 1)).withColumn(
+        "_unit", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int")))
     )
-    adjs = blocks.where(F.col("adjustment_id").isNotNull()).select(
+    return expanded.select(
         "invoice_id",
-        F.col("first_lin").cast("int").alias("lin_num"),
-        F.lit(None).cast("bigint").alias("order_id"),
-        F.lit(None).cast("int").alias("unit_no"),
+        (F.col("first_lin") + F.col("_unit") - 1).cast("int").alias("lin_num"),
+        "order_id",
+        F.when(is_order, F.col("_unit")).alias("unit_no"),
         "adjustment_id",
         *carry,
     )
-    return units.unionByName(adjs)
 
 
 def number_invoice_lines(orders: DataFrame, placed_adjustments: DataFrame) -> DataFrame:

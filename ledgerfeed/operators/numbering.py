@@ -38,3 +38,37 @@ def sequence(
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("bigint"))
         .drop("_rn", "_offset")
     )
+
+
+def running_total_before(
+    df: DataFrame,
+    name: str,
+    size: str,
+    by: list[str],
+    buckets: list[Column],
+    row_order: list[str],
+) -> DataFrame:
+    """Add ``name``: the sum of ``size`` over the rows before each row of its ``by`` group.
+
+    Rows are ordered by ``row_order`` within a group.  ``buckets`` are columns
+    derived from the leading sort keys such that bucket order agrees with row
+    order (for example an id range).  Sizes are summed within each bucket by a
+    window, and across buckets by a running sum over one row per bucket, so a
+    group holding a large share of all rows is spread over many buckets and
+    never sorted in one task.
+    """
+    bucket_names = [f"_bucket{i}" for i in range(len(buckets))]
+    keyed = df.withColumns({n: b for n, b in zip(bucket_names, buckets)})
+    keys = by + bucket_names
+    within = Window.partitionBy(*keys).orderBy(*row_order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = keyed.withColumn("_before", F.coalesce(F.sum(size).over(within), F.lit(0)))
+    # summed from the windowed rows, which are already partitioned by bucket,
+    # so the totals need no shuffle of their own and share the rows' exchange
+    totals = ranked.groupBy(*keys).agg(F.sum(size).alias("_n"))
+    across = Window.partitionBy(*by).orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_offset"))
+    return (
+        ranked.join(offsets, keys)
+        .withColumn(name, (F.col("_offset") + F.col("_before")).cast("bigint"))
+        .drop("_before", "_offset", *bucket_names)
+    )
