@@ -80,9 +80,10 @@ def number_journal_rows(summary: DataFrame, cashups: DataFrame, order_keys: list
     """Gap-free sequence ``seq`` and ``document_number`` (AGG000001 onward).
 
     Rows are ordered by cashup time, cashup id, then the posting keys.  Rows are
-    numbered within their cashup, and each cashup's offset is a running sum over
-    a table with one row per cashup, so no window ever holds the journal rows of
-    more than one cashup.
+    numbered within their cashup; each cashup's offset is a running sum of
+    cashup row counts within its closing day plus the rows of earlier days, so
+    no window holds the rows of more than one cashup, and the only window
+    without a partition sees one row per day.
     """
     order_keys = order_keys or POSTING_KEYS
     meta = cashups.select("cashup_id", "closed_at", "register_id")
@@ -94,6 +95,8 @@ def number_journal_rows(summary: DataFrame, cashups: DataFrame, order_keys: list
         buckets=["closed_at", "cashup_id"],
         bucket_order=[F.col("closed_at"), F.col("cashup_id")],
         row_order=[F.col(k).asc_nulls_first() for k in order_keys],
+        # cashup offsets are summed within each closing day, then across days
+        coarse=[F.to_date("closed_at")],
     )
     return numbered.withColumn("document_number", F.format_string("AGG%06d", F.col("seq")))
 

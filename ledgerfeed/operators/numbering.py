@@ -19,20 +19,30 @@ def sequence(
     buckets: list[str],
     bucket_order: list[Column],
     row_order: list[Column],
+    coarse: list[Column] | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..N within each ``by`` group, in bucket then row order.
 
     ``bucket_order`` sorts the bucket columns and must agree with the leading
     part of the total order; ``row_order`` sorts rows within a bucket.
+    ``coarse`` (expressions over the bucket columns, ascending in bucket
+    order) groups the buckets once more, so that the running sum of bucket
+    sizes is itself taken in two levels and never sees every bucket in one
+    task.
     """
     keys = by + buckets
     within = Window.partitionBy(*keys).orderBy(*row_order)
     ranked = df.withColumn("_rn", F.row_number().over(within))
     counts = ranked.groupBy(*keys).agg(F.max("_rn").alias("_n"))
-    running = (Window.partitionBy(*by) if by else Window).orderBy(*bucket_order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    if coarse:
+        offsets = running_total_before(
+            counts, "_bucket_start", "_n", by=by, buckets=coarse, row_order=bucket_order
+        ).select(*keys, F.col("_bucket_start").alias("_offset"))
+    else:
+        running = (Window.partitionBy(*by) if by else Window).orderBy(*bucket_order).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     return (
         ranked.join(offsets, keys)
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("bigint"))

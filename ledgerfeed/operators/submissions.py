@@ -18,6 +18,8 @@ from ledgerfeed.operators.numbering import sequence
 
 CASHUP = "cashup"
 INVOICE = "invoice"
+# history rows are numbered within ranges of 2**HISTORY_ID_BITS entry ids
+HISTORY_ID_BITS = 12
 
 
 def ledger_keys(ledger: DataFrame, kind: str) -> DataFrame:
@@ -142,17 +144,26 @@ def recent_unsubmitted(invoices: DataFrame, cashups: DataFrame, ledger: DataFram
 def submission_history(ledger: DataFrame) -> DataFrame:
     """Ledger rows with ``position`` 1.. per kind, newest first (ties by entry id).
 
-    Numbered per kind and day, with day offsets from a small per-day count, so
-    no task holds a whole kind.
+    One export run stamps all its keys with one time, so rows are numbered
+    within buckets of (submission time, range of entry ids); bucket offsets
+    are summed per day and then across days.  No task holds a whole kind, a
+    whole day or a whole run.
     """
-    dated = ledger.withColumn("_day", F.to_date("submitted_at"))
+    dated = ledger.withColumns(
+        {"_day": F.to_date("submitted_at"), "_ids": F.shiftright(F.col("entry_id"), HISTORY_ID_BITS)}
+    )
+    # newest day first, and a day without a time last
+    newest_first = F.coalesce(-F.unix_date(F.col("_day")), F.lit(2**31 - 1))
     numbered = sequence(
         dated,
         "position",
         by=["kind"],
-        buckets=["_day"],
-        bucket_order=[F.col("_day").desc_nulls_last()],
+        buckets=["_day", "submitted_at", "_ids"],
+        bucket_order=[
+            F.col("_day").desc_nulls_last(), F.col("submitted_at").desc_nulls_last(), F.col("_ids").desc()
+        ],
         row_order=[F.col("submitted_at").desc_nulls_last(), F.col("entry_id").desc()],
+        coarse=[newest_first],
     )
     return numbered.select(*ledger.columns, F.col("position").cast("int").alias("position"))
 

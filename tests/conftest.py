@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ledgerfeed.session import local_session
 from ledgerfeed.sources import schemas
@@ -50,6 +51,12 @@ SHIPPED_SETTINGS = [
 ]
 
 
+def feed_text(spark: SparkSession, path: str) -> str:
+    """A small written feed's whole text, part files joined in name (feed) order."""
+    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("f"), "value")
+    return "".join(r["value"] for r in files.orderBy("f").collect())
+
+
 def money(x) -> Decimal | None:
     return None if x is None else Decimal(str(x))
 

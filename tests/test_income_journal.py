@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from ledgerfeed.plans import export
 from ledgerfeed.plans.income_journal import income_journal
 from ledgerfeed.sources.ledger import read_ledger
-from tests.conftest import money, ts
+from tests.conftest import feed_text, money, ts
 
 CLOSE = "2026-02-11 18:00:00"
 
@@ -75,7 +75,7 @@ def test_sale_and_file_bytes(builder, spark, tmp_path):
     ledger = read_ledger(spark, builder.location)
     path = export.write_feed(income_journal(ledger), export.INCOME, str(tmp_path), dt.datetime(2026, 2, 12, 2, 0))
     assert path.endswith("LIB_INC_20260212020000.csv")
-    text = export.read_feed_text(spark, path)
+    text = feed_text(spark, path)
     assert text == (
         '"AGG000001"|"Feb11/26:1(42)-B1"|"2026/02/11"|"1"|"10.00"|"RN03"|"CUL074"|"841800"|"8089"'
         '|"RZ00"|"CUL074"|"810400"|"8201"|"CASH PRINT"|"STANDARD"|"2.00"\r\n'

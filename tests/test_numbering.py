@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
+from ledgerfeed.operators.income import number_journal_rows
 from ledgerfeed.operators.invoices import feed_blocks
 from ledgerfeed.operators.numbering import running_total_before
+from ledgerfeed.operators.submissions import submission_history
 
 
 def _brute_force(rows):
@@ -64,3 +67,38 @@ def test_feed_blocks_number_a_large_invoice_in_feed_order(spark):
     expected[(None, 900003)] = lin
     expected[(5, None)] = 1
     assert blocks == expected
+
+
+def test_submission_history_numbers_one_large_run(spark):
+    run = dt.datetime(2026, 3, 2, 2, 0)
+    rows = [(i, "cashup", str(i), run, "cron", "a.csv") for i in range(1, 9000, 2)]
+    rows += [(i, "cashup", str(i), run - dt.timedelta(days=i % 5, seconds=i), "cron", "b.csv") for i in range(9001, 9100)]
+    rows += [(i, "invoice", f"INV{i}", run + dt.timedelta(hours=i % 3), "user", "c.csv") for i in range(20000, 20050)]
+    ledger = spark.createDataFrame(
+        rows, "entry_id long, kind string, record_key string, submitted_at timestamp_ntz, submitted_by string, "
+              "filename string"
+    )
+    got = {r["entry_id"]: r["position"] for r in submission_history(ledger).collect()}
+    expected = {}
+    for kind in ("cashup", "invoice"):
+        mine = sorted((r for r in rows if r[1] == kind), key=lambda r: (r[3], r[0]), reverse=True)
+        expected.update({r[0]: pos for pos, r in enumerate(mine, start=1)})
+    assert got == expected
+
+
+def test_journal_numbering_spans_days_in_closing_order(spark):
+    base = dt.datetime(2025, 6, 1, 18, 0)
+    # cashups over several days, two closing at the same instant, one day with many
+    cashups = [(c, 1 + c % 4, base + dt.timedelta(days=c // 50, minutes=(c * 7) % 40)) for c in range(1, 400)]
+    cashups.append((400, 9, cashups[10][2]))
+    keys = ["credit_branch", "debit_branch", "credit_type", "debit_type", "payment_type", "direction"]
+    summary = []
+    for cid, _, _ in cashups:
+        for j in range(cid % 3 + 1):
+            summary.append((cid, f"B{j}", None if j == 1 else "X", "PAYMENT", f"T{j}", "CASH", "INCOME"))
+    s = spark.createDataFrame(summary, "cashup_id long, " + ", ".join(f"{k} string" for k in keys))
+    c = spark.createDataFrame(cashups, "cashup_id long, register_id long, closed_at timestamp_ntz")
+    got = {(r["cashup_id"], r["credit_branch"]): r["seq"] for r in number_journal_rows(s, c).collect()}
+    closing = {cid: at for cid, _, at in cashups}
+    ordered = sorted(summary, key=lambda r: (closing[r[0]], r[0], r[1], (r[2] is not None, r[2] or "")))
+    assert got == {(r[0], r[1]): i for i, r in enumerate(ordered, start=1)}
