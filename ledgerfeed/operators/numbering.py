@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfeed.session import materialize
+
 
 def sequence(
     df: DataFrame,
@@ -82,3 +84,29 @@ def running_total_before(
         .withColumn(name, (F.col("_offset") + F.col("_before")).cast("bigint"))
         .drop("_before", "_offset", *bucket_names)
     )
+
+
+def ordered_index(df: DataFrame, name: str, order: list[Column | str], start: int = 1) -> DataFrame:
+    """Add ``name`` = start, start + 1, ... over the whole DataFrame in ``order``, gap-free.
+
+    The rows are range-partitioned and sorted by ``order`` and written once to
+    the checkpoint folder, tagged with ``monotonically_increasing_id`` (the
+    partition index in its upper bits, the position within the sorted
+    partition in its lower bits).  Each partition's offset is a running sum
+    over one row per partition, so no task holds more than its own partition.
+    """
+    tagged = materialize(df.orderBy(*order).withColumn("_tag", F.monotonically_increasing_id()), "ordered")
+    located = tagged.withColumns(
+        {
+            "_part": F.shiftright(F.col("_tag"), 33),
+            "_local": F.col("_tag").bitwiseAND(F.lit((1 << 33) - 1)),
+        }
+    )
+    sizes = located.groupBy("_part").agg((F.max("_local") + 1).alias("_n"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    return (
+        located.join(offsets, "_part")
+        .withColumn(name, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_tag", "_part", "_local", "_offset")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfeed.functions.columns import normalised_number
-from ledgerfeed.operators.numbering import sequence
+from ledgerfeed.operators.numbering import ordered_index, sequence
 
 CASHUP = "cashup"
 INVOICE = "invoice"
@@ -72,8 +72,9 @@ def mark_submitted(
     )
     # the largest id so far is one number; fetching it keeps the new ids dense
     base = ledger.agg(F.max("entry_id").alias("m")).first()["m"] or 0
-    # the new keys of one run are a small set, numbered in key order
-    ordered = fresh.withColumn("_rn", F.row_number().over(Window.orderBy("_key", "record_key")))
+    # numbered in key order without gathering the keys in one task, since a
+    # first run may mark a whole history
+    ordered = ordered_index(fresh, "_rn", ["_key", "record_key"])
     new_rows = ordered.select(
         (F.lit(base) + F.col("_rn")).cast("bigint").alias("entry_id"),
         F.lit(kind).alias("kind"),

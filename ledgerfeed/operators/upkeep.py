@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.functions.columns import is_blank
 from ledgerfeed.operators.attributes import BRANCH_TABLE, CHARGE_TABLE
+from ledgerfeed.operators.numbering import ordered_index
 from ledgerfeed.sources.schemas import MONEY
 
 # Price-list descriptions that mark a sellable item (prefix match).
@@ -32,12 +33,11 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
 def next_ids(df: DataFrame, existing: DataFrame, id_col: str, order: list[Column | str]) -> DataFrame:
     """Give ``df`` new ids after the largest ``id_col`` of ``existing``, in ``order``.
 
-    The rows that need ids are the new keys of one upkeep step: a small set, so
-    a single ordered numbering is cheap.
+    The largest existing id is one number fetched to the driver; the new rows
+    are numbered gap-free in ``order`` without gathering them in one task.
     """
     base = existing.agg(F.max(id_col).alias("m")).first()["m"] or 0
-    ranked = df.withColumn("_rn", F.row_number().over(Window.orderBy(*order)))
-    return ranked.withColumn(id_col, (F.lit(base) + F.col("_rn")).cast("bigint")).drop("_rn")
+    return ordered_index(df, id_col, order, start=base + 1)
 
 
 def fill_attribute(values: DataFrame, entities: DataFrame, tablename: str, field_name: str, field_id: int,

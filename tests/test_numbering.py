@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.operators.income import number_journal_rows
 from ledgerfeed.operators.invoices import feed_blocks
-from ledgerfeed.operators.numbering import running_total_before
+from ledgerfeed.operators.numbering import ordered_index, running_total_before
 from ledgerfeed.operators.submissions import submission_history
 
 
@@ -102,3 +102,15 @@ def test_journal_numbering_spans_days_in_closing_order(spark):
     closing = {cid: at for cid, _, at in cashups}
     ordered = sorted(summary, key=lambda r: (closing[r[0]], r[0], r[1], (r[2] is not None, r[2] or "")))
     assert got == {(r[0], r[1]): i for i, r in enumerate(ordered, start=1)}
+
+
+def test_ordered_index_is_gap_free_in_order(spark):
+    rnd = random.Random(3)
+    # many rows over several sorted partitions, with NULL keys and ties
+    keys = [rnd.choice([None, *[f"K{n:05d}" for n in range(3000)]]) for _ in range(6000)]
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "row_id long, k string").repartition(5)
+    got = ordered_index(df, "n", ["k"], start=41).collect()
+    assert sorted(r["n"] for r in got) == list(range(41, 41 + len(keys)))
+    in_order = [r["k"] for r in sorted(got, key=lambda r: r["n"])]
+    assert in_order == sorted(keys, key=lambda k: (k is not None, k or ""))
+    assert ordered_index(df.limit(0), "n", ["k"]).count() == 0
