@@ -51,7 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
     A cluster names it in ``spark.checkpoint.dir``; that value is always used.
-    Only when it is unset (a local session) is a fresh local folder made.
+    Only a local session without it gets a fresh local folder; a cluster
+    session without it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -60,6 +61,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        # executors on other machines cannot read a folder local to the driver
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can read")
     folder = tempfile.mkdtemp(prefix="ledgerfeed-ckpt-")
     spark.sparkContext.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
