@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfeed.functions.columns import or_default
+from ledgerfeed.functions.columns import first_of_month, or_default
 from ledgerfeed.jobs.common import (
     DISTINCT_LINES_SQL,
     INCOME_CONDITION_SQL,
@@ -511,6 +511,27 @@ def cashup_variance_job(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def journal_totals_by_account_job(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly journal totals per general-ledger account combination.
+
+    Every cashup's journal (sent or not) grouped by the month of its closing
+    day and the account segments and VAT label the rows are coded to: the sums
+    an accountant reconciles against what the ledger received.  ``rows`` is the
+    number of journal rows behind each total.
+    """
+    ledger, defaults = open_ledger(spark, location)
+    journal = run_income(ledger, defaults, exclude=False).journal
+    month = first_of_month(F.to_date("document_date", "yyyy/MM/dd")).alias("month")
+    return journal.groupBy(month, *ACCOUNT_SEGMENTS, "vat_code").agg(
+        F.sum("line_amount").cast("decimal(18,2)").alias("net"),
+        F.sum("vat_amount").cast("decimal(18,2)").alias("vat"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+ACCOUNT_SEGMENTS = ["cost_centre", "objective", "subjective", "subanalysis"]
+
+
 # --------------------------------------------------------------------------
 # attributes
 
@@ -915,6 +936,14 @@ FROM coded
 INCOME_JOURNAL_SQL = _journal_sql()
 JOURNAL_FOR_WINDOW_SQL = _journal_sql(start=JUNE_2025[0], end=JUNE_2025[1])
 
+JOURNAL_TOTALS_BY_ACCOUNT_SQL = f"""
+SELECT date_trunc('month', strptime(document_date, '%Y/%m/%d'))::DATE AS month,
+       cost_centre, objective, subjective, subanalysis, vat_code,
+       sum(line_amount)::DECIMAL(18,2) AS net, sum(vat_amount)::DECIMAL(18,2) AS vat, count(*) AS rows
+FROM ({_journal_sql(exclude=False)})
+GROUP BY ALL
+"""
+
 CASHUP_VARIANCE_SQL = f"""
 WITH j AS (
     SELECT cashup_id, sum(line_amount + vat_amount)::DECIMAL(18,2) AS journal_total

@@ -33,6 +33,7 @@ PAIRS = {
     "income_journal": (income.income_journal_job, income.INCOME_JOURNAL_SQL),
     "journal_for_window": (income.journal_for_window_job, income.JOURNAL_FOR_WINDOW_SQL),
     "cashup_variance": (income.cashup_variance_job, income.CASHUP_VARIANCE_SQL),
+    "journal_totals_by_account": (income.journal_totals_by_account_job, income.JOURNAL_TOTALS_BY_ACCOUNT_SQL),
     "all_postings": (income.all_postings_job, income.ALL_POSTINGS_SQL),
     "describe_journal_rows": (income.describe_journal_rows_job, income.DESCRIBE_JOURNAL_ROWS_SQL),
     "branch_attributes": (income.branch_attributes_job, income.BRANCH_ATTRIBUTES_SQL),
