@@ -179,8 +179,14 @@ def sync_branch_attribute(values: DataFrame, branches: DataFrame, by_name: DataF
 
 
 def load_registers(existing: DataFrame, staged: DataFrame) -> DataFrame:
-    """Insert staged tills that are not yet present, keyed by branch and name."""
-    fresh = staged.dropDuplicates(["branch", "name"]).join(existing.select("branch", "name"), ["branch", "name"], "left_anti")
+    """Insert staged tills that are not yet present, keyed by branch and name.
+
+    Keys compare null-safely, so a till without a branch is still found on a
+    second load and the load stays idempotent.
+    """
+    present = existing.select(F.col("branch").alias("_branch"), F.col("name").alias("_name"))
+    same = F.col("branch").eqNullSafe(F.col("_branch")) & F.col("name").eqNullSafe(F.col("_name"))
+    fresh = staged.dropDuplicates(["branch", "name"]).join(present, same, "left_anti")
     return existing.unionByName(fresh.select(*existing.columns))
 
 

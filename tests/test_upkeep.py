@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from ledgerfeed.operators import upkeep
+from ledgerfeed.operators.submissions import latest_runs
 from ledgerfeed.sources.price_list import read_price_list
 from ledgerfeed.sources.settings import vendor_rows
 
@@ -28,8 +30,12 @@ def _values(spark):
     )
 
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
 def _same(a, b):
-    return sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    return _rows(a) == _rows(b)
 
 
 def test_fill_attribute_twice_equals_once(spark):
@@ -99,3 +105,86 @@ def test_price_list_cleaning(spark):
     again = upkeep.load_charge_types(loaded, read_price_list(spark, path))
     assert loaded.count() == again.count() == 3
     assert loaded.where(F.col("code") == "MERCH").first()["can_be_sold"]
+
+
+def test_load_charge_attributes_adds_only_missing_values(spark):
+    values = _values(spark).unionByName(
+        spark.createDataFrame([(7, 3, "account_debit_types", "VAT Code", "print", "S")], VALUES_SCHEMA)
+    )
+    staged = spark.createDataFrame(
+        [
+            ("PRINT", "CC1", "9999", "Z"),  # VAT letter already stored (other case): kept
+            ("FINE", "", "8610", None),  # empty cost centre and no letter: nothing; subanalysis stored
+            ("NEW", None, "1", "E"),
+            ("NEW", None, "1", "E"),  # a repeated staged row
+        ],
+        "code string, cost_centre string, income_code string, vat_code string",
+    )
+    field_ids = {"Cost Centre": 4, "Subanalysis": 5, "VAT Code": 3}
+    out = upkeep.load_charge_attributes(values, staged, field_ids)
+    added = spark.createDataFrame(
+        [
+            (8, 4, "account_debit_types", "Cost Centre", "PRINT", "CC1"),
+            (9, 5, "account_debit_types", "Subanalysis", "NEW", "1"),
+            (10, 5, "account_debit_types", "Subanalysis", "PRINT", "9999"),
+            (11, 3, "account_debit_types", "VAT Code", "NEW", "E"),
+        ],
+        VALUES_SCHEMA,
+    )
+    assert _same(out, values.unionByName(added))
+    assert _same(upkeep.load_charge_attributes(out, staged, field_ids), out)
+
+
+def test_sync_branch_attribute_upserts_mapped_and_clears_unmapped(spark):
+    values = _values(spark).unionByName(
+        spark.createDataFrame([(7, 2, "branches", "Income Objective", "B3", "STALE")], VALUES_SCHEMA)
+    )
+    branches = spark.createDataFrame([("B1", "Central"), ("B2", "North"), ("B3", "South")], "branch string, branch_name string")
+    by_name = spark.createDataFrame([("Central", "RC1"), ("North", "RC2")], "branch_name string, value string")
+    out = upkeep.sync_branch_attribute(values, branches, by_name, "Income Objective", 2)
+    expected = spark.createDataFrame(
+        [
+            (1, 2, "branches", "Income Objective", "B1", "RC1"),  # first stored row updated, the copy gone
+            (3, 2, "branches", "Income Objective", "GONE", "KEEP"),  # not a known branch: untouched
+            (4, 8, "account_debit_types", "Income Code", "PRINT", "8633"),
+            (5, 8, "account_debit_types", "Income Code", "FINE", "8610"),
+            (6, 5, "account_debit_types", "Subanalysis", "FINE", ""),
+            (8, 2, "branches", "Income Objective", "B2", "RC2"),  # mapped, had no row: inserted
+        ],
+        VALUES_SCHEMA,
+    )
+    assert _same(out, expected)
+
+
+def test_load_registers_inserts_new_tills_once(spark):
+    schema = "branch string, name string, float_amount int"
+    existing = spark.createDataFrame([("CEN", "Till 1", 10), (None, "Kiosk", 0)], schema)
+    staged = spark.createDataFrame(
+        [("CEN", "Till 1", 99), ("CEN", "Till 2", 5), ("CEN", "Till 2", 5), ("NOR", "Till 1", 0), (None, "Kiosk", 7),
+         (None, "Spare", 1)],
+        schema,
+    )
+    once = upkeep.load_registers(existing, staged)
+    expected = spark.createDataFrame(
+        [("CEN", "Till 1", 10), (None, "Kiosk", 0), ("CEN", "Till 2", 5), ("NOR", "Till 1", 0), (None, "Spare", 1)],
+        schema,
+    )
+    assert _same(once, expected)
+    assert _same(upkeep.load_registers(once, staged), once)
+
+
+def test_latest_runs_labels_the_latest_and_latest_found(spark):
+    t = dt.datetime(2026, 2, 9, 2, 0)
+    runs = spark.createDataFrame(
+        [
+            ("r0", t, True, True, "success"),
+            ("r1", t + dt.timedelta(days=1), True, False, "success"),
+            ("r2", t + dt.timedelta(days=2), False, False, "success"),
+            ("r3", t + dt.timedelta(days=3), False, False, "failed"),
+        ],
+        "run_id string, run_at timestamp_ntz, income_found boolean, invoices_found boolean, status string",
+    )
+    got = {r["which"]: (r["run_id"], r["label"]) for r in latest_runs(runs).collect()}
+    assert got == {"latest": ("r3", "failed"), "latest_found": ("r1", "processed")}
+    nothing = latest_runs(runs.where("run_id = 'r2'")).collect()
+    assert [(r["which"], r["label"]) for r in nothing] == [("latest", "nothing to process")]
