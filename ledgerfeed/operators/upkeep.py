@@ -94,14 +94,20 @@ def load_charge_types(existing: DataFrame, staged: DataFrame,
     Codes compare ignoring case (the host collation).  New codes are
     invoiceable, non-system and unarchived; sellable when the description starts
     with one of ``sellable_prefixes`` (any case); checkout-restricting when the
-    code is listed.  A code staged twice is added once (its first row by
-    description).
+    code is listed.  A code staged twice (in any letter case) is added once,
+    from its row with the first description; staged rows without a code are
+    skipped.
     """
     known = existing.select(F.lower("code").alias("_k"))
+    others = [c for c in staged.columns if c not in ("description", "code")]
+    first = F.min(F.struct("description", "code", *others)).alias("_first")
     fresh = (
-        staged.withColumn("_k", F.lower("code"))
+        staged.where(F.col("code").isNotNull() & (F.trim("code") != ""))
+        .withColumn("_k", F.lower("code"))
         .join(known, "_k", "left_anti")
-        .dropDuplicates(["_k"])
+        .groupBy("_k")
+        .agg(first)
+        .select("_k", "_first.*")
     )
     sellable = F.lit(False)
     for prefix in sellable_prefixes:
@@ -127,19 +133,23 @@ def load_charge_attributes(values: DataFrame, staged: DataFrame, field_ids: dict
     """Unpivot staged cost centre, income code (as Subanalysis) and VAT letter.
 
     A cost centre is loaded only when non-empty.  A (code, field) that already
-    has a value keeps it; new rows get new value ids.
+    has a value keeps it (codes compare ignoring case); new rows get new value
+    ids.  A code staged twice with different values gets the first value.
     """
     long = staged.unpivot(
         ["code"], list(STAGED_ATTRIBUTES), "column", "value"
     ).withColumn("field_name", F.create_map(*[x for k, v in STAGED_ATTRIBUTES.items() for x in (F.lit(k), F.lit(v))])[F.col("column")])
     long = long.where(~((F.col("column") == "cost_centre") & (F.col("value").isNull() | (F.col("value") == ""))))
-    long = long.where(F.col("value").isNotNull()).select(
-        F.col("code").alias("record_id"), "field_name", "value"
-    ).dropDuplicates(["record_id", "field_name"])
+    long = (
+        long.where(F.col("value").isNotNull() & F.col("code").isNotNull())
+        .groupBy(F.lower("code").alias("_k"), "field_name")
+        .agg(F.min(F.struct("value", F.col("code").alias("record_id"))).alias("_first"))
+        .select("_k", "field_name", "_first.*")
+    )
     existing = values.where(F.col("tablename") == CHARGE_TABLE).select(
         F.lower("record_id").alias("_k"), "field_name"
     ).distinct()
-    fresh = long.withColumn("_k", F.lower("record_id")).join(existing, ["_k", "field_name"], "left_anti").drop("_k")
+    fresh = long.join(existing, ["_k", "field_name"], "left_anti").drop("_k")
     ids = F.create_map(*[x for k, v in field_ids.items() for x in (F.lit(k), F.lit(v))])
     added = next_ids(fresh, values, "value_id", ["field_name", "record_id"]).select(
         "value_id", ids[F.col("field_name")].cast("bigint").alias("field_id"), F.lit(CHARGE_TABLE).alias("tablename"),

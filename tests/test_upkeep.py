@@ -117,6 +117,8 @@ def test_load_charge_attributes_adds_only_missing_values(spark):
             ("FINE", "", "8610", None),  # empty cost centre and no letter: nothing; subanalysis stored
             ("NEW", None, "1", "E"),
             ("NEW", None, "1", "E"),  # a repeated staged row
+            ("new", None, "2", "E"),  # the same code again with another value: the first value wins
+            (None, "CC9", "7", "S"),  # no code: skipped
         ],
         "code string, cost_centre string, income_code string, vat_code string",
     )
@@ -188,3 +190,29 @@ def test_latest_runs_labels_the_latest_and_latest_found(spark):
     assert got == {"latest": ("r3", "failed"), "latest_found": ("r1", "processed")}
     nothing = latest_runs(runs.where("run_id = 'r2'")).collect()
     assert [(r["which"], r["label"]) for r in nothing] == [("latest", "nothing to process")]
+
+
+def test_load_charge_types_adds_each_new_code_once(spark):
+    existing = spark.createDataFrame(
+        [("FINE", "Overdue fine", None, True, False, False, False, True)],
+        "code string, description string, default_amount decimal(28,6), can_be_invoiced boolean, "
+        "can_be_sold boolean, is_system boolean, archived boolean, restricts_checkouts boolean",
+    )
+    staged = spark.createDataFrame(
+        [
+            ("fine", "Overdue fine again", 1.0),  # known code in other case: skipped
+            ("CARD", "Merchandise: card", 2.5),
+            ("card", "Greetings Cards", 3.0),  # the same code staged twice: first description wins
+            ("LOSSADMIN", "Lost item fee", None),
+            (None, "No code", 1.0),  # no code: skipped
+        ],
+        "code string, description string, cost_amount double",
+    )
+    out = upkeep.load_charge_types(existing, staged)
+    got = {r["code"]: (r["description"], r["can_be_sold"], r["restricts_checkouts"]) for r in out.collect()}
+    assert got == {
+        "FINE": ("Overdue fine", False, True),
+        "card": ("Greetings Cards", True, False),
+        "LOSSADMIN": ("Lost item fee", False, True),
+    }
+    assert _same(upkeep.load_charge_types(out, staged), out)
