@@ -67,7 +67,10 @@ def mark_submitted(
         keys.select("record_key")
         .where(F.col("record_key").isNotNull())
         .withColumn("_key", normalised_number("record_key") if kind == INVOICE else F.col("record_key"))
-        .dropDuplicates(["_key"])
+        # spellings of one invoice number that differ in case or trailing
+        # space are one key; the first spelling is recorded
+        .groupBy("_key")
+        .agg(F.min("record_key").alias("record_key"))
         .join(existing, "_key", "left_anti")
     )
     # the largest id so far is one number; fetching it keeps the new ids dense

@@ -196,7 +196,10 @@ def load_registers(existing: DataFrame, staged: DataFrame) -> DataFrame:
     """
     present = existing.select(F.col("branch").alias("_branch"), F.col("name").alias("_name"))
     same = F.col("branch").eqNullSafe(F.col("_branch")) & F.col("name").eqNullSafe(F.col("_name"))
-    fresh = staged.dropDuplicates(["branch", "name"]).join(present, same, "left_anti")
+    # a till staged twice is added once, from its first row
+    others = [c for c in existing.columns if c not in ("branch", "name")]
+    first = staged.groupBy("branch", "name").agg(F.min(F.struct(*others)).alias("_first"))
+    fresh = first.select("branch", "name", "_first.*").join(present, same, "left_anti")
     return existing.unionByName(fresh.select(*existing.columns))
 
 
@@ -217,9 +220,10 @@ def merge_vendor_mappings(existing: DataFrame, matched: DataFrame) -> DataFrame:
     ``existing`` holds (vendor_key, supplier_number); ``matched`` holds
     (vendor_id, supplier_number).  Returns (vendor_key, supplier_number, source).
     """
-    new = matched.select(
-        F.col("vendor_id").cast("string").alias("vendor_key"), F.col("supplier_number").alias("_new")
-    ).dropDuplicates(["vendor_key"])
+    # a vendor whose name matches two supplier rows takes the first number
+    new = matched.groupBy(F.col("vendor_id").cast("string").alias("vendor_key")).agg(
+        F.min("supplier_number").alias("_new")
+    )
     old = existing.select("vendor_key", F.col("supplier_number").alias("_old"))
     both = old.join(new, "vendor_key", "full_outer")
     return both.select(

@@ -163,7 +163,7 @@ def test_load_registers_inserts_new_tills_once(spark):
     existing = spark.createDataFrame([("CEN", "Till 1", 10), (None, "Kiosk", 0)], schema)
     staged = spark.createDataFrame(
         [("CEN", "Till 1", 99), ("CEN", "Till 2", 5), ("CEN", "Till 2", 5), ("NOR", "Till 1", 0), (None, "Kiosk", 7),
-         (None, "Spare", 1)],
+         (None, "Spare", 1), (None, "Spare", 4)],
         schema,
     )
     once = upkeep.load_registers(existing, staged)
