@@ -24,7 +24,11 @@ CHECKOUT_RESTRICTING_CODES = ("FINES", "COURT", "FINESFALLBACK", "LOSSADMIN", "L
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Update-or-insert: rows of ``updates`` replace target rows with the same keys."""
+    """Update-or-insert: rows of ``updates`` replace target rows with the same keys.
+
+    ``updates`` is expected to hold one row per key (a list of settings or
+    definitions); exact copies count once.
+    """
     latest = updates.dropDuplicates(keys)
     kept = target.join(latest.select(*keys), keys, "left_anti")
     return kept.unionByName(latest.select(*target.columns))
