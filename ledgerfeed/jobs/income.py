@@ -290,6 +290,43 @@ WHERE o.amount <> 0
 """
 
 
+def unknown_refund_origins_job(spark: SparkSession, location: str) -> DataFrame:
+    """Till refunds whose refunded charge cannot be traced, per month and branch.
+
+    A payout posts with the charge type of the charge its credit originally
+    paid; when no such charge is linked it posts as ``UNKNOWN`` and takes the
+    default account codes.  This lists those postings by the month of the
+    payout and the branch it was paid at (``UNKNOWN`` when blank), so they can
+    be followed up before the journal is sent: the number of payout postings,
+    of distinct refund credits behind them, and the amount paid out.
+    """
+    ledger, _ = open_ledger(spark, location)
+    lines = lines_of(ledger)
+    payouts = selection.payout_lines(ledger.account_lines)
+    posted = postings.payout_postings(payouts, ledger.account_offsets, lines)
+    untraced = posted.where(F.col("debit_type") == F.lit("UNKNOWN"))
+    return untraced.groupBy(
+        first_of_month(F.to_date("posted_at")).alias("month"), F.col("credit_branch").alias("branch")
+    ).agg(
+        F.count(F.lit(1)).alias("payouts"),
+        F.countDistinct("credit_id").alias("refunds"),
+        F.sum("gross").alias("refunded"),
+    )
+
+
+UNKNOWN_REFUND_ORIGINS_SQL = f"""
+SELECT date_trunc('month', p.posted_at)::DATE AS month, {_unknown_sql('p.branch')} AS branch,
+       count(*) AS payouts, count(DISTINCT o.credit_id) AS refunds, sum(abs(o.amount)) AS refunded
+FROM account_offsets o
+JOIN (SELECT DISTINCT * FROM account_lines WHERE debit_type = 'PAYOUT' AND credit_type IS NULL AND amount > 0) p
+  ON p.line_id = o.debit_id
+JOIN ({DISTINCT_LINES_SQL}) c ON c.line_id = o.credit_id
+LEFT JOIN ({ORIGIN_SQL}) g ON g.credit_id = o.credit_id
+WHERE o.amount <> 0 AND coalesce(g.origin_type, 'UNKNOWN') = 'UNKNOWN'
+GROUP BY ALL
+"""
+
+
 def all_postings_job(spark: SparkSession, location: str) -> DataFrame:
     """Bag union of surplus, deficit, income and payout postings over all lines."""
     ledger, defaults = open_ledger(spark, location)

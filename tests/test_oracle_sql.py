@@ -24,6 +24,7 @@ PAIRS = {
     "income_postings": (income.income_postings_job, income.INCOME_POSTINGS_SQL),
     "refund_origin": (income.refund_origin_job, income.REFUND_ORIGIN_SQL),
     "payout_postings": (income.payout_postings_job, income.PAYOUT_POSTINGS_SQL),
+    "unknown_refund_origins": (income.unknown_refund_origins_job, income.UNKNOWN_REFUND_ORIGINS_SQL),
     "split_vat": (income.split_vat_job, income.SPLIT_VAT_SQL),
     "vat_totals_by_month": (income.vat_totals_by_month_job, income.VAT_TOTALS_BY_MONTH_SQL),
     "income_summary": (income.income_summary_job, income.INCOME_SUMMARY_SQL),
