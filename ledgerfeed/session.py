@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     # streaming state (the ingest's id set) lives in RocksDB, off the JVM heap
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # each batch checkpoints only its changes to that state, not a full snapshot
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
