@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfeed.plans import export
 from ledgerfeed.session import scratch_path
-from ledgerfeed.streaming.export_stream import export_stream, latest_ledger_version
+from ledgerfeed.streaming.export_stream import export_stream
 from ledgerfeed.streaming.ingest import ingest_extract
 
 FIRST_RUN_AT = dt.datetime(2026, 7, 1, 2, 0, 0)
@@ -28,11 +28,10 @@ def export_stream_job(spark: SparkSession, location: str) -> DataFrame:
     """
     out = _run_dir(spark, "export-stream")
     income_out = os.path.join(out, "income")
-    export_stream(spark, location, export.INCOME, income_out, os.path.join(out, "checkpoints", "income"),
-                  first_run_at=FIRST_RUN_AT)
-    invoices_out = os.path.join(out, "invoices")
     # the invoice stream starts from the ledger the income stream left
-    after_income = latest_ledger_version(spark, income_out)
+    after_income = export_stream(spark, location, export.INCOME, income_out,
+                                 os.path.join(out, "checkpoints", "income"), first_run_at=FIRST_RUN_AT)
+    invoices_out = os.path.join(out, "invoices")
     return export_stream(spark, location, export.INVOICES, invoices_out, os.path.join(out, "checkpoints", "invoices"),
                          first_run_at=FIRST_RUN_AT + dt.timedelta(hours=1), start_ledger=after_income)
 

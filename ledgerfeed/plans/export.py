@@ -123,6 +123,7 @@ def export_incremental(
     defaults: Defaults | None = None,
     ledger_out: str | None = None,
     only: dict[str, DataFrame] | None = None,
+    added_only: bool = False,
 ) -> ExportResult:
     """Export the unsent records of each kind, then mark them sent and log the run.
 
@@ -131,7 +132,9 @@ def export_incremental(
     a path never read by this run) and the run row is appended to
     ``out_dir/runs``.  Every selected cashup is marked, even one without journal
     rows, unless the whole feed is empty.  ``only`` maps a kind to the ids
-    (cashup_id or invoice_id) it may export.
+    (cashup_id or invoice_id) it may export.  With ``added_only`` the ledger
+    output holds only the entries this run added, for callers that keep the
+    ledger as a base plus additions.
     """
     spark = ledger.spark
     defaults = defaults or load_defaults(ledger.plugin_settings)
@@ -154,6 +157,11 @@ def export_incremental(
                     current, saved, ledger_kind, os.path.basename(path), run_at, submitted_by
                 )
         target = ledger_out or os.path.join(out_dir, "ledger", f"run={run_id}")
+        if added_only:
+            # new entries get ids above every earlier one
+            before = ledger.export_ledger.agg(F.max("entry_id").alias("m")).first()["m"]
+            if before is not None:
+                current = current.where(F.col("entry_id") > F.lit(before))
         current.write.mode("overwrite").parquet(target)
         result.ledger_path = target
     except Exception:

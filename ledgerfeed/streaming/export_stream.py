@@ -1,12 +1,15 @@
 """The incremental export driven by a stream of closed cashups or invoices.
 
 Each micro-batch holds the records that arrived; the batch runs the ordinary
-export restricted to them (unsent ones only) and writes a new version of the
-export ledger, ``ledger/batch=<id>``.  The export ledger is the only business
-state: the next batch reads the latest version, so a replayed batch finds its
-keys already sent and exports nothing again.  There is no watermark, because
-late money must never be dropped; a line that arrives after its cashup was sent
-waits until that cashup is cleared from the ledger.
+export restricted to them (unsent ones only) and writes only the ledger entries
+it added, ``ledger_added/batch=<id>``, so a batch's write does not grow with
+the history.  The export ledger, the only business state, is the starting
+ledger plus the additions of every committed batch.  Batch ``n`` reads the
+additions of batches before ``n`` only: a replay of ``n`` after a stop
+recomputes the same entries and overwrites its own folder, and never sees its
+own earlier write as already sent.  There is no watermark, because late money
+must never be dropped; a line that arrives after its cashup was sent waits
+until that cashup is cleared from the ledger.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerfeed.plans import export
 from ledgerfeed.sources import schemas
@@ -26,20 +30,20 @@ from ledgerfeed.sources.settings import load_defaults
 SOURCE = {export.INCOME: ("cashups", schemas.CASHUPS, "cashup_id"), export.INVOICES: ("invoices", schemas.INVOICES, "invoice_id")}
 
 
-def latest_ledger_version(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The newest committed ledger version under ``out_dir/ledger``, if any.
+def ledger_so_far(spark: SparkSession, out_dir: str, base: DataFrame, before: int | None = None) -> DataFrame:
+    """The export ledger: ``base`` plus the entries added by committed batches.
 
-    The versions form one table partitioned by ``batch``; only committed
-    batches are visible, so a batch that failed half way is never read.
+    With ``before``, only batches numbered below it count.  The additions form
+    one table partitioned by ``batch`` under ``out_dir/ledger_added``.
     """
+    added_schema = StructType([*schemas.EXPORT_LEDGER.fields, StructField("batch", LongType())])
     try:
-        versions = spark.read.parquet(os.path.join(out_dir, "ledger"))
+        added = spark.read.schema(added_schema).parquet(os.path.join(out_dir, "ledger_added"))
     except AnalysisException:
-        return None
-    newest = versions.agg(F.max("batch").alias("b")).first()["b"]
-    if newest is None:
-        return None
-    return versions.where(F.col("batch") == F.lit(newest)).drop("batch")
+        return base
+    if before is not None:
+        added = added.where(F.col("batch") < F.lit(before))
+    return base.unionByName(added.drop("batch"))
 
 
 def export_stream(
@@ -55,8 +59,9 @@ def export_stream(
 ) -> DataFrame:
     """Export the records arriving in folder ``source`` (default: the extract's own table).
 
-    Runs until the source is drained (``availableNow``), then returns the latest
-    export ledger.  Batch ``n`` is stamped ``first_run_at + n`` minutes.
+    Runs until the source is drained (``availableNow``), then returns the export
+    ledger: the starting one plus every batch's additions.  Batch ``n`` is
+    stamped ``first_run_at + n`` minutes.
     ``start_ledger`` replaces the extract's export ledger as the first state.
     """
     table, schema, id_col = SOURCE[kind]
@@ -73,10 +78,11 @@ def export_stream(
     if kind == export.INVOICES:
         arriving = arriving.where(F.col("close_date").isNotNull())
 
+    base = ledger.export_ledger
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select(id_col).distinct()
-        previous = latest_ledger_version(spark, out_dir)
-        current = ledger if previous is None else ledger.with_table("export_ledger", previous)
+        current = ledger.with_table("export_ledger", ledger_so_far(spark, out_dir, base, before=batch_id))
         run_at = first_run_at + dt.timedelta(minutes=batch_id)
         export.export_incremental(
             current,
@@ -84,8 +90,9 @@ def export_stream(
             run_at,
             (kind,),
             defaults=defaults,
-            ledger_out=os.path.join(out_dir, "ledger", f"batch={batch_id}"),
+            ledger_out=os.path.join(out_dir, "ledger_added", f"batch={batch_id}"),
             only={kind: ids},
+            added_only=True,
         )
 
     query = (
@@ -95,5 +102,4 @@ def export_stream(
         .start()
     )
     query.awaitTermination()
-    latest = latest_ledger_version(spark, out_dir)
-    return latest if latest is not None else ledger.export_ledger
+    return ledger_so_far(spark, out_dir, base)

@@ -78,3 +78,8 @@ def test_export_stream_equals_batch_export(spark, data_dir):
     stream_keys = {r[0] for r in streamed.where("kind = 'cashup'").select("record_key").collect()}
     assert stream_keys == batch_keys
     assert streamed.count() == streamed.select("kind", "record_key").distinct().count()
+    before = sorted(map(tuple, streamed.collect()))
+    # every batch replays, as if its commit had been lost: the ledger is unchanged
+    replayed = export_stream(spark, location, export.INCOME, os.path.join(work, "out"), os.path.join(work, "ckpt2"),
+                             source=source, first_run_at=dt.datetime(2026, 7, 1, 2, 0))
+    assert sorted(map(tuple, replayed.collect())) == before
