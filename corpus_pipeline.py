@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfeed.llm.decontamination import drop_contaminated
 from ledgerfeed.llm.language import keep_known_languages
 from ledgerfeed.llm.near_duplicates import drop_near_duplicates
+from ledgerfeed.llm.repeats import drop_repeated_passages
 from ledgerfeed.llm.texts import read_documents
+from ledgerfeed.llm.tokens import encode_documents, read_definition
 from ledgerfeed.session import materialize
 
 
@@ -20,9 +23,27 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return drop_near_duplicates(docs)
 
 
+def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Texts without the passages that earlier documents have."""
+    return drop_repeated_passages(docs)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no notable part of a benchmark item."""
+    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of each document."""
+    return encode_documents(docs, read_definition(), ["doc_id", "lang", "source"])
+
+
 STAGES = [
     ("known_languages", known_languages),
     ("without_near_duplicates", without_near_duplicates),
+    ("without_repeats", without_repeats),
+    ("without_benchmark", without_benchmark),
+    ("token_ids", token_ids),
 ]
 
 

@@ -1,9 +1,9 @@
 """Near-duplicate documents by MinHash signatures, confirmed on their full shingle sets.
 
 Documents with equal shingle sets are handled as one.  The others are grouped by
-bands of their signatures.  Within a band's group each document is compared with
-the group's first document only, so a group of any size costs as many
-comparisons as it has members.  What that leaves apart is compared once more:
+bands of their signatures.  Within a band's group each document is first compared
+with the group's most connected document only, so a group of any size costs as
+many comparisons as it has members.  What that leaves apart is compared once more:
 where a group still holds several components, the members outside its largest
 one are compared with all the group's members in other components.
 """
@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfeed.llm.components import connected_components
@@ -28,6 +28,8 @@ BANDS, ROWS = 26, 5
 #: A signature's estimate may fall this far below the threshold (six standard deviations).
 SLACK = 0.19
 _STEP = 4096
+#: Documents in a block when the members of a large group are compared.
+BLOCK_MEMBERS = 1000
 
 
 @cache
@@ -90,6 +92,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
     return both.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def _between_components(members: DataFrame, found: DataFrame, representatives: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) in different components of one band's group whose signatures agree in ``least`` at least.
+
+    The members outside a group's largest component are compared with all its
+    members.  Both are packed into blocks of about BLOCK_MEMBERS, and only
+    pairs that agree become rows.
+    """
+    labelled = members.join(found.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+        "component", F.coalesce("component", "rep")
+    )
+    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
+    split = (
+        sizes.groupBy("band")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+        .where("parts > 1")
+    )
+    mixed = labelled.join(split, "band").join(representatives.select("rep", "signature"), "rep")
+
+    def blocks(side: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("members") / BLOCK_MEMBERS))
+        packed = F.collect_list(F.struct("rep", "component", "signature"))
+        return side.groupBy("band", part.alias("part")).agg(packed.alias("packed")).select("band", "packed")
+
+    outside = blocks(mixed.where("component != main")).withColumnRenamed("packed", "outside")
+
+    def unpacked(column: pa.Array, i: int):
+        rows = column.slice(i, 1).flatten()
+        signed = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint32).reshape(len(rows), -1)
+        return rows.field("rep").to_numpy(), rows.field("component").to_numpy(), signed
+
+    def compare(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                reps, components, signed = unpacked(batch.column("outside"), i)
+                others, theirs, signatures = unpacked(batch.column("packed"), i)
+                for rep, component, own in zip(reps, components, signed):
+                    agree = others[((signatures == own).mean(axis=1) >= least) & (theirs != component)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(agree, rep)), pa.array(np.maximum(agree, rep))], ["a", "b"]
+                    )
+
+    return outside.join(blocks(mixed), "band").mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document.
 
@@ -114,11 +160,19 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
         "representatives",
     )
     banded = representatives.select("rep", "n_shingles", F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.min("rep").alias("pivot"), F.count("*").alias("members")).where("members > 1")
-    members = materialize(banded.join(groups, "band").select("band", "rep", "n_shingles", "pivot"), "members")
+    groups = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = materialize(banded.join(groups, "band").select("band", "rep", "members"), "members")
 
+    # the document that most copies derive from shares the most groups with others
+    ranks = members.groupBy("rep").agg(F.sum("members").alias("rank"))
+    pivots = members.join(ranks, "rep").groupBy("band").agg(F.max_by("rep", F.struct("rank", "rep")).alias("pivot"))
     least = per_cent / 100 - SLACK
-    starred = members.where("rep != pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct()
+    starred = (
+        members.join(pivots, "band")
+        .where("rep != pivot")
+        .select(F.least("pivot", "rep").alias("a"), F.greatest("pivot", "rep").alias("b"))
+        .distinct()
+    )
     starred = materialize(_alike(starred, representatives, least), "pairs")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
@@ -130,29 +184,7 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
     links = materialize(_confirmed(starred, sets_of(starred), per_cent), "links")
     found = connected_components(links)
 
-    # groups that still hold several components
-    labelled = members.join(found.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-        "component", F.coalesce("component", "rep")
-    )
-    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
-    split = (
-        sizes.groupBy("band")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1")
-    )
-    mixed = labelled.join(split, "band").select("band", "rep", "n_shingles", "component", "main")
-    outside = mixed.where("component != main").select(
-        "band", F.col("rep").alias("x"), F.col("n_shingles").alias("nx"), F.col("component").alias("cx")
-    )
-    near_size = F.least("nx", "n_shingles") * 100 >= F.greatest("nx", "n_shingles") * per_cent
-    rest = (
-        outside.join(mixed, "band")
-        .where((F.col("component") != F.col("cx")) & near_size)
-        .select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b"))
-        .distinct()
-        .join(starred, ["a", "b"], "left_anti")
-    )
-    rest = materialize(_alike(rest, representatives, least), "pairs")
+    rest = materialize(_between_components(members, found, representatives, least), "pairs")
     if not rest.isEmpty():
         links = links.unionByName(_confirmed(rest, sets_of(rest), per_cent))
         found = connected_components(links)
