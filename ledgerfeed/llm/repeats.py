@@ -351,6 +351,11 @@ def repeats_removed(spark: SparkSession, location: str) -> DataFrame:
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """The documents without passages that earlier ones have; those of which nothing is left go."""
+    """The documents without passages that earlier ones have; those of which nothing is left go.
+
+    A column ``n_chars`` is brought up to date.
+    """
     cut = remove_repeats(docs, docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return cut.where("n_removed = 0 or trim(text) != ''").select(*docs.columns)

@@ -21,13 +21,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _bytes() -> tuple[np.ndarray, np.ndarray]:
-    """For each byte: a random value, that of its lower case for A to Z; whether it is white space."""
+def _bytes(letters_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte: a random value, that of its lower case for A to Z; whether it stands between words."""
     folded = np.arange(256)
     folded[65:91] += 32
-    space = np.zeros(256, bool)
-    space[[9, 10, 11, 12, 13, 32]] = True
-    return mix(folded.astype(np.uint64) + np.uint64(1)), space
+    between = np.zeros(256, bool)
+    between[[9, 10, 11, 12, 13, 32]] = True
+    if letters_only:
+        between = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+    return mix(folded.astype(np.uint64) + np.uint64(1)), between
 
 
 _powers: dict[int, np.ndarray] = {}
@@ -42,15 +44,17 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word of the block, and where each document's words begin (and the last one's end).
+def word_hashes(block: Block, letters_only: bool = False, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each word of the block, its first byte, and where each document's words begin (and the last one's end).
 
-    Words are runs of bytes other than white space, A to Z in lower case.
+    Words are runs of bytes other than white space, A to Z in lower case; with
+    ``letters_only``, of letters, digits and bytes beyond ASCII.  With ``prefix``,
+    only so many of a word's first bytes make its hash.
     """
-    values, space = _bytes()
+    values, space = _bytes(letters_only)
     data, offsets = block.data, block.offsets
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = ~space[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -58,10 +62,12 @@ def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     after = np.concatenate((inside, [False]))
     starts = np.flatnonzero(after & (~before | edge))
     ends = np.flatnonzero(before & (~after | edge))
+    if prefix:
+        ends = np.minimum(ends, starts + prefix)
     # a polynomial in the bytes, summed once over the block and shifted to each word's start
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[data] * _power(_BASE, len(data)))))
     hashes = (total[ends] - total[starts]) * _power(pow(_BASE, -1, 1 << 64), len(data))[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
+    return mix(hashes + (ends - starts).astype(np.uint64)), starts, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(block: Block, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -70,7 +76,7 @@ def shingle_sets(block: Block, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
     A document with fewer words than a shingle has its whole sequence as its
     only one; one without words has none.
     """
-    hashes, first = word_hashes(block)
+    hashes, _, first = word_hashes(block)
     n = max(len(hashes) - words + 1, 0)
     joined = np.zeros(n, np.uint64)
     for i in range(words):

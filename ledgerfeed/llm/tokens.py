@@ -29,7 +29,7 @@ from ledgerfeed.llm.texts import Block, read_documents, with_text_results
 TOKENIZER = "word_bpe_49k.json"
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 #: Encoded words that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 _NEVER = 1 << 60
 
 
@@ -42,7 +42,9 @@ class WordCodec:
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        self.names = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        self.numbers = self.ids | self.special
+        self.names = {i: t for t, i in self.numbers.items()}
         self.normalize = Tokenizer.from_str(definition).normalizer.normalize_str
         self.pattern = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.bytes = _byte_letters()
@@ -50,11 +52,14 @@ class WordCodec:
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.parts = {a + b: (a, b) for a, b in merges}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.sizes = {t: len(t.removesuffix(self.end)) or len(t) for t in self.ids}
         self.automaton = ahocorasick.Automaton()
-        for token in self.ids:
+        for token, size in self.sizes.items():
             if token not in self.parts or self._reachable(token):
-                self.automaton.add_word(token, token)
+                closing = size < len(token)
+                self.automaton.add_word(token[:size] + " " * closing, (token, size, closing))
         self.automaton.make_automaton()
+        self.words: dict[str, str] = {}
         self.known: dict[str, tuple[bytes, str]] = {}
 
     def _border(self, token: str, side: int) -> list[tuple[str, int]]:
@@ -86,26 +91,39 @@ class WordCodec:
             self.pairs[pair] = self._undisturbed(left, right, _NEVER)
         return self.pairs[pair]
 
-    def encode_word(self, word: str) -> list[str]:
-        """Tokens of one word, in the vocabulary's letters for bytes."""
-        marked = word + self.end
-        last: list[str | None] = [None] * (len(word) + 1)
-        for place, token in self.automaton.iter(marked):
-            closed = place >= len(word)
-            if closed and place != len(marked) - 1 or token.endswith(self.end) != closed:
+    def encode_word(self, word: str) -> str:
+        """Tokens of one word, with blanks between, in the vocabulary's letters for bytes."""
+        found = self.words.get(word)
+        if found is not None:
+            return found
+        n, pairs = len(word), self.pairs
+        last: list[str | None] = [None] * (n + 1)
+        # a blank marks the word's end, and tokens that close a word end in it
+        for place, (token, size, closing) in self.automaton.iter(word + " "):
+            end = place if closing else place + 1
+            if last[end] is not None or end == n and not closing:
                 continue
-            end = len(word) if closed else place + 1
-            if end == len(word) and not closed:
-                continue  # the last letter belongs to the mark of the word's end
-            first = end - len(token) + (len(self.end) if closed else 0)
-            if first == 0 or last[first] is not None and self.compatible(last[first], token):
+            if size == end:
                 last[end] = token
-        tokens, end = [], len(word)
-        while end:
-            token = last[end]
-            tokens.append(token)
-            end -= len(token.removesuffix(self.end)) if end == len(word) else len(token)
-        return tokens[::-1]
+                continue
+            before = last[end - size]
+            if before is not None:
+                fits = pairs.get((before, token))
+                if self.compatible(before, token) if fits is None else fits:
+                    last[end] = token
+        tokens = []
+        while n:
+            tokens.append(last[n])
+            n -= self.sizes[last[n]]
+        found = " ".join(tokens[::-1])
+        if len(self.words) >= REMEMBERED:
+            self.words.clear()
+        self.words[word] = found
+        return found
+
+    def _normalized(self, text: str) -> str:
+        # below the combining marks, lower case is all that the normalizer changes
+        return text.lower() if max(text) < "\u0300" and "\u0130" not in text else self.normalize(text)
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids as little-endian 32-bit integers, and the tokens, of a text without white space."""
@@ -113,14 +131,15 @@ class WordCodec:
         if found is None:
             tokens: list[str] = []
             # special tokens stand for themselves wherever they are
-            for part in re.split("(" + "|".join(map(re.escape, self.special)) + ")", text):
+            for part in self.specials.split(text):
                 if part in self.special:
                     tokens.append(part)
                 elif part:
-                    for word in self.pattern.findall(self.normalize(part)):
-                        tokens += self.encode_word("".join(map(self.bytes.__getitem__, word.encode())))
-            ids = [self.special.get(t, self.ids.get(t)) for t in tokens]
-            found = np.array(ids, "<u4").tobytes(), " ".join(tokens)
+                    part = self._normalized(part)
+                    for word in [part] if part.isalpha() else self.pattern.findall(part):
+                        tokens.append(self.encode_word("".join(map(self.bytes.__getitem__, word.encode()))))
+            joined = " ".join(tokens)
+            found = np.array([self.numbers[t] for t in joined.split(" ") if t], "<u4").tobytes(), joined
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
             self.known[text] = found
