@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.llm.texts import read_documents
 from ledgerfeed.operators.numbering import ordered_index
+from ledgerfeed.session import materialize
 
 #: Samples are drawn in rounds of ROUND, one row for each word and round.
 ROUNDS, ROUND = 4, 8
@@ -104,7 +105,7 @@ def edited_fingerprints(spark: SparkSession, location: str) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("head", F.lit(1), third))
     texts = pairs.select("id", "text", edited.alias("edited"))
     facts = texts.select("id", F.length("text").cast("bigint").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    marked = facts.join(fingerprint_texts(texts, "id", ["text", "edited"]), "id")
+    marked = materialize(facts.join(fingerprint_texts(texts, "id", ["text", "edited"]), "id"), "fingerprints")
     following = marked.select(F.col("id").alias("next_id"), F.col("text").alias("next"))
     return (
         marked.join(order, "id")

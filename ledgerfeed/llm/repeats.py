@@ -4,9 +4,9 @@ A suffix array of the whole corpus would fit no machine, so equal strings are
 first brought together.  Of the short byte sequences (grams) in a string of
 MATCH_BYTES bytes, the one with the least hash stands for it: equal strings have
 the same one, wherever they are.  Neighbouring strings that share it form a
-segment.  Segments whose gram occurs in one document only are left out, the rest
-are dealt out by gram, and the distinct segments of each gram go into a suffix
-array.  Its intervals of common prefixes, read off with a stack, are the repeated
+segment.  Equal segments are known by their hashes: those after the first document
+are copies from end to end, and need no bytes.  Where one gram has different
+segments, the first copy of each goes into a suffix array with the others.  Its intervals of common prefixes, read off with a stack, are the repeated
 strings with all their occurrences; those that can be extended to the left by the
 same byte everywhere are part of a longer one.
 """
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerfeed.llm.shingles import mix
+from ledgerfeed.llm.shingles import mix, span_hashes
 from ledgerfeed.llm.texts import Block, read_documents, text_blocks
+from ledgerfeed.session import materialize
 
 MATCH_BYTES = 50
 GRAM_BYTES = 16
@@ -69,22 +70,37 @@ def segments(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 
 def _shared_segments(docs: DataFrame) -> DataFrame:
-    """doc and start of each segment whose gram occurs in more than one document."""
+    """doc, start, length and first_doc of the segments that other documents may have.
+
+    ``first_doc`` is the earliest document with an equal segment.  Left out are
+    first copies with whose gram no different segment exists.
+    """
 
     def find(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, block in text_blocks(batch.column(1)):
-                gram, doc, start, _ = segments(block)
+                gram, doc, start, strings = segments(block)
+                begin, length = block.offsets[doc] + start, strings + MATCH_BYTES - 1
+                content = span_hashes(mix(block.data.astype(np.uint64) + np.uint64(1)), begin, begin + length)
+                columns = [gram.view(np.int64), content.view(np.int64), ids[first + doc]]
+                columns += [start.astype(np.int32), length.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), pa.array(ids[first + doc]), pa.array(start.astype(np.int32))],
-                    ["gram", "doc", "start"],
+                    [pa.array(c) for c in columns], ["gram", "content", "doc", "start", "length"]
                 )
 
-    found = docs.select("__doc", "__text").mapInArrow(find, "gram bigint, doc bigint, start int")
-    same = Window.partitionBy("gram")
-    ends = {"first": F.min("doc").over(same), "last": F.max("doc").over(same)}
-    return found.withColumns(ends).where("first != last").select("doc", "start")
+    found = docs.select("__doc", "__text").mapInArrow(
+        find, "gram bigint, content bigint, doc bigint, start int, length int"
+    )
+    equal, related = Window.partitionBy("gram", "content"), Window.partitionBy("gram")
+    marked = found.withColumn("first_doc", F.min("doc").over(equal)).withColumns(
+        {
+            "various": F.min("content").over(related) != F.max("content").over(related),
+            "several": F.min("doc").over(related) != F.max("doc").over(related),
+        }
+    )
+    chosen = marked.where("doc > first_doc or various and several")
+    return materialize(chosen.select("doc", "start", "length", "first_doc"), "segments")
 
 
 def _gathered(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -166,17 +182,12 @@ def maximal_repeats(rows: np.ndarray, lengths: np.ndarray, docs: np.ndarray) ->
     return owner[member], offset[member], found[each[longest], 0], earliest[longest]
 
 
-_SEGMENT = "gram bigint, doc bigint, start int, length int, bytes binary, first_doc bigint"
-
+_SEGMENT = "gram bigint, doc bigint, start int, length int, bytes binary"
 
-def _contents(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """The shared segments with their bytes.
 
-    Of equal segments in several documents of a block, only the first
-    document's goes on; for the others, ``first_doc`` has that document and
-    their bytes are left out.
-    """
-    listed = shared.groupBy("doc").agg(F.collect_list("start").alias("starts"))
+def _contents(docs: DataFrame, first_copies: DataFrame) -> DataFrame:
+    """The segments with their grams and bytes."""
+    listed = first_copies.groupBy("doc").agg(F.collect_list("start").alias("starts"))
     joined = docs.join(listed, docs["__doc"] == listed["doc"]).select("__doc", "__text", "starts")
     names = StructType.fromDDL(_SEGMENT).fieldNames()
 
@@ -188,28 +199,12 @@ def _contents(docs: DataFrame, shared: DataFrame) -> DataFrame:
                 counts = np.diff(wanted.offsets.to_numpy())
                 known = np.repeat(np.arange(len(block)), counts) << 40 | wanted.flatten().to_numpy().astype(np.int64)
                 gram, doc, start, strings = segments(block)
-                chosen = np.flatnonzero(np.isin(doc << 40 | start, known))
-                chosen = chosen[np.argsort(ids[first + doc[chosen]], kind="stable")]
-                own, start, gram = ids[first + doc[chosen]], start[chosen], gram[chosen]
-                length = strings[chosen] + MATCH_BYTES - 1
-                begin = block.offsets[doc[chosen]] + start
-                text = block.data.tobytes()
-                for i in range(0, len(own), ARRAY_SEGMENTS):
-                    part = slice(i, i + ARRAY_SEGMENTS)
-                    earliest = own[part][_distinct(_gathered(block.data, begin[part], length[part]), length[part])]
-                    settled = earliest < own[part]
-                    # settled segments meet no others: deal them out evenly
-                    key = np.where(settled, mix((own[part] * 31 + start[part]).astype(np.uint64)), gram[part])
-                    cuts = zip(settled.tolist(), begin[part].tolist(), length[part].tolist())
-                    columns = [
-                        pa.array(key.view(np.int64)),
-                        pa.array(own[part]),
-                        pa.array(start[part].astype(np.int32)),
-                        pa.array(length[part].astype(np.int32)),
-                        pa.array([None if done else text[b : b + n] for done, b, n in cuts], pa.binary()),
-                        pa.array(earliest, mask=~settled),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names)
+                chosen = np.isin(doc << 40 | start, known)
+                gram, doc, start, length = gram[chosen], doc[chosen], start[chosen], strings[chosen] + MATCH_BYTES - 1
+                text, begin = block.data.tobytes(), block.offsets[doc] + start
+                pieces = [text[b : b + n] for b, n in zip(begin.tolist(), length.tolist())]
+                columns = [gram.view(np.int64), ids[first + doc], start.astype(np.int32), length.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(pieces, pa.binary())], names)
 
     return joined.mapInArrow(cut, _SEGMENT)
 
@@ -248,17 +243,14 @@ def _repeats_of(table: pa.Table, known: int) -> tuple[pa.RecordBatch, pa.Table]:
 _REPEAT_NAMES = ["doc", "start", "length", "first_doc"]
 
 
-def _repeats(contents: DataFrame) -> DataFrame:
-    """doc, start, length and first_doc of each repeated string, from segments with their bytes."""
+def _repeats(docs: DataFrame) -> DataFrame:
+    """doc, start, length and first_doc of each repeated string."""
+    shared = _shared_segments(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, known = None, 0
         for batch in batches:
-            settled = batch.filter(batch.column("first_doc").is_valid())
-            yield pa.RecordBatch.from_arrays(
-                [settled.column(n).cast(pa.int64()) for n in _REPEAT_NAMES], _REPEAT_NAMES
-            )
-            open_rows = pa.Table.from_batches([batch.filter(batch.column("first_doc").is_null())])
+            open_rows = pa.Table.from_batches([batch])
             pending = open_rows if pending is None else pa.concat_tables([pending, open_rows])
             if len(pending) - known < ARRAY_SEGMENTS:
                 continue
@@ -275,8 +267,9 @@ def _repeats(contents: DataFrame) -> DataFrame:
         if pending is not None and len(pending):
             yield _repeats_of(pending, known)[0]
 
-    dealt = contents.repartition("gram").sortWithinPartitions("gram", "doc")
-    return dealt.mapInArrow(scan, "doc bigint, start bigint, length bigint, first_doc bigint")
+    dealt = _contents(docs, shared.where("doc = first_doc")).repartition("gram").sortWithinPartitions("gram", "doc")
+    found = dealt.mapInArrow(scan, "doc bigint, start bigint, length bigint, first_doc bigint")
+    return found.unionByName(shared.where("doc > first_doc"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -294,7 +287,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     one document after all others, rows that repeat one as one document.
     """
     keyed = _keyed(docs)
-    return _repeats(_contents(keyed, _shared_segments(keyed))).withColumnRenamed("doc", "doc_id")
+    return _repeats(keyed).withColumnRenamed("doc", "doc_id")
 
 
 def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -305,7 +298,7 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     runs removed and ``kept_sha256`` a digest of the bytes left.
     """
     keyed = _keyed(docs)
-    spans = _repeats(_contents(keyed, _shared_segments(keyed)))
+    spans = _repeats(keyed)
     spans = spans.groupBy("doc").agg(
         F.collect_list("start").alias("__starts"), F.collect_list(F.col("start") + F.col("length")).alias("__ends")
     )

@@ -44,6 +44,14 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the values in each span, wherever it lies."""
+    # a polynomial in the values, summed once over all and shifted to each span's start
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * _power(_BASE, len(values)))))
+    hashes = (total[ends] - total[starts]) * _power(pow(_BASE, -1, 1 << 64), len(values))[starts]
+    return mix(hashes + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(block: Block, letters_only: bool = False, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A hash of each word of the block, its first byte, and where each document's words begin (and the last one's end).
 
@@ -64,10 +72,7 @@ def word_hashes(block: Block, letters_only: bool = False, prefix: int | None = N
     ends = np.flatnonzero(before & (~after | edge))
     if prefix:
         ends = np.minimum(ends, starts + prefix)
-    # a polynomial in the bytes, summed once over the block and shifted to each word's start
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[data] * _power(_BASE, len(data)))))
-    hashes = (total[ends] - total[starts]) * _power(pow(_BASE, -1, 1 << 64), len(data))[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), starts, np.searchsorted(starts, offsets)
+    return span_hashes(values[data], starts, ends), starts, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(block: Block, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
