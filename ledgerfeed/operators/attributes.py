@@ -59,7 +59,8 @@ def branch_attributes(values: DataFrame, defaults: Defaults) -> DataFrame:
 
     Defaults replace absence only, so a stored '' or ' ' is kept.
     """
-    stored = stored_branch_attributes(values)
+    branches = values.where(F.col("tablename") == F.lit(BRANCH_TABLE)).select(F.col("record_id").alias("branch")).distinct()
+    stored = branches.join(stored_branch_attributes(values), "branch", "left")
     return stored.select(
         "branch",
         F.coalesce("cost_centre", F.lit(defaults.cost_centre)).alias("cost_centre"),

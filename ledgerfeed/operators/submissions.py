@@ -175,8 +175,8 @@ def submission_history(ledger: DataFrame) -> DataFrame:
 def runs_status(runs: DataFrame) -> DataFrame:
     """Label a run: failed, processed (something found) or nothing to process."""
     return runs.withColumn(
-        "label",
-        F.when(F.col("status") != F.lit("success"), F.lit("failed"))
+        "outcome",
+        F.when(~F.col("status").eqNullSafe(F.lit("success")), F.lit("failed"))
         .when(F.col("income_found") | F.col("invoices_found"), F.lit("processed"))
         .otherwise(F.lit("nothing to process")),
     )
@@ -187,10 +187,10 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     labelled = runs_status(runs)
     order = Window.partitionBy("which").orderBy(F.col("run_at").desc(), F.col("run_id").desc())
     latest = labelled.withColumn("which", F.lit("latest"))
-    found = labelled.where(F.col("income_found") | F.col("invoices_found")).withColumn("which", F.lit("latest_found"))
+    found = labelled.where(F.col("income_found") | F.col("invoices_found")).withColumn("which", F.lit("latest with results"))
     both = latest.unionByName(found)
     return (
         both.withColumn("_rn", F.row_number().over(order))
         .where(F.col("_rn") == 1)
-        .select("which", "run_id", "run_at", "income_found", "invoices_found", "status", "label")
+        .select("which", "run_id", "run_at", "income_found", "invoices_found", "outcome")
     )

@@ -193,17 +193,17 @@ def sync_branch_attribute(values: DataFrame, branches: DataFrame, by_name: DataF
 
 
 def load_registers(existing: DataFrame, staged: DataFrame) -> DataFrame:
-    """Insert staged tills that are not yet present, keyed by branch and name.
+    """Insert staged tills that are not yet present, keyed by branch and name in any letter case.
 
     Keys compare null-safely, so a till without a branch is still found on a
     second load and the load stays idempotent.
     """
-    present = existing.select(F.col("branch").alias("_branch"), F.col("name").alias("_name"))
-    same = F.col("branch").eqNullSafe(F.col("_branch")) & F.col("name").eqNullSafe(F.col("_name"))
+    present = existing.select(F.col("branch").alias("_branch"), F.lower("name").alias("_name"))
+    same = F.col("branch").eqNullSafe(F.col("_branch")) & F.lower("name").eqNullSafe(F.col("_name"))
     # a till staged twice is added once, from its first row
     others = [c for c in existing.columns if c not in ("branch", "name")]
-    first = staged.groupBy("branch", "name").agg(F.min(F.struct(*others)).alias("_first"))
-    fresh = first.select("branch", "name", "_first.*").join(present, same, "left_anti")
+    first = staged.groupBy("branch", F.lower("name").alias("_k")).agg(F.min(F.struct("name", *others)).alias("_first"))
+    fresh = first.select("branch", "_first.*").join(present, same, "left_anti")
     return existing.unionByName(fresh.select(*existing.columns))
 
 

@@ -81,13 +81,12 @@ def write_feed(df: DataFrame, kind: str, directory: str, run_at: dt.datetime, pr
     Part files are written in feed order; ``single_file`` puts the whole
     (bounded, one-run) feed in one part for receivers that need one file.
     """
-    if df.limit(1).count() == 0:
+    if df.isEmpty():
         return None
     path = os.path.join(directory, feed_filename(kind, run_at, prefix))
-    lines = feed_lines(df, kind).orderBy("_k1", "_k2", "_k3").select("value")
-    if single_file:
-        lines = lines.coalesce(1)
-    lines.write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
+    lines, order = feed_lines(df, kind), ["_k1", "_k2", "_k3"]
+    lines = lines.repartition(1).sortWithinPartitions(*order) if single_file else lines.orderBy(*order)
+    lines.select("value").write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
     return path
 
 
@@ -128,8 +127,8 @@ def export_incremental(
     """Export the unsent records of each kind, then mark them sent and log the run.
 
     Files go to ``out_dir/files``, the selected keys to ``out_dir/selected``,
-    the new export ledger to ``ledger_out`` (default ``out_dir/ledger/<run>``,
-    a path never read by this run) and the run row is appended to
+    the new export ledger to ``ledger_out`` (default ``out_dir/ledger/<run>``; each
+    feed's marks are written before the next feed begins) and the run row is appended to
     ``out_dir/runs``.  Every selected cashup is marked, even one without journal
     rows, unless the whole feed is empty.  ``only`` maps a kind to the ids
     (cashup_id or invoice_id) it may export.  With ``added_only`` the ledger
@@ -141,6 +140,8 @@ def export_incremental(
     run_id = run_at.strftime("%Y%m%d%H%M%S")
     result = ExportResult(run_id=run_id)
     current = ledger.export_ledger
+    # new entries get ids above every earlier one
+    last_entry = current.agg(F.max("entry_id").alias("m")).first()["m"] if added_only else None
     try:
         for kind in kinds:
             feed, keys = _selected_keys(ledger, defaults, kind, start, end, (only or {}).get(kind))
@@ -156,14 +157,15 @@ def export_incremental(
                 current = submissions.mark_submitted(
                     current, saved, ledger_kind, os.path.basename(path), run_at, submitted_by
                 )
-        target = ledger_out or os.path.join(out_dir, "ledger", f"run={run_id}")
-        if added_only:
-            # new entries get ids above every earlier one
-            before = ledger.export_ledger.agg(F.max("entry_id").alias("m")).first()["m"]
-            if before is not None:
-                current = current.where(F.col("entry_id") > F.lit(before))
-        current.write.mode("overwrite").parquet(target)
-        result.ledger_path = target
+            # marked before the next feed begins: what was sent stays sent if that one fails
+            entries = current
+            if added_only and last_entry is not None:
+                entries = current.where(F.col("entry_id") > F.lit(last_entry))
+            target = ledger_out if ledger_out and kind == kinds[-1] else os.path.join(out_dir, "ledger", f"run={run_id}-{kind}")
+            entries.write.mode("overwrite").parquet(target)
+            result.ledger_path = target
+            if not added_only:
+                current = spark.read.schema(current.schema).parquet(target)
     except Exception:
         result.status = "failed"
         raise

@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
 }
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     """Set the recommended runtime settings on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
@@ -89,6 +92,12 @@ def materialize(df, name: str = "step"):
 
     spark = df.sparkSession
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    # once the table is written, nothing reads the shuffle files that led to it
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
     # the schema is known, so reading back needs no pass over the file footers
     return spark.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerfeed.sources import schemas
 
@@ -105,6 +106,16 @@ class Ledger:
         return self.table("export_ledger")
 
 
+def stream_table(spark: SparkSession, location: str, table: str, schema: StructType, max_files_per_trigger: int) -> DataFrame:
+    """A stream of the files of one extract table, whether the table is one file or a folder of them."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    name = f"{table}.parquet"
+    single = spark.read.format("binaryFile").option("pathGlobFilter", name).load(location).select("path")
+    if single.isEmpty():
+        return reader.parquet(f"{location}/{name}")
+    return reader.option("pathGlobFilter", name).parquet(location)
+
+
 def read_ledger(spark: SparkSession, location: str) -> Ledger:
     """All extract tables at ``location``; each is scanned only when used."""
     return Ledger(spark, location)

@@ -28,10 +28,9 @@ def clean_price(text) -> F.Column:
 
 
 def read_price_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read the price list with a declared schema; add cost_amount and repeated.
+    """Read the price list with a declared schema and clean it.
 
-    The header row is skipped by position, so stray spaces in its names do not
-    matter.  ``repeated`` is true for every row of a code listed more than once.
+    The header row is skipped by position, so stray spaces in its names do not matter.
     """
     raw = (
         spark.read.schema(PRICE_LIST_SCHEMA)
@@ -44,6 +43,11 @@ def read_price_list(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return clean_price_list(raw)
+
+
+def clean_price_list(raw: DataFrame) -> DataFrame:
+    """Add cost_amount and repeated, which is true for every row of a code listed more than once."""
     cleaned = raw.select(
         *[F.col(c) for c in PRICE_LIST_COLUMNS[:3]],
         "description",

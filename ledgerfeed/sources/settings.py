@@ -69,7 +69,6 @@ def load_defaults(settings: DataFrame) -> Defaults:
     rows = (
         settings.where(F.col("setting_key").isin(list(SCALAR_KEYS)))
         .select("setting_key", "setting_value")
-        .limit(len(SCALAR_KEYS) * 4)
         .collect()
     )
     found = {r["setting_key"]: r["setting_value"] for r in rows}

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerfeed.plans import export
 from ledgerfeed.sources import schemas
-from ledgerfeed.sources.ledger import read_ledger
+from ledgerfeed.sources.ledger import read_ledger, stream_table
 from ledgerfeed.sources.settings import load_defaults
 
 SOURCE = {export.INCOME: ("cashups", schemas.CASHUPS, "cashup_id"), export.INVOICES: ("invoices", schemas.INVOICES, "invoice_id")}
@@ -70,11 +70,10 @@ def export_stream(
         ledger = ledger.with_table("export_ledger", start_ledger)
     defaults = load_defaults(ledger.plugin_settings)
     first_run_at = first_run_at or dt.datetime.now().replace(microsecond=0)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if source is None:
-        # the extract folder holds one file per table: stream just this table's files
-        reader, source = reader.option("pathGlobFilter", f"{table}.parquet"), location
-    arriving = reader.parquet(source)
+        arriving = stream_table(spark, location, table, schema, max_files_per_trigger)
+    else:
+        arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     if kind == export.INVOICES:
         arriving = arriving.where(F.col("close_date").isNotNull())
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfeed.sources import schemas
+from ledgerfeed.sources.ledger import stream_table
 
 COLUMNS = [f.name for f in schemas.ACCOUNT_LINES.fields]
 
@@ -42,17 +43,19 @@ def ledger_stream_ingest(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     file_glob: str | None = None,
+    arriving: DataFrame | None = None,
 ):
     """Start (and, with ``available_now``, drain) the ingest stream over folder ``source``.
 
     ``target`` is the clean Parquet table, ``checkpoint`` the stream's
     checkpoint folder (both on shared storage).  ``file_glob`` limits the
-    stream to matching file names.  Returns the query.
+    stream to matching file names; ``arriving`` replaces it by another stream of
+    account lines.  Returns the query.
     """
     reader = spark.readStream.schema(schemas.ACCOUNT_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    clean = clean_lines_stream(reader.parquet(source))
+    clean = clean_lines_stream(reader.parquet(source) if arriving is None else arriving)
     writer = (
         clean.writeStream.format("parquet")
         .outputMode("append")
@@ -73,5 +76,6 @@ def read_clean_lines(spark: SparkSession, target: str) -> DataFrame:
 
 def ingest_extract(spark: SparkSession, location: str, target: str, checkpoint: str) -> DataFrame:
     """Stream the extract's account lines into ``target`` and return the clean table."""
-    ledger_stream_ingest(spark, location, target, checkpoint, file_glob="account_lines.parquet")
+    arriving = stream_table(spark, location, "account_lines", schemas.ACCOUNT_LINES, 1)
+    ledger_stream_ingest(spark, location, target, checkpoint, arriving=arriving)
     return read_clean_lines(spark, target)

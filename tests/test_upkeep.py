@@ -85,26 +85,26 @@ def test_match_vendors_on_trimmed_upper_name(spark):
 def test_price_list_cleaning(spark):
     # a hand-kept price list, made up for the test
     text = (
-        "extra_code,incomecode,financecode,description, cost,vatcode\r\n"
-        ",8623,ELECTPRT,Computer Printing, £ -   ,S\r\n"
-        "RQ1,8191,MERCH,\"Merchandise: bag, large\", £ 15.50 ,S\r\n"
-        ",8350,BOOKSALE,Withdrawn books,,Z\r\n"
-        ",8350,BOOKSALE,Withdrawn books again, £ 1.00 ,Z\r\n"
+        "centre,income,charge,text,price,vat\r\n"
+        ",7001,PLOTTER,Poster plots by the metre, £ -   ,S\r\n"
+        "XA1,7003,TOTE,\"Cotton tote, printed\", £ 15.50 ,S\r\n"
+        ",7002,MUGS,Reading room mugs,,Z\r\n"
+        ",7002,MUGS,Reading room mugs in blue, £ 1.00 ,Z\r\n"
     )
     folder = tempfile.mkdtemp(prefix="prices-")
     path = os.path.join(folder, "prices.csv")
     with open(path, "w", encoding="utf-8", newline="") as handle:
         handle.write(text)
     rows = {(r["code"], r["description"]): r for r in read_price_list(spark, path).collect()}
-    assert rows[("ELECTPRT", "Computer Printing")]["cost_amount"] is None
-    assert str(rows[("MERCH", "Merchandise: bag, large")]["cost_amount"]) == "15.500000"
-    assert rows[("BOOKSALE", "Withdrawn books")]["repeated"] and not rows[("MERCH", "Merchandise: bag, large")]["repeated"]
+    assert rows[("PLOTTER", "Poster plots by the metre")]["cost_amount"] is None
+    assert str(rows[("TOTE", "Cotton tote, printed")]["cost_amount"]) == "15.500000"
+    assert rows[("MUGS", "Reading room mugs")]["repeated"] and not rows[("TOTE", "Cotton tote, printed")]["repeated"]
     existing = spark.createDataFrame([], "code string, description string, default_amount decimal(28,6), can_be_invoiced boolean, "
                                      "can_be_sold boolean, is_system boolean, archived boolean, restricts_checkouts boolean")
     loaded = upkeep.load_charge_types(existing, read_price_list(spark, path))
     again = upkeep.load_charge_types(loaded, read_price_list(spark, path))
     assert loaded.count() == again.count() == 3
-    assert loaded.where(F.col("code") == "MERCH").first()["can_be_sold"]
+    assert loaded.where(F.col("code") == "TOTE").first()["can_be_sold"]
 
 
 def test_load_charge_attributes_adds_only_missing_values(spark):
@@ -186,10 +186,10 @@ def test_latest_runs_labels_the_latest_and_latest_found(spark):
         ],
         "run_id string, run_at timestamp_ntz, income_found boolean, invoices_found boolean, status string",
     )
-    got = {r["which"]: (r["run_id"], r["label"]) for r in latest_runs(runs).collect()}
-    assert got == {"latest": ("r3", "failed"), "latest_found": ("r1", "processed")}
+    got = {r["which"]: (r["run_id"], r["outcome"]) for r in latest_runs(runs).collect()}
+    assert got == {"latest": ("r3", "failed"), "latest with results": ("r1", "processed")}
     nothing = latest_runs(runs.where("run_id = 'r2'")).collect()
-    assert [(r["which"], r["label"]) for r in nothing] == [("latest", "nothing to process")]
+    assert [(r["which"], r["outcome"]) for r in nothing] == [("latest", "nothing to process")]
 
 
 def test_load_charge_types_adds_each_new_code_once(spark):
