@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.llm.shingles import word_hashes
 from ledgerfeed.llm.texts import Block, read_documents, with_text_results
+from ledgerfeed.session import materialize
 
 #: Labelled documents that the classifier is fitted on, at most; chosen by a hash of doc_id.
 TRAINING_ROWS = 8000
@@ -115,5 +116,7 @@ def site_quality(scored: DataFrame, levels: list[str]) -> DataFrame:
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """Quality of every document by its text, its source and the source's part in its language."""
     docs, labels = read_documents(spark, location), spark.read.parquet(f"{location}/labels.parquet")
-    rated = site_quality(classify_quality(docs, labels, ["doc_id", "source", "lang"]), ["source", "lang"])
+    # every level of the sites reads the evidence again
+    evidence = materialize(classify_quality(docs, labels, ["doc_id", "source", "lang"]), "evidence")
+    rated = site_quality(evidence, ["source", "lang"])
     return rated.withColumn("kept", F.col("quality") >= LEAST_QUALITY)

@@ -65,7 +65,7 @@ def fit_noisy_or(words: list[np.ndarray], sentences: list[np.ndarray], toxic: np
     flat = np.concatenate(words)
     sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(flat))))
     # only what toxic documents have clearly more often can point at a sentence
-    own = np.unique(flat * len(words) + doc[sentence])
+    own = np.unique(flat.astype(np.int64) * len(words) + doc[sentence])
     seen = np.bincount(own // len(words), minlength=WEIGHTS)
     with_label = np.bincount(own // len(words), toxic[own % len(words)], WEIGHTS)
     telling = (with_label >= 3) & (with_label > 3 * toxic.mean() * seen)
@@ -104,7 +104,7 @@ def learn_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> NoisyOr:
     ids = labelled.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     chosen = labelled.select("doc_id", "text").join(F.broadcast(ids.dropDuplicates(["doc_id"])), "doc_id")
     found = with_text_results(chosen, features, "words array<int>, sentences array<int>", ["toxic"]).toArrow()
-    unpack = lambda name: [np.asarray(x.values, np.int64) for x in found[name]]
+    unpack = lambda name: [np.asarray(x.values, np.int32) for x in found[name]]
     return fit_noisy_or(unpack("words"), unpack("sentences"), found["toxic"].to_numpy()) if len(found) else NoisyOr(np.zeros(WEIGHTS), -6.0)
 
 
