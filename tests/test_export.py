@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerfeed.jobs.income import branch_attributes_job
 from ledgerfeed.operators import submissions
 from ledgerfeed.operators.selection import assign_export_window
 from ledgerfeed.plans import export
@@ -71,3 +72,25 @@ def test_second_export_sends_nothing(spark, data_dir, tmp_path):
                                       dt.datetime(2026, 7, 3, 2, 0), kinds=("income",))
     marks = spark.read.parquet(third.ledger_path).where(F.col("filename") == "LIB_INC_20260703020000.csv")
     assert [r["record_key"] for r in marks.collect()] == [key]
+
+
+def test_income_stays_marked_when_the_invoice_feed_fails(spark, data_dir, tmp_path, monkeypatch):
+    ledger = read_ledger(spark, f"{data_dir}/sf0.001")
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("no invoices today")
+
+    monkeypatch.setattr(export.invoice_plan, "run_invoices", broken)
+    with pytest.raises(RuntimeError):
+        export.export_incremental(ledger, str(tmp_path), dt.datetime(2026, 7, 1, 2, 0))
+    marked = spark.read.parquet(str(tmp_path / "ledger" / "run=20260701020000-income"))
+    again = export.export_incremental(
+        ledger.with_table("export_ledger", marked), str(tmp_path), dt.datetime(2026, 7, 2, 2, 0), kinds=("income",)
+    )
+    assert again.found == {"income": False}
+
+
+def test_branch_with_another_field_only_takes_both_defaults(builder):
+    builder.add("attribute_values", (1, 9, "branches", "Opening Hours", "NEW", "9-5"))
+    found = branch_attributes_job(builder.spark, builder.write()).collect()
+    assert [tuple(r) for r in found] == [("NEW", "RN03", "CUL074")]

@@ -12,7 +12,7 @@ from ledgerfeed.plans import export
 from ledgerfeed.sources.ledger import read_ledger
 from ledgerfeed.sources.schemas import ACCOUNT_LINES, CASHUPS
 from ledgerfeed.streaming.export_stream import export_stream
-from ledgerfeed.streaming.ingest import ledger_stream_ingest
+from ledgerfeed.streaming.ingest import ingest_extract, ledger_stream_ingest
 
 
 def _split_by_month(spark, df, ts_col, folder, months):
@@ -83,3 +83,17 @@ def test_export_stream_equals_batch_export(spark, data_dir):
     replayed = export_stream(spark, location, export.INCOME, os.path.join(work, "out"), os.path.join(work, "ckpt2"),
                              source=source, first_run_at=dt.datetime(2026, 7, 1, 2, 0))
     assert sorted(map(tuple, replayed.collect())) == before
+
+
+def test_folder_tables_stream_like_single_files(spark, data_dir):
+    whole = spark.read.schema(ACCOUNT_LINES).parquet(f"{data_dir}/sf0.001/account_lines.parquet")
+    counts = []
+    for parts in (None, 3):
+        work = tempfile.mkdtemp(prefix="table-kind-")
+        location = f"{data_dir}/sf0.001"
+        if parts:
+            location = os.path.join(work, "extract")
+            whole.repartition(parts).write.parquet(os.path.join(location, "account_lines.parquet"))
+        clean = ingest_extract(spark, location, os.path.join(work, "clean"), os.path.join(work, "ckpt"))
+        counts.append(clean.count())
+    assert counts == [whole.distinct().count()] * 2

@@ -87,7 +87,7 @@ def test_price_list_cleaning(spark):
     text = (
         "centre,income,charge,text,price,vat\r\n"
         ",7001,PLOTTER,Poster plots by the metre, £ -   ,S\r\n"
-        "XA1,7003,TOTE,\"Cotton tote, printed\", £ 15.50 ,S\r\n"
+        "XA1,7003,TOTE,\"Merchandise: tote, printed\", £ 15.50 ,S\r\n"
         ",7002,MUGS,Reading room mugs,,Z\r\n"
         ",7002,MUGS,Reading room mugs in blue, £ 1.00 ,Z\r\n"
     )
@@ -97,8 +97,8 @@ def test_price_list_cleaning(spark):
         handle.write(text)
     rows = {(r["code"], r["description"]): r for r in read_price_list(spark, path).collect()}
     assert rows[("PLOTTER", "Poster plots by the metre")]["cost_amount"] is None
-    assert str(rows[("TOTE", "Cotton tote, printed")]["cost_amount"]) == "15.500000"
-    assert rows[("MUGS", "Reading room mugs")]["repeated"] and not rows[("TOTE", "Cotton tote, printed")]["repeated"]
+    assert str(rows[("TOTE", "Merchandise: tote, printed")]["cost_amount"]) == "15.500000"
+    assert rows[("MUGS", "Reading room mugs")]["repeated"] and not rows[("TOTE", "Merchandise: tote, printed")]["repeated"]
     existing = spark.createDataFrame([], "code string, description string, default_amount decimal(28,6), can_be_invoiced boolean, "
                                      "can_be_sold boolean, is_system boolean, archived boolean, restricts_checkouts boolean")
     loaded = upkeep.load_charge_types(existing, read_price_list(spark, path))
