@@ -5,12 +5,14 @@ bands of their signatures.  Within a band's group each document is first compare
 with the group's most connected document only, so a group of any size costs as
 many comparisons as it has members.  What that leaves apart is compared once more:
 where a group still holds several components, the members outside its largest
-one are compared with all the group's members in other components.
+one are compared with all the group's members in other components, by signature
+and then on full sets, and only links that join two components become rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -28,8 +30,12 @@ BANDS, ROWS = 26, 5
 #: A signature's estimate may fall this far below the threshold (six standard deviations).
 SLACK = 0.19
 _STEP = 4096
-#: Documents in a block when the members of a large group are compared.
-BLOCK_MEMBERS = 1000
+#: Shingles in a block when the members of a large group are compared.
+BLOCK_SHINGLES = 1 << 17
+#: Pairs of blocks handed to a Python worker at once: each may hold megabytes.
+PAIRED_BLOCKS = 16
+#: Values that stand for the wanted documents when texts are first sifted: the bound of what is broadcast.
+SIEVE_PLACES = 1 << 20
 
 
 @cache
@@ -92,48 +98,135 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
     return both.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def _between_components(members: DataFrame, found: DataFrame, representatives: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) in different components of one band's group whose signatures agree in ``least`` at least.
+def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and packed shingles of the documents whose ids are in ``wanted`` (rep).
 
-    The members outside a group's largest component are compared with all its
-    members.  Both are packed into blocks of about BLOCK_MEMBERS, and only
-    pairs that agree become rows.
+    A sieve of bounded size goes first: it lets all wanted documents through and,
+    while they are few, hardly any others, so few texts are shuffled.
     """
-    labelled = members.join(found.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-        "component", F.coalesce("component", "rep")
-    )
-    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
-    split = (
-        sizes.groupBy("band")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1")
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(SIEVE_PLACES))
+    sieve = wanted.select(place("rep").alias("place")).distinct()
+    texts = (
+        docs.select("doc_id", "text", place("doc_id").alias("place"))
+        .join(F.broadcast(sieve), "place", "left_semi")
+        .join(wanted.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"])
     )
-    mixed = labelled.join(split, "band").join(representatives.select("rep", "signature"), "rep")
+    pack = lambda block: {"shingles": [s.tobytes() for s in shingle_sets(block)]}
+    return materialize(with_text_results(texts, pack, "shingles binary", ["doc_id"]), "sets")
 
-    def blocks(side: DataFrame) -> DataFrame:
-        part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("members") / BLOCK_MEMBERS))
-        packed = F.collect_list(F.struct("rep", "component", "signature"))
-        return side.groupBy("band", part.alias("part")).agg(packed.alias("packed")).select("band", "packed")
 
-    outside = blocks(mixed.where("component != main")).withColumnRenamed("packed", "outside")
+def _blocks_compared(groups: DataFrame, value: str, compare: Callable, schema: str, name: str) -> DataFrame:
+    """What ``compare`` makes of each group's members outside its main component and of all its members.
 
-    def unpacked(column: pa.Array, i: int):
+    ``groups`` has ``band``, ``rep``, ``component``, ``main``, the group's number of
+    ``parts`` and the binary column ``value``.  Each side is packed into as many
+    blocks as the group has parts, and every two blocks meet in a row of their own,
+    so a group of any size is spread over many tasks.  The distinct rows are
+    written as a table.
+    """
+    part = F.pmod(F.xxhash64("rep"), F.col("parts"))
+
+    def packed(side: DataFrame, name: str) -> DataFrame:
+        rows = F.collect_list(F.struct("rep", "component", F.col(value).alias("value")))
+        return side.groupBy("band", "parts", part.alias("part")).agg(rows.alias(name))
+
+    outside = packed(groups.where("component != main"), "outside").select(
+        "band", "outside", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
+    )
+    together = outside.join(packed(groups, "others"), ["band", "part"]).select("band", "outside", "others")
+
+    def members(column: pa.Array, i: int):
         rows = column.slice(i, 1).flatten()
-        signed = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint32).reshape(len(rows), -1)
-        return rows.field("rep").to_numpy(), rows.field("component").to_numpy(), signed
+        return rows.field("rep").to_numpy(), rows.field("component").to_numpy().copy(), rows.field("value").to_pylist()
 
-    def compare(batches):
+    def run(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                reps, components, signed = unpacked(batch.column("outside"), i)
-                others, theirs, signatures = unpacked(batch.column("packed"), i)
-                for rep, component, own in zip(reps, components, signed):
-                    agree = others[((signatures == own).mean(axis=1) >= least) & (theirs != component)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.minimum(agree, rep)), pa.array(np.maximum(agree, rep))], ["a", "b"]
-                    )
-
-    return outside.join(blocks(mixed), "band").mapInArrow(compare, "a bigint, b bigint").distinct()
+                band = batch.column("band")[i].as_py()
+                yield compare(band, members(batch.column("outside"), i), members(batch.column("others"), i))
+
+    conf, key = groups.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(key)
+    conf.set(key, str(PAIRED_BLOCKS))
+    try:
+        return materialize(together.mapInArrow(run, schema).distinct(), name)
+    finally:
+        conf.set(key, before)
+
+
+def _promising(least: float) -> Callable:
+    """Finds the members whose signature agrees in ``least`` at least with one of another component."""
+
+    def compare(band, outside, others):
+        signed = [np.frombuffer(b"".join(side[2]), np.uint32).reshape(-1, BANDS * ROWS) for side in (outside, others)]
+        found, partners = np.zeros(len(outside[0]), bool), np.zeros(len(others[0]), bool)
+        for i, own in enumerate(signed[0]):
+            agree = ((signed[1] == own).mean(axis=1) >= least) & (others[1] != outside[1][i])
+            found[i] = agree.any()
+            partners |= agree
+        reps = np.union1d(outside[0][found], others[0][partners])
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(reps), band, np.int64)), pa.array(reps)], ["band", "rep"])
+
+    return compare
+
+
+def _joining(per_cent: int) -> Callable:
+    """Finds links between components on full sets, one for each two components that they join."""
+
+    def compare(band, outside, others):
+        sets = [np.frombuffer(x, np.uint64) for x in others[2]]
+        sizes = np.array([len(x) for x in sets])
+        known, places = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        links = []
+        for i, value in enumerate(outside[2]):
+            own = np.frombuffer(value, np.uint64)
+            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+            held = np.zeros(len(known), np.int64)
+            held[at[known[at] == own]] = 1
+            shared = np.add.reduceat(held[places], starts)
+            linked = 100 * shared >= per_cent * (len(own) + sizes - shared)
+            component = outside[1][i]
+            for other in np.unique(others[1][linked & (others[1] != component)]):
+                partner = others[0][linked & (others[1] == other)][0]
+                links.append((min(outside[0][i], partner), max(outside[0][i], partner)))
+            # what a link joins is one component from here on
+            joined = np.append(others[1][linked], component)
+            for side in (outside[1], others[1]):
+                side[np.isin(side, joined)] = component
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return compare
+
+
+def _mixed_groups(members: DataFrame, found: DataFrame, unit: int) -> DataFrame:
+    """The members of the bands' groups that still hold several components, with ``parts`` of about ``unit`` shingles.
+
+    Groups of two are left out, as their members have been compared, and of
+    groups with the same members all but one.
+    """
+    labelled = members.join(found.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+        "component", F.coalesce("component", "rep")
+    )
+    sizes = labelled.groupBy("band", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64("rep")).alias("key")
+    )
+    split = (
+        sizes.groupBy("band")
+        .agg(
+            F.max_by("component", F.struct("n", "component")).alias("main"),
+            F.count("*").alias("components"),
+            F.sum("n").alias("n"),
+            F.ceil(F.sum("shingles") / unit).alias("parts"),
+            F.bit_xor("key").alias("key"),
+        )
+        .where("components > 1 and n > 2")
+        .groupBy("key", "n")
+        .agg(F.min(F.struct("band", "main", "parts")).alias("group"))
+        .select("group.*")
+    )
+    return labelled.select("band", "rep", "component").join(split, "band")
 
 
 def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
@@ -161,7 +254,7 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
     )
     banded = representatives.select("rep", "n_shingles", F.explode("bands").alias("band"))
     groups = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = materialize(banded.join(groups, "band").select("band", "rep", "members"), "members")
+    members = materialize(banded.join(groups, "band").select("band", "rep", "n_shingles", "members"), "members")
 
     # the document that most copies derive from shares the most groups with others
     ranks = members.groupBy("rep").agg(F.sum("members").alias("rank"))
@@ -175,19 +268,20 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
     )
     starred = materialize(_alike(starred, representatives, least), "pairs")
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        pack = lambda block: {"shingles": [s.tobytes() for s in shingle_sets(block)]}
-        return materialize(with_text_results(texts, pack, "shingles binary", ["doc_id"]), "sets")
-
-    links = materialize(_confirmed(starred, sets_of(starred), per_cent), "links")
+    wanted = starred.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
+    links = materialize(_confirmed(starred, _full_sets(docs, wanted), per_cent), "links")
     found = connected_components(links)
 
-    rest = materialize(_between_components(members, found, representatives, least), "pairs")
-    if not rest.isEmpty():
-        links = links.unionByName(_confirmed(rest, sets_of(rest), per_cent))
-        found = connected_components(links)
+    mixed = materialize(_mixed_groups(members, found, BLOCK_SHINGLES), "mixed")
+    signatures = representatives.select("rep", "signature")
+    promising = _blocks_compared(
+        mixed.join(signatures, "rep"), "signature", _promising(least), "band bigint, rep bigint", "promising"
+    )
+    if not promising.isEmpty():
+        sets = _full_sets(docs, promising.select("rep").distinct())
+        close = mixed.join(promising, ["band", "rep"]).join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+        joining = _blocks_compared(close, "shingles", _joining(per_cent), "a bigint, b bigint", "joining")
+        found = connected_components(links.unionByName(joining))
 
     classes = representatives.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component")

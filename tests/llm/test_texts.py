@@ -55,7 +55,8 @@ def test_repeats_equal_brute_force(docs, rows):
     assert sum(e[1] for e in expected.values()) > 1000
 
 
-def test_near_duplicates_equal_brute_force(docs, rows):
+def brute_force_groups(rows) -> dict:
+    """Set size and smallest linked doc_id of each document, from all pairs."""
     sets = {}
     for i, text, *_ in rows:
         words = (text or "").encode().lower().split()
@@ -66,11 +67,30 @@ def test_near_duplicates_equal_brute_force(docs, rows):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_duplicates_equal_brute_force(docs, rows):
     found = near_duplicates.near_duplicate_groups(docs, 85).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_force_groups(rows)
     assert all(r["kept"] == (r["component_id"] == r["doc_id"]) for r in found)
 
 
+def test_family_of_near_copies_equals_brute_force(spark, monkeypatch):
+    """Copies of one text with more and more changes: many similarities lie close to the threshold."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    pick, rows = random.Random(7), []
+    for i in range(150):
+        words = prose(8, 120).split(" ")
+        for _ in range(pick.randint(0, 5)):
+            words[pick.randint(0, 119)] = f"changed{pick.randint(0, 3)}"
+        rows.append((i, " ".join(words), "en", "s", 0, ""))
+    family = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    found = near_duplicates.near_duplicate_groups(family, 85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_force_groups(rows)
+    assert 5 < len({r["component_id"] for r in found}) < 145
+
+
 def test_benchmark_overlap_equals_brute_force(spark, docs, rows):
     items = [("b", prose(2, 30)), ("a", prose(2, 30) + " more"), ("short", "One, two!"), ("none", "..."), ("null", None), ("far", prose(99, 20))]
     split = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().lower())
