@@ -14,20 +14,37 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.llm.texts import Block, with_text_results
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
-_LANGUAGE = re.compile(r"<html[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
-_BLANKS = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r"\s*\n\s*")
+# A comment, element or tag that never ends runs to the end of the page, as in a browser.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_BREAK = re.compile(
+    r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre)\b[^>]*(?:>|\Z)", re.I
+)
+_TAG = re.compile(r"<[a-zA-Z/!?][^>]*(?:>|\Z)")
+_TITLE = re.compile(r"<title\b[^>]*(?:>|\Z)(.*?)(?:</title|\Z)", re.S | re.I)
+_PAGE_TAG = re.compile(r"<html\b([^>]*)", re.I)
+_LINK_TAG = re.compile(r"<a\b([^>]*)", re.I)
+_LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_ADDRESS = re.compile(r"\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
 
 
 def plain_text(page: str) -> str:
     """The text that a page shows, a line for each block."""
     text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
-    return _LINES.sub("\n", _BLANKS.sub(" ", text)).strip()
+    lines = (" ".join(line.split()) for line in text.split("\n"))
+    return "\n".join(line for line in lines if line)
+
+
+def page_language(page: str) -> str:
+    """The language that the page itself declares, or nothing."""
+    tag = _PAGE_TAG.search(page)
+    declared = tag and _LANGUAGE.search(tag[1])
+    return declared[1] if declared else ""
+
+
+def page_links(page: str) -> list[str]:
+    """The addresses that the page links to, in order."""
+    found = map(_ADDRESS.search, _LINK_TAG.findall(page))
+    return [html.unescape(x[1]) for x in found if x]
 
 
 def digest(payload: bytes) -> str:
@@ -78,11 +95,11 @@ def derive_records(found: DataFrame, keep: list[str]) -> DataFrame:
             uri, page = re.sub(r"[\r\n]+", " ", row["url"]).strip(), row["text"]
             payload = digest(page.encode("utf-8", "replace"))
             source_id = record_id("response", uri, payload)
-            title, language = _TITLE.search(page), _LANGUAGE.search(page)
-            facts = [("title", plain_text(title[1]).replace("\n", " ") if title else ""), ("language", language[1] if language else "")]
+            title = _TITLE.search(page)
+            facts = [("title", plain_text(title[1]).replace("\n", " ") if title else ""), ("language", page_language(page))]
             facts += [("source-payload-digest", payload)]
             facts += [("source-header", line) for line in row["http_headers"].split("\r\n") if line]
-            facts += [("outlink", html.unescape(x)) for x in _LINK.findall(page)]
+            facts += [("outlink", x) for x in page_links(page)]
             blocks = {
                 "metadata": "".join(f"{k}: {v}\r\n" for k, v in facts if v),
                 "conversion": plain_text(page),

@@ -175,3 +175,19 @@ def test_archive_records_are_linked(spark):
         assert f"WARC-Refers-To: {first['response_id']}\r\n" in header
     assert f"Content-Length: {len(first['conversion'].encode())}\r\n" in first["conversion_header"]
     assert made[2]["conversion"] == ""
+
+
+@pytest.mark.parametrize("page, shown", [
+    ("<p>kept</p><!-- never closed <p>gone", "kept"),
+    ("one<script>var a = 1;", "one"),
+    ("a  b\t c<br>\n\n d <a href='x", "a b c\nd"),
+    ("<!--" * 200_000, ""),
+    ("<a " * 200_000, ""),
+])
+def test_pages_with_unclosed_parts(page, shown):
+    assert archives.plain_text(page) == shown
+
+
+def test_page_facts():
+    page = "<HTML class=x lang='de'><a>no address</a><a class=y href=\"/a?b&amp;c\">x</a><abbr href=no>"
+    assert archives.page_language(page) == "de" and archives.page_links(page) == ["/a?b&c"]
