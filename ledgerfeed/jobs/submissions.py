@@ -15,6 +15,8 @@ from ledgerfeed.plans import export
 from ledgerfeed.plans.income_journal import income_journal
 from ledgerfeed.plans.invoice_feed import invoice_feed
 from ledgerfeed.session import scratch_path
+from ledgerfeed.sources.ledger import ledger_versions, read_ledger
+from ledgerfeed.sources.versions import publish_version
 
 JUNE_2025 = (dt.date(2025, 6, 1), dt.date(2025, 7, 1))
 MARCH_2025 = (dt.date(2025, 3, 1), dt.date(2025, 4, 1))
@@ -133,37 +135,42 @@ FROM export_ledger
 """
 
 
-def _publish_ledger(spark: SparkSession, new_ledger: DataFrame, name: str) -> DataFrame:
-    """Write the new ledger to a fresh table path and continue from the written copy.
-
-    The path is new for every run, so the write never touches a table that the
-    plan reads, and readers see the table only once its commit has finished.
-    """
-    path = os.path.join(_run_dir(spark, name), "export_ledger.parquet")
-    new_ledger.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def _publish_ledger(spark: SparkSession, location: str, new_ledger: DataFrame, export_dir: str) -> DataFrame:
+    """Make ``new_ledger`` the current export ledger of ``export_dir``, and read it as the next run will."""
+    publish_version(new_ledger, ledger_versions(export_dir))
+    return read_ledger(spark, location, export_dir).export_ledger
 
 
 def mark_submitted_job(spark: SparkSession, location: str, start=JUNE_2025[0], end=JUNE_2025[1],
-                       run_at: dt.datetime = RUN_AT) -> DataFrame:
-    """Record cashups closed in the window as sent; first submissions stay."""
-    ledger, _ = open_ledger(spark, location)
+                       run_at: dt.datetime = RUN_AT, export_dir: str | None = None) -> DataFrame:
+    """Record cashups closed in the window as sent; first submissions stay.
+
+    Name the ``export_dir`` of your exports to update their ledger; by default
+    the extract's ledger is the start and a fresh folder takes the result.
+    """
+    export_dir = export_dir or _run_dir(spark, "mark-submitted")
+    ledger = read_ledger(spark, location, export_dir)
     keys = selection.cashups_in_window(ledger.cashups, start, end).select(
         F.col("cashup_id").cast("string").alias("record_key")
     )
     filename = export.feed_filename(export.INCOME, run_at)
     marked = submissions.mark_submitted(ledger.export_ledger, keys, submissions.CASHUP, filename, run_at, "cron")
-    return _publish_ledger(spark, marked, "mark-submitted")
+    return _publish_ledger(spark, location, marked, export_dir)
 
 
-def clear_submitted_job(spark: SparkSession, location: str, start=MARCH_2025[0], end=MARCH_2025[1]) -> DataFrame:
-    """Remove the ledger entries of cashups closed in the window so they can be sent again."""
-    ledger, _ = open_ledger(spark, location)
+def clear_submitted_job(spark: SparkSession, location: str, start=MARCH_2025[0], end=MARCH_2025[1],
+                        export_dir: str | None = None) -> DataFrame:
+    """Remove the ledger entries of cashups closed in the window so they can be sent again.
+
+    ``export_dir`` is as for ``mark_submitted_job``.
+    """
+    export_dir = export_dir or _run_dir(spark, "clear-submitted")
+    ledger = read_ledger(spark, location, export_dir)
     keys = selection.cashups_in_window(ledger.cashups, start, end).select(
         F.col("cashup_id").cast("string").alias("record_key")
     )
     cleared = submissions.clear_submitted(ledger.export_ledger, keys, submissions.CASHUP)
-    return _publish_ledger(spark, cleared, "clear-submitted")
+    return _publish_ledger(spark, location, cleared, export_dir)
 
 
 CLEAR_SUBMITTED_SQL = """
@@ -208,17 +215,19 @@ def _export_job(spark: SparkSession, location: str, kinds: tuple[str, ...], run_
     return new_ledger.where(F.col("submitted_at") == F.lit(run_at).cast("timestamp_ntz"))
 
 
-def export_income_incremental_job(spark: SparkSession, location: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
-    """Export every unsent cashup's journal, mark the cashups sent, log the run.
+def export_income_incremental_job(spark: SparkSession, location: str, run_at: dt.datetime = RUN_AT,
+                                  start=JUNE_2025[0], end=JUNE_2025[1]) -> DataFrame:
+    """Export the journal of the window's unsent cashups, mark the cashups sent, log the run.
 
     Returns the ledger entries the run added.
     """
-    return _export_job(spark, location, (export.INCOME,), run_at)
+    return _export_job(spark, location, (export.INCOME,), run_at, start, end)
 
 
-def export_invoices_incremental_job(spark: SparkSession, location: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
-    """Export every unsent closed invoice, mark the numbers sent, log the run."""
-    return _export_job(spark, location, (export.INVOICES,), run_at)
+def export_invoices_incremental_job(spark: SparkSession, location: str, run_at: dt.datetime = RUN_AT,
+                                    start=JUNE_2025[0], end=JUNE_2025[1]) -> DataFrame:
+    """Export the window's unsent closed invoices, mark the numbers sent, log the run."""
+    return _export_job(spark, location, (export.INVOICES,), run_at, start, end)
 
 
 def nightly_export_job(spark: SparkSession, location: str, run_at: dt.datetime = RUN_AT) -> DataFrame:

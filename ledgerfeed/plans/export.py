@@ -7,21 +7,22 @@ starts with a header row.  Records are built as column expressions and written
 with the text writer, because the CSV writer trims spaces, escapes quotes with
 a backslash and writes NULL as "".
 
-``export_incremental`` runs one or both feeds over the unsent records, and in
-this order: saves the selected keys under the run id, writes the feed file
-from them, writes the new export ledger with those keys marked, and appends a
-run-log row.  A retry of the same run id rewrites the same file from the saved
-keys, and marking is insert-if-absent, so a crash between the steps never
-sends a key twice under different files.
+``export_incremental`` runs one or both feeds over the unsent records, and for
+each feed in this order: saves the selected keys and the file's name, publishes
+the file built from those keys in one step, publishes the next version of the
+export ledger with the keys marked, and notes that they are.  A run that stopped
+between file and ledger is completed by the next one, which marks the keys of
+every file that was published but not noted.  So no key is sent in two files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfeed.operators import submissions
@@ -29,8 +30,8 @@ from ledgerfeed.operators.income import JOURNAL_COLUMNS
 from ledgerfeed.operators.invoices import FEED_FIELDS
 from ledgerfeed.plans import income_journal as income_plan
 from ledgerfeed.plans import invoice_feed as invoice_plan
-from ledgerfeed.sources import schemas
-from ledgerfeed.sources.ledger import Ledger
+from ledgerfeed.sources import files, schemas, versions
+from ledgerfeed.sources.ledger import Ledger, ledger_versions
 from ledgerfeed.sources.settings import Defaults, load_defaults
 
 INCOME = "income"
@@ -38,8 +39,15 @@ INVOICES = "invoices"
 
 DEFAULT_PREFIX = {INCOME: "LIB_INC_", INVOICES: "LIB_AP_"}
 STAMP_FORMAT = {INCOME: "%Y%m%d%H%M%S", INVOICES: "%d%m%Y%H%M%S"}
+RECORD_ID = {INCOME: "cashup_id", INVOICES: "invoice_id"}
+LEDGER_KIND = {INCOME: submissions.CASHUP, INVOICES: submissions.INVOICE}
 LINE_SEP = "\r\n"
 
+#: The keys that a run selected, with the name and time of the file they go into.
+SELECTED = "record_id bigint, record_key string, filename string, submitted_at timestamp_ntz"
+#: File beside saved keys that says that the export ledger has them.
+MARKED = "_MARKED"
+
 
 def feed_filename(kind: str, run_at: dt.datetime, prefix: str | None = None) -> str:
     """Prefix, 14-digit stamp and ``.csv``; the invoice stamp is day-first."""
@@ -78,15 +86,19 @@ def write_feed(df: DataFrame, kind: str, directory: str, run_at: dt.datetime, pr
     """Write a feed as ordered text under ``directory/<file name>``.
 
     Returns the path, or None when the feed has no records (no file is made).
-    Part files are written in feed order; ``single_file`` puts the whole
-    (bounded, one-run) feed in one part for receivers that need one file.
+    A whole history becomes a folder of part files in feed order;
+    ``single_file`` makes one file of a (bounded, one-run) feed, as receivers
+    need it, and never replaces a file that is there already.
     """
+    path = os.path.join(directory, feed_filename(kind, run_at, prefix))
+    order = ["_k1", "_k2", "_k3"]
+    if single_file:
+        ordered = feed_lines(df, kind).repartition(1).sortWithinPartitions(*order).select("value")
+        # a header alone is no feed
+        return path if files.write_text_file(ordered, path, LINE_SEP, 2 if kind == INVOICES else 1) else None
     if df.isEmpty():
         return None
-    path = os.path.join(directory, feed_filename(kind, run_at, prefix))
-    lines, order = feed_lines(df, kind), ["_k1", "_k2", "_k3"]
-    lines = lines.repartition(1).sortWithinPartitions(*order) if single_file else lines.orderBy(*order)
-    lines.select("value").write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
+    feed_lines(df, kind).orderBy(*order).select("value").write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
     return path
 
 
@@ -100,15 +112,63 @@ class ExportResult:
     status: str = "success"
 
 
-def _selected_keys(ledger: Ledger, defaults: Defaults, kind: str, start, end,
-                   only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def _select(ledger: Ledger, kind: str, start, end, only: DataFrame | None) -> DataFrame:
+    """The unsent records of a run: ``record_id``, and ``record_key`` as the export ledger has it."""
+    record_id = RECORD_ID[kind]
+    if kind == INCOME:
+        chosen, key = income_plan.select_cashups(ledger, start, end), F.col("cashup_id").cast("string")
+    else:
+        chosen, key = invoice_plan.select_invoices(ledger, start, end), F.col("invoice_number")
+    if only is not None:
+        chosen = chosen.join(only.select(record_id).distinct(), record_id, "left_semi")
+    return chosen.select(F.col(record_id).cast("bigint").alias("record_id"), key.alias("record_key"))
+
+
+def _feed(ledger: Ledger, defaults: Defaults, kind: str, start, end, selected: DataFrame) -> DataFrame:
+    ids = selected.select(F.col("record_id").alias(RECORD_ID[kind]))
     if kind == INCOME:
-        run = income_plan.run_income(ledger, defaults, start, end, exclude=True, only=only)
-        keys = run.selected.select(F.col("cashup_id").cast("string").alias("record_key"))
-        return run.journal, keys
-    run = invoice_plan.run_invoices(ledger, defaults, start, end, exclude=True, only=only)
-    keys = run.invoices.select(F.col("invoice_number").alias("record_key"))
-    return run.records, keys
+        return income_plan.run_income(ledger, defaults, start, end, only=ids).journal
+    return invoice_plan.run_invoices(ledger, defaults, start, end, only=ids).records
+
+
+def mark_published_files(ledger: Ledger, out_dir: str, submitted_by: str = "cron") -> list[str]:
+    """Mark the keys of files that an interrupted run published but did not get to mark.
+
+    Returns those files' names.  Keys saved for a file that was never published
+    were not sent, so they stay unsent.
+    """
+    spark, completed = ledger.spark, []
+    for kind in (INCOME, INVOICES):
+        folder = os.path.join(out_dir, "selected", kind)
+        for name in files.names(spark, folder):
+            saved_path = os.path.join(folder, name)
+            if files.exists(spark, os.path.join(saved_path, MARKED)):
+                continue
+            saved = spark.read.schema(SELECTED).parquet(saved_path)
+            sent = saved.select("filename", "submitted_at").first()
+            if sent is not None and files.exists(spark, os.path.join(out_dir, "files", sent["filename"])):
+                marked = submissions.mark_submitted(
+                    ledger.export_ledger, saved, LEDGER_KIND[kind], sent["filename"], sent["submitted_at"], submitted_by
+                )
+                versions.publish_version(marked, ledger_versions(out_dir))
+                ledger = ledger.with_table("export_ledger", _current_ledger(spark, out_dir))
+                completed.append(sent["filename"])
+            files.mark(spark, os.path.join(saved_path, MARKED))
+    return completed
+
+
+def _current_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    return versions.current_version(spark, ledger_versions(out_dir), schemas.EXPORT_LEDGER)
+
+
+def _log_run(spark: SparkSession, path: str, run: tuple) -> None:
+    """Append a run to the log, unless a replay has logged it already."""
+    row = spark.createDataFrame([run], schemas.RUNS)
+    if files.exists(spark, path):
+        row = row.join(spark.read.schema(schemas.RUNS).parquet(path), ["run_id", "status"], "left_anti").select(*row.columns)
+        if row.isEmpty():
+            return
+    row.write.mode("append").parquet(path)
 
 
 def export_incremental(
@@ -120,62 +180,67 @@ def export_incremental(
     end=None,
     submitted_by: str = "cron",
     defaults: Defaults | None = None,
-    ledger_out: str | None = None,
     only: dict[str, DataFrame] | None = None,
-    added_only: bool = False,
+    added_out: str | None = None,
 ) -> ExportResult:
     """Export the unsent records of each kind, then mark them sent and log the run.
 
-    Files go to ``out_dir/files``, the selected keys to ``out_dir/selected``,
-    the new export ledger to ``ledger_out`` (default ``out_dir/ledger/<run>``; each
-    feed's marks are written before the next feed begins) and the run row is appended to
-    ``out_dir/runs``.  Every selected cashup is marked, even one without journal
-    rows, unless the whole feed is empty.  ``only`` maps a kind to the ids
-    (cashup_id or invoice_id) it may export.  With ``added_only`` the ledger
-    output holds only the entries this run added, for callers that keep the
-    ledger as a base plus additions.
+    Files go to ``out_dir/files``, the selected keys to ``out_dir/selected``, each
+    new version of the export ledger to ``out_dir/ledger`` and the run's row to
+    ``out_dir/runs``.  What is unsent is judged by the current version there, so
+    repeating the call another day sends only what is new; a ledger set with
+    ``with_table`` is used instead.  Every selected cashup is marked, even one
+    without journal rows, unless the whole feed is empty.  ``only`` maps a kind to
+    the ids (cashup_id or invoice_id) it may export.
+
+    With ``added_out``, the entries that this run of one kind added are written there
+    in place of a new version, for callers that keep a base ledger plus additions
+    and repeat an interrupted run themselves: a file that is there already is kept.
     """
     spark = ledger.spark
     defaults = defaults or load_defaults(ledger.plugin_settings)
     run_id = run_at.strftime("%Y%m%d%H%M%S")
-    result = ExportResult(run_id=run_id)
-    current = ledger.export_ledger
-    # new entries get ids above every earlier one
-    last_entry = current.agg(F.max("entry_id").alias("m")).first()["m"] if added_only else None
+    result = ExportResult(run_id=run_id, runs_path=os.path.join(out_dir, "runs"))
+    if ledger.export_dir is None:
+        ledger = replace(ledger, export_dir=out_dir)
     try:
+        if added_out is None and mark_published_files(ledger, out_dir, submitted_by):
+            ledger = ledger.with_table("export_ledger", _current_ledger(spark, out_dir))
         for kind in kinds:
-            feed, keys = _selected_keys(ledger, defaults, kind, start, end, (only or {}).get(kind))
-            keys_path = os.path.join(out_dir, "selected", kind, f"run={run_id}")
-            keys.write.mode("overwrite").parquet(keys_path)
-            saved = spark.read.parquet(keys_path)
             prefix = defaults.file_prefix_income if kind == INCOME else defaults.file_prefix_invoices
-            path = write_feed(feed, kind, os.path.join(out_dir, "files"), run_at, prefix, single_file=True)
+            filename = feed_filename(kind, run_at, prefix)
+            saved_path = os.path.join(out_dir, "selected", kind, f"{run_id}-{uuid.uuid4().hex}")
+            selected = _select(ledger, kind, start, end, (only or {}).get(kind))
+            selected.select(
+                "*", F.lit(filename).alias("filename"), F.lit(run_at).cast("timestamp_ntz").alias("submitted_at")
+            ).write.parquet(saved_path)
+            saved = spark.read.schema(SELECTED).parquet(saved_path)
+            path = os.path.join(out_dir, "files", filename)
+            if added_out is None or not files.exists(spark, path):
+                feed = _feed(ledger, defaults, kind, start, end, saved)
+                path = write_feed(feed, kind, os.path.join(out_dir, "files"), run_at, prefix, single_file=True)
             result.files[kind] = path
             result.found[kind] = path is not None
-            if path is not None:
-                ledger_kind = submissions.CASHUP if kind == INCOME else submissions.INVOICE
-                current = submissions.mark_submitted(
-                    current, saved, ledger_kind, os.path.basename(path), run_at, submitted_by
-                )
             # marked before the next feed begins: what was sent stays sent if that one fails
-            entries = current
-            if added_only and last_entry is not None:
-                entries = current.where(F.col("entry_id") > F.lit(last_entry))
-            target = ledger_out if ledger_out and kind == kinds[-1] else os.path.join(out_dir, "ledger", f"run={run_id}-{kind}")
-            entries.write.mode("overwrite").parquet(target)
-            result.ledger_path = target
-            if not added_only:
-                current = spark.read.schema(current.schema).parquet(target)
+            before = ledger.export_ledger
+            current = before
+            if path is not None:
+                current = submissions.mark_submitted(before, saved, LEDGER_KIND[kind], filename, run_at, submitted_by)
+            if added_out is None:
+                result.ledger_path = versions.publish_version(current, ledger_versions(out_dir))
+                ledger = ledger.with_table("export_ledger", _current_ledger(spark, out_dir))
+            else:
+                # new entries get ids above every earlier one
+                last = before.agg(F.max("entry_id").alias("m")).first()["m"] or 0
+                current.where(F.col("entry_id") > last).write.mode("overwrite").parquet(added_out)
+                result.ledger_path = added_out
+            files.mark(spark, os.path.join(saved_path, MARKED))
     except Exception:
         result.status = "failed"
         raise
     finally:
-        runs = spark.createDataFrame(
-            [(run_id, run_at, result.found.get(INCOME, False), result.found.get(INVOICES, False), result.status)],
-            schemas.RUNS,
-        )
-        result.runs_path = os.path.join(out_dir, "runs")
-        runs.write.mode("append").parquet(result.runs_path)
+        found = result.found.get(INCOME, False), result.found.get(INVOICES, False)
+        _log_run(spark, result.runs_path, (run_id, run_at, *found, result.status))
     return result
 
 

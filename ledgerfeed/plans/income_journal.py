@@ -117,8 +117,8 @@ def _window_postings(ledger: Ledger, selected: DataFrame, marker: str, prune_by_
     till = raw.where(F.col("register_id").isNotNull())
     if prune_by_time:
         lo, hi = session_time_bounds(cashups, selected)
-        if hi is not None:
-            till = till.where(F.col("posted_at") <= F.lit(hi).cast("timestamp_ntz"))
+        # without a chosen cashup there is nothing to read
+        till = till.where(F.lit(False) if hi is None else F.col("posted_at") <= F.lit(hi).cast("timestamp_ntz"))
         if lo is not None:
             till = till.where(F.col("posted_at") > F.lit(lo).cast("timestamp_ntz"))
     assigned = sessions.session_lines(

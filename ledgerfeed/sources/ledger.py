@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerfeed.sources import schemas
+from ledgerfeed.sources import schemas, versions
 
 
 def table_path(location: str, name: str) -> str:
@@ -38,17 +38,27 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, id_column: str,
     return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def ledger_versions(export_dir: str) -> str:
+    """Where exports to ``export_dir`` keep the versions of the export ledger."""
+    return os.path.join(export_dir, "ledger")
+
+
 @dataclass
 class Ledger:
-    """The tables of one extract, read on first use."""
+    """The tables of one extract, read on first use.
+
+    With ``export_dir``, the export ledger is the current version that exports
+    keep there; before the first one it is the extract's own.
+    """
 
     spark: SparkSession
     location: str
+    export_dir: str | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def with_table(self, name: str, df: DataFrame) -> "Ledger":
         """A copy of this ledger that reads ``name`` from ``df`` instead."""
-        copy = Ledger(self.spark, self.location, dict(self._cache))
+        copy = Ledger(self.spark, self.location, self.export_dir, dict(self._cache))
         copy._cache[name] = df
         return copy
 
@@ -103,7 +113,11 @@ class Ledger:
 
     @property
     def export_ledger(self) -> DataFrame:
-        return self.table("export_ledger")
+        if self.export_dir is None or "export_ledger" in self._cache:
+            return self.table("export_ledger")
+        # looked up at every use, as each export publishes a new version
+        current = versions.current_version(self.spark, ledger_versions(self.export_dir), schemas.EXPORT_LEDGER)
+        return current if current is not None else read_table(self.spark, self.location, "export_ledger")
 
 
 def stream_table(spark: SparkSession, location: str, table: str, schema: StructType, max_files_per_trigger: int) -> DataFrame:
@@ -116,6 +130,9 @@ def stream_table(spark: SparkSession, location: str, table: str, schema: StructT
     return reader.option("pathGlobFilter", name).parquet(location)
 
 
-def read_ledger(spark: SparkSession, location: str) -> Ledger:
-    """All extract tables at ``location``; each is scanned only when used."""
-    return Ledger(spark, location)
+def read_ledger(spark: SparkSession, location: str, export_dir: str | None = None) -> Ledger:
+    """All extract tables at ``location``; each is scanned only when used.
+
+    Name the ``export_dir`` of your exports to read what they have sent so far.
+    """
+    return Ledger(spark, location, export_dir)

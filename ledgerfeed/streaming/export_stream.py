@@ -20,10 +20,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from ledgerfeed.plans import export
-from ledgerfeed.sources import schemas
+from ledgerfeed.sources import schemas, versions
 from ledgerfeed.sources.ledger import read_ledger, stream_table
 from ledgerfeed.sources.settings import load_defaults
 
@@ -46,6 +46,17 @@ def ledger_so_far(spark: SparkSession, out_dir: str, base: DataFrame, before: in
     return base.unionByName(added.drop("batch"))
 
 
+def _first_start(spark: SparkSession, out_dir: str) -> dt.datetime:
+    """When the export to ``out_dir`` was first started; kept there from then on."""
+    folder, schema = os.path.join(out_dir, "first_start"), StructType([StructField("started_at", TimestampNTZType())])
+    kept = versions.current_version(spark, folder, schema)
+    if kept is None:
+        now = spark.createDataFrame([(dt.datetime.now().replace(microsecond=0),)], schema)
+        versions.publish_version(now, folder)
+        kept = versions.current_version(spark, folder, schema)
+    return kept.first()["started_at"]
+
+
 def export_stream(
     spark: SparkSession,
     location: str,
@@ -61,7 +72,8 @@ def export_stream(
 
     Runs until the source is drained (``availableNow``), then returns the export
     ledger: the starting one plus every batch's additions.  Batch ``n`` is
-    stamped ``first_run_at + n`` minutes.
+    stamped ``first_run_at + n`` minutes; by default that is the time of the first
+    start, kept in ``out_dir``, so that a batch repeated after a stop gets the same file name.
     ``start_ledger`` replaces the extract's export ledger as the first state.
     """
     table, schema, id_col = SOURCE[kind]
@@ -69,7 +81,7 @@ def export_stream(
     if start_ledger is not None:
         ledger = ledger.with_table("export_ledger", start_ledger)
     defaults = load_defaults(ledger.plugin_settings)
-    first_run_at = first_run_at or dt.datetime.now().replace(microsecond=0)
+    first_run_at = first_run_at or _first_start(spark, out_dir)
     if source is None:
         arriving = stream_table(spark, location, table, schema, max_files_per_trigger)
     else:
@@ -89,9 +101,8 @@ def export_stream(
             run_at,
             (kind,),
             defaults=defaults,
-            ledger_out=os.path.join(out_dir, "ledger_added", f"batch={batch_id}"),
             only={kind: ids},
-            added_only=True,
+            added_out=os.path.join(out_dir, "ledger_added", f"batch={batch_id}"),
         )
 
     query = (

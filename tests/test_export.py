@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from ledgerfeed.jobs.income import branch_attributes_job
 from ledgerfeed.operators import submissions
 from ledgerfeed.operators.selection import assign_export_window
 from ledgerfeed.plans import export
-from ledgerfeed.sources.ledger import read_ledger
+from ledgerfeed.sources import versions
+from ledgerfeed.sources.ledger import ledger_versions, read_ledger
 
 
 @pytest.mark.parametrize(
@@ -54,40 +56,53 @@ def test_mark_and_clear_are_idempotent(spark):
     assert sorted(r["record_key"] for r in cleared.where("kind = 'cashup'").collect()) == ["1", "3"]
 
 
+WINDOW = {"start": dt.date(2025, 6, 1), "end": dt.date(2025, 7, 1)}
+
+
 def test_second_export_sends_nothing(spark, data_dir, tmp_path):
-    ledger = read_ledger(spark, f"{data_dir}/sf0.001")
-    first = export.export_incremental(ledger, str(tmp_path / "one"), dt.datetime(2026, 7, 1, 2, 0))
+    out = str(tmp_path)
+    ledger = read_ledger(spark, f"{data_dir}/sf0.001", out)
+    first = export.export_incremental(ledger, out, dt.datetime(2026, 7, 1, 2, 0), **WINDOW)
     assert first.found == {"income": True, "invoices": True}
-    after = ledger.with_table("export_ledger", spark.read.parquet(first.ledger_path))
-    second = export.export_incremental(after, str(tmp_path / "two"), dt.datetime(2026, 7, 2, 2, 0))
+    assert all(os.path.isfile(path) for path in first.files.values())
+    # the same call the next day
+    second = export.export_incremental(ledger, out, dt.datetime(2026, 7, 2, 2, 0), **WINDOW)
     assert second.found == {"income": False, "invoices": False}
-    assert spark.read.parquet(second.ledger_path).count() == spark.read.parquet(first.ledger_path).count()
-    runs = spark.read.parquet(second.runs_path).collect()
-    assert [(r["status"], r["income_found"]) for r in runs] == [("success", False)]
+    assert sorted(os.listdir(tmp_path / "files")) == sorted(
+        n for p in first.files.values() for n in (os.path.basename(p), f".{os.path.basename(p)}.crc"))
+    runs = spark.read.parquet(second.runs_path).orderBy("run_id").collect()
+    assert [(r["status"], r["income_found"]) for r in runs] == [("success", True), ("success", False)]
     # a cleared cashup is exported again
-    one = spark.read.parquet(first.ledger_path)
-    key = one.where("kind = 'cashup'").orderBy(F.col("entry_id").desc()).first()["record_key"]
-    cleared = submissions.clear_submitted(one, spark.createDataFrame([(key,)], "record_key string"), "cashup")
-    third = export.export_incremental(ledger.with_table("export_ledger", cleared), str(tmp_path / "three"),
-                                      dt.datetime(2026, 7, 3, 2, 0), kinds=("income",))
-    marks = spark.read.parquet(third.ledger_path).where(F.col("filename") == "LIB_INC_20260703020000.csv")
+    entries = ledger.export_ledger
+    key = entries.where("kind = 'cashup' and filename = 'LIB_INC_20260701020000.csv'").first()["record_key"]
+    cleared = submissions.clear_submitted(entries, spark.createDataFrame([(key,)], "record_key string"), "cashup")
+    versions.publish_version(cleared, ledger_versions(out))
+    export.export_incremental(ledger, out, dt.datetime(2026, 7, 3, 2, 0), kinds=("income",), **WINDOW)
+    marks = ledger.export_ledger.where(F.col("filename") == "LIB_INC_20260703020000.csv")
     assert [r["record_key"] for r in marks.collect()] == [key]
 
 
-def test_income_stays_marked_when_the_invoice_feed_fails(spark, data_dir, tmp_path, monkeypatch):
-    ledger = read_ledger(spark, f"{data_dir}/sf0.001")
-
-    def broken(*args, **kwargs):
-        raise RuntimeError("no invoices today")
-
-    monkeypatch.setattr(export.invoice_plan, "run_invoices", broken)
-    with pytest.raises(RuntimeError):
-        export.export_incremental(ledger, str(tmp_path), dt.datetime(2026, 7, 1, 2, 0))
-    marked = spark.read.parquet(str(tmp_path / "ledger" / "run=20260701020000-income"))
-    again = export.export_incremental(
-        ledger.with_table("export_ledger", marked), str(tmp_path), dt.datetime(2026, 7, 2, 2, 0), kinds=("income",)
-    )
-    assert again.found == {"income": False}
+@pytest.mark.parametrize("module, step, sent", [
+    ("invoice_plan", "run_invoices", True),  # after the income feed was marked
+    ("submissions", "mark_submitted", True),  # after the income file was published
+    ("income_plan", "run_income", False),  # after the keys were saved
+])
+def test_no_key_goes_into_two_files_after_a_stop(spark, data_dir, tmp_path, monkeypatch, module, step, sent):
+    ledger, out = read_ledger(spark, f"{data_dir}/sf0.001"), str(tmp_path)
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(getattr(export, module), step, stopped)
+        with pytest.raises(RuntimeError):
+            export.export_incremental(ledger, out, dt.datetime(2026, 7, 1, 2, 0), **WINDOW)
+    again = export.export_incremental(ledger, out, dt.datetime(2026, 7, 2, 2, 0), kinds=("income",), **WINDOW)
+    assert again.found == {"income": not sent}
+    name = "LIB_INC_20260701020000.csv" if sent else "LIB_INC_20260702020000.csv"
+    assert [n for n in os.listdir(tmp_path / "files") if n.startswith("LIB_INC")] == [name]
+    marked = read_ledger(spark, f"{data_dir}/sf0.001", out).export_ledger.where(F.col("submitted_at") >= "2026-07-01")
+    assert [r["filename"] for r in marked.select("filename").distinct().collect()] == [name]
 
 
 def test_branch_with_another_field_only_takes_both_defaults(builder):

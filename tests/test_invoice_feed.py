@@ -67,6 +67,9 @@ def test_invoice_records(builder, spark, tmp_path):
     path = export.write_feed(invoice_feed(ledger), export.INVOICES, str(tmp_path), dt.datetime(2026, 2, 12, 2, 0, 5))
     assert path.endswith("LIB_AP_12022026020005.csv")
     text = feed_text(spark, path)
+    whole = export.write_feed(invoice_feed(ledger), export.INVOICES, str(tmp_path / "one"), dt.datetime(2026, 2, 12, 2, 0, 5), single_file=True)
+    with open(whole, newline="") as file:
+        assert file.read() == text
     first, second = text.split("\r\n")[:2]
     assert first.startswith('"INVOICE_NUMBER"|"INVOICE_TOTAL"|')
     assert second == '"INV-1"|"53.00"|"2026/02/08"|"V12345"||""|""|""|""|""|""|""|""|""|""'

@@ -70,7 +70,7 @@ def test_export_stream_equals_batch_export(spark, data_dir):
     _split_by_month(spark, cashups, "closed_at", source, months[-3:])
     arrived = spark.read.schema(CASHUPS).parquet(source)
     streamed = export_stream(spark, location, export.INCOME, os.path.join(work, "out"), os.path.join(work, "ckpt"),
-                             source=source, first_run_at=dt.datetime(2026, 7, 1, 2, 0))
+                             source=source)
     batch = export.export_incremental(read_ledger(spark, location), os.path.join(work, "batch"),
                                       dt.datetime(2026, 7, 1, 2, 0), kinds=("income",),
                                       only={"income": arrived.select("cashup_id")})
@@ -81,8 +81,11 @@ def test_export_stream_equals_batch_export(spark, data_dir):
     before = sorted(map(tuple, streamed.collect()))
     # every batch replays, as if its commit had been lost: the ledger is unchanged
     replayed = export_stream(spark, location, export.INCOME, os.path.join(work, "out"), os.path.join(work, "ckpt2"),
-                             source=source, first_run_at=dt.datetime(2026, 7, 1, 2, 0))
+                             source=source)
     assert sorted(map(tuple, replayed.collect())) == before
+    # one file and one log row for each batch
+    assert len([n for n in os.listdir(os.path.join(work, "out", "files")) if n.endswith(".csv")]) == 3
+    assert spark.read.parquet(os.path.join(work, "out", "runs")).count() == 3
 
 
 def test_folder_tables_stream_like_single_files(spark, data_dir):
