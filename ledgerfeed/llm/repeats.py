@@ -9,16 +9,22 @@ are copies from end to end, and need no bytes.  Where one gram has different
 segments, the first copy of each goes into a suffix array with the others.  Its intervals of common prefixes, read off with a stack, are the repeated
 strings with all their occurrences; those that can be extended to the left by the
 same byte everywhere are part of a longer one.
+
+A phrase that very many documents have, each with other words around it, would
+bring all of them into one suffix array.  The strings of such a crowded gram are
+dealt again by a longer gram, and in the end by all their bytes, so that equal
+ones still meet while the others spread.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,10 +34,11 @@ from ledgerfeed.llm.texts import Block, read_documents, text_blocks
 from ledgerfeed.session import materialize
 
 MATCH_BYTES = 50
-GRAM_BYTES = 16
+#: Bytes of the grams that strings are dealt by; the next size is for the crowded grams of the one before.
+GRAM_BYTES = (16, 32, MATCH_BYTES)
 #: Strings in a segment at most, so that its bytes are at most this and MATCH_BYTES.
 SEGMENT_STRINGS = 64
-#: Segments in one suffix array, about.
+#: Segments in one suffix array, about; a gram with more first copies than this is crowded.
 ARRAY_SEGMENTS = 30_000
 _WIDTH = SEGMENT_STRINGS + MATCH_BYTES - 1
 _LAST = (1 << 63) - 1
@@ -47,60 +54,98 @@ def _sliding(values: np.ndarray, width: int, join) -> np.ndarray:
     return values
 
 
-def segments(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Gram, document (its place in the block), start byte in the document and number of strings of each segment."""
+def segments(
+    block: Block, gram_bytes: int = GRAM_BYTES[0], inside: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Gram, document (its place in the block), start byte in the document and number of strings of each segment.
+
+    With ``inside``, only of the strings that begin at a byte marked there.
+    """
     data, offsets = block.data, block.offsets
     if len(data) < MATCH_BYTES:
         return (np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3)))
     hashes, size = data.astype(np.uint64) + np.uint64(1), 1
-    while size < GRAM_BYTES:
-        hashes = mix(hashes[:-size] * np.uint64(0x9E3779B97F4A7C15) + hashes[size:])
-        size *= 2
-    least = _sliding(hashes, MATCH_BYTES - GRAM_BYTES + 1, np.minimum)
+    while size < gram_bytes:
+        step = min(size, gram_bytes - size)
+        hashes = mix(hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:])
+        size += step
+    least = _sliding(hashes, MATCH_BYTES - gram_bytes + 1, np.minimum)
     doc = np.repeat(np.arange(len(block)), np.diff(offsets))[: len(least)]
-    at = np.flatnonzero(np.arange(len(least)) + MATCH_BYTES <= offsets[doc + 1])
+    whole = np.arange(len(least)) + MATCH_BYTES <= offsets[doc + 1]
+    at = np.flatnonzero(whole if inside is None else whole & inside[: len(least)])
     if not len(at):
         return (np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3)))
     least, doc = least[at], doc[at]
-    new = np.concatenate(([True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])))
+    # between two documents no string begins, so a new one is a gap too
+    new = np.concatenate(([True], (least[1:] != least[:-1]) | (np.diff(at) != 1)))
     first = np.flatnonzero(new)
     new |= (np.arange(len(new)) - np.repeat(first, np.diff(np.append(first, len(new))))) % SEGMENT_STRINGS == 0
     first = np.flatnonzero(new)
     return least[first], doc[first], at[first] - offsets[doc[first]], np.diff(np.append(first, len(new)))
 
 
-def _shared_segments(docs: DataFrame) -> DataFrame:
-    """doc, start, length and first_doc of the segments that other documents may have.
+def _content(block: Block, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    return span_hashes(mix(block.data.astype(np.uint64) + np.uint64(1)), begin, begin + length).view(np.int64)
 
-    ``first_doc`` is the earliest document with an equal segment.  Left out are
-    first copies with whose gram no different segment exists.
-    """
+
+_PLACE = "gram bigint, content bigint, doc bigint, start int, length int"
+
+
+def _with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The documents that have any of the segments ``places``, each with a list of its own."""
+    listed = places.groupBy("doc").agg(F.collect_list(F.struct("gram", "content", "start", "length")).alias("places"))
+    return docs.join(listed, docs["__doc"] == listed["doc"]).select("__doc", "__text", "places")
+
+
+def _placed_blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Blocks of documents with places: first row, block, and each place's document in the block, gram, first byte in the block and length."""
+    for first, block in text_blocks(batch.column(1)):
+        places = batch.column(2).slice(first, len(block))
+        doc = np.repeat(np.arange(len(block)), np.diff(places.offsets.to_numpy()))
+        gram, content, start, length = (x.to_numpy() for x in places.flatten().flatten())
+        begin, length = block.offsets[doc] + start, length.astype(np.int64)
+        # rows that repeat a doc_id have each other's places too
+        own = np.flatnonzero(begin + length <= block.offsets[doc + 1])
+        own = own[_content(block, begin[own], length[own]) == content[own]]
+        yield first, block, doc[own], gram[own], begin[own], length[own]
+
+
+def _segments(docs: DataFrame, gram_bytes: int, crowded: DataFrame | None = None) -> DataFrame:
+    """The segments of all strings, or of those in the segments ``crowded``."""
+
+    def rows(ids: np.ndarray, first: int, block: Block, inside: np.ndarray | None) -> pa.RecordBatch:
+        gram, doc, start, strings = segments(block, gram_bytes, inside)
+        length = strings + MATCH_BYTES - 1
+        columns = [gram.view(np.int64), _content(block, block.offsets[doc] + start, length), ids[first + doc]]
+        columns += [start.astype(np.int32), length.astype(np.int32)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "content", "doc", "start", "length"])
 
     def find(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy()
             for first, block in text_blocks(batch.column(1)):
-                gram, doc, start, strings = segments(block)
-                begin, length = block.offsets[doc] + start, strings + MATCH_BYTES - 1
-                content = span_hashes(mix(block.data.astype(np.uint64) + np.uint64(1)), begin, begin + length)
-                columns = [gram.view(np.int64), content.view(np.int64), ids[first + doc]]
-                columns += [start.astype(np.int32), length.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in columns], ["gram", "content", "doc", "start", "length"]
-                )
-
-    found = docs.select("__doc", "__text").mapInArrow(
-        find, "gram bigint, content bigint, doc bigint, start int, length int"
-    )
-    equal, related = Window.partitionBy("gram", "content"), Window.partitionBy("gram")
-    marked = found.withColumn("first_doc", F.min("doc").over(equal)).withColumns(
-        {
-            "various": F.min("content").over(related) != F.max("content").over(related),
-            "several": F.min("doc").over(related) != F.max("doc").over(related),
-        }
-    )
-    chosen = marked.where("doc > first_doc or various and several")
-    return materialize(chosen.select("doc", "start", "length", "first_doc"), "segments")
+                yield rows(batch.column(0).to_numpy(), first, block, None)
+
+    def find_again(batches):
+        for batch in batches:
+            for first, block, _, _, begin, length in _placed_blocks(batch):
+                change = np.zeros(len(block.data) + 1, np.int64)
+                np.add.at(change, begin, 1)
+                np.add.at(change, begin + length - MATCH_BYTES + 1, -1)
+                yield rows(batch.column(0).to_numpy(), first, block, np.cumsum(change) > 0)
+
+    if crowded is None:
+        return docs.select("__doc", "__text").mapInArrow(find, _PLACE)
+    return _with_places(docs, crowded).mapInArrow(find_again, _PLACE)
+
+
+def _with_first_copies(found: DataFrame) -> DataFrame:
+    """The segments whose gram several documents have, with ``first_doc``, the earliest document with an equal one."""
+    # each side of a join is a table of its own, so that a common gram or segment can be split over tasks
+    found = materialize(found, "segments")
+    several = found.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("gram")
+    shared = materialize(found.join(materialize(several, "shared_grams"), "gram", "left_semi"), "shared_segments")
+    first = shared.groupBy("gram", "content").agg(F.min("doc").alias("first_doc"))
+    return materialize(shared.join(materialize(first, "first_copies"), ["gram", "content"]), "copies")
 
 
 def _gathered(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -187,26 +232,18 @@ _SEGMENT = "gram bigint, doc bigint, start int, length int, bytes binary"
 
 def _contents(docs: DataFrame, first_copies: DataFrame) -> DataFrame:
     """The segments with their grams and bytes."""
-    listed = first_copies.groupBy("doc").agg(F.collect_list("start").alias("starts"))
-    joined = docs.join(listed, docs["__doc"] == listed["doc"]).select("__doc", "__text", "starts")
     names = StructType.fromDDL(_SEGMENT).fieldNames()
 
     def cut(batches):
         for batch in batches:
-            ids, starts = batch.column(0).to_numpy(), batch.column(2)
-            for first, block in text_blocks(batch.column(1)):
-                wanted = starts.slice(first, len(block))
-                counts = np.diff(wanted.offsets.to_numpy())
-                known = np.repeat(np.arange(len(block)), counts) << 40 | wanted.flatten().to_numpy().astype(np.int64)
-                gram, doc, start, strings = segments(block)
-                chosen = np.isin(doc << 40 | start, known)
-                gram, doc, start, length = gram[chosen], doc[chosen], start[chosen], strings[chosen] + MATCH_BYTES - 1
-                text, begin = block.data.tobytes(), block.offsets[doc] + start
+            ids = batch.column(0).to_numpy()
+            for first, block, doc, gram, begin, length in _placed_blocks(batch):
+                text, start = block.data.tobytes(), begin - block.offsets[doc]
                 pieces = [text[b : b + n] for b, n in zip(begin.tolist(), length.tolist())]
-                columns = [gram.view(np.int64), ids[first + doc], start.astype(np.int32), length.astype(np.int32)]
+                columns = [gram, ids[first + doc], start.astype(np.int32), length.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(pieces, pa.binary())], names)
 
-    return joined.mapInArrow(cut, _SEGMENT)
+    return _with_places(docs, first_copies).mapInArrow(cut, _SEGMENT)
 
 
 def _repeats_of(table: pa.Table, known: int) -> tuple[pa.RecordBatch, pa.Table]:
@@ -245,8 +282,6 @@ _REPEAT_NAMES = ["doc", "start", "length", "first_doc"]
 
 def _repeats(docs: DataFrame) -> DataFrame:
     """doc, start, length and first_doc of each repeated string."""
-    shared = _shared_segments(docs)
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, known = None, 0
         for batch in batches:
@@ -267,9 +302,22 @@ def _repeats(docs: DataFrame) -> DataFrame:
         if pending is not None and len(pending):
             yield _repeats_of(pending, known)[0]
 
-    dealt = _contents(docs, shared.where("doc = first_doc")).repartition("gram").sortWithinPartitions("gram", "doc")
-    found = dealt.mapInArrow(scan, "doc bigint, start bigint, length bigint, first_doc bigint")
-    return found.unionByName(shared.where("doc > first_doc"))
+    parts, crowded = [], None
+    for gram_bytes in GRAM_BYTES:
+        marked = _with_first_copies(_segments(docs, gram_bytes, crowded))
+        parts.append(marked.where("doc > first_doc").select(*_REPEAT_NAMES))
+        firsts = marked.where("doc = first_doc")
+        sizes = firsts.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc").alias("a"), F.max("doc").alias("b"))
+        sizes = materialize(sizes.where("a < b").select("gram", "n"), "gram_sizes")
+        # segments of one whole string differ only where it is one byte over and over, so few share an array
+        large = F.col("n") > ARRAY_SEGMENTS if gram_bytes < MATCH_BYTES else F.lit(False)
+        dealt = _contents(docs, firsts.join(sizes.where(~large), "gram", "left_semi"))
+        dealt = dealt.repartition("gram").sortWithinPartitions("gram", "doc")
+        parts.append(dealt.mapInArrow(scan, "doc bigint, start bigint, length bigint, first_doc bigint"))
+        if sizes.where(large).isEmpty():
+            break
+        crowded = firsts.join(sizes.where(large), "gram", "left_semi")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -282,8 +330,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, start and length in bytes of each maximal repeat of MATCH_BYTES or more that an earlier document has.
 
     ``first_doc`` is the earliest document with that string; equal (first_doc,
-    string) make a group.  A repeat that is longer than a segment comes in
-    overlapping parts.  Documents are ordered by doc_id; rows without one count as
+    string) make a group.  A repeat that is longer than a segment, or has a
+    crowded gram, comes in overlapping parts.  Documents are ordered by doc_id; rows without one count as
     one document after all others, rows that repeat one as one document.
     """
     keyed = _keyed(docs)

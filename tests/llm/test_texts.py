@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
 
 
-def test_repeats_equal_brute_force(docs, rows):
+def brute_force_repeats(rows) -> dict:
+    """Bytes, bytes removed, runs removed and digest of the rest for each document, from all strings of 50 bytes."""
     seen, expected = {}, {}
     for i, text, *_ in rows:
         data = (text or "").encode()
@@ -50,11 +52,29 @@ def test_repeats_equal_brute_force(docs, rows):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         spans = sum(g and not (j and gone[j - 1]) for j, g in enumerate(gone))
         expected[i] = (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_repeats_equal_brute_force(docs, rows):
+    expected = brute_force_repeats(rows)
     found = repeats.remove_repeats(docs, ["doc_id", "score"]).collect()
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == expected
     assert sum(e[1] for e in expected.values()) > 1000
 
 
+def test_common_phrase_spreads_over_suffix_arrays(spark, monkeypatch):
+    # made-up documents that share a phrase, every fifth also the words around it
+    phrases = [" as everyone here knows ", " as everyone who lives by the river here knows "]
+    texts = [prose(i, 8) + phrases[i % 2] + prose(i + 1000, 8) for i in range(120)]
+    texts += [prose(2000 + i, 5) + t[30:-30] for i, t in enumerate(texts[::5])]
+    rows, arrays, contents = list(enumerate(texts)), [], repeats._contents
+    monkeypatch.setattr(repeats, "ARRAY_SEGMENTS", 20)
+    monkeypatch.setattr(repeats, "_contents", lambda *a: arrays.append(contents(*a)) or arrays[-1])
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), ["doc_id"]).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == brute_force_repeats(rows)
+    assert max(Counter(r["gram"] for r in arrays[0].select("gram").collect()).values(), default=0) <= 20
+
+
 def brute_force_groups(rows) -> dict:
     """Set size and smallest linked doc_id of each document, from all pairs."""
     sets = {}
