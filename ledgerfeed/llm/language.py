@@ -19,8 +19,9 @@ from ledgerfeed.llm.texts import Block, read_documents, text_blocks, with_text_r
 #: n-grams in a language's profile and, at most, in a document's.
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
-#: Documents whose best profile fits worse than this are not prose in a known language.
-MIN_SCORE = 0.3
+#: Documents whose best profile fits worse than this are not prose in a known language.  Labelled
+#: texts of 20 letters to whole documents reach 0.51 or more, those in a language left out 0.40 at most.
+MIN_SCORE = 0.45
 _LETTER_BITS = 21
 
 
@@ -99,7 +100,8 @@ class _Profiles:
         at[self.grams[np.minimum(at, len(self.grams) - 1)] != own] = len(self.grams)
         distance = np.abs(self.places[:, at] - np.arange(len(own))).sum(axis=1)
         best = int(distance.argmin())
-        return self.langs[best], 1 - float(distance[best]) / (self.size * len(own))
+        unmatched = (self.size - np.arange(len(own))).sum()
+        return self.langs[best], max(0.0, 1 - float(distance[best] / unmatched))
 
 
 def identify_language(
@@ -109,7 +111,8 @@ def identify_language(
 
     A text that is missing or has no letter is ``und`` with score 0, as is every
     text where there are no profiles.  Equally close languages: the first by name.
-    The score is 1 less the distance's share of the largest possible one.
+    The score is 1 less the distance's share of what as many n-grams have that are
+    in no profile, so it is 0 for a text without any match, however long.
     """
     # one row per language and place: languages x size rows, whatever the corpus holds
     known = _Profiles(profiles.collect(), size)

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -184,6 +185,15 @@ def test_licence_notices(spark):
     assert {r["doc_id"]: [n["family"] for n in r["notices"]] for r in found.collect()} == {0: ["mit"], 1: ["apache-2.0"], 2: [], 3: []}
 
 
+def test_long_texts_in_no_known_language_are_far_from_every_profile():
+    # made-up text in letters that the profile's language does not have
+    grams = np.unique(language.letter_ngrams(prose(1, 300)))[: language.PROFILE_SIZE]
+    known = language._Profiles([{"lang": "en", "gram": int(g), "place": i} for i, g in enumerate(grams)], language.PROFILE_SIZE)
+    pick = random.Random(0)
+    text = "".join(chr(pick.randint(0x3B1, 0x3C9)) for _ in range(5000))
+    assert known.closest(text)[1] < language.MIN_SCORE
+
+
 def test_archive_records_are_linked(spark):
     page = "<html lang=en><title>A &amp; B</title><script>x</script><p>One<p>Two <a href='/n'>n</a></html>"
     pages = spark.createDataFrame([(1, "http://a.example/", page), (2, None, None)], "page_id bigint, url string, html string")
