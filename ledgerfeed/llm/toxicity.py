@@ -20,6 +20,10 @@ TRAINING_ROWS = 4000
 WEIGHTS = 1 << 20
 STEPS = 150
 PREFIXES = (4, 5, 6, 7)
+#: Features are learned from if their log-odds of being in a toxic document are this far above the average.
+MIN_LOG_ODDS = np.log(4)
+#: The score of a sentence where nothing could be learned: no document is long enough to be toxic by it.
+_UNTRAINED = -30.0
 _SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 
@@ -56,7 +60,7 @@ class NoisyOr:
 
 def fit_noisy_or(words: list[np.ndarray], sentences: list[np.ndarray], toxic: np.ndarray) -> NoisyOr:
     """Fit document labels by gradient ascent; each document has its words and the first word of each sentence."""
-    model = NoisyOr(np.zeros(WEIGHTS), -6.0)
+    model = NoisyOr(np.zeros(WEIGHTS), _UNTRAINED)
     if not sum(map(len, words)) or toxic.min() == toxic.max():
         return model
     starts = np.cumsum([0, *map(len, words)])[:-1]
@@ -68,12 +72,14 @@ def fit_noisy_or(words: list[np.ndarray], sentences: list[np.ndarray], toxic: np
     own = np.unique(flat.astype(np.int64) * len(words) + doc[sentence])
     seen = np.bincount(own // len(words), minlength=WEIGHTS)
     with_label = np.bincount(own // len(words), toxic[own % len(words)], WEIGHTS)
-    telling = (with_label >= 3) & (with_label > 3 * toxic.mean() * seen)
+    above = np.log((with_label + 0.5) / (seen - with_label + 0.5)) - np.log(toxic.mean() / (1 - toxic.mean()))
+    error = np.sqrt(1 / (with_label + 0.5) + 1 / (seen - with_label + 0.5))
+    telling = (with_label >= 3) & (above > np.maximum(MIN_LOG_ODDS, 2 * error))
     sentence, flat = sentence[telling[flat]], flat[telling[flat]]
     if not len(flat):
         return model
     used, flat = np.unique(flat, return_inverse=True)
-    fitted = NoisyOr(np.zeros(len(used)), model.bias)
+    fitted = NoisyOr(np.zeros(len(used)), -6.0)
     speed, bias_speed = np.full(len(used), 1e-3), 1e-3
     for _ in range(STEPS):
         scores = _sigmoid(np.bincount(sentence, fitted.weights[flat], len(first)) + fitted.bias)
@@ -105,7 +111,7 @@ def learn_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> NoisyOr:
     chosen = labelled.select("doc_id", "text").join(F.broadcast(ids.dropDuplicates(["doc_id"])), "doc_id")
     found = with_text_results(chosen, features, "words array<int>, sentences array<int>", ["toxic"]).toArrow()
     unpack = lambda name: [np.asarray(x.values, np.int32) for x in found[name]]
-    return fit_noisy_or(unpack("words"), unpack("sentences"), found["toxic"].to_numpy()) if len(found) else NoisyOr(np.zeros(WEIGHTS), -6.0)
+    return fit_noisy_or(unpack("words"), unpack("sentences"), found["toxic"].to_numpy()) if len(found) else NoisyOr(np.zeros(WEIGHTS), _UNTRAINED)
 
 
 def score_toxicity(docs: DataFrame, model: NoisyOr, keep: list[str]) -> DataFrame:

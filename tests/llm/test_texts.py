@@ -185,6 +185,19 @@ def test_licence_notices(spark):
     assert {r["doc_id"]: [n["family"] for n in r["notices"]] for r in found.collect()} == {0: ["mit"], 1: ["apache-2.0"], 2: [], 3: []}
 
 
+def test_toxicity_is_learned_at_any_share_of_toxic_labels():
+    # made-up features: 1 to 50 are in any document, 60 only in toxic ones
+    pick = np.random.default_rng(0)
+    for share in (0.1, 0.5, 0.8):
+        toxic = (np.arange(400) < 400 * share).astype(int)
+        words = [np.append(pick.integers(1, 51, 19), 60 if t else 1) for t in toxic]
+        model = toxicity.fit_noisy_or(words, [np.arange(0, 20, 5)] * 400, toxic)
+        scores = np.array([model.documents(model.sentences(w, np.arange(0, 20, 5)), np.zeros(4, int), 1)[0] for w in words])
+        assert ((scores >= 0.5) == toxic).all()
+    untrained = toxicity.fit_noisy_or(words, [np.arange(0, 20, 5)] * 400, np.zeros(400, int))
+    assert untrained.documents(untrained.sentences(np.ones(5000, int), np.arange(5000)), np.zeros(5000, int), 1)[0] < 0.5
+
+
 def test_long_texts_in_no_known_language_are_far_from_every_profile():
     # made-up text in letters that the profile's language does not have
     grams = np.unique(language.letter_ngrams(prose(1, 300)))[: language.PROFILE_SIZE]
