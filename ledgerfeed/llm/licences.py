@@ -59,28 +59,37 @@ ORDINARY_ROWS = 500
 FEATURES = 1 << 16
 #: A confirmed paragraph has this share of a notice's word pairs.
 SHARED_PAIRS = 0.6
+#: A line may be part of a wrapped notice if this share of its words follow each other in one.
+WRAPPED_PAIRS = 1 / 3
 _VARIANTS = 40
 
 
-def _paragraphs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Two features for each word (itself, and with the one before it), and each paragraph's first word, document and first byte."""
+def _lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Features of the words, and each line's first word, document, first byte and number; lines without words are left out.
+
+    A word has two features, itself and with the one before it in its line; the
+    last array has the second one as if the document were a single line.
+    """
     hashes, starts, first = word_hashes(block, letters_only=True)
     if not len(hashes):
-        return np.empty((0, 2), np.int64), *(np.empty(0, np.int64) for _ in range(3))
+        return np.empty((0, 2), np.int64), *(np.empty(0, np.int64) for _ in range(5))
     doc = np.repeat(np.arange(len(block)), np.diff(first))
     line = np.cumsum(block.data == 10)[starts]
     new = np.concatenate(([True], (line[1:] != line[:-1]) | (doc[1:] != doc[:-1])))
-    before = np.where(new, np.uint64(0), np.concatenate((hashes[:1], hashes[:-1])))
-    features = np.stack((hashes, mix(before * np.uint64(3) + hashes)), axis=1) % np.uint64(FEATURES)
     begin = np.flatnonzero(new)
-    return features.astype(np.int64), begin, doc[begin], starts[begin] - block.offsets[doc[begin]]
+    across = mix(np.concatenate((hashes[:1], hashes[:-1])) * np.uint64(3) + hashes)
+    pairs = across.copy()
+    pairs[begin] = mix(hashes[begin])
+    features = (np.stack((hashes, pairs), axis=1) % np.uint64(FEATURES)).astype(np.int64)
+    across = (across % np.uint64(FEATURES)).astype(np.int64)
+    return features, begin, doc[begin], starts[begin] - block.offsets[doc[begin]], line[begin], across
 
 
 def _features_of(texts: list[str]) -> list[np.ndarray]:
     """The features of each text, taken as one paragraph."""
     found: list[np.ndarray] = []
     for _, block in text_blocks(pa.array([t.replace("\n", " ") for t in texts], pa.string())):
-        features, first, doc, _ = _paragraphs(block)
+        features, first, doc, *_ = _lines(block)
         own = dict(zip(doc.tolist(), np.split(features, first[1:])))
         found += [own.get(i, np.empty((0, 2), np.int64)) for i in range(len(block))]
     return found
@@ -100,6 +109,8 @@ class LicenceModel:
     def __init__(self, ordinary: list[str]):
         notices = [(t, i) for i, family in enumerate(FAMILIES, 1) for t in NOTICES[family]]
         self.pairs = [(i, np.unique(f[1:, 1])) for (_, i), f in zip(notices, _features_of([t for t, _ in notices]))]
+        self.in_notices = np.zeros(FEATURES, bool)
+        self.in_notices[np.concatenate([pairs for _, pairs in self.pairs])] = True
         pick = random.Random(0)
         texts, kinds = [], []
         for text, kind in notices:
@@ -148,18 +159,40 @@ class LicenceModel:
         return any(i == kind and np.isin(pairs, own).mean() >= SHARED_PAIRS for i, pairs in self.pairs if len(pairs))
 
     def notices(self, block: Block) -> list[list[dict]]:
-        features, first, doc, begin = _paragraphs(block)
+        features, first, doc, begin, line, across = _lines(block)
         found: list[list[dict]] = [[] for _ in range(len(block))]
         scores = _scores(self.weights, features, first)
         ends = np.append(first, len(features))
-        for i in np.flatnonzero(scores[:, 1:].max(axis=1, initial=0.0) >= self.threshold):
+        # by its first line: kind (0 if unknown) and score
+        kinds: dict[int, tuple[int, float]] = {}
+        for i in np.flatnonzero(scores[:, 1:].max(axis=1, initial=0.0) >= self.threshold).tolist():
             kind = int(scores[i, 1:].argmax()) + 1
-            confirmed = self._shares(features[ends[i] : ends[i + 1]], kind)
-            found[doc[i]].append(
-                {"family": FAMILIES[kind - 1] if confirmed else "unknown", "first_byte": int(begin[i]), "score": float(scores[i, kind])}
-            )
+            kinds[i] = kind if self._shares(features[ends[i] : ends[i + 1]], kind) else 0, float(scores[i, kind])
+        for a, b in self._wrapped(first, doc, line, across):
+            joined = features[ends[a] : ends[b]].copy()
+            joined[1:, 1] = across[ends[a] + 1 : ends[b]]
+            score = _scores(self.weights, joined, np.zeros(1, np.int64))[0]
+            kind = int(score[1:].argmax()) + 1
+            if score[kind] >= self.threshold and self._shares(joined, kind):
+                # its lines are parts of it, unless one is a whole notice of another kind
+                own = [i for i in range(a, b) if kinds.get(i, (0,))[0] in (0, kind)]
+                for i in own:
+                    kinds.pop(i, None)
+                if own:
+                    kinds[own[0]] = kind, float(score[kind])
+        for i, (kind, score) in sorted(kinds.items()):
+            found[doc[i]].append({"family": FAMILIES[kind - 1] if kind else "unknown", "first_byte": int(begin[i]), "score": score})
         return found
 
+    def _wrapped(self, first: np.ndarray, doc: np.ndarray, line: np.ndarray, across: np.ndarray) -> list[tuple[int, int]]:
+        """First and last (exclusive) of neighbouring lines that may be one notice; a blank line ends it."""
+        if not len(first):
+            return []
+        part = np.add.reduceat(self.in_notices[across].astype(np.int64), first) >= WRAPPED_PAIRS * np.diff(np.append(first, len(across)))
+        follows = part[1:] & part[:-1] & (doc[1:] == doc[:-1]) & (line[1:] == line[:-1] + 1)
+        edge = np.diff(np.concatenate(([0], follows.astype(np.int8), [0])))
+        return list(zip(np.flatnonzero(edge == 1).tolist(), (np.flatnonzero(edge == -1) + 1).tolist()))
+
 
 def learn_licences(docs: DataFrame, rows: int = ORDINARY_ROWS) -> LicenceModel:
     """Learn from the usual notices and from the paragraphs of up to ``rows`` documents."""
@@ -171,7 +204,8 @@ def learn_licences(docs: DataFrame, rows: int = ORDINARY_ROWS) -> LicenceModel:
 def find_licences(docs: DataFrame, model: LicenceModel, keep: list[str]) -> DataFrame:
     """The ``keep`` columns and ``notices``: family, first byte and score of each paragraph that reads like one.
 
-    Paragraphs are lines.  ``unknown`` is one that reads like a licence but matches
+    A paragraph is a line, or neighbouring lines over which a usual notice is
+    wrapped.  ``unknown`` is one that reads like a licence but matches
     no usual notice.  Missing and empty texts have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -10,11 +10,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerfeed.llm import archives, decontamination, fingerprints, language, licences, near_duplicates, quality, repeats, tokens, toxicity
+from ledgerfeed.llm.texts import text_blocks
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
 WORDS = "river stone market light harbour winter garden letter bridge morning silver paper engine valley".split()
@@ -185,6 +187,20 @@ def test_licence_notices(spark):
     assert {r["doc_id"]: [n["family"] for n in r["notices"]] for r in found.collect()} == {0: ["mit"], 1: ["apache-2.0"], 2: [], 3: []}
 
 
+def test_wrapped_licence_notices():
+    wrapped = {
+        "gpl": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are\nmet:",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files, to deal",
+    }
+    model = licences.LicenceModel([prose(i, 12) for i in range(100)])
+    texts = [f"{prose(i, 9)}\n{t}\n{prose(i + 9, 9)}" for i, t in enumerate(wrapped.values())]
+    texts += ["Released under the MIT License.\nLicensed under the Apache License, Version 2.0."]
+    ((_, block),) = text_blocks(pa.array(texts))
+    assert [[n["family"] for n in found] for found in model.notices(block)] == [*([f] for f in wrapped), ["mit", "apache-2.0"]]
+
+
 def test_toxicity_is_learned_at_any_share_of_toxic_labels():
     # made-up features: 1 to 50 are in any document, 60 only in toxic ones
     pick = np.random.default_rng(0)
