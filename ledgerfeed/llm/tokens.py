@@ -200,20 +200,21 @@ def decode_documents(encoded: DataFrame, definition: str, keep: list[str]) -> Da
     return chosen.mapInArrow(run, result)
 
 
-def token_digests(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
-    """Token count of each document, and digests of its ids and of the text they decode to."""
+def _digests(definition: str, ids: bytes) -> dict:
+    decoded = codec(definition).decode(np.frombuffer(ids, "<u4").tolist())
+    return {
+        "n_tokens": len(ids) // 4,
+        "ids_sha256": hashlib.sha256(ids).hexdigest(),
+        "decoded_sha256": hashlib.sha256(decoded.encode()).hexdigest(),
+    }
 
-    def results(ids: bytes, pieces: list) -> dict:
-        decoded = " ".join(p[1] for p in pieces if p[1])
-        return {
-            "n_tokens": len(ids) // 4,
-            "ids_sha256": hashlib.sha256(ids).hexdigest(),
-            "decoded_sha256": hashlib.sha256(decoded.encode()).hexdigest(),
-        }
 
+def token_digests(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Token count of each document, and digests of its ids and of the text they decode to."""
+    definition = read_definition(folder)
     return with_text_results(
         read_documents(spark, location),
-        _encoded(read_definition(folder), results),
+        _encoded(definition, lambda ids, pieces: _digests(definition, ids)),
         "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
         ["doc_id"],
     )

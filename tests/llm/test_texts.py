@@ -148,6 +148,13 @@ def test_tokens_equal_the_library_and_decode(docs, rows):
     assert {r["doc_id"]: r["text"] for r in decoded} == {i: reference.decode(x, skip_special_tokens=False) for i, x in expected.items()}
 
 
+def test_digest_of_decoded_text_is_made_from_the_ids():
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER))
+    ids = reference.encode(prose(1, 20), add_special_tokens=False).ids[::-1]
+    found = tokens._digests(tokens.read_definition(), np.array(ids, "<u4").tobytes())
+    assert found["decoded_sha256"] == hashlib.sha256(reference.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
 def test_equal_texts_have_equal_fingerprints(docs):
     pairs, order = fingerprints.with_next(docs)
     assert pairs.count() == order.count() == docs.count()
