@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import weakref
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerfeed.sources import files
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins from
 # runtime sizes: a side only becomes a broadcast when its measured size is under
@@ -81,7 +84,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-def materialize(df, name: str = "step"):
+#: Where each table that ``materialize`` wrote lies.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Cuts the lineage of a table that several later steps read: the plan stays
@@ -100,4 +107,12 @@ def materialize(df, name: str = "step"):
     finally:
         spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
     # the schema is known, so reading back needs no pass over the file footers
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        files.delete(table.sparkSession, _written.pop(table))

@@ -41,6 +41,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this run made."""
+    store, target = _store(spark, path)
+    store.delete(target, True)
+
+
 def write_text_file(lines: DataFrame, target: str, line_sep: str, least: int = 1) -> bool:
     """Write the one partition of ``lines`` (column ``value``) as one file named ``target``.
 
@@ -48,11 +54,12 @@ def write_text_file(lines: DataFrame, target: str, line_sep: str, least: int = 1
     """
     spark = lines.sparkSession
     work = f"{target}.writing-{uuid.uuid4().hex}"
-    lines.write.option("lineSep", line_sep).text(work)
-    enough = len(spark.read.option("lineSep", line_sep).text(work).take(least)) == least
-    if enough:
-        part = next(name for name in names(spark, work) if name.startswith("part-"))
-        move(spark, os.path.join(work, part), target)
-    store, made = _store(spark, work)
-    store.delete(made, True)
+    try:
+        lines.write.option("lineSep", line_sep).text(work)
+        enough = len(spark.read.option("lineSep", line_sep).text(work).take(least)) == least
+        if enough:
+            part = next(name for name in names(spark, work) if name.startswith("part-"))
+            move(spark, os.path.join(work, part), target)
+    finally:
+        delete(spark, work)
     return enough
