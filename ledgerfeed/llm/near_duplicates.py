@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerfeed.llm.components import connected_components
 from ledgerfeed.llm.shingles import mix, shingle_sets
 from ledgerfeed.llm.texts import Block, read_documents, with_text_results
-from ledgerfeed.session import materialize
+from ledgerfeed.session import discard, materialize
 
 #: Two sets with a similarity of 0.85 share no band in one of four million cases.
 BANDS, ROWS = 26, 5
@@ -269,7 +269,9 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
     starred = materialize(_alike(starred, representatives, least), "pairs")
 
     wanted = starred.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
-    links = materialize(_confirmed(starred, _full_sets(docs, wanted), per_cent), "links")
+    sets = _full_sets(docs, wanted)
+    links = materialize(_confirmed(starred, sets, per_cent), "links")
+    discard(starred, sets)
     found = connected_components(links)
 
     mixed = materialize(_mixed_groups(members, found, BLOCK_SHINGLES), "mixed")
@@ -281,17 +283,21 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = 80) -> DataFrame:
         sets = _full_sets(docs, promising.select("rep").distinct())
         close = mixed.join(promising, ["band", "rep"]).join(sets.withColumnRenamed("doc_id", "rep"), "rep")
         joining = _blocks_compared(close, "shingles", _joining(per_cent), "a bigint, b bigint", "joining")
+        discard(sets)
         found = connected_components(links.unionByName(joining))
 
     classes = representatives.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component")
     )
-    return signed.join(classes, "set_key", "left").select(
+    answers = signed.join(classes, "set_key", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
+    answers = materialize(answers, "near_duplicates")
+    discard(signed, representatives, members, mixed, promising)
+    return answers
 
 
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:

@@ -19,7 +19,7 @@ ones still meet while the others spread.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from ledgerfeed.llm.shingles import mix, span_hashes
 from ledgerfeed.llm.texts import Block, read_documents, text_blocks
-from ledgerfeed.session import materialize
+from ledgerfeed.session import discard, materialize
 
 MATCH_BYTES = 50
 #: Bytes of the grams that strings are dealt by; the next size is for the crowded grams of the one before.
@@ -110,20 +110,21 @@ def _placed_blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield first, block, doc[own], gram[own], begin[own], length[own]
 
 
-def _segments(docs: DataFrame, gram_bytes: int, crowded: DataFrame | None = None) -> DataFrame:
-    """The segments of all strings, or of those in the segments ``crowded``."""
+def _segments(docs: DataFrame, gram_bytes: int, crowded: DataFrame | None, result: str, rows: Callable) -> DataFrame:
+    """``rows`` of all segments, or of the strings in the segments ``crowded``.
 
-    def rows(ids: np.ndarray, first: int, block: Block, inside: np.ndarray | None) -> pa.RecordBatch:
-        gram, doc, start, strings = segments(block, gram_bytes, inside)
-        length = strings + MATCH_BYTES - 1
-        columns = [gram.view(np.int64), _content(block, block.offsets[doc] + start, length), ids[first + doc]]
-        columns += [start.astype(np.int32), length.astype(np.int32)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "content", "doc", "start", "length"])
+    ``rows`` gets a block, its documents' ids and the segments, and returns the columns ``result``.
+    """
+    names = StructType.fromDDL(result).fieldNames()
+
+    def made(batch: pa.RecordBatch, first: int, block: Block, inside: np.ndarray | None) -> pa.RecordBatch:
+        columns = rows(block, batch.column(0).to_numpy()[first : first + len(block)], *segments(block, gram_bytes, inside))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     def find(batches):
         for batch in batches:
             for first, block in text_blocks(batch.column(1)):
-                yield rows(batch.column(0).to_numpy(), first, block, None)
+                yield made(batch, first, block, None)
 
     def find_again(batches):
         for batch in batches:
@@ -131,21 +132,46 @@ def _segments(docs: DataFrame, gram_bytes: int, crowded: DataFrame | None = None
                 change = np.zeros(len(block.data) + 1, np.int64)
                 np.add.at(change, begin, 1)
                 np.add.at(change, begin + length - MATCH_BYTES + 1, -1)
-                yield rows(batch.column(0).to_numpy(), first, block, np.cumsum(change) > 0)
+                yield made(batch, first, block, np.cumsum(change) > 0)
 
     if crowded is None:
-        return docs.select("__doc", "__text").mapInArrow(find, _PLACE)
-    return _with_places(docs, crowded).mapInArrow(find_again, _PLACE)
+        return docs.select("__doc", "__text").mapInArrow(find, result)
+    return _with_places(docs, crowded).mapInArrow(find_again, result)
+
+
+def _gram_counts(block: Block, ids: np.ndarray, gram: np.ndarray, doc: np.ndarray, *_) -> list[np.ndarray]:
+    """Each gram of the block, and whether several of its documents have it."""
+    order = np.lexsort((doc, gram))
+    gram, doc = gram[order], doc[order]
+    first = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1]))[: len(gram)])
+    last = np.append(first[1:], len(gram)) - 1
+    return [gram[first].view(np.int64), doc[first] != doc[last[: len(first)]]]
 
 
-def _with_first_copies(found: DataFrame) -> DataFrame:
-    """The segments whose gram several documents have, with ``first_doc``, the earliest document with an equal one."""
+def _gram_places(block: Block, ids: np.ndarray, gram, doc, start, strings) -> list[np.ndarray]:
+    length = strings + MATCH_BYTES - 1
+    content = _content(block, block.offsets[doc] + start, length)
+    return [gram.view(np.int64), content, ids[doc], start.astype(np.int32), length.astype(np.int32)]
+
+
+def _with_first_copies(docs: DataFrame, gram_bytes: int, crowded: DataFrame | None) -> DataFrame:
+    """The segments whose gram several documents have, with ``first_doc``, the earliest document with an equal one.
+
+    Most grams are in one document only.  A first pass over the texts sends
+    nothing but grams and finds the others; a second one finds the segments again
+    and writes those with a shared gram.
+    """
+    grams = _segments(docs, gram_bytes, crowded, "gram bigint, several boolean", _gram_counts)
+    several = grams.groupBy("gram").agg(F.count("*").alias("n"), F.max("several").alias("several"))
+    several = materialize(several.where("n > 1 or several").select("gram"), "shared_grams")
     # each side of a join is a table of its own, so that a common gram or segment can be split over tasks
-    found = materialize(found, "segments")
-    several = found.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("gram")
-    shared = materialize(found.join(materialize(several, "shared_grams"), "gram", "left_semi"), "shared_segments")
-    first = shared.groupBy("gram", "content").agg(F.min("doc").alias("first_doc"))
-    return materialize(shared.join(materialize(first, "first_copies"), ["gram", "content"]), "copies")
+    found = _segments(docs, gram_bytes, crowded, _PLACE, _gram_places)
+    shared = materialize(found.join(several.hint("shuffle_hash"), "gram", "left_semi"), "shared_segments")
+    discard(several)
+    first = materialize(shared.groupBy("gram", "content").agg(F.min("doc").alias("first_doc")), "first_copies")
+    copies = materialize(shared.join(first, ["gram", "content"]), "copies")
+    discard(shared, first)
+    return copies
 
 
 def _gathered(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -302,13 +328,14 @@ def _repeats(docs: DataFrame) -> DataFrame:
         if pending is not None and len(pending):
             yield _repeats_of(pending, known)[0]
 
-    parts, crowded = [], None
+    parts, crowded, used = [], None, []
     for gram_bytes in GRAM_BYTES:
-        marked = _with_first_copies(_segments(docs, gram_bytes, crowded))
+        marked = _with_first_copies(docs, gram_bytes, crowded)
         parts.append(marked.where("doc > first_doc").select(*_REPEAT_NAMES))
         firsts = marked.where("doc = first_doc")
         sizes = firsts.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc").alias("a"), F.max("doc").alias("b"))
         sizes = materialize(sizes.where("a < b").select("gram", "n"), "gram_sizes")
+        used += [marked, sizes]
         # segments of one whole string differ only where it is one byte over and over, so few share an array
         large = F.col("n") > ARRAY_SEGMENTS if gram_bytes < MATCH_BYTES else F.lit(False)
         dealt = _contents(docs, firsts.join(sizes.where(~large), "gram", "left_semi"))
@@ -317,7 +344,9 @@ def _repeats(docs: DataFrame) -> DataFrame:
         if sizes.where(large).isEmpty():
             break
         crowded = firsts.join(sizes.where(large), "gram", "left_semi")
-    return reduce(DataFrame.unionByName, parts)
+    repeats = materialize(reduce(DataFrame.unionByName, parts), "repeats")
+    discard(*used)
+    return repeats
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
