@@ -71,11 +71,17 @@ def test_common_phrase_spreads_over_suffix_arrays(spark, monkeypatch):
     texts = [prose(i, 8) + phrases[i % 2] + prose(i + 1000, 8) for i in range(120)]
     texts += [prose(2000 + i, 5) + t[30:-30] for i, t in enumerate(texts[::5])]
     rows, arrays, contents = list(enumerate(texts)), [], repeats._contents
+
+    def counted(*a):
+        dealt = contents(*a)
+        arrays.append(Counter(r["gram"] for r in dealt.select("gram").collect()))
+        return dealt
+
     monkeypatch.setattr(repeats, "ARRAY_SEGMENTS", 20)
-    monkeypatch.setattr(repeats, "_contents", lambda *a: arrays.append(contents(*a)) or arrays[-1])
+    monkeypatch.setattr(repeats, "_contents", counted)
     found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), ["doc_id"]).collect()
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == brute_force_repeats(rows)
-    assert max(Counter(r["gram"] for r in arrays[0].select("gram").collect()).values(), default=0) <= 20
+    assert max(arrays[0].values(), default=0) <= 20
 
 
 def brute_force_groups(rows) -> dict:
