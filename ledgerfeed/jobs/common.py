@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfeed.operators.selection import distinct_lines
+from ledgerfeed.operators.selection import posting_lines
 from ledgerfeed.sources.ledger import Ledger, read_ledger
 from ledgerfeed.sources.settings import Defaults, load_defaults
 
@@ -15,8 +15,8 @@ def open_ledger(spark: SparkSession, location: str) -> tuple[Ledger, Defaults]:
     return ledger, load_defaults(ledger.plugin_settings)
 
 
-def lines_of(ledger: Ledger) -> DataFrame:
-    return distinct_lines(ledger.account_lines)
+def lines_of(ledger: Ledger, *more: str) -> DataFrame:
+    return posting_lines(ledger.account_lines, *more)
 
 
 def known_branches(ledger: Ledger) -> DataFrame:

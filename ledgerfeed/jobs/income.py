@@ -30,9 +30,8 @@ from ledgerfeed.sources.schemas import MONEY
 
 def income_lines_job(spark: SparkSession, location: str) -> DataFrame:
     """Till payments that count as income (one row per distinct line)."""
-    ledger, defaults = open_ledger(spark, location)
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
-    return selection.income_lines(ledger.account_lines, marker).select(
+    ledger, _ = open_ledger(spark, location)
+    return selection.income_lines(ledger.account_lines).select(
         "line_id", "register_id", "posted_at", "amount", "credit_type", "payment_type", "branch"
     )
 
@@ -152,10 +151,6 @@ GROUP BY s.branch
 # sessions
 
 
-def _assigned(ledger) -> DataFrame:
-    return sessions.assign_cashup_session(lines_of(ledger), ledger.cashups)
-
-
 def assign_cashup_session_job(spark: SparkSession, location: str) -> DataFrame:
     """Each line with the cashup session that closes it (NULL if none)."""
     ledger, _ = open_ledger(spark, location)
@@ -197,7 +192,7 @@ FROM cashups c LEFT JOIN (
 def late_lines_job(spark: SparkSession, location: str) -> DataFrame:
     """Lines recorded after their cashup closed, which an export of it missed."""
     ledger, _ = open_ledger(spark, location)
-    lines = lines_of(ledger).select("line_id", "register_id", "posted_at", "recorded_at")
+    lines = lines_of(ledger, "recorded_at").select("line_id", "register_id", "posted_at", "recorded_at")
     assigned = sessions.assign_cashup_session(lines, ledger.cashups)
     late = assigned.where(F.col("cashup_id").isNotNull() & (F.col("recorded_at") > F.col("cashup_closed_at")))
     return late.select(
@@ -223,10 +218,9 @@ OFFSET_POSTING_COLUMNS = ["offset_id", "credit_id", "debit_id", *POSTING_COLUMNS
 
 def income_postings_job(spark: SparkSession, location: str) -> DataFrame:
     """One income posting per offset applying an income payment to a charge."""
-    ledger, defaults = open_ledger(spark, location)
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
+    ledger, _ = open_ledger(spark, location)
     lines = lines_of(ledger)
-    credits = selection.income_lines(ledger.account_lines, marker)
+    credits = selection.income_lines(ledger.account_lines)
     return postings.income_postings(credits, ledger.account_offsets, lines).select(*OFFSET_POSTING_COLUMNS)
 
 
@@ -329,10 +323,9 @@ GROUP BY ALL
 
 def all_postings_job(spark: SparkSession, location: str) -> DataFrame:
     """Bag union of surplus, deficit, income and payout postings over all lines."""
-    ledger, defaults = open_ledger(spark, location)
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
+    ledger, _ = open_ledger(spark, location)
     lines = lines_of(ledger)
-    return postings.all_postings(lines, ledger.account_offsets, lines, marker).select(
+    return postings.all_postings(lines, ledger.account_offsets, lines).select(
         "source", "source_id", "posted_at", *POSTING_COLUMNS
     )
 
@@ -352,19 +345,17 @@ def sessioned_lines(ledger) -> DataFrame:
 
 def _split_postings(ledger, defaults, lines: DataFrame | None = None) -> DataFrame:
     """Income postings of every session (stored branches), VAT split."""
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
     lines = sessioned_lines(ledger) if lines is None else lines
     assigned = lines.where(F.col("cashup_id").isNotNull())
-    posted = postings.all_postings(assigned, ledger.account_offsets, lines, marker, carry=["cashup_id"])
+    posted = postings.all_postings(assigned, ledger.account_offsets, lines, carry=["cashup_id"])
     return income.split_vat(posted, ledger.attribute_values, defaults)
 
 
 def split_vat_job(spark: SparkSession, location: str) -> DataFrame:
     """Each income posting's gross split into net and VAT to the penny."""
     ledger, defaults = open_ledger(spark, location)
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
     lines = lines_of(ledger)
-    credits = selection.income_lines(ledger.account_lines, marker)
+    credits = selection.income_lines(ledger.account_lines)
     posted = postings.income_postings(credits, ledger.account_offsets, lines).withColumn("source", F.lit("income"))
     return income.split_vat(posted, ledger.attribute_values, defaults).select(
         "offset_id", "debit_type", "vat_code", "gross", "net", "vat"
@@ -404,9 +395,8 @@ def vat_rounding_drift_job(spark: SparkSession, location: str) -> DataFrame:
 def vat_totals_by_month_job(spark: SparkSession, location: str) -> DataFrame:
     """Monthly gross, net and VAT of split income postings per VAT label."""
     ledger, defaults = open_ledger(spark, location)
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
     lines = lines_of(ledger)
-    credits = selection.income_lines(ledger.account_lines, marker)
+    credits = selection.income_lines(ledger.account_lines)
     posted = postings.income_postings(credits, ledger.account_offsets, lines).withColumn("source", F.lit("income"))
     split = income.split_vat(posted, ledger.attribute_values, defaults)
     return (
@@ -444,7 +434,6 @@ def reconcile_cashups_job(spark: SparkSession, location: str) -> DataFrame:
     shows up as a difference.  Differences over a penny are flagged.
     """
     ledger, defaults = open_ledger(spark, location)
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
     lines = sessioned_lines(ledger)
     split = _split_postings(ledger, defaults, lines)
     journal = income.summarize_income(split).groupBy("cashup_id").agg(
@@ -452,7 +441,7 @@ def reconcile_cashups_job(spark: SparkSession, location: str) -> DataFrame:
     )
     assigned = lines.where(F.col("cashup_id").isNotNull())
     posting_lines = assigned.where(
-        selection.income_condition(marker)
+        selection.income_condition(F.col("online"))
         | selection.payout_condition()
         | selection.surplus_condition()
         | selection.deficit_condition()
@@ -717,9 +706,8 @@ FROM br LEFT JOIN b USING (branch)
 
 def daily_takings_by_branch_job(spark: SparkSession, location: str) -> DataFrame:
     """Daily income taken per branch from till and kiosk payments."""
-    ledger, defaults = open_ledger(spark, location)
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
-    pays = selection.income_lines(ledger.account_lines, marker)
+    ledger, _ = open_ledger(spark, location)
+    pays = selection.income_lines(ledger.account_lines)
     return pays.groupBy(F.to_date("posted_at").alias("day"), or_default("branch", "UNKNOWN").alias("branch")).agg(
         (-F.sum("amount")).cast(MONEY).alias("taken"), F.count(F.lit(1)).alias("payments")
     )
@@ -735,9 +723,8 @@ GROUP BY ALL
 
 def top_takers_job(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
     """The ``k`` staff accounts that took the most till income."""
-    ledger, defaults = open_ledger(spark, location)
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
-    pays = selection.income_lines(ledger.account_lines, marker)
+    ledger, _ = open_ledger(spark, location)
+    pays = selection.income_lines(ledger.account_lines)
     taken = pays.groupBy("manager_id").agg((-F.sum("amount")).cast(MONEY).alias("taken"))
     top = taken.orderBy(F.col("taken").desc(), F.col("manager_id").asc()).limit(k)
     return top.select(
@@ -757,9 +744,8 @@ SELECT (row_number() OVER (ORDER BY taken DESC, manager_id))::INT AS rank, manag
 
 def unapplied_credit_job(spark: SparkSession, location: str) -> DataFrame:
     """Income payments not fully applied to charges through offsets."""
-    ledger, defaults = open_ledger(spark, location)
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
-    pays = selection.income_lines(ledger.account_lines, marker).select("line_id", (-F.col("amount")).alias("paid"))
+    ledger, _ = open_ledger(spark, location)
+    pays = selection.income_lines(ledger.account_lines).select("line_id", (-F.col("amount")).alias("paid"))
     existing = lines_of(ledger).select(F.col("line_id").alias("debit_id"))
     applied = (
         ledger.account_offsets.where(F.col("amount") < 0)

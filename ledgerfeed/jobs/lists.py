@@ -17,8 +17,8 @@ CHARGE_FIELD_IDS = {"Cost Centre": 6, "Subanalysis": 5, "VAT Code": 3}
 INCOME_COST_CENTRE_ID = 1
 
 
-def _list(spark: SparkSession, location: str, name: str, columns: list[str]) -> DataFrame:
-    return list_records(spark.read.parquet(f"{location}/list_lines.parquet"), name, columns)
+def _list(spark: SparkSession, location: str, name: str, columns: list[str], *keep: str) -> DataFrame:
+    return list_records(spark.read.parquet(f"{location}/list_lines.parquet"), name, columns, *keep)
 
 
 def price_list_job(spark: SparkSession, location: str) -> DataFrame:
@@ -43,6 +43,13 @@ def match_vendors_job(spark: SparkSession, location: str) -> DataFrame:
     return upkeep.match_vendors(read_table(spark, location, "booksellers"), sheet)
 
 
+def suggest_vendor_matches_job(spark: SparkSession, location: str) -> DataFrame:
+    """The closest name in finance's supplier sheet for each active vendor that has no supplier number."""
+    sheet = _list(spark, location, "suppliers", ["vendor_name", "supplier_number"], "line_no")
+    mapped = vendor_rows(read_table(spark, location, "plugin_settings"), "vendor_supplier_mappings", "supplier_number")
+    return upkeep.suggest_vendor_matches(read_table(spark, location, "booksellers"), sheet, mapped)
+
+
 def merge_vendor_mappings_job(spark: SparkSession, location: str) -> DataFrame:
     """The stored supplier numbers with those of the supplier sheet merged in."""
     settings = read_table(spark, location, "plugin_settings")

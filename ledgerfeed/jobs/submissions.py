@@ -20,6 +20,8 @@ from ledgerfeed.sources.versions import publish_version
 
 JUNE_2025 = (dt.date(2025, 6, 1), dt.date(2025, 7, 1))
 MARCH_2025 = (dt.date(2025, 3, 1), dt.date(2025, 4, 1))
+JUNE_2026 = (dt.date(2026, 6, 1), dt.date(2026, 7, 1))
+REJECTED = (dt.date(2026, 5, 1), dt.date(2026, 5, 8))
 AS_OF = dt.date(2026, 6, 30)
 RUN_AT = dt.datetime(2026, 7, 1, 2, 0, 0)
 
@@ -210,9 +212,8 @@ def _export_job(spark: SparkSession, location: str, kinds: tuple[str, ...], run_
                 start=None, end=None) -> DataFrame:
     ledger, defaults = open_ledger(spark, location)
     out_dir = _run_dir(spark, "export")
-    result = export.export_incremental(ledger, out_dir, run_at, kinds, start, end, "cron", defaults)
-    new_ledger = spark.read.parquet(result.ledger_path)
-    return new_ledger.where(F.col("submitted_at") == F.lit(run_at).cast("timestamp_ntz"))
+    export.export_incremental(ledger, out_dir, run_at, kinds, start, end, "cron", defaults)
+    return ledger.in_export_dir(out_dir).export_ledger.where(F.col("submitted_at") == F.lit(run_at).cast("timestamp_ntz"))
 
 
 def export_income_incremental_job(spark: SparkSession, location: str, run_at: dt.datetime = RUN_AT,
@@ -245,6 +246,35 @@ def nightly_export_job(spark: SparkSession, location: str, run_at: dt.datetime =
     return spark.read.parquet(result.runs_path)
 
 
+def catch_up_exports_job(spark: SparkSession, location: str, first: dt.date = JUNE_2026[0], last: dt.date = JUNE_2026[1],
+                         export_dir: str | None = None) -> DataFrame:
+    """Make up the scheduled exports missed from ``first`` to ``last``: what each run sent, and in which files.
+
+    Name the ``export_dir`` of your exports to go on from what they sent; calling the job
+    again after a stop resumes there.
+    """
+    export_dir = export_dir or _run_dir(spark, "catch-up")
+    ledger, defaults = open_ledger(spark, location)
+    times = export.catch_up(ledger, export_dir, first, last, defaults=defaults)
+    result = spark.createDataFrame([(t,) for t in times], "run_at timestamp_ntz")
+    for kind, count, name in ((export.INCOME, "cashups", "income_file"), (export.INVOICES, "invoices", "invoice_file")):
+        sent = export.sent_records(spark, export_dir, kind).groupBy(F.col("submitted_at").alias("run_at")).agg(
+            F.count("*").alias(count), F.first("filename").alias(name)
+        )
+        result = result.join(sent, "run_at", "left").withColumn(count, F.coalesce(count, F.lit(0)).cast("bigint"))
+    return result
+
+
+def resend_rejected_files_job(spark: SparkSession, location: str, start: dt.date = REJECTED[0], end: dt.date = REJECTED[1],
+                              run_at: dt.datetime = RUN_AT, export_dir: str | None = None) -> DataFrame:
+    """Send the records of files submitted in ``[start, end)`` again in new files, and return the export ledger."""
+    export_dir = export_dir or _run_dir(spark, "resend")
+    ledger = read_ledger(spark, location, export_dir)
+    rejected = ledger.export_ledger.where(selection.in_day_window(F.col("submitted_at"), start, end)).select("filename")
+    export.resend_files(ledger, export_dir, run_at, rejected)
+    return ledger.export_ledger
+
+
 MARK_SUBMITTED_SQL = """
 WITH k AS (
     SELECT DISTINCT cashup_id::VARCHAR AS record_key FROM cashups

@@ -76,8 +76,8 @@ def vat_rounding_drift(split: DataFrame, rate: float = STANDARD_RATE) -> DataFra
     ).withColumn("drift", (F.col("vat_each") - F.col("vat_once")).cast(AMOUNT))
 
 
-def number_journal_rows(summary: DataFrame, cashups: DataFrame, order_keys: list[str] | None = None) -> DataFrame:
-    """Gap-free sequence ``seq`` and ``document_number`` (AGG000001 onward).
+def number_journal_rows(summary: DataFrame, cashups: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Gap-free sequence ``seq`` and ``document_number`` (AGG000001 onward), anew for each value of ``by``.
 
     Rows are ordered by cashup time, cashup id, then the posting keys.  Rows are
     numbered within their cashup; each cashup's offset is a running sum of
@@ -85,16 +85,16 @@ def number_journal_rows(summary: DataFrame, cashups: DataFrame, order_keys: list
     no window holds the rows of more than one cashup, and the only window
     without a partition sees one row per day.
     """
-    order_keys = order_keys or POSTING_KEYS
-    meta = cashups.select("cashup_id", "closed_at", "register_id")
+    by = by or []
+    meta = cashups.select("cashup_id", "closed_at", "register_id", *by)
     rows = summary.join(meta, "cashup_id")
     numbered = sequence(
         rows,
         "seq",
-        by=[],
+        by=by,
         buckets=["closed_at", "cashup_id"],
         bucket_order=[F.col("closed_at"), F.col("cashup_id")],
-        row_order=[F.col(k).asc_nulls_first() for k in order_keys],
+        row_order=[F.col(k).asc_nulls_first() for k in POSTING_KEYS],
         # cashup offsets are summed within each closing day, then across days
         coarse=[F.to_date("closed_at")],
     )

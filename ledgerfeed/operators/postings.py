@@ -163,17 +163,16 @@ def all_postings(
     session_lines: DataFrame,
     offsets: DataFrame,
     lines: DataFrame,
-    online_marker: str | None = "Pay360",
     carry: list[str] | None = None,
 ) -> DataFrame:
     """Bag union of surplus, deficit, income and payout postings.
 
     ``session_lines`` are the distinct till lines to post (one session, a
-    window, or all lines); ``lines`` is the full distinct ledger for lookups.
+    window, or all lines), as ``posting_lines`` makes them; ``lines`` is the full distinct ledger for lookups.
     No ``distinct``: equal-looking postings are separate money movements.
     """
     carry = _carried(carry)
-    credits = session_lines.where(income_condition(online_marker))
+    credits = session_lines.where(income_condition(F.col("online")))
     payouts = session_lines.where(payout_condition())
     return (
         till_difference_postings(session_lines, carry)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfeed.operators.selection import distinct_lines
+from ledgerfeed.operators.selection import posting_lines
 
 
 def kiosk_repair_needed():
@@ -75,23 +75,18 @@ def repair_branches(lines: DataFrame, staff: DataFrame, offsets: DataFrame) -> D
     return backfill_debit_branch(kiosk, offsets)
 
 
-def repair_subset(raw_lines: DataFrame, ids: DataFrame, staff: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Repaired, distinct lines for the ``line_id`` values in ``ids`` only.
+def repair_subset(chosen: DataFrame, ledger_lines: DataFrame, staff: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Repaired branches for the ``chosen`` distinct lines only.
 
-    Gives the same branches as repairing the whole ledger, but reads only the
-    lines a run needs: the chosen lines, and the credits on the offsets of
-    those debits that lack a branch.  The id sets are semi-joins, so the full
-    ledger is scanned but never shuffled.
+    Gives the same branches as repairing the whole ledger, but reads from
+    ``ledger_lines`` only the credits on the offsets of those debits that lack a branch.  Their
+    ids are a semi-join, so the full ledger is scanned but never shuffled.
     """
-    chosen = backfill_kiosk_branch(distinct_lines(raw_lines.join(ids, "line_id", "left_semi")), staff).drop(
-        "repaired"
-    )
+    chosen = backfill_kiosk_branch(chosen, staff).drop("repaired")
     needing = chosen.where(F.col("debit_type").isNotNull() & F.col("branch").isNull()).select(
         F.col("line_id").alias("debit_id")
     )
     links = offsets.join(needing, "debit_id", "left_semi")
     credit_ids = links.select(F.col("credit_id").alias("line_id")).distinct()
-    credits = backfill_kiosk_branch(
-        distinct_lines(raw_lines.join(credit_ids, "line_id", "left_semi")), staff
-    ).drop("repaired")
-    return backfill_debit_branch(chosen, links, credits)
+    credits = backfill_kiosk_branch(posting_lines(ledger_lines.join(credit_ids, "line_id", "left_semi")), staff)
+    return backfill_debit_branch(chosen, links, credits.drop("repaired"))

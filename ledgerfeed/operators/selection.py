@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.functions.columns import ilike_contains, is_blank, or_default
 
-DEFAULT_ONLINE_MARKER = "Pay360"
+#: In the description of payments made online, in any letter case.
+ONLINE_MARKER = "Pay360"
+#: What postings need of a ledger line, apart from whether it was paid online.
+LINE_COLUMNS = [
+    "line_id", "register_id", "posted_at", "amount", "credit_type", "debit_type", "payment_type", "branch", "manager_id",
+]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -24,28 +29,38 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])
 
 
-def income_condition(online_marker: str | None = DEFAULT_ONLINE_MARKER) -> Column:
+def paid_online() -> Column:
+    return F.coalesce(ilike_contains("description", ONLINE_MARKER), F.lit(False))
+
+
+def posting_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """Distinct lines with LINE_COLUMNS, ``online`` and any ``more`` columns.
+
+    The flag stands for the description, which can be long, so no text is shuffled or written.
+    """
+    return distinct_lines(lines.select(*LINE_COLUMNS, *more, paid_online().alias("online")))
+
+
+def income_condition(online: Column | None = None) -> Column:
     """Till payments that count as income.
 
     A credit (debit type NULL, credit type set but not a surplus) with a payment
-    type and a negative amount, whose description does not mark an online
-    payment (marker matched in any letter case).
+    type and a negative amount that was not paid ``online`` (by default judged by
+    the description).
     """
-    cond = (
+    return (
         F.col("debit_type").isNull()
         & F.col("credit_type").isNotNull()
         & (F.col("credit_type") != F.lit("CASHUP_SURPLUS"))
         & F.col("payment_type").isNotNull()
         & (F.col("amount") < 0)
+        & ~(paid_online() if online is None else online)
     )
-    if online_marker:
-        cond = cond & (F.col("description").isNull() | ~ilike_contains("description", online_marker))
-    return cond
 
 
-def income_lines(lines: DataFrame, online_marker: str | None = DEFAULT_ONLINE_MARKER) -> DataFrame:
+def income_lines(lines: DataFrame) -> DataFrame:
     """Distinct income payment lines (see ``income_condition``)."""
-    return distinct_lines(lines.where(income_condition(online_marker)))
+    return distinct_lines(lines.where(income_condition()))
 
 
 def payout_condition() -> Column:

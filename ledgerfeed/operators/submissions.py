@@ -46,7 +46,14 @@ def only_submitted(df: DataFrame, ledger: DataFrame, kind: str) -> DataFrame:
     return keyed.join(ledger_keys(ledger, kind), "_key", "left_semi").drop("_key")
 
 
-def mark_submitted(
+def records_of(df: DataFrame, entries: DataFrame, kind: str) -> DataFrame:
+    """The rows of ``df`` that ledger ``entries`` of one kind name, each with the entry's record_key and filename."""
+    norm = normalised_number if kind == INVOICE else F.col
+    named = entries.where(F.col("kind") == F.lit(kind)).select(norm("record_key").alias("_key"), "record_key", "filename")
+    return df.withColumn("_key", record_key(df, kind)).join(named, "_key").drop("_key")
+
+
+def new_entries(
     ledger: DataFrame,
     keys: DataFrame,
     kind: str,
@@ -54,11 +61,10 @@ def mark_submitted(
     submitted_at: dt.datetime,
     submitted_by: str = "cron",
 ) -> DataFrame:
-    """Insert ``keys`` (column ``record_key``) that are not yet in the ledger.
+    """Entries for the ``keys`` (column ``record_key``) that are not yet in the ledger.
 
-    The first submission's details stay.  New ``entry_id`` values continue
-    after the ledger's largest id, numbered in key order, so applying the same
-    keys twice gives the same ledger.
+    New ``entry_id`` values continue after the ledger's largest id, numbered in key
+    order; keys that the ledger has get none.
     """
     existing = ledger.where(F.col("kind") == F.lit(kind)).select(
         (normalised_number("record_key") if kind == INVOICE else F.col("record_key")).alias("_key")
@@ -78,7 +84,7 @@ def mark_submitted(
     # numbered in key order without gathering the keys in one task, since a
     # first run may mark a whole history
     ordered = ordered_index(fresh, "_rn", ["_key", "record_key"])
-    new_rows = ordered.select(
+    return ordered.select(
         (F.lit(base) + F.col("_rn")).cast("bigint").alias("entry_id"),
         F.lit(kind).alias("kind"),
         "record_key",
@@ -86,7 +92,38 @@ def mark_submitted(
         F.lit(submitted_by).alias("submitted_by"),
         F.lit(filename).alias("filename"),
     )
-    return ledger.unionByName(new_rows)
+
+
+def mark_submitted(
+    ledger: DataFrame,
+    keys: DataFrame,
+    kind: str,
+    filename: str,
+    submitted_at: dt.datetime,
+    submitted_by: str = "cron",
+) -> DataFrame:
+    """The ledger with ``keys`` recorded as sent; the first submission's details stay.
+
+    Applying the same keys twice gives the same ledger.
+    """
+    return ledger.unionByName(new_entries(ledger, keys, kind, filename, submitted_at, submitted_by))
+
+
+def mark_resent(
+    ledger: DataFrame, keys: DataFrame, kind: str, filename: str, submitted_at: dt.datetime, submitted_by: str = "cron"
+) -> DataFrame:
+    """The ledger with the entries of ``keys`` (record_key, resent_from) moved to a new file; others stay as they are."""
+    norm = normalised_number if kind == INVOICE else F.col
+    again = keys.select(norm("record_key").alias("_key"), F.col("resent_from").alias("_from"), F.lit(True).alias("_again"))
+    moved = {
+        "submitted_at": F.lit(submitted_at).cast("timestamp_ntz"),
+        "submitted_by": F.lit(submitted_by),
+        "filename": F.lit(filename),
+    }
+    keyed = ledger.withColumns({"_key": F.when(F.col("kind") == F.lit(kind), norm("record_key")), "_from": F.col("filename")})
+    joined = keyed.join(again.distinct(), ["_key", "_from"], "left")
+    changed = {c: F.when(F.col("_again"), value).otherwise(F.col(c)) for c, value in moved.items()}
+    return joined.withColumns(changed).select(*ledger.columns)
 
 
 def clear_submitted(ledger: DataFrame, keys: DataFrame, kind: str) -> DataFrame:

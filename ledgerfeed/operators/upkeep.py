@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerfeed.functions.columns import is_blank
 from ledgerfeed.operators.attributes import BRANCH_TABLE, CHARGE_TABLE
+from ledgerfeed.operators.names import nearest_names
 from ledgerfeed.operators.numbering import ordered_index
 from ledgerfeed.sources.schemas import MONEY
 
@@ -218,6 +219,24 @@ def match_vendors(vendors: DataFrame, supplier_list: DataFrame) -> DataFrame:
     return named.join(suppliers, "_name").select("vendor_id", "name", "supplier_number")
 
 
+def suggest_vendor_matches(vendors: DataFrame, supplier_list: DataFrame, mapped: DataFrame) -> DataFrame:
+    """For active vendors without a supplier number, the supplier list's closest name, to be confirmed by hand.
+
+    ``supplier_list`` has line_no, vendor_name and supplier_number, ``mapped`` the vendor_key of vendors
+    that have a number.  Vendors whose name the list has need no suggestion.  Names are compared
+    trimmed and in upper case; of equally close ones the first in the list is taken.
+    """
+    listed = supplier_list.withColumn("name", F.coalesce(normalised_name("vendor_name"), F.lit("")))
+    open_vendors = vendors.where("active").withColumn("wanted", normalised_name("name"))
+    open_vendors = open_vendors.join(mapped, F.col("vendor_id").cast("string") == mapped["vendor_key"], "left_anti")
+    open_vendors = open_vendors.join(listed.select(F.col("name").alias("wanted")), "wanted", "left_anti")
+    nearest = nearest_names(open_vendors, listed.select("name", F.col("line_no").alias("order")))
+    records = supplier_list.select(F.col("line_no").alias("order"), F.col("vendor_name").alias("suggested_name"), "supplier_number")
+    return open_vendors.join(nearest.drop("name"), "wanted").join(records, "order").select(
+        "vendor_id", "name", "suggested_name", "supplier_number", "distance"
+    )
+
+
 def merge_vendor_mappings(existing: DataFrame, matched: DataFrame) -> DataFrame:
     """JSON merge patch as rows: matched vendors' numbers win, other keys stay.
 

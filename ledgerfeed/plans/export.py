@@ -7,29 +7,30 @@ starts with a header row.  Records are built as column expressions and written
 with the text writer, because the CSV writer trims spaces, escapes quotes with
 a backslash and writes NULL as "".
 
-``export_incremental`` runs one or both feeds over the unsent records, and for
-each feed in this order: saves the selected keys and the file's name, publishes
-the file built from those keys in one step, publishes the next version of the
-export ledger with the keys marked, and notes that they are.  A run that stopped
-between file and ledger is completed by the next one, which marks the keys of
-every file that was published but not noted.  So no key is sent in two files.
+``send_feed`` sends chosen records in this order: it saves their keys with the name of
+the file that they will go into, writes the file beside the keys, moves it to the sent
+files in one step, and records the keys in the export ledger.  Whether a file was sent
+can therefore be seen from the keys' own folder, whatever other files are called.  A run
+that stopped after the move is completed by the next one.  So each recorded key is
+in exactly one file, and no key is sent in two.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfeed.operators import submissions
+from ledgerfeed.operators import selection, submissions
 from ledgerfeed.operators.income import JOURNAL_COLUMNS
 from ledgerfeed.operators.invoices import FEED_FIELDS
 from ledgerfeed.plans import income_journal as income_plan
 from ledgerfeed.plans import invoice_feed as invoice_plan
+from ledgerfeed.session import materialize
 from ledgerfeed.sources import files, schemas, versions
 from ledgerfeed.sources.ledger import Ledger, ledger_versions
 from ledgerfeed.sources.settings import Defaults, load_defaults
@@ -44,9 +45,13 @@ LEDGER_KIND = {INCOME: submissions.CASHUP, INVOICES: submissions.INVOICE}
 LINE_SEP = "\r\n"
 
 #: The keys that a run selected, with the name and time of the file they go into.
-SELECTED = "record_id bigint, record_key string, filename string, submitted_at timestamp_ntz"
-#: File beside saved keys that says that the export ledger has them.
-MARKED = "_MARKED"
+SELECTED = "record_id bigint, record_key string, filename string, submitted_at timestamp_ntz, resent_from string"
+#: In the folder of saved keys: the written file until it is sent, a mark that it was
+#: written, and one that nothing is left to do.
+WAITING, WRITTEN, SETTLED = "_feed.csv", "_WRITTEN", "_SETTLED"
+
+#: Builds the feed of a kind from the ids of its records (column ``record_id``).
+FeedBuilder = Callable[[str, DataFrame], DataFrame]
 
 
 def feed_filename(kind: str, run_at: dt.datetime, prefix: str | None = None) -> str:
@@ -81,36 +86,35 @@ def feed_lines(df: DataFrame, kind: str) -> DataFrame:
     return header.unionByName(body)
 
 
-def write_feed(df: DataFrame, kind: str, directory: str, run_at: dt.datetime, prefix: str | None = None,
-               single_file: bool = False) -> str | None:
-    """Write a feed as ordered text under ``directory/<file name>``.
+def _write_lines(df: DataFrame, kind: str, path: str) -> bool:
+    """Write a feed as one file in feed order; none is made for a feed without records."""
+    # the receiver takes one file, so one task sorts it, spilling if need be
+    ordered = feed_lines(df, kind).repartition(1).sortWithinPartitions("_k1", "_k2", "_k3").select("value")
+    # a header alone is no feed
+    return files.write_text_file(ordered, path, LINE_SEP, 2 if kind == INVOICES else 1)
+
 
-    Returns the path, or None when the feed has no records (no file is made).
-    A whole history becomes a folder of part files in feed order;
-    ``single_file`` makes one file of a (bounded, one-run) feed, as receivers
-    need it, and never replaces a file that is there already.
+def write_feed(df: DataFrame, kind: str, directory: str, run_at: dt.datetime, prefix: str | None = None) -> str | None:
+    """Write a feed as one text file under ``directory``.
+
+    Returns its path, or None when the feed has no records (no file is made).  A file
+    that is there already is an error.
     """
     path = os.path.join(directory, feed_filename(kind, run_at, prefix))
-    order = ["_k1", "_k2", "_k3"]
-    if single_file:
-        ordered = feed_lines(df, kind).repartition(1).sortWithinPartitions(*order).select("value")
-        # a header alone is no feed
-        return path if files.write_text_file(ordered, path, LINE_SEP, 2 if kind == INVOICES else 1) else None
-    if df.isEmpty():
-        return None
-    feed_lines(df, kind).orderBy(*order).select("value").write.mode("overwrite").option("lineSep", LINE_SEP).text(path)
-    return path
+    return path if _write_lines(df, kind, path) else None
 
 
 @dataclass
 class ExportResult:
     run_id: str
     files: dict[str, str | None] = field(default_factory=dict)
-    ledger_path: str | None = None
     runs_path: str | None = None
-    found: dict[str, bool] = field(default_factory=dict)
     status: str = "success"
 
+    @property
+    def found(self) -> dict[str, bool]:
+        return {kind: path is not None for kind, path in self.files.items()}
+
 
 def _select(ledger: Ledger, kind: str, start, end, only: DataFrame | None) -> DataFrame:
     """The unsent records of a run: ``record_id``, and ``record_key`` as the export ledger has it."""
@@ -124,45 +128,128 @@ def _select(ledger: Ledger, kind: str, start, end, only: DataFrame | None) -> Da
     return chosen.select(F.col(record_id).cast("bigint").alias("record_id"), key.alias("record_key"))
 
 
-def _feed(ledger: Ledger, defaults: Defaults, kind: str, start, end, selected: DataFrame) -> DataFrame:
-    ids = selected.select(F.col("record_id").alias(RECORD_ID[kind]))
-    if kind == INCOME:
-        return income_plan.run_income(ledger, defaults, start, end, only=ids).journal
-    return invoice_plan.run_invoices(ledger, defaults, start, end, only=ids).records
+def feeds_of(ledger: Ledger, defaults: Defaults) -> FeedBuilder:
+    """Builds feeds from the ledger, reading what the wanted records need."""
+
+    def build(kind: str, selected: DataFrame) -> DataFrame:
+        ids = selected.select(F.col("record_id").alias(RECORD_ID[kind]))
+        if kind == INCOME:
+            return income_plan.run_income(ledger, defaults, exclude=False, only=ids).journal
+        return invoice_plan.run_invoices(ledger, defaults, exclude=False, only=ids).records
+
+    return build
+
+
+def prepared_feeds(ledger: Ledger, defaults: Defaults, start: dt.date, end: dt.date) -> FeedBuilder:
+    """Builds the feeds of scheduled runs over ``[start, end)`` from records prepared once.
+
+    For many runs over a period: the ledger is read once, not once a run.  Journals are
+    numbered for each run's own cashups.
+    """
+    run = income_plan.run_income(ledger, defaults, start, end)
+    cashups = selection.assign_export_window(run.selected, "closed_at", defaults.weekdays)
+    journal = income_plan.journal_of(run.summary, cashups, ledger, defaults, by=["run_date"])
+    feeds = {
+        INCOME: materialize(journal, "journals"),
+        INVOICES: materialize(invoice_plan.run_invoices(ledger, defaults, start, end).records, "invoice-records"),
+    }
+
+    def build(kind: str, selected: DataFrame) -> DataFrame:
+        return feeds[kind].join(selected.select(F.col("record_id").alias(RECORD_ID[kind])), RECORD_ID[kind], "left_semi")
+
+    return build
 
 
-def mark_published_files(ledger: Ledger, out_dir: str, submitted_by: str = "cron") -> list[str]:
-    """Mark the keys of files that an interrupted run published but did not get to mark.
+def _selections(spark: SparkSession, out_dir: str, kind: str) -> list[str]:
+    """The folders of saved keys, oldest first."""
+    folder = os.path.join(out_dir, "selected", kind)
+    return [os.path.join(folder, name) for name in files.names(spark, folder)]
 
-    Returns those files' names.  Keys saved for a file that was never published
-    were not sent, so they stay unsent.
+
+def _was_sent(spark: SparkSession, saved_path: str) -> bool:
+    return files.exists(spark, os.path.join(saved_path, WRITTEN)) and not files.exists(
+        spark, os.path.join(saved_path, WAITING)
+    )
+
+
+def _record(ledger: Ledger, out_dir: str, kind: str, saved_path: str, submitted_by: str) -> None:
+    """Record the saved keys as sent: new keys are added, keys sent again get their new file."""
+    saved = ledger.spark.read.schema(SELECTED).parquet(saved_path)
+    sent = saved.select("filename", "submitted_at", "resent_from").first()
+    how = LEDGER_KIND[kind], sent["filename"], sent["submitted_at"], submitted_by
+    folder, entries = ledger_versions(out_dir), ledger.export_ledger
+    if sent["resent_from"] is not None:
+        versions.publish_version(submissions.mark_resent(entries, saved, *how), folder)
+    else:
+        fresh = submissions.new_entries(entries, saved, *how)
+        versions.publish_addition(fresh, folder, schemas.EXPORT_LEDGER, ledger.table("export_ledger"))
+
+
+def complete_interrupted(ledger: Ledger, out_dir: str, submitted_by: str = "cron") -> None:
+    """Record the keys of files that an interrupted run sent but did not get to record.
+
+    Keys whose file was never sent stay unsent.
     """
-    spark, completed = ledger.spark, []
+    ledger, spark = ledger.in_export_dir(out_dir), ledger.spark
     for kind in (INCOME, INVOICES):
-        folder = os.path.join(out_dir, "selected", kind)
-        for name in files.names(spark, folder):
-            saved_path = os.path.join(folder, name)
-            if files.exists(spark, os.path.join(saved_path, MARKED)):
-                continue
-            saved = spark.read.schema(SELECTED).parquet(saved_path)
-            sent = saved.select("filename", "submitted_at").first()
-            if sent is not None and files.exists(spark, os.path.join(out_dir, "files", sent["filename"])):
-                marked = submissions.mark_submitted(
-                    ledger.export_ledger, saved, LEDGER_KIND[kind], sent["filename"], sent["submitted_at"], submitted_by
-                )
-                versions.publish_version(marked, ledger_versions(out_dir))
-                ledger = ledger.with_table("export_ledger", _current_ledger(spark, out_dir))
-                completed.append(sent["filename"])
-            files.mark(spark, os.path.join(saved_path, MARKED))
-    return completed
-
-
-def _current_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    return versions.current_version(spark, ledger_versions(out_dir), schemas.EXPORT_LEDGER)
+        for saved_path in reversed(_selections(spark, out_dir, kind)):
+            if files.exists(spark, os.path.join(saved_path, SETTLED)):
+                break  # each run settles the ones before it first
+            if _was_sent(spark, saved_path):
+                _record(ledger, out_dir, kind, saved_path, submitted_by)
+            files.mark(spark, os.path.join(saved_path, SETTLED))
+
+
+def sent_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """What exports to ``out_dir`` have sent: each record's id and key, its file and the time of the run."""
+    sent = [path for path in _selections(spark, out_dir, kind) if _was_sent(spark, path)]
+    return spark.read.schema(SELECTED).parquet(*sent) if sent else spark.createDataFrame([], SELECTED)
+
+
+def send_feed(
+    ledger: Ledger,
+    out_dir: str,
+    kind: str,
+    selected: DataFrame,
+    build: FeedBuilder,
+    run_at: dt.datetime,
+    prefix: str | None = None,
+    submitted_by: str = "cron",
+) -> str | None:
+    """Send the ``selected`` records (record_id, record_key) in one file, then record them in the export ledger.
+
+    Returns the file's path, or None for a feed without rows, which sends and records
+    nothing.  Every selected record is recorded, even one without rows of its own.
+    Records sent again name the file they were in (column ``resent_from``).
+    """
+    spark, filename = ledger.spark, feed_filename(kind, run_at, prefix)
+    path = os.path.join(out_dir, "files", filename)
+    number = len(_selections(spark, out_dir, kind)) + 1
+    saved_path = os.path.join(out_dir, "selected", kind, f"{number:010d}")
+    if files.exists(spark, path):
+        if selected.isEmpty():
+            return None
+        raise FileExistsError(f"{path} was sent before: choose another run time")
+    selected.select(
+        "record_id",
+        "record_key",
+        F.lit(filename).alias("filename"),
+        F.lit(run_at).cast("timestamp_ntz").alias("submitted_at"),
+        F.col("resent_from") if "resent_from" in selected.columns else F.lit(None).cast("string").alias("resent_from"),
+    ).write.parquet(saved_path)
+    saved = spark.read.schema(SELECTED).parquet(saved_path)
+    waiting = os.path.join(saved_path, WAITING)
+    written = not saved.isEmpty() and _write_lines(build(kind, saved), kind, waiting)
+    if written:
+        files.mark(spark, os.path.join(saved_path, WRITTEN))
+        files.move(spark, waiting, path)
+        _record(ledger.in_export_dir(out_dir), out_dir, kind, saved_path, submitted_by)
+    files.mark(spark, os.path.join(saved_path, SETTLED))
+    return path if written else None
 
 
 def _log_run(spark: SparkSession, path: str, run: tuple) -> None:
-    """Append a run to the log, unless a replay has logged it already."""
+    """Append a run to the log, unless a repeated one is there already."""
     row = spark.createDataFrame([run], schemas.RUNS)
     if files.exists(spark, path):
         row = row.join(spark.read.schema(schemas.RUNS).parquet(path), ["run_id", "status"], "left_anti").select(*row.columns)
@@ -171,6 +258,27 @@ def _log_run(spark: SparkSession, path: str, run: tuple) -> None:
     row.write.mode("append").parquet(path)
 
 
+def _run(ledger: Ledger, out_dir: str, run_at: dt.datetime, kinds: tuple[str, ...], send: Callable) -> ExportResult:
+    """Send each kind's feed with ``send(kind)`` and log the run; a feed that fails does not stop the other."""
+    result = ExportResult(run_at.strftime("%Y%m%d%H%M%S"), runs_path=os.path.join(out_dir, "runs"))
+    failures = []
+    for kind in kinds:
+        try:
+            result.files[kind] = send(kind)
+        except Exception as failure:
+            failures.append(failure)
+    result.status = "failed" if failures else "success"
+    found = result.found.get(INCOME, False), result.found.get(INVOICES, False)
+    _log_run(ledger.spark, result.runs_path, (result.run_id, run_at, *found, result.status))
+    if failures:
+        raise failures[0]
+    return result
+
+
+def _prefix(defaults: Defaults, kind: str) -> str | None:
+    return defaults.file_prefix_income if kind == INCOME else defaults.file_prefix_invoices
+
+
 def export_incremental(
     ledger: Ledger,
     out_dir: str,
@@ -181,67 +289,83 @@ def export_incremental(
     submitted_by: str = "cron",
     defaults: Defaults | None = None,
     only: dict[str, DataFrame] | None = None,
-    added_out: str | None = None,
+    build: FeedBuilder | None = None,
 ) -> ExportResult:
-    """Export the unsent records of each kind, then mark them sent and log the run.
-
-    Files go to ``out_dir/files``, the selected keys to ``out_dir/selected``, each
-    new version of the export ledger to ``out_dir/ledger`` and the run's row to
-    ``out_dir/runs``.  What is unsent is judged by the current version there, so
-    repeating the call another day sends only what is new; a ledger set with
-    ``with_table`` is used instead.  Every selected cashup is marked, even one
-    without journal rows, unless the whole feed is empty.  ``only`` maps a kind to
-    the ids (cashup_id or invoice_id) it may export.
-
-    With ``added_out``, the entries that this run of one kind added are written there
-    in place of a new version, for callers that keep a base ledger plus additions
-    and repeat an interrupted run themselves: a file that is there already is kept.
+    """Export the unsent records of each kind, record them as sent and log the run.
+
+    Files go to ``out_dir/files``, the selected keys to ``out_dir/selected``, what
+    they add to the export ledger to ``out_dir/ledger`` and the run's row to
+    ``out_dir/runs``.  What is unsent is judged by the export ledger as it is there, so
+    repeating the call another day sends only what is new.  ``only`` maps a kind to
+    the ids (cashup_id or invoice_id) it may export, ``build`` replaces building each
+    feed from the ledger.  A feed that fails does not stop the other; its error is
+    raised at the end.
     """
-    spark = ledger.spark
+    ledger = ledger.in_export_dir(out_dir)
     defaults = defaults or load_defaults(ledger.plugin_settings)
-    run_id = run_at.strftime("%Y%m%d%H%M%S")
-    result = ExportResult(run_id=run_id, runs_path=os.path.join(out_dir, "runs"))
-    if ledger.export_dir is None:
-        ledger = replace(ledger, export_dir=out_dir)
-    try:
-        if added_out is None and mark_published_files(ledger, out_dir, submitted_by):
-            ledger = ledger.with_table("export_ledger", _current_ledger(spark, out_dir))
-        for kind in kinds:
-            prefix = defaults.file_prefix_income if kind == INCOME else defaults.file_prefix_invoices
-            filename = feed_filename(kind, run_at, prefix)
-            saved_path = os.path.join(out_dir, "selected", kind, f"{run_id}-{uuid.uuid4().hex}")
-            selected = _select(ledger, kind, start, end, (only or {}).get(kind))
-            selected.select(
-                "*", F.lit(filename).alias("filename"), F.lit(run_at).cast("timestamp_ntz").alias("submitted_at")
-            ).write.parquet(saved_path)
-            saved = spark.read.schema(SELECTED).parquet(saved_path)
-            path = os.path.join(out_dir, "files", filename)
-            if added_out is None or not files.exists(spark, path):
-                feed = _feed(ledger, defaults, kind, start, end, saved)
-                path = write_feed(feed, kind, os.path.join(out_dir, "files"), run_at, prefix, single_file=True)
-            result.files[kind] = path
-            result.found[kind] = path is not None
-            # marked before the next feed begins: what was sent stays sent if that one fails
-            before = ledger.export_ledger
-            current = before
-            if path is not None:
-                current = submissions.mark_submitted(before, saved, LEDGER_KIND[kind], filename, run_at, submitted_by)
-            if added_out is None:
-                result.ledger_path = versions.publish_version(current, ledger_versions(out_dir))
-                ledger = ledger.with_table("export_ledger", _current_ledger(spark, out_dir))
-            else:
-                # new entries get ids above every earlier one
-                last = before.agg(F.max("entry_id").alias("m")).first()["m"] or 0
-                current.where(F.col("entry_id") > last).write.mode("overwrite").parquet(added_out)
-                result.ledger_path = added_out
-            files.mark(spark, os.path.join(saved_path, MARKED))
-    except Exception:
-        result.status = "failed"
-        raise
-    finally:
-        found = result.found.get(INCOME, False), result.found.get(INVOICES, False)
-        _log_run(spark, result.runs_path, (run_id, run_at, *found, result.status))
-    return result
+    build = build or feeds_of(ledger, defaults)
+    complete_interrupted(ledger, out_dir, submitted_by)
+
+    def send(kind: str) -> str | None:
+        selected = _select(ledger, kind, start, end, (only or {}).get(kind))
+        return send_feed(ledger, out_dir, kind, selected, build, run_at, _prefix(defaults, kind), submitted_by)
+
+    return _run(ledger, out_dir, run_at, kinds, send)
+
+
+def resend_files(
+    ledger: Ledger, out_dir: str, run_at: dt.datetime, rejected: DataFrame, defaults: Defaults | None = None
+) -> ExportResult:
+    """Send the records of ``rejected`` files (column ``filename``) again, in one new file a feed.
+
+    The feeds are built from today's tables.  Entries of records that are sent again get
+    the new file, others stay, such as those whose cashup or closed invoice is gone.
+    """
+    ledger = ledger.in_export_dir(out_dir)
+    defaults = defaults or load_defaults(ledger.plugin_settings)
+    complete_interrupted(ledger, out_dir)
+    listed = materialize(ledger.export_ledger.join(rejected.distinct(), "filename", "left_semi"), "rejected")
+
+    def send(kind: str) -> str | None:
+        records = ledger.cashups if kind == INCOME else ledger.invoices.where("close_date is not null")
+        again = submissions.records_of(records, listed, LEDGER_KIND[kind]).select(
+            F.col(RECORD_ID[kind]).alias("record_id"), "record_key", F.col("filename").alias("resent_from")
+        )
+        return send_feed(ledger, out_dir, kind, again, feeds_of(ledger, defaults), run_at, _prefix(defaults, kind))
+
+    return _run(ledger, out_dir, run_at, (INCOME, INVOICES), send)
+
+
+def catch_up(
+    ledger: Ledger, out_dir: str, first: dt.date, last: dt.date, at: dt.time = dt.time(2), defaults: Defaults | None = None
+) -> list[dt.datetime]:
+    """Make up the scheduled runs dated ``first`` to ``last``, in order, and return their times.
+
+    Each run covers what its own night would have covered and reads what the runs before
+    it sent.  After a stop, the same call goes on where it stopped: runs that the log
+    has as finished are passed over, and of an unfinished one, feeds that were sent.
+    """
+    ledger, spark = ledger.in_export_dir(out_dir), ledger.spark
+    defaults = defaults or load_defaults(ledger.plugin_settings)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    runs = [(day, window) for day in days if (window := nightly_window(day, defaults.weekdays))]
+    complete_interrupted(ledger, out_dir)
+    log = os.path.join(out_dir, "runs")
+    finished = set()
+    if files.exists(spark, log):
+        wanted = [dt.datetime.combine(day, at).strftime("%Y%m%d%H%M%S") for day, _ in runs]
+        logged = spark.read.schema(schemas.RUNS).parquet(log).where(F.col("run_id").isin(wanted) & (F.col("status") == "success"))
+        finished = {r["run_at"] for r in logged.select("run_at").collect()}
+    left = [(dt.datetime.combine(day, at), *window) for day, window in runs]
+    left = [run for run in left if run[0] not in finished]
+    if left:
+        build = prepared_feeds(ledger, defaults, min(run[1] for run in left), max(run[2] for run in left))
+    for run_at, start, end in left:
+        sent = [k for k in (INCOME, INVOICES)
+                if files.exists(spark, os.path.join(out_dir, "files", feed_filename(k, run_at, _prefix(defaults, k))))]
+        kinds = tuple(k for k in (INCOME, INVOICES) if k not in sent)
+        export_incremental(ledger, out_dir, run_at, kinds, start, end, defaults=defaults, build=build)
+    return [dt.datetime.combine(day, at) for day, _ in runs]
 
 
 def nightly_window(run_date: dt.date, weekdays: list[int]) -> tuple[dt.date | None, dt.date] | None:

@@ -19,8 +19,9 @@ scanned but not shuffled.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from ledgerfeed.session import materialize
 from ledgerfeed.operators import attributes, income, postings, repair, selection, sessions, submissions
 from ledgerfeed.sources.ledger import Ledger
+from ledgerfeed.sources.schemas import MONEY
 from ledgerfeed.sources.settings import Defaults, load_defaults
 
 
@@ -50,28 +52,33 @@ def select_cashups(ledger: Ledger, start=None, end=None, exclude: bool = True) -
     return chosen
 
 
-def session_time_bounds(cashups: DataFrame, selected: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """Time bounds of the lines that can belong to ``selected`` cashups.
+def lines_in_sessions(lines: DataFrame, cashups: DataFrame, selected: DataFrame) -> DataFrame:
+    """Till lines that can belong to ``selected`` cashups, judged by their times.
 
-    Upper: the latest selected closing.  Lower: the earliest closing that
-    precedes a selected cashup on its register (None if some selected cashup is
-    its register's first).  One small aggregate over the cashup table; the two
-    values let the line scan prune by time.
+    On each register these are the lines after the closing before its first selected
+    cashup, up to its last selected one.  The bounds are one small row a register; the
+    widest of them also go into the scan as literals, so that it skips other times.
     """
     order = Window.partitionBy("register_id").orderBy("closed_at", "cashup_id")
-    prev = cashups.select(
-        "cashup_id", "closed_at", F.lag("closed_at").over(order).alias("prev_closed_at")
+    before = cashups.select("cashup_id", "register_id", "closed_at", F.lag("closed_at").over(order).alias("before"))
+    bounds = materialize(
+        before.join(selected.select("cashup_id"), "cashup_id", "left_semi")
+        .groupBy("register_id")
+        .agg(F.max("closed_at").alias("_until"), F.min_by("before", F.struct("closed_at", "cashup_id")).alias("_after")),
+        "session-bounds",
     )
-    bounds = prev.join(selected.select("cashup_id"), "cashup_id", "left_semi").agg(
-        F.max("closed_at").alias("hi"),
-        F.min("prev_closed_at").alias("lo"),
-        F.count(F.lit(1)).alias("n"),
-        F.count("prev_closed_at").alias("n_prev"),
-    ).first()
-    if bounds is None or bounds["n"] == 0:
-        return None, None
-    lo = bounds["lo"] if bounds["n_prev"] == bounds["n"] else None
-    return lo, bounds["hi"]
+    widest = bounds.agg(F.max("_until").alias("until"), F.min("_after").alias("after")).first()
+    if widest["until"] is None:
+        return lines.where(F.lit(False))  # without a chosen cashup there is nothing to read
+    # registers whose first cashup of all is selected have no earlier bound
+    open_ended = [r["register_id"] for r in bounds.where("_after is null").select("register_id").collect()]
+    posted = F.col("posted_at")
+    scanned = lines.where(F.col("register_id").isNotNull() & (posted <= F.lit(widest["until"]).cast("timestamp_ntz")))
+    if widest["after"] is not None:
+        late_enough = posted > F.lit(widest["after"]).cast("timestamp_ntz")
+        scanned = scanned.where(late_enough | F.col("register_id").isin(open_ended) if open_ended else late_enough)
+    within = (posted <= F.col("_until")) & (F.col("_after").isNull() | (posted > F.col("_after")))
+    return scanned.join(bounds, "register_id").where(within).drop("_until", "_after")
 
 
 def run_income(
@@ -80,92 +87,85 @@ def run_income(
     start=None,
     end=None,
     exclude: bool = True,
-    prune_by_time: bool = True,
     only: DataFrame | None = None,
 ) -> IncomeRun:
-    """Build every table of one income run (lazy, apart from the time bounds).
+    """Build every table of one income run (lazy, apart from shared tables).
 
     ``only`` (column ``cashup_id``) further restricts the cashups, as when a
     stream of closings drives the export.
     """
     defaults = defaults or load_defaults(ledger.plugin_settings)
-    marker = defaults.income_online_marker or selection.DEFAULT_ONLINE_MARKER
     selected = select_cashups(ledger, start, end, exclude)
     if only is not None:
         selected = selected.join(only.select("cashup_id").distinct(), "cashup_id", "left_semi")
 
     if start is None and end is None and only is None:
-        session, posted = _whole_history_postings(ledger, selected, marker)
+        session, posted = _whole_history_postings(ledger, selected)
     else:
-        session, posted = _window_postings(ledger, selected, marker, prune_by_time)
+        session, posted = _window_postings(ledger, selected)
     split = income.split_vat(posted, ledger.attribute_values, defaults)
     # the summary is small (one row per cashup and posting key) and read twice
     # by the numbering, so it is written once
     summary = materialize(income.summarize_income(split), "journal-summary")
-    numbered = income.number_journal_rows(summary, selected)
-    described = income.describe_journal_rows(numbered)
+    return IncomeRun(selected, session, posted, split, summary, journal_of(summary, selected, ledger, defaults))
+
+
+def journal_of(
+    summary: DataFrame, cashups: DataFrame, ledger: Ledger, defaults: Defaults, by: list[str] | None = None
+) -> DataFrame:
+    """The journal rows of summed postings: numbered (anew for each ``by``), described and coded to accounts."""
+    described = income.describe_journal_rows(income.number_journal_rows(summary, cashups, by))
     coded = attributes.resolve_income_accounts(described, ledger.attribute_values, defaults)
-    journal = income.journal_fields(coded)
-    return IncomeRun(selected, session, posted, split, summary, journal)
+    return income.journal_fields(coded)
 
 
-def _window_postings(ledger: Ledger, selected: DataFrame, marker: str, prune_by_time: bool):
+def _window_postings(ledger: Ledger, selected: DataFrame):
     """Postings of a window's cashups, reading only the lines the window needs."""
-    raw = ledger.account_lines
-    offsets = ledger.account_offsets
-    cashups = ledger.cashups
-    till = raw.where(F.col("register_id").isNotNull())
-    if prune_by_time:
-        lo, hi = session_time_bounds(cashups, selected)
-        # without a chosen cashup there is nothing to read
-        till = till.where(F.lit(False) if hi is None else F.col("posted_at") <= F.lit(hi).cast("timestamp_ntz"))
-        if lo is not None:
-            till = till.where(F.col("posted_at") > F.lit(lo).cast("timestamp_ntz"))
-    assigned = sessions.session_lines(
-        selection.distinct_lines(till).select("line_id", "register_id", "posted_at"), cashups, selected
-    ).select("line_id", "cashup_id")
-    assigned = materialize(assigned)
-
-    # lines the run needs: session lines, the charges their payments apply to,
-    # and the credits behind payouts together with those credits' charges
-    session_raw = raw.join(assigned.select("line_id"), "line_id", "left_semi")
-    credit_ids = session_raw.where(selection.income_condition(marker)).select(F.col("line_id").alias("credit_id"))
-    payout_ids = session_raw.where(selection.payout_condition()).select(F.col("line_id").alias("debit_id"))
+    raw, offsets = ledger.account_lines, ledger.account_offsets
+    till = lines_in_sessions(raw, ledger.cashups, selected)
+    assigned = materialize(
+        sessions.session_lines(selection.posting_lines(till), ledger.cashups, selected).drop("cashup_closed_at"),
+        "session-lines",
+    )
+    # besides its own lines the run needs the charges its payments apply to, and the
+    # credits behind payouts with those credits' charges
+    credit_ids = assigned.where(selection.income_condition(F.col("online"))).select(F.col("line_id").alias("credit_id"))
+    payout_ids = assigned.where(selection.payout_condition()).select(F.col("line_id").alias("debit_id"))
     income_links = offsets.join(credit_ids, "credit_id", "left_semi")
     payout_links = offsets.join(payout_ids, "debit_id", "left_semi")
     refund_credits = payout_links.select("credit_id").distinct()
     origin_links = offsets.join(refund_credits, "credit_id", "left_semi")
-    needed = (
-        assigned.select("line_id")
-        .unionByName(income_links.select(F.col("debit_id").alias("line_id")))
-        .unionByName(payout_links.select(F.col("credit_id").alias("line_id")))
-        .unionByName(origin_links.select(F.col("debit_id").alias("line_id")))
-        .distinct()
-    )
     links = materialize(
-        income_links.unionByName(payout_links).unionByName(origin_links).dropDuplicates(["offset_id"])
+        income_links.unionByName(payout_links).unionByName(origin_links).dropDuplicates(["offset_id"]), "links"
     )
-    repaired = materialize(repair.repair_subset(raw, needed, ledger.staff_members, offsets))
-    session = repaired.join(assigned, "line_id")
+    others = (
+        links.select(F.explode(F.array("credit_id", "debit_id")).alias("line_id"))
+        .distinct()
+        .join(assigned.select("line_id"), "line_id", "left_anti")
+    )
+    linked = selection.posting_lines(raw.join(others, "line_id", "left_semi"))
+    chosen = linked.withColumn("cashup_id", F.lit(None).cast("bigint")).unionByName(assigned)
+    repaired = materialize(repair.repair_subset(chosen, raw, ledger.staff_members, offsets), "repaired-lines")
+    session = repaired.where("cashup_id is not null")
+    return session, postings.all_postings(session, links, repaired, carry=["cashup_id"])
+
 
-    posted = postings.all_postings(session, links, repaired, marker, carry=["cashup_id"])
-    return session, posted
+def _journal_lines(ledger: Ledger, *more: str) -> DataFrame:
+    """All distinct lines with repaired branches and their cashup, written once."""
+    lines = selection.posting_lines(ledger.account_lines, *more)
+    repaired = repair.repair_branches(lines, ledger.staff_members, ledger.account_offsets)
+    return materialize(sessions.assign_cashup_session(repaired, ledger.cashups).drop("cashup_closed_at"), "journal-lines")
 
 
-def _whole_history_postings(ledger: Ledger, selected: DataFrame, marker: str):
+def _whole_history_postings(ledger: Ledger, selected: DataFrame):
     """Postings of every selected cashup when no window bounds the run.
 
     The whole ledger is needed anyway, so it is de-duplicated, repaired and
     assigned to sessions once, written, and read by every later step.
     """
-    # the repair reads the lines three times (debits, credits, the result), so
-    # the de-duplicated ledger is written first and re-read cheaply
-    lines = materialize(selection.distinct_lines(ledger.account_lines), "distinct-lines")
-    repaired = repair.repair_branches(lines, ledger.staff_members, ledger.account_offsets)
-    prepared = materialize(sessions.assign_cashup_session(repaired, ledger.cashups), "journal-lines")
+    prepared = _journal_lines(ledger)
     session = prepared.where(F.col("cashup_id").isNotNull()).join(selected.select("cashup_id"), "cashup_id", "left_semi")
-    posted = postings.all_postings(session, ledger.account_offsets, prepared, marker, carry=["cashup_id"])
-    return session, posted
+    return session, postings.all_postings(session, ledger.account_offsets, prepared, carry=["cashup_id"])
 
 
 def income_journal(ledger: Ledger, defaults: Defaults | None = None, start=None, end=None, exclude: bool = True) -> DataFrame:
@@ -175,3 +175,61 @@ def income_journal(ledger: Ledger, defaults: Defaults | None = None, start=None,
     out.  Columns: the 16 journal fields, ``seq`` (file order) and ``cashup_id``.
     """
     return run_income(ledger, defaults, start, end, exclude).journal
+
+
+def trace_journal(ledger: Ledger, defaults: Defaults | None = None) -> DataFrame:
+    """Every posting of all cashups, with the ``document_number`` of the journal row that it was summed into.
+
+    ``source`` says whether ``source_id`` is an offset or a line; ``gross`` is negative where money
+    was paid out or missing.  The postings of one document add up to its amount and VAT,
+    to the rounding of each posting.  Where they cancel out there is no journal row, and no number.
+    """
+    defaults = defaults or load_defaults(ledger.plugin_settings)
+    keys = ["cashup_id", *postings.POSTING_KEYS]
+    _, posted = _whole_history_postings(ledger, ledger.cashups)
+    posted = materialize(posted.select(*keys, "source", "source_id", "gross"), "postings")
+    summary = materialize(income.summarize_income(income.split_vat(posted, ledger.attribute_values, defaults)), "journal-summary")
+    rows = income.number_journal_rows(summary, ledger.cashups).select(*[F.col(k).alias(f"_{k}") for k in keys], "document_number")
+    # a charge type can be missing, and is a key all the same
+    same = reduce(and_, [posted[k].eqNullSafe(rows[f"_{k}"]) for k in keys])
+    negated = F.col("direction").isin(*income.NEGATED_DIRECTIONS)
+    return posted.join(rows, same, "left").select(
+        F.when(F.col("source").isin("income", "payout"), "offset").otherwise("line").alias("source"),
+        "source_id",
+        "direction",
+        "cashup_id",
+        F.when(negated, -F.col("gross")).otherwise(F.col("gross")).cast(MONEY).alias("gross"),
+        "document_number",
+    )
+
+
+def late_lines_of_sent_cashups(ledger: Ledger) -> DataFrame:
+    """Lines for the journal that were recorded after their cashup was first sent, with ``sent_at``."""
+    sent = (
+        ledger.export_ledger.where(F.col("kind") == submissions.CASHUP)
+        .groupBy(F.col("record_key").try_cast("bigint").alias("cashup_id"), "record_key")
+        .agg(F.min("submitted_at").alias("sent_at"))
+        .where("record_key = cast(cashup_id as string)")
+        .drop("record_key")
+    )
+    journal_line = (
+        selection.income_condition(F.col("online"))
+        | selection.surplus_condition()
+        | selection.payout_condition()
+        | selection.deficit_condition()
+    )
+    lines = selection.posting_lines(ledger.account_lines, "recorded_at").where(journal_line)
+    assigned = sessions.assign_cashup_session(lines, ledger.cashups).where("cashup_id is not null")
+    late = assigned.join(sent, "cashup_id").where("recorded_at > sent_at").drop("cashup_closed_at")
+    return materialize(late, "late-lines")
+
+
+def correction_journal(ledger: Ledger, defaults: Defaults, late: DataFrame) -> DataFrame:
+    """The income journal of the ``late`` lines alone, split, coded and numbered like any other."""
+    lines = _journal_lines(ledger)
+    session = lines.join(late.select("line_id"), "line_id", "left_semi")
+    posted = postings.all_postings(session, ledger.account_offsets, lines, carry=["cashup_id"])
+    summary = materialize(
+        income.summarize_income(income.split_vat(posted, ledger.attribute_values, defaults)), "correction-summary"
+    )
+    return journal_of(summary, ledger.cashups, ledger, defaults)

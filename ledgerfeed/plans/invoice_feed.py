@@ -6,8 +6,8 @@ each adjustment (general, after its order, or orphan); number the lines 1..N
 in that order; code fund segments and vendor numbers; total each header from
 its rounded lines; pad headers and lines to the 15-field record shape.
 
-Order lines and adjustments are semi-joined to the chosen invoices, so only
-their children are read and priced.  Units are expanded last.
+Order lines and adjustments are joined to the chosen invoices first, so only
+their children are priced.  Units are expanded last.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from ledgerfeed.operators import selection, submissions
 from ledgerfeed.sources.ledger import Ledger
 from ledgerfeed.sources.settings import Defaults, load_defaults, vendor_mapping_rows
 
-LINE_COLUMNS = ["line_amount", "tax_amount", "tax_code", "description", "fund_code"]
+LINE_COLUMNS = [
+    "invoice_number", "line_amount", "tax_amount", "tax_code", "description", *(c for c, _ in inv.FUND_SEGMENTS.values()),
+]
 
 
 @dataclass
@@ -41,25 +43,14 @@ def select_invoices(ledger: Ledger, start=None, end=None, exclude: bool = True)
 
 
 def priced_children(ledger: Ledger, chosen: DataFrame, defaults: Defaults) -> tuple[DataFrame, DataFrame]:
-    """Priced order lines and priced, placed adjustments of ``chosen`` invoices."""
-    ids = chosen.select("invoice_id")
-    orders = ledger.invoice_orders.join(ids, "invoice_id", "left_semi")
-    adjustments = ledger.invoice_adjustments.join(ids, "invoice_id", "left_semi")
+    """Priced order lines and priced, placed adjustments of ``chosen`` invoices, with number and fund accounts."""
+    own = chosen.select("invoice_id", "invoice_number")
+    orders = ledger.invoice_orders.join(own, "invoice_id")
+    adjustments = ledger.invoice_adjustments.join(own, "invoice_id")
     priced_orders = inv.order_descriptions(inv.price_order_lines(orders))
     placed = inv.place_adjustments(adjustments, orders)
     priced_adj = inv.price_adjustments(placed, ledger.invoice_orders, defaults.amounts_include_tax)
-    return priced_orders, priced_adj
-
-
-def build_lines(ledger: Ledger, chosen: DataFrame, defaults: Defaults) -> tuple[DataFrame, DataFrame, DataFrame]:
-    priced_orders, priced_adj = priced_children(ledger, chosen, defaults)
-    lines = inv.feed_lines(
-        priced_orders.select("invoice_id", "order_id", "quantity", *LINE_COLUMNS),
-        priced_adj.select("invoice_id", "adjustment_id", "placement", "linked_order_id", *LINE_COLUMNS),
-        carry=LINE_COLUMNS,
-    )
-    coded = inv.resolve_fund_accounts(lines, ledger.plugin_settings, defaults)
-    return coded, priced_orders, priced_adj
+    return tuple(inv.resolve_fund_accounts(x, ledger.plugin_settings, defaults) for x in (priced_orders, priced_adj))
 
 
 def run_invoices(ledger: Ledger, defaults: Defaults | None = None, start=None, end=None, exclude: bool = True,
@@ -69,13 +60,16 @@ def run_invoices(ledger: Ledger, defaults: Defaults | None = None, start=None, e
     chosen = select_invoices(ledger, start, end, exclude)
     if only is not None:
         chosen = chosen.join(only.select("invoice_id").distinct(), "invoice_id", "left_semi")
-    lines, priced_orders, priced_adj = build_lines(ledger, chosen, defaults)
-    numbers = chosen.select("invoice_id", "invoice_number")
-    lines = lines.join(numbers, "invoice_id")
-    totals = inv.invoice_totals(chosen, priced_orders, priced_adj)
+    orders, adjustments = priced_children(ledger, chosen, defaults)
+    # units are expanded last: no join meets the rows of a large order one by one
+    lines = inv.feed_lines(
+        orders.select("invoice_id", "order_id", "quantity", *LINE_COLUMNS),
+        adjustments.select("invoice_id", "adjustment_id", "placement", "linked_order_id", *LINE_COLUMNS),
+        carry=LINE_COLUMNS,
+    )
+    totals = inv.invoice_totals(chosen, orders, adjustments)
     headers = inv.resolve_vendor_refs(chosen.join(totals, "invoice_id"), vendor_mapping_rows(ledger.plugin_settings))
-    records = inv.invoice_records(headers, lines)
-    return InvoiceRun(chosen, lines, headers, records)
+    return InvoiceRun(chosen, lines, headers, inv.invoice_records(headers, lines))
 
 
 def invoice_feed(ledger: Ledger, defaults: Defaults | None = None, start=None, end=None, exclude: bool = True) -> DataFrame:

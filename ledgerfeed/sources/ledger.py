@@ -8,7 +8,7 @@ the tables and columns its plan touches (Catalyst prunes the rest).
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,8 +47,8 @@ def ledger_versions(export_dir: str) -> str:
 class Ledger:
     """The tables of one extract, read on first use.
 
-    With ``export_dir``, the export ledger is the current version that exports
-    keep there; before the first one it is the extract's own.
+    With ``export_dir``, the export ledger is the extract's own with what exports
+    to that folder have added or changed since.
     """
 
     spark: SparkSession
@@ -113,11 +113,15 @@ class Ledger:
 
     @property
     def export_ledger(self) -> DataFrame:
-        if self.export_dir is None or "export_ledger" in self._cache:
-            return self.table("export_ledger")
-        # looked up at every use, as each export publishes a new version
-        current = versions.current_version(self.spark, ledger_versions(self.export_dir), schemas.EXPORT_LEDGER)
-        return current if current is not None else read_table(self.spark, self.location, "export_ledger")
+        first = self.table("export_ledger")
+        if self.export_dir is None:
+            return first
+        # looked up at every use, as each export adds to it
+        return versions.current_table(self.spark, ledger_versions(self.export_dir), schemas.EXPORT_LEDGER, first)
+
+    def in_export_dir(self, export_dir: str) -> "Ledger":
+        """A copy of this ledger that knows what exports to ``export_dir`` have sent."""
+        return replace(self, export_dir=export_dir, _cache=dict(self._cache))
 
 
 def stream_table(spark: SparkSession, location: str, table: str, schema: StructType, max_files_per_trigger: int) -> DataFrame:

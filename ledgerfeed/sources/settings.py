@@ -38,7 +38,6 @@ class Defaults:
     acq_subanalysis: str | None = None
     # export
     transport_days: str | None = None
-    income_online_marker: str | None = None
     adjustments_include_tax: str | None = None
     file_prefix_income: str | None = None
     file_prefix_invoices: str | None = None

@@ -1,15 +1,11 @@
 """The incremental export driven by a stream of closed cashups or invoices.
 
 Each micro-batch holds the records that arrived; the batch runs the ordinary
-export restricted to them (unsent ones only) and writes only the ledger entries
-it added, ``ledger_added/batch=<id>``, so a batch's write does not grow with
-the history.  The export ledger, the only business state, is the starting
-ledger plus the additions of every committed batch.  Batch ``n`` reads the
-additions of batches before ``n`` only: a replay of ``n`` after a stop
-recomputes the same entries and overwrites its own folder, and never sees its
-own earlier write as already sent.  There is no watermark, because late money
-must never be dropped; a line that arrives after its cashup was sent waits
-until that cashup is cleared from the ledger.
+export restricted to them.  That export completes what an interrupted one left, skips
+what the export ledger has, and adds only its own entries, so a batch that is repeated
+after a stop, or met again by a stream with a new checkpoint, sends nothing twice.
+There is no watermark, because late money must never be dropped; a line that arrives
+after its cashup was sent waits until that cashup is cleared from the ledger.
 """
 
 from __future__ import annotations
@@ -18,43 +14,21 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from ledgerfeed.plans import export
-from ledgerfeed.sources import schemas, versions
+from ledgerfeed.sources import files, schemas
 from ledgerfeed.sources.ledger import read_ledger, stream_table
 from ledgerfeed.sources.settings import load_defaults
 
 SOURCE = {export.INCOME: ("cashups", schemas.CASHUPS, "cashup_id"), export.INVOICES: ("invoices", schemas.INVOICES, "invoice_id")}
 
 
-def ledger_so_far(spark: SparkSession, out_dir: str, base: DataFrame, before: int | None = None) -> DataFrame:
-    """The export ledger: ``base`` plus the entries added by committed batches.
-
-    With ``before``, only batches numbered below it count.  The additions form
-    one table partitioned by ``batch`` under ``out_dir/ledger_added``.
-    """
-    added_schema = StructType([*schemas.EXPORT_LEDGER.fields, StructField("batch", LongType())])
-    try:
-        added = spark.read.schema(added_schema).parquet(os.path.join(out_dir, "ledger_added"))
-    except AnalysisException:
-        return base
-    if before is not None:
-        added = added.where(F.col("batch") < F.lit(before))
-    return base.unionByName(added.drop("batch"))
-
-
-def _first_start(spark: SparkSession, out_dir: str) -> dt.datetime:
-    """When the export to ``out_dir`` was first started; kept there from then on."""
-    folder, schema = os.path.join(out_dir, "first_start"), StructType([StructField("started_at", TimestampNTZType())])
-    kept = versions.current_version(spark, folder, schema)
-    if kept is None:
-        now = spark.createDataFrame([(dt.datetime.now().replace(microsecond=0),)], schema)
-        versions.publish_version(now, folder)
-        kept = versions.current_version(spark, folder, schema)
-    return kept.first()["started_at"]
+def _free_run_time(spark: SparkSession, out_dir: str, kind: str, prefix: str | None, run_at: dt.datetime) -> dt.datetime:
+    """``run_at``, or the next second whose file name no earlier file has."""
+    while files.exists(spark, os.path.join(out_dir, "files", export.feed_filename(kind, run_at, prefix))):
+        run_at += dt.timedelta(seconds=1)
+    return run_at
 
 
 def export_stream(
@@ -66,22 +40,17 @@ def export_stream(
     source: str | None = None,
     first_run_at: dt.datetime | None = None,
     max_files_per_trigger: int = 1,
-    start_ledger: DataFrame | None = None,
 ) -> DataFrame:
     """Export the records arriving in folder ``source`` (default: the extract's own table).
 
     Runs until the source is drained (``availableNow``), then returns the export
-    ledger: the starting one plus every batch's additions.  Batch ``n`` is
-    stamped ``first_run_at + n`` minutes; by default that is the time of the first
-    start, kept in ``out_dir``, so that a batch repeated after a stop gets the same file name.
-    ``start_ledger`` replaces the extract's export ledger as the first state.
+    ledger of ``out_dir``.  Batch ``n`` is stamped ``first_run_at + n`` minutes, by
+    default with the time at which it runs; a stamp that an earlier file has moves on by seconds.
     """
     table, schema, id_col = SOURCE[kind]
-    ledger = read_ledger(spark, location)
-    if start_ledger is not None:
-        ledger = ledger.with_table("export_ledger", start_ledger)
+    ledger = read_ledger(spark, location, out_dir)
     defaults = load_defaults(ledger.plugin_settings)
-    first_run_at = first_run_at or _first_start(spark, out_dir)
+    prefix = defaults.file_prefix_income if kind == export.INCOME else defaults.file_prefix_invoices
     if source is None:
         arriving = stream_table(spark, location, table, schema, max_files_per_trigger)
     else:
@@ -89,21 +58,11 @@ def export_stream(
     if kind == export.INVOICES:
         arriving = arriving.where(F.col("close_date").isNotNull())
 
-    base = ledger.export_ledger
-
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        ids = batch.select(id_col).distinct()
-        current = ledger.with_table("export_ledger", ledger_so_far(spark, out_dir, base, before=batch_id))
-        run_at = first_run_at + dt.timedelta(minutes=batch_id)
-        export.export_incremental(
-            current,
-            out_dir,
-            run_at,
-            (kind,),
-            defaults=defaults,
-            only={kind: ids},
-            added_out=os.path.join(out_dir, "ledger_added", f"batch={batch_id}"),
-        )
+        due = dt.datetime.now().replace(microsecond=0) if first_run_at is None else first_run_at + dt.timedelta(minutes=batch_id)
+        run_at = _free_run_time(spark, out_dir, kind, prefix, due)
+        ids = {kind: batch.select(id_col).distinct()}
+        export.export_incremental(ledger, out_dir, run_at, (kind,), defaults=defaults, only=ids)
 
     query = (
         arriving.writeStream.foreachBatch(run_batch)
@@ -112,4 +71,4 @@ def export_stream(
         .start()
     )
     query.awaitTermination()
-    return ledger_so_far(spark, out_dir, base)
+    return ledger.export_ledger

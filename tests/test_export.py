@@ -6,14 +6,15 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerfeed.jobs.income import branch_attributes_job
+from ledgerfeed.jobs.submissions import catch_up_exports_job, resend_rejected_files_job
 from ledgerfeed.operators import submissions
 from ledgerfeed.operators.selection import assign_export_window
 from ledgerfeed.plans import export
 from ledgerfeed.sources import versions
 from ledgerfeed.sources.ledger import ledger_versions, read_ledger
+from tests.test_income_journal import Till
 
 
 @pytest.mark.parametrize(
@@ -56,53 +57,96 @@ def test_mark_and_clear_are_idempotent(spark):
     assert sorted(r["record_key"] for r in cleared.where("kind = 'cashup'").collect()) == ["1", "3"]
 
 
-WINDOW = {"start": dt.date(2025, 6, 1), "end": dt.date(2025, 7, 1)}
-
-
-def test_second_export_sends_nothing(spark, data_dir, tmp_path):
-    out = str(tmp_path)
-    ledger = read_ledger(spark, f"{data_dir}/sf0.001", out)
-    first = export.export_incremental(ledger, out, dt.datetime(2026, 7, 1, 2, 0), **WINDOW)
-    assert first.found == {"income": True, "invoices": True}
-    assert all(os.path.isfile(path) for path in first.files.values())
-    # the same call the next day
-    second = export.export_incremental(ledger, out, dt.datetime(2026, 7, 2, 2, 0), **WINDOW)
-    assert second.found == {"income": False, "invoices": False}
-    assert sorted(os.listdir(tmp_path / "files")) == sorted(
-        n for p in first.files.values() for n in (os.path.basename(p), f".{os.path.basename(p)}.crc"))
-    runs = spark.read.parquet(second.runs_path).orderBy("run_id").collect()
-    assert [(r["status"], r["income_found"]) for r in runs] == [("success", True), ("success", False)]
-    # a cleared cashup is exported again
-    entries = ledger.export_ledger
-    key = entries.where("kind = 'cashup' and filename = 'LIB_INC_20260701020000.csv'").first()["record_key"]
-    cleared = submissions.clear_submitted(entries, spark.createDataFrame([(key,)], "record_key string"), "cashup")
+def closed_days(builder, *days: int) -> str:
+    """A made-up extract with one sale, one cashup and one closed invoice on each day of June 2026."""
+    till = Till(builder)
+    for day in days:
+        till.sale("PRINT", day, at=f"2026-06-{day:02d} 10:00:00")
+        till.cashup(day, at=f"2026-06-{day:02d} 18:00:00")
+        builder.add("invoices", (day, f"INV-{day}", 5, dt.date(2026, 6, day), None, None))
+    return builder.write()
+
+
+def sent_keys(spark, location: str, out: str) -> dict[str, list[str]]:
+    """Per file, the keys that the export ledger has for it, each with a line of that file."""
+    entries, keys = read_ledger(spark, location, out).export_ledger.collect(), {}
+    for e in sorted(entries, key=lambda e: e["record_key"]):
+        with open(os.path.join(out, "files", e["filename"])) as file:
+            # journal rows name the cashup in their description, invoices their number
+            assert (f"({e['record_key']})-" if e["kind"] == "cashup" else f'"{e["record_key"]}"') in file.read()
+        keys.setdefault(e["filename"], []).append(e["record_key"])
+    return keys
+
+
+JUNE = {"start": dt.date(2026, 6, 1), "end": dt.date(2026, 7, 1)}
+
+
+def test_each_marked_key_is_in_exactly_one_file(builder, spark, tmp_path):
+    location, out = closed_days(builder, 1, 2), str(tmp_path)
+    ledger, income = read_ledger(spark, location, out), ("income",)
+    at = dt.datetime(2026, 7, 1, 2, 0)
+    export.export_incremental(ledger, out, at, income, start=dt.date(2026, 6, 1), end=dt.date(2026, 6, 2))
+    # another window at the same run time finds the name taken, and marks nothing
+    with pytest.raises(FileExistsError):
+        export.export_incremental(ledger, out, at, income, start=dt.date(2026, 6, 2), end=dt.date(2026, 6, 3))
+    assert sent_keys(spark, location, out) == {"LIB_INC_20260701020000.csv": ["1"]}
+    again = export.export_incremental(ledger, out, at + dt.timedelta(days=1), income, **JUNE)
+    assert again.found == {"income": True}
+    assert export.export_incremental(ledger, out, at + dt.timedelta(days=2), income, **JUNE).found == {"income": False}
+    # a cleared cashup is sent again, in a new file
+    cleared = submissions.clear_submitted(ledger.export_ledger, spark.createDataFrame([("1",)], "record_key string"), "cashup")
     versions.publish_version(cleared, ledger_versions(out))
-    export.export_incremental(ledger, out, dt.datetime(2026, 7, 3, 2, 0), kinds=("income",), **WINDOW)
-    marks = ledger.export_ledger.where(F.col("filename") == "LIB_INC_20260703020000.csv")
-    assert [r["record_key"] for r in marks.collect()] == [key]
-
-
-@pytest.mark.parametrize("module, step, sent", [
-    ("invoice_plan", "run_invoices", True),  # after the income feed was marked
-    ("submissions", "mark_submitted", True),  # after the income file was published
-    ("income_plan", "run_income", False),  # after the keys were saved
-])
-def test_no_key_goes_into_two_files_after_a_stop(spark, data_dir, tmp_path, monkeypatch, module, step, sent):
-    ledger, out = read_ledger(spark, f"{data_dir}/sf0.001"), str(tmp_path)
-
-    def stopped(*args, **kwargs):
-        raise RuntimeError("stopped for the test")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(getattr(export, module), step, stopped)
-        with pytest.raises(RuntimeError):
-            export.export_incremental(ledger, out, dt.datetime(2026, 7, 1, 2, 0), **WINDOW)
-    again = export.export_incremental(ledger, out, dt.datetime(2026, 7, 2, 2, 0), kinds=("income",), **WINDOW)
-    assert again.found == {"income": not sent}
-    name = "LIB_INC_20260701020000.csv" if sent else "LIB_INC_20260702020000.csv"
-    assert [n for n in os.listdir(tmp_path / "files") if n.startswith("LIB_INC")] == [name]
-    marked = read_ledger(spark, f"{data_dir}/sf0.001", out).export_ledger.where(F.col("submitted_at") >= "2026-07-01")
-    assert [r["filename"] for r in marked.select("filename").distinct().collect()] == [name]
+    with pytest.raises(FileExistsError):
+        export.export_incremental(ledger, out, at, income, **JUNE)
+    export.export_incremental(ledger, out, at + dt.timedelta(days=3), income, **JUNE)
+    assert sent_keys(spark, location, out) == {"LIB_INC_20260702020000.csv": ["2"], "LIB_INC_20260704020000.csv": ["1"]}
+
+
+def stop(*args, **kwargs):
+    raise RuntimeError("stopped for the test")
+
+
+def test_failing_income_feed_does_not_stop_the_invoices(builder, spark, tmp_path, monkeypatch):
+    location, out = closed_days(builder, 1), str(tmp_path)
+    monkeypatch.setattr(export.income_plan, "run_income", stop)
+    with pytest.raises(RuntimeError):
+        export.export_incremental(read_ledger(spark, location), out, dt.datetime(2026, 7, 1, 2, 0), **JUNE)
+    assert sent_keys(spark, location, out) == {"LIB_AP_01072026020000.csv": ["INV-1"]}
+    runs = spark.read.parquet(str(tmp_path / "runs")).collect()
+    assert [(r["income_found"], r["invoices_found"], r["status"]) for r in runs] == [(False, True, "failed")]
+
+
+def test_catch_up_resumes_after_a_stop_at_any_step(builder, spark, tmp_path, monkeypatch):
+    location, out = closed_days(builder, 1, 2), str(tmp_path)
+    job = lambda: catch_up_exports_job(spark, location, dt.date(2026, 6, 2), dt.date(2026, 6, 3), out)
+    # stopped with written files not yet sent, with sent files not yet marked, and before the run was logged
+    for module, step in ((export.files, "move"), (export.submissions, "new_entries"), (export, "_log_run")):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(module, step, stop)
+            job()
+    expected = {
+        "LIB_INC_20260602020000.csv": ["1"], "LIB_AP_02062026020000.csv": ["INV-1"],
+        "LIB_INC_20260603020000.csv": ["2"], "LIB_AP_03062026020000.csv": ["INV-2"],
+    }
+    rows = [(dt.datetime(2026, 6, d, 2), 1, f"LIB_INC_202606{d:02d}020000.csv", 1, f"LIB_AP_{d:02d}062026020000.csv") for d in (2, 3)]
+    for _ in range(2):  # the second catch-up sends nothing
+        assert sorted(map(tuple, job().collect())) == rows
+        assert sent_keys(spark, location, out) == expected
+        assert sorted(n for n in os.listdir(tmp_path / "files") if n.endswith(".csv")) == sorted(expected)
+
+
+def test_rejected_files_are_sent_again(builder, spark, tmp_path):
+    may = lambda day: dt.datetime(2026, 5, day, 2)
+    builder.add("export_ledger", (1, "cashup", "1", may(2), "u", "bad.csv"), (2, "invoice", "inv-2 ", may(3), "u", "bad2.csv"),
+                (3, "cashup", "77", may(2), "u", "bad.csv"), (4, "cashup", "2", may(20), "u", "good.csv"),
+                (5, "cashup", "2", may(2), "u", "other.csv"))
+    location = closed_days(builder, 1, 2)
+    found = resend_rejected_files_job(spark, location, export_dir=str(tmp_path)).collect()
+    again = dt.datetime(2026, 7, 1, 2)
+    assert sorted(tuple(r)[:1] + tuple(r)[3:] for r in found) == [
+        (1, again, "cron", "LIB_INC_20260701020000.csv"), (2, again, "cron", "LIB_AP_01072026020000.csv"),
+        (3, may(2), "u", "bad.csv"), (4, may(20), "u", "good.csv"), (5, again, "cron", "LIB_INC_20260701020000.csv"),
+    ]
 
 
 def test_branch_with_another_field_only_takes_both_defaults(builder):

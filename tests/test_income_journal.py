@@ -184,7 +184,7 @@ def test_subset_plan_equals_whole_ledger_plan(spark, data_dir):
 
     ledger = read_ledger(spark, f"{data_dir}/sf0.001")
     window = run_income(ledger, start=dt.date(2025, 6, 1), end=dt.date(2025, 7, 1), exclude=False).summary
-    whole = run_income(ledger, exclude=False, prune_by_time=False).summary
+    whole = run_income(ledger, exclude=False).summary
     ids = [r[0] for r in window.select("cashup_id").distinct().collect()]
     a = sorted(tuple(r) for r in window.collect())
     b = sorted(tuple(r) for r in whole.where(whole.cashup_id.isin(ids)).collect())

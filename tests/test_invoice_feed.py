@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from ledgerfeed.plans import export
 from ledgerfeed.plans.invoice_feed import invoice_feed
 from ledgerfeed.sources.ledger import read_ledger
-from tests.conftest import feed_text, money
+from tests.conftest import money
 
 
 def build(builder):
@@ -66,10 +66,8 @@ def test_invoice_records(builder, spark, tmp_path):
     assert empty["invoice_id"] == 2 and empty["INVOICE_TOTAL"] == "0.00" and empty["SUPPLIER_NUMBER"] is None
     path = export.write_feed(invoice_feed(ledger), export.INVOICES, str(tmp_path), dt.datetime(2026, 2, 12, 2, 0, 5))
     assert path.endswith("LIB_AP_12022026020005.csv")
-    text = feed_text(spark, path)
-    whole = export.write_feed(invoice_feed(ledger), export.INVOICES, str(tmp_path / "one"), dt.datetime(2026, 2, 12, 2, 0, 5), single_file=True)
-    with open(whole, newline="") as file:
-        assert file.read() == text
+    with open(path, newline="") as file:
+        text = file.read()
     first, second = text.split("\r\n")[:2]
     assert first.startswith('"INVOICE_NUMBER"|"INVOICE_TOTAL"|')
     assert second == '"INV-1"|"53.00"|"2026/02/08"|"V12345"||""|""|""|""|""|""|""|""|""|""'

@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from ledgerfeed.jobs import income, invoices, quality, streams, submissions, upkeep
+from ledgerfeed.jobs import audit, income, invoices, quality, streams, submissions, upkeep
 from ledgerfeed.sources.schemas import TABLES
 
 PAIRS = {
@@ -79,6 +79,10 @@ PAIRS = {
     "duplicate_lines": (quality.duplicate_lines_job, quality.DUPLICATE_LINES_SQL),
     "ingest_account_lines": (quality.ingest_account_lines_job, quality.INGEST_ACCOUNT_LINES_SQL),
     "ingest_invoices": (quality.ingest_invoices_job, quality.INGEST_INVOICES_SQL),
+    "uncashed_takings": (streams.uncashed_takings_job, streams.UNCASHED_TAKINGS_SQL),
+    "correct_sent_cashups": (audit.correct_sent_cashups_job, audit.CORRECT_SENT_CASHUPS_SQL),
+    "income_on_default_codes": (audit.income_on_default_codes_job, audit.INCOME_ON_DEFAULT_CODES_SQL),
+    "shadowed_invoices": (audit.shadowed_invoices_job, audit.SHADOWED_INVOICES_SQL),
     "ledger_stream_ingest": (streams.ledger_stream_ingest_job, streams.LEDGER_STREAM_INGEST_SQL),
 }
 

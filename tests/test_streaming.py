@@ -71,21 +71,21 @@ def test_export_stream_equals_batch_export(spark, data_dir):
     arrived = spark.read.schema(CASHUPS).parquet(source)
     streamed = export_stream(spark, location, export.INCOME, os.path.join(work, "out"), os.path.join(work, "ckpt"),
                              source=source)
-    batch = export.export_incremental(read_ledger(spark, location), os.path.join(work, "batch"),
-                                      dt.datetime(2026, 7, 1, 2, 0), kinds=("income",),
-                                      only={"income": arrived.select("cashup_id")})
-    batch_keys = {r[0] for r in spark.read.parquet(batch.ledger_path).where("kind = 'cashup'").select("record_key").collect()}
+    export.export_incremental(read_ledger(spark, location), os.path.join(work, "batch"),
+                              dt.datetime(2026, 7, 1, 2, 0), kinds=("income",),
+                              only={"income": arrived.select("cashup_id")})
+    batch_keys = {r[0] for r in read_ledger(spark, location, os.path.join(work, "batch")).export_ledger.where("kind = 'cashup'").select("record_key").collect()}
     stream_keys = {r[0] for r in streamed.where("kind = 'cashup'").select("record_key").collect()}
     assert stream_keys == batch_keys
     assert streamed.count() == streamed.select("kind", "record_key").distinct().count()
     before = sorted(map(tuple, streamed.collect()))
-    # every batch replays, as if its commit had been lost: the ledger is unchanged
+    # a new checkpoint brings every batch again: the ledger is unchanged
     replayed = export_stream(spark, location, export.INCOME, os.path.join(work, "out"), os.path.join(work, "ckpt2"),
                              source=source)
     assert sorted(map(tuple, replayed.collect())) == before
-    # one file and one log row for each batch
+    # one file for each batch that sent something
     assert len([n for n in os.listdir(os.path.join(work, "out", "files")) if n.endswith(".csv")]) == 3
-    assert spark.read.parquet(os.path.join(work, "out", "runs")).count() == 3
+    assert spark.read.parquet(os.path.join(work, "out", "runs")).where("income_found").count() == 3
 
 
 def test_folder_tables_stream_like_single_files(spark, data_dir):
