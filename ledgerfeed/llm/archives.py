@@ -51,9 +51,9 @@ def digest(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(kind: str, uri: str, payload: str) -> str:
-    """The same record always gets the same identifier."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {payload} {uri}')}>"
+def record_id(kind: str, date: str, uri: str, payload: str) -> str:
+    """The same record always gets the same identifier, and each fetch of a page its own."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {date} {payload} {uri}')}>"
 
 
 def responses(pages: DataFrame, date: str, page: str = "html") -> DataFrame:
@@ -82,19 +82,18 @@ def derive_records(found: DataFrame, keep: list[str]) -> DataFrame:
     Both name the response they refer to, its address and date.  The metadata
     has the page's title, language and links, and the response's headers and digest;
     the conversion has the plain text.  Headers and blocks are kept apart; a record
-    is its header, its block and two line ends.
+    is its header, its block and two line ends.  Missing values count as empty.
     """
 
-    source = found.withColumn("text", F.to_json(F.struct(
-        F.coalesce("url", F.lit("")).alias("url"), "text", "http_headers", "warc_date"
-    )))
+    facts = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("url", "text", "http_headers", "warc_date")]
+    source = found.withColumn("text", F.to_json(F.struct(*facts)))
 
     def derive(block: Block) -> dict:
         made: dict = {name.split()[0]: [] for name in _DERIVED.split(",")}
         for row in map(json.loads, block.texts()):
             uri, page = re.sub(r"[\r\n]+", " ", row["url"]).strip(), row["text"]
             payload = digest(page.encode("utf-8", "replace"))
-            source_id = record_id("response", uri, payload)
+            source_id = record_id("response", row["warc_date"], uri, payload)
             title = _TITLE.search(page)
             facts = [("title", plain_text(title[1]).replace("\n", " ") if title else ""), ("language", page_language(page))]
             facts += [("source-payload-digest", payload)]
@@ -108,7 +107,7 @@ def derive_records(found: DataFrame, keep: list[str]) -> DataFrame:
             made["payload_digest"].append(payload)
             for kind, text in blocks.items():
                 data = text.encode("utf-8", "replace")
-                name = record_id(kind, uri, payload)
+                name = record_id(kind, row["warc_date"], uri, payload)
                 header = {
                     "WARC-Type": kind,
                     "WARC-Record-ID": name,

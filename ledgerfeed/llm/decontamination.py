@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfeed.llm.texts import Block, read_documents, with_text_results
+from ledgerfeed.llm.texts import Block, beside_own_columns, read_documents, with_text_results
 
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many is in a benchmark item.
@@ -212,8 +212,9 @@ def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents of which benchmark items make up less than the contaminated share, unchanged."""
-    own = {c: f"__own_{c}" for c in docs.columns if c in ("n_words", "spans", "items")}
-    renamed = docs.withColumnsRenamed(own)
-    found = find_benchmark_items(renamed, benchmark, renamed.columns)
-    clean = found.where(~_contaminated(_hit_words(F.col("spans")), F.col("n_words")))
-    return clean.select(*renamed.columns).withColumnsRenamed({new: old for old, new in own.items()})
+
+    def clean(own: DataFrame) -> DataFrame:
+        found = find_benchmark_items(own, benchmark, own.columns)
+        return found.where(~_contaminated(_hit_words(F.col("spans")), F.col("n_words")))
+
+    return beside_own_columns(docs, {"n_words", "spans", "items"}, clean)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfeed.llm.texts import Block, read_documents, text_blocks, with_text_results
+from ledgerfeed.llm.texts import Block, beside_own_columns, read_documents, text_blocks, with_text_results
 
 #: n-grams in a language's profile and, at most, in a document's.
 PROFILE_SIZE = 400
@@ -137,5 +137,10 @@ def language_predictions(spark: SparkSession, location: str) -> DataFrame:
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """Drop documents that are no prose in any language the labelled ones teach."""
-    found = identify_language(docs, learn_profiles(docs), docs.columns)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SCORE)).select(*docs.columns)
+    profiles = learn_profiles(docs)
+
+    def known(own: DataFrame) -> DataFrame:
+        found = identify_language(own, profiles, own.columns)
+        return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SCORE))
+
+    return beside_own_columns(docs, {"lang_pred", "score"}, known)

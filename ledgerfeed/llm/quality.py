@@ -108,6 +108,8 @@ def site_quality(scored: DataFrame, levels: list[str]) -> DataFrame:
         same = [above[c].eqNullSafe(groups[f"_{c}_key"]) for c in path]
         above = above.join(groups, same).select(*levels, "n", "good", F.col("_posterior").alias("posterior"))
     sites = above.select(*[F.col(c).alias(f"_{c}_key") for c in levels], odds(F.col("posterior")).alias("prior"))
+    # written, so that the planner knows their size: few enough sites are broadcast, and no large one is gathered
+    sites = materialize(sites, "sites")
     joined = scored.join(sites, [scored[c].eqNullSafe(sites[f"_{c}_key"]) for c in levels])
     total = F.col("evidence") + F.col("prior") - float(np.log(whole / (1 - whole)))
     return joined.select(*scored.columns, "prior", (1 / (1 + F.exp(-total))).alias("quality"))

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerfeed.llm.shingles import mix, span_hashes
-from ledgerfeed.llm.texts import Block, read_documents, text_blocks
+from ledgerfeed.llm.texts import Block, beside_own_columns, read_documents, text_blocks
 from ledgerfeed.session import discard, materialize
 
 MATCH_BYTES = 50
@@ -425,7 +425,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A column ``n_chars`` is brought up to date.
     """
-    cut = remove_repeats(docs, docs.columns)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return cut.where("n_removed = 0 or trim(text) != ''").select(*docs.columns)
+
+    def kept(own: DataFrame) -> DataFrame:
+        cut = remove_repeats(own, own.columns)
+        if "n_chars" in own.columns:
+            cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
+        return cut.where("n_removed = 0 or trim(text) != ''")
+
+    return beside_own_columns(docs, {"n_bytes", "n_removed", "n_spans", "kept_sha256"}, kept)

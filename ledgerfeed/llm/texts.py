@@ -78,3 +78,13 @@ def with_text_results(
                 yield pa.RecordBatch.from_arrays(columns, result.fieldNames())
 
     return chosen.mapInArrow(run, result)
+
+
+def beside_own_columns(docs: DataFrame, added: set[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``step`` makes of ``docs``, with the columns that they had.
+
+    ``added`` names the columns that the step adds: own columns of these names are kept out of its way.
+    """
+    own = {c: f"__own_{c}" for c in docs.columns if c in added}
+    made = step(docs.withColumnsRenamed(own)).select(*[own.get(c, c) for c in docs.columns])
+    return made.withColumnsRenamed({new: old for old, new in own.items()})

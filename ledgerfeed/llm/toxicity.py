@@ -52,7 +52,11 @@ class NoisyOr:
         self.weights, self.bias = weights, bias
 
     def sentences(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return _sigmoid(np.add.reduceat(self.weights[words], first) + self.bias) if len(words) else np.empty(0)
+        if not len(words):
+            return np.empty(0)
+        # a sentence that says nothing adds nothing, so harmless texts stay harmless at any length
+        total = np.add.reduceat(self.weights[words], first)
+        return np.where(total != 0, _sigmoid(total + self.bias), 0)
 
     def documents(self, scores: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
         return 1 - np.exp(np.bincount(doc, np.log1p(-scores), n)) if len(doc) else np.zeros(n)
@@ -79,10 +83,10 @@ def fit_noisy_or(words: list[np.ndarray], sentences: list[np.ndarray], toxic: np
     if not len(flat):
         return model
     used, flat = np.unique(flat, return_inverse=True)
-    fitted = NoisyOr(np.zeros(len(used)), -6.0)
+    fitted, telling = NoisyOr(np.zeros(len(used)), -6.0), np.bincount(sentence, minlength=len(first)) > 0
     speed, bias_speed = np.full(len(used), 1e-3), 1e-3
     for _ in range(STEPS):
-        scores = _sigmoid(np.bincount(sentence, fitted.weights[flat], len(first)) + fitted.bias)
+        scores = telling * _sigmoid(np.bincount(sentence, fitted.weights[flat], len(first)) + fitted.bias)
         total = np.clip(fitted.documents(scores, doc, len(words)), 1e-9, 1 - 1e-9)
         # how a sentence's score should change, given what its document's label leaves unexplained
         slope = scores * np.where(toxic == 1, (1 - total) / total, -1.0)[doc]

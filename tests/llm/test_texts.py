@@ -227,6 +227,31 @@ def test_toxicity_is_learned_at_any_share_of_toxic_labels():
     assert untrained.documents(untrained.sentences(np.ones(5000, int), np.arange(5000)), np.zeros(5000, int), 1)[0] < 0.5
 
 
+def test_harmless_sentences_add_up_to_nothing():
+    words = [np.array([1, 2, 3]), np.array([1, 2, 4])] * 20
+    model = toxicity.fit_noisy_or(words, [np.array([0])] * 40, np.array([1, 0] * 20))
+    score = lambda *w: model.documents(model.sentences(np.array(w), np.arange(len(w))), np.zeros(len(w), int), 1)[0]
+    assert score(*[4] * 50_000) == 0 and score(*[4] * 50_000, 3) > 0.5
+
+
+def test_own_columns_survive_the_pipeline_steps(spark):
+    text = prose(7, 80)
+    docs = spark.createDataFrame([(1, text, "en", 0.25, "own"), (2, text + prose(8, 40), "en", 0.5, "own")],
+                                 "doc_id bigint, text string, lang string, score double, n_bytes string")
+    for step in (language.keep_known_languages, repeats.drop_repeated_passages):
+        left = step(docs)
+        assert left.columns == docs.columns
+        assert {(r["doc_id"], r["score"], r["n_bytes"]) for r in left.collect()} == {(1, 0.25, "own"), (2, 0.5, "own")}
+
+
+def test_each_fetch_has_its_own_records_and_missing_values_are_empty(spark):
+    rows = [("http://a", "<p>x", "", "2026-01-01"), ("http://a", "<p>x", "", "2026-01-02"), (None, None, None, None)]
+    found = spark.createDataFrame(rows, "url string, text string, http_headers string, warc_date string")
+    made = archives.derive_records(found, []).collect()
+    assert len({r[c] for r in made for c in ("response_id", "metadata_id", "conversion_id")}) == 9
+    assert made[2]["conversion"] == ""
+
+
 def test_long_texts_in_no_known_language_are_far_from_every_profile():
     # made-up text in letters that the profile's language does not have
     grams = np.unique(language.letter_ngrams(prose(1, 300)))[: language.PROFILE_SIZE]
