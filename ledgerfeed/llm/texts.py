@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,11 +33,37 @@ class Block:
         return [v.decode("utf-8", "replace") for v in self.values.to_pylist()]
 
 
-def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, Block]]:
+#: The large table that this worker keeps between tasks, by its name.
+_kept_table: dict[str, object] = {}
+
+
+def worker_table(name: str, make: Callable[[], object]):
+    """A large table that takes long to make, kept in this worker while tasks that name it follow each other."""
+    if name not in _kept_table:
+        _kept_table[name] = make()
+    return _kept_table[name]
+
+
+def _drop_other_tables(name: str | None) -> None:
+    """Give back the memory of tables that the task at hand does not need: workers serve many operators in turn."""
+    if others := [n for n in _kept_table if n != name]:
+        for other in others:
+            del _kept_table[other]
+        gc.collect()
+        # freed memory would stay with the process otherwise
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim is not None:
+            trim(0)
+
+
+def text_blocks(
+    column: pa.Array, block_bytes: int = BLOCK_BYTES, table: str | None = None
+) -> Iterator[tuple[int, Block]]:
     """Cut a column of texts into blocks of about ``block_bytes``; a longer text is a block of its own.
 
-    Missing texts count as empty.
+    Missing texts count as empty.  ``table`` names the ``worker_table`` that the caller uses; others are dropped.
     """
+    _drop_other_tables(table)
     values = column.cast(pa.large_binary()).fill_null(b"")
     n = len(values)
     if not n:
@@ -55,13 +83,14 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
 
 
 def with_text_results(
-    docs: DataFrame, function: Callable[[Block], dict], schema: str, keep: list[str]
+    docs: DataFrame, function: Callable[[Block], dict], schema: str, keep: list[str], table: str | None = None
 ) -> DataFrame:
     """The ``keep`` columns of ``docs`` and, for each text, what ``function`` makes of it.
 
     ``function`` gets a block of texts and returns one value per text for each
     column of ``schema``.  A kept column whose name is in ``schema`` is replaced,
-    unless it is the text itself, which ``schema`` may name to change it.
+    unless it is the text itself, which ``schema`` may name to change it.  ``table`` names
+    the ``worker_table`` that the function uses, if any.
     """
     added = StructType.fromDDL(schema)
     kept = [c for c in keep if c not in added.fieldNames()]
@@ -71,7 +100,7 @@ def with_text_results(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, block in text_blocks(batch.column(len(kept))):
+            for first, block in text_blocks(batch.column(len(kept)), table=table):
                 made = function(block)
                 columns = [batch.column(i).slice(first, len(block)) for i in range(len(kept))]
                 columns += [pa.array(made[f.name], f.type) for f in kinds]

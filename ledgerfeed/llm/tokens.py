@@ -13,7 +13,6 @@ import hashlib
 import json
 import os
 import re
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgerfeed.llm.texts import Block, read_documents, with_text_results
+from ledgerfeed.llm.texts import Block, read_documents, with_text_results, worker_table
 
 TOKENIZER = "word_bpe_49k.json"
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -157,9 +156,8 @@ def _byte_letters() -> list[str]:
     return [letters[b] for b in range(256)]
 
 
-@lru_cache(maxsize=2)
 def codec(definition: str) -> WordCodec:
-    return WordCodec(definition)
+    return worker_table(definition, lambda: WordCodec(definition))
 
 
 def _encoded(definition: str, results):
@@ -184,7 +182,7 @@ def read_definition(folder: str | None = None, name: str = TOKENIZER) -> str:
 def encode_documents(docs: DataFrame, definition: str, keep: list[str]) -> DataFrame:
     """The ``keep`` columns and the token ids of each whole text; missing and empty texts have none."""
     results = lambda ids, pieces: {"ids": np.frombuffer(ids, "<u4").astype(np.int32)}
-    return with_text_results(docs, _encoded(definition, results), "ids array<int>", keep)
+    return with_text_results(docs, _encoded(definition, results), "ids array<int>", keep, definition)
 
 
 def decode_documents(encoded: DataFrame, definition: str, keep: list[str]) -> DataFrame:
@@ -217,4 +215,5 @@ def token_digests(spark: SparkSession, location: str, folder: str | None = None)
         _encoded(definition, lambda ids, pieces: _digests(definition, ids)),
         "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
         ["doc_id"],
+        definition,
     )
