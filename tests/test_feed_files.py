@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ledgerfeed.operators.income import JOURNAL_COLUMNS
 from ledgerfeed.plans import export
 
 
@@ -14,7 +15,7 @@ def test_file_names_stamp_income_year_first_and_invoices_day_first():
 
 
 def test_empty_feed_writes_no_file(spark, tmp_path):
-    empty = spark.createDataFrame([], "seq long")
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in [*JOURNAL_COLUMNS, "seq"]))
     folder = tmp_path / "files"
     assert export.write_feed(empty, export.INCOME, str(folder), dt.datetime(2026, 2, 12, 2, 0)) is None
     assert not folder.exists()
