@@ -53,7 +53,8 @@ def write_text_file(lines: DataFrame, target: str, line_sep: str, least: int = 1
     The file appears whole or not at all, and not with fewer than ``least`` lines.
     """
     spark = lines.sparkSession
-    work = f"{target}.writing-{uuid.uuid4().hex}"
+    folder, work = os.path.dirname(target), f"{target}.writing-{uuid.uuid4().hex}"
+    made_folder = not exists(spark, folder)
     try:
         lines.write.option("lineSep", line_sep).text(work)
         enough = len(spark.read.option("lineSep", line_sep).text(work).take(least)) == least
@@ -62,4 +63,6 @@ def write_text_file(lines: DataFrame, target: str, line_sep: str, least: int = 1
             move(spark, os.path.join(work, part), target)
     finally:
         delete(spark, work)
+        if made_folder and not names(spark, folder):
+            delete(spark, folder)
     return enough
