@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfeed.operators import submissions, upkeep
+from ledgerfeed.plans.list_load import load_lists
+from ledgerfeed.session import materialize
 from ledgerfeed.sources.ledger import read_table
 from ledgerfeed.sources.lists import list_records
 from ledgerfeed.sources.price_list import PRICE_LIST_COLUMNS, clean_price_list
@@ -88,11 +90,70 @@ def load_registers_job(spark: SparkSession, location: str) -> DataFrame:
     return upkeep.load_registers(existing, staged)
 
 
+def load_upkeep_lists_job(spark: SparkSession, location: str) -> DataFrame:
+    """What each record of finance's four lists did when all are loaded in one run.
+
+    The tables as they are after the load are written beside the job's other tables.
+    """
+    table = lambda name: spark.read.parquet(f"{location}/{name}.parquet")
+    loaded = load_lists(
+        table("list_lines"), read_table(spark, location, "charge_types"), read_table(spark, location, "attribute_values"),
+        table("branches"), read_table(spark, location, "booksellers"), read_table(spark, location, "plugin_settings"),
+        table("cash_registers"), CHARGE_FIELD_IDS, INCOME_COST_CENTRE_ID,
+    )
+    for name in ("charge_types", "attribute_values", "plugin_settings", "cash_registers"):
+        materialize(getattr(loaded, name), f"loaded-{name}")
+    return loaded.outcomes
+
+
 def latest_runs_job(spark: SparkSession, location: str) -> DataFrame:
     """The latest export run, and the latest one that found something to send."""
     return submissions.latest_runs(spark.read.parquet(f"{location}/run_log.parquet"))
 
 
+_UPKEEP_NAME = "upper(trim(coalesce({}, '')))"
+
+LOAD_UPKEEP_LISTS_SQL = f"""
+WITH records AS (
+    SELECT line_no, list, list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+           lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) AS f
+    FROM list_lines QUALIFY line_no > min(line_no) OVER (PARTITION BY list)
+),
+keyed AS (
+    SELECT line_no, list, CASE list WHEN 'prices' THEN {_UPKEEP_NAME.format("f[3]")}
+           ELSE {_UPKEEP_NAME.format("f[3]")} || chr(10) || {_UPKEEP_NAME.format("f[1]")} END AS k
+    FROM records WHERE list IN ('prices', 'tills')
+),
+known AS (
+    SELECT 'prices' AS list, {_UPKEEP_NAME.format("code")} AS k FROM charge_types
+    UNION SELECT 'tills', {_UPKEEP_NAME.format("branch")} || chr(10) || {_UPKEEP_NAME.format("name")} FROM cash_registers
+),
+entities AS (
+    SELECT 'suppliers' AS list, vendor_id::VARCHAR AS target, {_UPKEEP_NAME.format("name")} AS k, (
+        SELECT json_extract_string(CASE WHEN json_valid(setting_value) THEN setting_value ELSE '{{}}' END, '$."' || vendor_id || '"')
+        FROM plugin_settings WHERE setting_key = 'vendor_supplier_mappings') AS stored
+    FROM booksellers
+    UNION ALL
+    SELECT 'branch accounts', branch_code, {_UPKEEP_NAME.format("branch_name")}, (
+        SELECT arg_min(value, value_id) FROM attribute_values
+        WHERE tablename = 'branches' AND field_name = 'Income Cost Centre' AND record_id = branch_code)
+    FROM branches
+),
+stored AS (
+    SELECT r.line_no, r.list, e.target, r.f[2] AS value,
+           coalesce(lag(r.f[2]) OVER (PARTITION BY r.list, e.target ORDER BY r.line_no), e.stored) AS before
+    FROM records r LEFT JOIN entities e ON e.list = r.list AND e.k = {_UPKEEP_NAME.format("r.f[1]")}
+    WHERE r.list IN ('suppliers', 'branch accounts')
+)
+SELECT line_no, list, NULL::VARCHAR AS target, CASE WHEN (list, k) IN (SELECT (list, k) FROM known) THEN 'known'
+       WHEN row_number() OVER (PARTITION BY list, k ORDER BY line_no) > 1 THEN 'repeated' ELSE 'added' END AS outcome
+FROM keyed
+UNION ALL
+SELECT line_no, list, target, CASE WHEN target IS NULL THEN 'unknown' WHEN before IS NULL THEN 'added'
+                                   WHEN before = value THEN 'same' ELSE 'changed' END
+FROM stored
+"""
+
 LATEST_RUNS_SQL = """
 WITH labelled AS (
     SELECT *, CASE WHEN status IS DISTINCT FROM 'success' THEN 'failed' WHEN income_found OR invoices_found THEN 'processed'

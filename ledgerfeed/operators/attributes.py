@@ -159,3 +159,22 @@ def effective_attributes(branches: DataFrame, values: DataFrame, defaults: Defau
         F.coalesce("objective", F.lit(defaults.objective)).alias("effective_objective"),
         (F.col("cost_centre").isNull() | F.col("objective").isNull()).alias("uses_default"),
     )
+
+
+def moved_cost_centres(branches: DataFrame, listed: DataFrame, values: DataFrame, defaults: Defaults) -> DataFrame:
+    """Branches whose income cost centre is another one in finance's list.
+
+    ``branches`` has branch_code and branch_name, ``listed`` line_no, branch_name and cost_centre.  Names match
+    ignoring letter case and outer spaces, and the first record of a name counts.  Branches without a stored or listed
+    cost centre have the default.
+    """
+    name = F.upper(F.trim("branch_name")).alias("_name")
+    first = listed.groupBy(name).agg(F.min_by(F.coalesce("cost_centre", F.lit("")), "line_no").alias("_listed"))
+    stored = stored_branch_attributes(values).select(F.col("branch").alias("branch_code"), F.col("cost_centre").alias("_stored"))
+    default = F.lit(defaults.cost_centre).cast("string")
+    both = branches.select("branch_code", name).join(stored, "branch_code", "left").join(first, "_name", "left")
+    return both.select(
+        "branch_code",
+        F.coalesce("_stored", default).alias("old_cost_centre"),
+        F.coalesce("_listed", default).alias("new_cost_centre"),
+    ).where(~F.col("old_cost_centre").eqNullSafe(F.col("new_cost_centre")))

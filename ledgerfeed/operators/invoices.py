@@ -282,6 +282,23 @@ def resolve_fund_accounts(rows: DataFrame, settings: DataFrame, defaults: Defaul
     ).drop(*[f"map_{k}" for k in FUND_SEGMENTS])
 
 
+def accruals(invoices: DataFrame, order_lines: DataFrame, settings: DataFrame, defaults: Defaults, day: str) -> DataFrame:
+    """Units delivered by ``day`` on invoices still open at its end, and their cost without tax, per account."""
+    last = F.lit(day).cast("date")
+    still_open = invoices.where((F.col("shipment_date") <= last) & (F.col("close_date").isNull() | (F.col("close_date") > last)))
+    goods = order_lines.join(still_open.select("invoice_id"), "invoice_id", "left_semi").select(
+        "fund_code",
+        unit_count(F.col("quantity")).cast("bigint").alias("units"),
+        round_half_up(F.coalesce(F.col("unit_price"), F.lit(0))).alias("price"),
+    )
+    cost = F.sum(F.col("units") * F.col("price")).cast(AMOUNT)
+    by_fund = goods.where("units > 0").groupBy("fund_code").agg(F.sum("units").alias("units"), cost.alias("net"))
+    accounts = [column for column, _ in FUND_SEGMENTS.values()]
+    return resolve_fund_accounts(by_fund, settings, defaults).groupBy(*accounts).agg(
+        F.sum("units").alias("units"), F.sum("net").cast(AMOUNT).alias("net")
+    )
+
+
 def distribution_account() -> Column:
     """Seven-part account: 1000, the four fund segments, 000000, 000000."""
     parts = [F.lit("1000")] + [F.coalesce(F.col(c), F.lit("")) for c, _ in FUND_SEGMENTS.values()]

@@ -26,10 +26,11 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfeed.functions.columns import is_blank
 from ledgerfeed.session import materialize
 from ledgerfeed.operators import attributes, income, postings, repair, selection, sessions, submissions
 from ledgerfeed.sources.ledger import Ledger
-from ledgerfeed.sources.schemas import MONEY
+from ledgerfeed.sources.schemas import AMOUNT, MONEY
 from ledgerfeed.sources.settings import Defaults, load_defaults
 
 
@@ -233,3 +234,35 @@ def correction_journal(ledger: Ledger, defaults: Defaults, late: DataFrame) -> D
         income.summarize_income(income.split_vat(posted, ledger.attribute_values, defaults)), "correction-summary"
     )
     return journal_of(summary, ledger.cashups, ledger, defaults)
+
+
+def income_by_moved_branch(ledger: Ledger, defaults: Defaults, moved: DataFrame) -> DataFrame:
+    """Journal rows of sent cashups that are coded to the cost centre of a branch in ``moved``, summed by branch and account.
+
+    ``moved`` has branch_code, old_cost_centre and new_cost_centre.  Rows coded to a charge type's own cost centre don't move.
+    """
+    sent = submissions.only_submitted(ledger.cashups, ledger.export_ledger, submissions.CASHUP)
+    _, posted = _whole_history_postings(ledger, sent)
+    summary = income.summarize_income(income.split_vat(posted, ledger.attribute_values, defaults))
+    own = attributes.stored_charge_attributes(ledger.attribute_values).where(~is_blank("cost_centre"))
+    staying = own.select(F.col("code").alias("debit_type"))
+    rows = summary.join(staying, "debit_type", "left_anti").join(moved, F.col("credit_branch") == F.col("branch_code"))
+    # few rows are left a branch and charge type; only those are coded
+    by_type = rows.groupBy("branch_code", "old_cost_centre", "new_cost_centre", "credit_branch", "debit_type").agg(
+        F.sum("net").alias("net"), F.sum("vat").alias("vat")
+    )
+    coded = attributes.resolve_income_accounts(by_type, ledger.attribute_values, defaults)
+    account = ["objective", "subjective", "subanalysis", "vat_code"]
+    summed = coded.groupBy("branch_code", "old_cost_centre", "new_cost_centre", *account)
+    return materialize(summed.agg(F.sum("net").cast(AMOUNT).alias("net"), F.sum("vat").cast(AMOUNT).alias("vat")), "moved-income")
+
+
+def recoding_journal(moved_income: DataFrame) -> DataFrame:
+    """Two entries for each row of ``income_by_moved_branch``: out of the old cost centre, into the new one."""
+    entries = F.array(
+        F.struct(F.col("old_cost_centre").alias("cost_centre"), (-F.col("net")).alias("net"), (-F.col("vat")).alias("vat")),
+        F.struct(F.col("new_cost_centre").alias("cost_centre"), "net", "vat"),
+    )
+    return moved_income.select("branch_code", "objective", "subjective", "subanalysis", "vat_code", F.explode(entries).alias("e")).select(
+        "branch_code", "e.cost_centre", "objective", "subjective", "subanalysis", "vat_code", "e.net", "e.vat"
+    )

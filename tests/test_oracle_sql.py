@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from ledgerfeed.jobs import audit, income, invoices, quality, streams, submissions, upkeep
+from ledgerfeed.jobs import audit, income, invoices, lists, quality, streams, submissions, upkeep
 from ledgerfeed.sources.schemas import TABLES
 
 PAIRS = {
@@ -83,6 +83,11 @@ PAIRS = {
     "correct_sent_cashups": (audit.correct_sent_cashups_job, audit.CORRECT_SENT_CASHUPS_SQL),
     "income_on_default_codes": (audit.income_on_default_codes_job, audit.INCOME_ON_DEFAULT_CODES_SQL),
     "shadowed_invoices": (audit.shadowed_invoices_job, audit.SHADOWED_INVOICES_SQL),
+    "debt_recovery": (audit.debt_recovery_job, audit.DEBT_RECOVERY_SQL),
+    "excess_refunds": (audit.excess_refunds_job, audit.EXCESS_REFUNDS_SQL),
+    "year_end_accruals": (audit.year_end_accruals_job, audit.YEAR_END_ACCRUALS_SQL),
+    "recode_sent_income": (audit.recode_sent_income_job, audit.RECODE_SENT_INCOME_SQL),
+    "load_upkeep_lists": (lists.load_upkeep_lists_job, lists.LOAD_UPKEEP_LISTS_SQL),
     "ledger_stream_ingest": (streams.ledger_stream_ingest_job, streams.LEDGER_STREAM_INGEST_SQL),
 }
 
@@ -101,7 +106,7 @@ def _rows(rows):
 def extract(request, data_dir):
     location = f"{data_dir}/{request.param}"
     con = duckdb.connect()
-    for name in TABLES:
+    for name in [*TABLES, "list_lines", "branches", "cash_registers"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     yield location, con
     con.close()
