@@ -8,13 +8,17 @@ are contamination.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerfeed.llm.texts import Block, beside_own_columns, read_documents, with_text_results
+from ledgerfeed.session import discard, materialize
 
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many is in a benchmark item.
@@ -22,6 +26,9 @@ MIN_SHARE = 20
 #: Words of items in one automaton; more items take more automata and passes.
 AUTOMATON_WORDS = 1_000_000
 
+#: Spans of words: the first one and the one after the last.
+SPANS = T.ArrayType(T.StructType().add("first", T.IntegerType()).add("end", T.IntegerType()))
+
 #: Digits, letters and bytes beyond ASCII make words; A to Z count as lower case.
 _FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -137,7 +144,7 @@ def _item_words(benchmark: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]
     yield lot
 
 
-def _search(automaton: Broadcast, number: int):
+def _search(automaton: Broadcast):
     def search(block: Block) -> dict:
         counts, spans, items = [], [], []
         text, offsets = block.data.tobytes(), block.offsets.tolist()
@@ -147,7 +154,7 @@ def _search(automaton: Broadcast, number: int):
             counts.append(len(words))
             spans.append(merged([(first, end) for first, end, _ in found]))
             items.append([automaton.value.names[i] for i in set().union(*(who for *_, who in found))])
-        return {"n_words": counts, f"__spans{number}": spans, f"__items{number}": items}
+        return {"n_words": counts, "__spans": spans, "__items": items}
 
     return search
 
@@ -155,25 +162,43 @@ def _search(automaton: Broadcast, number: int):
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns with the number of words, the spans of words in benchmark items and those items' ids.
 
-    ``spans`` holds (first, end) by word, ``items`` is sorted.  Missing texts have
+    ``spans`` holds (first, end) by word, in order and without overlaps, ``items`` is sorted.  Missing texts have
     no words.  Items that repeat an id count as one; items without words match nothing.
-    Each automaton is bounded by AUTOMATON_WORDS; every lot of items takes one pass.
+    Each automaton is bounded by AUTOMATON_WORDS.  Every lot of items takes one pass, whose result is written
+    before the next one, so no more than one automaton is in memory.
     """
-    found, lots = docs, 0
-    for lot in _item_words(benchmark):
+    schema = "n_words bigint, __spans array<struct<first:int,end:int>>, __items array<string>"
+    columns = [c for c in dict.fromkeys(keep) if c not in ("n_words", "spans", "items")]
+    found, before = docs, []
+    lots = _item_words(benchmark)
+    lot = next(lots)
+    while True:
+        following = next(lots, None)
         automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(lot))
-        schema = f"n_words bigint, __spans{lots} array<struct<first:int,end:int>>, __items{lots} array<string>"
-        before = [f"__{kind}{i}" for i in range(lots) for kind in ("spans", "items")]
-        passed = [c for c in dict.fromkeys([*keep, "text"]) if c not in ("n_words", "spans", "items")]
-        found = with_text_results(found, _search(automaton, lots), schema, [*passed, *before])
-        lots += 1
-    together = lambda kind: F.concat(*(f"__{kind}{i}" for i in range(lots)))
-    columns = [c for c in passed if c in keep]
+        # only a further pass needs the texts again
+        passed = [*columns, *before] if following is None else list(dict.fromkeys([*columns, "text", *before]))
+        found = with_text_results(found, _search(automaton), schema, passed)
+        together = lambda kind: F.concat(f"__all_{kind}", f"__{kind}") if before else F.col(f"__{kind}")
+        found = found.withColumns({f"__all_{kind}": together(kind) for kind in ("spans", "items")}).drop("__spans", "__items")
+        if following is None:
+            break
+        written = materialize(found, "benchmark-items")
+        automaton.destroy()
+        if before:
+            discard(earlier)
+        found = earlier = written
+        before, lot = ["__all_spans", "__all_items"], following
+    spans = _merged_spans(F.col("__all_spans")) if before else F.col("__all_spans")
     return found.select(
-        *columns, "n_words", together("spans").alias("spans"), F.array_sort(F.array_distinct(together("items"))).alias("items")
+        *columns, "n_words", spans.alias("spans"), F.array_sort(F.array_distinct("__all_items")).alias("items")
     )
 
 
+@F.pandas_udf(SPANS)
+def _merged_spans(spans: pd.Series) -> pd.Series:
+    return spans.map(lambda own: merged([(s["first"], s["end"]) for s in own]))
+
+
 def merged(spans: list) -> list[dict]:
     """Spans without overlaps, in order."""
     joined: list[list[int]] = []
@@ -218,3 +243,32 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return found.where(~_contaminated(_hit_words(F.col("spans")), F.col("n_words")))
 
     return beside_own_columns(docs, {"n_words", "spans", "items"}, clean)
+
+
+def _without_words(text: str, spans: list) -> str:
+    """``text`` without the words of ``spans`` and what stands between them."""
+    data = text.encode()
+    words = [m.span() for m in re.finditer(rb"[^ ]+", data.translate(_FOLD))]
+    kept, at = [], 0
+    for span in spans:
+        kept.append(data[at : words[span["first"]][0]])
+        at = words[span["end"] - 1][1]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+@F.pandas_udf(T.StringType())
+def _cut(text: pd.Series, spans: pd.Series) -> pd.Series:
+    return pd.Series([_without_words(t, s) if t is not None and len(s) else t for t, s in zip(text, spans)], dtype=object)
+
+
+def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """All documents, without the spans of text that benchmark items have.
+
+    For corpora where no item may stay, however small its share of a document.  A span is cut from its
+    first word to its last one; texts without a span and missing ones stay as they are.
+    """
+
+    def clean(own: DataFrame) -> DataFrame:
+        return find_benchmark_items(own, benchmark, own.columns).withColumn("text", _cut("text", "spans"))
+
+    return beside_own_columns(docs, {"n_words", "spans", "items"}, clean)

@@ -193,6 +193,29 @@ def test_odd_texts_have_defined_answers(spark, docs):
     assert repeats.drop_repeated_passages(docs).columns == near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_benchmark_words_are_cut_out(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    benchmark = spark.createDataFrame([("a", item), ("b", "Short item"), ("c", None)], "item_id string, text string")
+    long_text = f"{prose(1, 400)}. É {item.upper().replace(' ', ', ')}; short--ITEM, end"
+    texts = [long_text, "no item here\n", f"x {item}", item, None, ""]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id bigint, text string, spans int")
+    cut = lambda: [tuple(r) for r in decontamination.cut_benchmark_spans(docs, benchmark).orderBy("doc_id").collect()]
+    expected = [f"{prose(1, 400)}. É , end", "no item here\n", "x ", "", None, ""]
+    assert cut() == [(i, t, 7) for i, t in enumerate(expected)]
+
+
+def test_benchmark_in_several_lots(spark, monkeypatch):
+    items = [(f"i{n}", " ".join(f"w{n + i}" for i in range(15))) for n in range(0, 40, 10)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(60))), (1, "w1 w2"), (2, None)], "doc_id bigint, text string")
+    find = lambda: sorted(map(tuple, decontamination.find_benchmark_items(docs, benchmark, ["doc_id"]).collect()))
+    whole = find()
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 20)
+    assert find() == whole
+    assert [(r[0], r[1], [tuple(s) for s in r[2]], r[3]) for r in whole] == [
+        (1, 2, [], []), (1, 60, [(0, 45)], ["i0", "i10", "i20", "i30"]), (2, 0, [], [])]
+
+
 def test_licence_notices(spark):
     texts = ["Some words.\nReleased under the MIT License.", "licensed under the apache license, version 2.0", prose(8, 50), None]
     model = licences.LicenceModel([prose(i, 12) for i in range(100)])
@@ -200,6 +223,27 @@ def test_licence_notices(spark):
     assert {r["doc_id"]: [n["family"] for n in r["notices"]] for r in found.collect()} == {0: ["mit"], 1: ["apache-2.0"], 2: [], 3: []}
 
 
+def test_licence_families_are_told_apart():
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.")
+    notices = {
+        "This code is licensed under the terms of the MIT license.": "mit", gnu.format(""): "gpl", gnu.format("Lesser "): "lgpl",
+        gnu.format("Affero "): "agpl", "Distributed under the BSD license": "bsd",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        # families that the model does not know
+        "Licensed under the Eclipse Public License 2.0.": "unknown", "This file is licensed under the Boost Software License.": "unknown",
+        # no licences
+        "The officer wrote down the license plate of the car.": None, "Qwrtz.": None, "": None,
+    }
+    # ordinary text has such words too
+    ordinary = ["She lost the license plate of her old car.", "The officer wrote to the people of the street.", "He had permission to use the car."]
+    model = licences.LicenceModel([prose(i, 12) for i in range(100)] + ordinary * 5)
+    ((_, block),) = text_blocks(pa.array(list(notices)))
+    assert [[n["family"] for n in found] for found in model.notices(block)] == [[f] if f else [] for f in notices.values()]
+
+
 def test_wrapped_licence_notices():
     wrapped = {
         "gpl": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
