@@ -9,9 +9,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerfeed.operators import upkeep
-from ledgerfeed.operators.submissions import latest_runs
+from ledgerfeed.operators.attributes import effective_attributes
+from ledgerfeed.operators.submissions import latest_runs, recent_unsubmitted, submission_gaps
 from ledgerfeed.sources.price_list import read_price_list
-from ledgerfeed.sources.settings import vendor_rows
+from ledgerfeed.sources.settings import Defaults, vendor_rows
 
 VALUES_SCHEMA = "value_id bigint, field_id bigint, tablename string, field_name string, record_id string, value string"
 
@@ -216,3 +217,62 @@ def test_load_charge_types_adds_each_new_code_once(spark):
         "LOSSADMIN": ("Lost item fee", False, True),
     }
     assert _same(upkeep.load_charge_types(out, staged), out)
+
+
+def test_vendor_coverage_lists_mapped_and_active_vendors(spark):
+    vendors = spark.createDataFrame(
+        [(1, "Mapped", True), (2, "Closed, mapped", False), (3, "Open", True), (4, "Closed", False), (5, "Unclear", None)],
+        "vendor_id bigint, name string, active boolean",
+    )
+    keys = spark.createDataFrame([("1",), ("1",), ("2",), ("99",), (None,)], "vendor_key string")
+    assert _rows(upkeep.vendor_coverage(vendors, keys)) == [
+        (1, "Mapped", True, 1), (2, "Closed, mapped", True, 1), (3, "Open", False, 0),
+    ]
+
+
+def test_catalog_reports_leave_out_system_types(spark):
+    types = spark.createDataFrame(
+        [("PRINT", "Printing", False), ("LOST", "Lost item", True), ("CARD", None, False), ("FINE", "Fine", False)],
+        "code string, description string, is_system boolean",
+    )
+    # three values of two definitions belong to charge types
+    assert _rows(upkeep.catalog_summary(types, _values(spark))) == [(3, 2, 3)]
+    assert _rows(upkeep.catalog_summary(types.limit(0), _values(spark).limit(0))) == [(0, 0, 0)]
+    stored = spark.createDataFrame(
+        [("FINE", "S", "C1", "8610"), ("LOST", "Z", "C2", "1"), ("PRINT", "S", "C3", "2")],
+        "code string, vat_letter string, cost_centre string, subanalysis string",
+    )
+    assert _rows(upkeep.catalog_listing(types, stored, k=2)) == [
+        (1, "CARD", None, None, None, None), (2, "FINE", "Fine", "S", "C1", "8610"),
+    ]
+
+
+def test_unsent_records_of_the_last_days(spark):
+    day = dt.date(2025, 6, 30)
+    invoices = spark.createDataFrame(
+        [
+            (1, "SI1", day), (2, "SI2", day), (3, "SI3", dt.date(2025, 6, 20)),
+            (4, "SI4", dt.date(2025, 6, 19)), (5, "SI5", None), (6, "SI6", dt.date(2025, 7, 2)),
+        ],
+        "invoice_id bigint, invoice_number string, close_date date",
+    )
+    cashups = spark.createDataFrame([(7, dt.datetime(2025, 6, 25, 18))], "cashup_id bigint, closed_at timestamp_ntz")
+    sent = spark.createDataFrame([("invoice", "si2 "), ("cashup", "7"), ("cashup", "SI1")], "kind string, record_key string")
+    assert _rows(submission_gaps(invoices, cashups, sent, day, days=10)) == [("cashup", 0), ("invoice", 3)]
+    assert _rows(recent_unsubmitted(invoices, cashups, sent, day, days=10, k=2)) == [
+        ("invoice", 1, 6, dt.date(2025, 7, 2)), ("invoice", 2, 1, day),
+    ]
+
+
+def test_effective_attributes_default_only_what_is_not_stored(spark):
+    branches = spark.createDataFrame([("B1",), ("B2",), ("B3",)], "branch string")
+    values = spark.createDataFrame(
+        [
+            (1, 1, "branches", "Income Cost Centre", "B1", "C1"), (2, 2, "branches", "Income Objective", "B1", ""),
+            (3, 2, "branches", "Income Objective", "B2", "O2"), (4, 1, "branches", "Income Cost Centre", "GONE", "C9"),
+        ],
+        VALUES_SCHEMA,
+    )
+    assert _rows(effective_attributes(branches, values, Defaults(cost_centre="C0", objective="O0"))) == [
+        ("B1", "C1", "C1", "", "", False), ("B2", None, "C0", "O2", "O2", True), ("B3", None, "C0", None, "O0", True),
+    ]
