@@ -5,11 +5,23 @@ from __future__ import annotations
 import os
 import tempfile
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfeed.sources import files
 
+#: State of streams (the ingest's id set) lives in RocksDB, off the JVM heap, in memory that
+#: doesn't grow with the number of state partitions.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # each batch checkpoints only its changes to that state, not a full snapshot
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 # Settings the jobs are written for.  Adaptive execution re-plans joins from
 # runtime sizes: a side only becomes a broadcast when its measured size is under
 # spark.sql.autoBroadcastJoinThreshold, and skewed join partitions are split.
@@ -19,11 +31,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    # streaming state (the ingest's id set) lives in RocksDB, off the JVM heap
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # each batch checkpoints only its changes to that state, not a full snapshot
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_CONF,
 }
 
 
@@ -37,6 +45,19 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Hold runtime settings for a while, then put back what was set before."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session for tests and timing runs (UI off, no extra ports)."""
     builder = (
@@ -100,12 +121,8 @@ def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
     # once the table is written, nothing reads the shuffle files that led to it
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with settings(spark, {SHUFFLE_CLEANUP: "true"}):
         df.write.parquet(path)
-    finally:
-        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
     # the schema is known, so reading back needs no pass over the file footers
     table = spark.read.schema(df.schema).parquet(path)
     _written[table] = path

@@ -124,9 +124,17 @@ class Ledger:
         return replace(self, export_dir=export_dir, _cache=dict(self._cache))
 
 
-def stream_table(spark: SparkSession, location: str, table: str, schema: StructType, max_files_per_trigger: int) -> DataFrame:
-    """A stream of the files of one extract table, whether the table is one file or a folder of them."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+#: How much of a table ``stream_table`` puts into a micro-batch, as bytes of its files.
+BATCH_BYTES = 2**30
+
+
+def stream_table(spark: SparkSession, location: str, table: str, schema: StructType) -> DataFrame:
+    """A stream of the files of one extract table, whether the table is one file or a folder of them.
+
+    A batch takes files by their size, not their number: it has a fixed cost, which many
+    small files would otherwise each pay.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     name = f"{table}.parquet"
     single = spark.read.format("binaryFile").option("pathGlobFilter", name).load(location).select("path")
     if single.isEmpty():

@@ -52,7 +52,7 @@ def export_stream(
     defaults = load_defaults(ledger.plugin_settings)
     prefix = defaults.file_prefix_income if kind == export.INCOME else defaults.file_prefix_invoices
     if source is None:
-        arriving = stream_table(spark, location, table, schema, max_files_per_trigger)
+        arriving = stream_table(spark, location, table, schema)
     else:
         arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     if kind == export.INVOICES:

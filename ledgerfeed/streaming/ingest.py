@@ -2,9 +2,8 @@
 
 Files arrive in the order the extract records them.  The stream drops repeated
 ``line_id`` values with Structured Streaming's stateful de-duplication: the
-state is the set of ids seen so far, kept per shuffle partition in the state
-store (RocksDB by default, see ``ledgerfeed.session``) and saved with every
-checkpoint.  Each micro-batch therefore looks up only its own ids instead of
+state is the set of ids seen so far, kept per shuffle partition in RocksDB,
+whatever store the session is set to, and saved with every checkpoint.  Each micro-batch therefore looks up only its own ids instead of
 re-reading the clean table, so a batch costs what its own rows cost however
 long the ledger history grows.
 
@@ -24,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfeed.session import STATE_STORE_CONF, settings
 from ledgerfeed.sources import schemas
 from ledgerfeed.sources.ledger import stream_table
 
@@ -63,7 +63,9 @@ def ledger_stream_ingest(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    # a query keeps the settings that it started with; by default the id set would have to fit the heap
+    with settings(spark, STATE_STORE_CONF):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -76,6 +78,6 @@ def read_clean_lines(spark: SparkSession, target: str) -> DataFrame:
 
 def ingest_extract(spark: SparkSession, location: str, target: str, checkpoint: str) -> DataFrame:
     """Stream the extract's account lines into ``target`` and return the clean table."""
-    arriving = stream_table(spark, location, "account_lines", schemas.ACCOUNT_LINES, 1)
+    arriving = stream_table(spark, location, "account_lines", schemas.ACCOUNT_LINES)
     ledger_stream_ingest(spark, location, target, checkpoint, arriving=arriving)
     return read_clean_lines(spark, target)

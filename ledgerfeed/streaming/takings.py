@@ -54,11 +54,12 @@ def uncashed_takings(
     """Read the account lines that have arrived since the last call, and return the tills' totals.
 
     ``work_dir`` keeps the stream's checkpoint and state between calls.  Lines come from
-    folder ``source`` (default: the extract's own table); the cashups are read anew for each batch.
+    folder ``source``, ``max_files_per_trigger`` files at a time (default: the extract's own table, in
+    large batches); the cashups are read anew for each batch.
     """
     state = os.path.join(work_dir, "open_lines")
     if source is None:
-        arriving = stream_table(spark, location, "account_lines", ACCOUNT_LINES, max_files_per_trigger)
+        arriving = stream_table(spark, location, "account_lines", ACCOUNT_LINES)
     else:
         arriving = spark.readStream.schema(ACCOUNT_LINES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     columns = [part.split()[0] for part in OPEN_LINES.split(", ")]

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerfeed.plans import export
+from ledgerfeed.session import settings
 from ledgerfeed.sources.ledger import read_ledger
 from ledgerfeed.sources.schemas import ACCOUNT_LINES, CASHUPS
 from ledgerfeed.streaming.export_stream import export_stream
@@ -100,3 +101,18 @@ def test_folder_tables_stream_like_single_files(spark, data_dir):
         clean = ingest_extract(spark, location, os.path.join(work, "clean"), os.path.join(work, "ckpt"))
         counts.append(clean.count())
     assert counts == [whole.distinct().count()] * 2
+
+
+def test_small_files_of_a_table_share_a_batch(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="small-files-")
+    location = os.path.join(work, "extract")
+    lines = spark.read.schema(ACCOUNT_LINES).parquet(f"{data_dir}/sf0.001/account_lines.parquet")
+    lines.repartition(6).write.parquet(os.path.join(location, "account_lines.parquet"))
+    store = "spark.sql.streaming.stateStore.providerClass"
+    with settings(spark, {store: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}):
+        clean = ingest_extract(spark, location, os.path.join(work, "clean"), os.path.join(work, "ckpt"))
+    assert clean.count() == lines.distinct().count()
+    assert [n for n in os.listdir(os.path.join(work, "ckpt", "commits")) if n.isdigit()] == ["0"]
+    # the id set is kept off the heap, whatever the session is set to
+    with open(os.path.join(work, "ckpt", "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
