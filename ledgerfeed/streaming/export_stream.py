@@ -43,6 +43,8 @@ def export_stream(
 ) -> DataFrame:
     """Export the records arriving in folder ``source`` (default: the extract's own table).
 
+    Each ``max_files_per_trigger`` files of ``source`` make a batch, and so a feed file.  The
+    extract's own table comes in large batches, because each reads the ledger anew.
     Runs until the source is drained (``availableNow``), then returns the export
     ledger of ``out_dir``.  Batch ``n`` is stamped ``first_run_at + n`` minutes, by
     default with the time at which it runs; a stamp that an earlier file has moves on by seconds.

@@ -116,3 +116,20 @@ def test_small_files_of_a_table_share_a_batch(spark, data_dir):
     # the id set is kept off the heap, whatever the session is set to
     with open(os.path.join(work, "ckpt", "offsets", "0")) as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
+
+
+def test_a_backlog_in_many_files_goes_into_one_feed(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="backlog-")
+    location = os.path.join(work, "extract")
+    os.makedirs(location)
+    for name in os.listdir(f"{data_dir}/sf0.001"):
+        if name != "invoices.parquet":
+            os.symlink(f"{data_dir}/sf0.001/{name}", os.path.join(location, name))
+    spark.read.parquet(f"{data_dir}/sf0.001/invoices.parquet").repartition(4).write.parquet(os.path.join(location, "invoices.parquet"))
+    out = os.path.join(work, "out")
+    sent = export_stream(spark, location, export.INVOICES, out, os.path.join(work, "ckpt"))
+    assert len([n for n in os.listdir(os.path.join(out, "files")) if n.endswith(".csv")]) == 1
+    export.export_incremental(read_ledger(spark, location), os.path.join(work, "batch"), dt.datetime(2026, 7, 1, 2, 0), kinds=("invoices",))
+    key = ["kind", "record_key"]
+    whole = read_ledger(spark, location, os.path.join(work, "batch")).export_ledger
+    assert sorted(map(tuple, sent.select(key).collect())) == sorted(map(tuple, whole.select(key).collect()))
