@@ -88,8 +88,7 @@ def feed_lines(df: DataFrame, kind: str) -> DataFrame:
 
 def _write_lines(df: DataFrame, kind: str, path: str) -> bool:
     """Write a feed as one file in feed order; none is made for a feed without records."""
-    # the receiver takes one file, so one task sorts it, spilling if need be
-    ordered = feed_lines(df, kind).repartition(1).sortWithinPartitions("_k1", "_k2", "_k3").select("value")
+    ordered = feed_lines(df, kind).orderBy("_k1", "_k2", "_k3").select("value")
     # a header alone is no feed
     return files.write_text_file(ordered, path, LINE_SEP, 2 if kind == INVOICES else 1)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,20 +48,31 @@ def delete(spark: SparkSession, path: str) -> None:
     store.delete(target, True)
 
 
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    return [os.path.join(folder, name) for name in names(spark, folder) if name.startswith("part-")]
+
+
 def write_text_file(lines: DataFrame, target: str, line_sep: str, least: int = 1) -> bool:
-    """Write the one partition of ``lines`` (column ``value``) as one file named ``target``.
+    """Write ``lines`` (column ``value``), partition after partition, as one file named ``target``.
 
-    The file appears whole or not at all, and not with fewer than ``least`` lines.
+    The file appears whole or not at all, and not with fewer than ``least`` lines.  Partitions
+    are written side by side; then one task copies them line by line, holding none of them.
     """
     spark = lines.sparkSession
     folder, work = os.path.dirname(target), f"{target}.writing-{uuid.uuid4().hex}"
     made_folder = not exists(spark, folder)
     try:
         lines.write.option("lineSep", line_sep).text(work)
-        enough = len(spark.read.option("lineSep", line_sep).text(work).take(least)) == least
+        reader = spark.read.option("lineSep", line_sep)
+        enough = len(reader.text(work).take(least)) == least
         if enough:
-            part = next(name for name in names(spark, work) if name.startswith("part-"))
-            move(spark, os.path.join(work, part), target)
+            parts = _parts(spark, work)
+            if len(parts) > 1:
+                # a scan for each part keeps their order, which a scan of the folder does not
+                whole = reduce(DataFrame.union, [reader.text(part) for part in parts]).coalesce(1)
+                whole.write.option("lineSep", line_sep).text(os.path.join(work, "whole"))
+                parts = _parts(spark, os.path.join(work, "whole"))
+            move(spark, parts[0], target)
     finally:
         delete(spark, work)
         if made_folder and not names(spark, folder):
