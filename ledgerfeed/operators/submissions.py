@@ -38,7 +38,14 @@ def record_key(df: DataFrame, kind: str):
 def exclude_submitted(df: DataFrame, ledger: DataFrame, kind: str) -> DataFrame:
     """Rows of ``df`` whose key was never sent (anti join, keys never collected)."""
     keyed = df.withColumn("_key", record_key(df, kind))
-    return keyed.join(ledger_keys(ledger, kind), "_key", "left_anti").drop("_key")
+    return keyed.join(_sent_of(keyed, ledger, kind), "_key", "left_anti").drop("_key")
+
+
+def _sent_of(keyed: DataFrame, ledger: DataFrame, kind: str) -> DataFrame:
+    """Sent keys of one kind that ``keyed`` (column ``_key``) has: for few rows, the ledger is scanned but not shuffled."""
+    key = normalised_number("record_key") if kind == INVOICE else F.col("record_key")
+    sent = ledger.where(F.col("kind") == F.lit(kind)).select(key.alias("_key"))
+    return sent.join(keyed.select("_key"), "_key", "left_semi")
 
 
 def only_submitted(df: DataFrame, ledger: DataFrame, kind: str) -> DataFrame:
@@ -66,18 +73,17 @@ def new_entries(
     New ``entry_id`` values continue after the ledger's largest id, numbered in key
     order; keys that the ledger has get none.
     """
-    existing = ledger.where(F.col("kind") == F.lit(kind)).select(
-        (normalised_number("record_key") if kind == INVOICE else F.col("record_key")).alias("_key")
-    )
-    fresh = (
+    keyed = (
         keys.select("record_key")
         .where(F.col("record_key").isNotNull())
         .withColumn("_key", normalised_number("record_key") if kind == INVOICE else F.col("record_key"))
+    )
+    fresh = (
         # spellings of one invoice number that differ in case or trailing
         # space are one key; the first spelling is recorded
-        .groupBy("_key")
+        keyed.groupBy("_key")
         .agg(F.min("record_key").alias("record_key"))
-        .join(existing, "_key", "left_anti")
+        .join(_sent_of(keyed, ledger, kind), "_key", "left_anti")
     )
     # the largest id so far is one number; fetching it keeps the new ids dense
     base = ledger.agg(F.max("entry_id").alias("m")).first()["m"] or 0

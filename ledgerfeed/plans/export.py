@@ -358,7 +358,12 @@ def catch_up(
     left = [(dt.datetime.combine(day, at), *window) for day, window in runs]
     left = [run for run in left if run[0] not in finished]
     if left:
-        build = prepared_feeds(ledger, defaults, min(run[1] for run in left), max(run[2] for run in left))
+        period = min(run[1] for run in left), max(run[2] for run in left)
+        build = prepared_feeds(ledger, defaults, *period)
+        # runs choose among the period's records, not among all there ever were
+        cashups = selection.cashups_in_window(ledger.cashups, *period)
+        invoices = selection.invoices_in_window(ledger.invoices, *period)
+        ledger = ledger.with_table("cashups", materialize(cashups, "cashups")).with_table("invoices", materialize(invoices, "invoices"))
     for run_at, start, end in left:
         sent = [k for k in (INCOME, INVOICES)
                 if files.exists(spark, os.path.join(out_dir, "files", feed_filename(k, run_at, _prefix(defaults, k))))]

@@ -12,6 +12,7 @@ from ledgerfeed.jobs.submissions import catch_up_exports_job, resend_rejected_fi
 from ledgerfeed.operators import submissions
 from ledgerfeed.operators.selection import assign_export_window
 from ledgerfeed.plans import export
+from ledgerfeed.session import settings
 from ledgerfeed.sources import versions
 from ledgerfeed.sources.ledger import ledger_versions, read_ledger
 from tests.test_income_journal import Till
@@ -153,3 +154,14 @@ def test_branch_with_another_field_only_takes_both_defaults(builder):
     builder.add("attribute_values", (1, 9, "branches", "Opening Hours", "NEW", "9-5"))
     found = branch_attributes_job(builder.spark, builder.write()).collect()
     assert [tuple(r) for r in found] == [("NEW", "RN03", "CUL074")]
+
+
+def test_few_records_leave_the_sent_keys_unshuffled(spark, tmp_path):
+    entries = spark.range(50_000).selectExpr("id as entry_id", "'cashup' as kind", "cast(id as string) as record_key")
+    entries.write.parquet(str(tmp_path / "entries"))
+    records = spark.createDataFrame([(3,), (60_000,)], "cashup_id bigint")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        unsent = submissions.exclude_submitted(records, spark.read.parquet(str(tmp_path / "entries")), submissions.CASHUP)
+        assert [r["cashup_id"] for r in unsent.collect()] == [60_000]
+        # the records go to the keys, so only keys that they have are left to compare
+        assert "LeftSemi, BuildRight" in unsent._jdf.queryExecution().executedPlan().toString()
