@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfeed.operators.selection import posting_lines
+from ledgerfeed.operators.selection import distinct_lines, posting_lines
 
 
 def kiosk_repair_needed():
@@ -61,7 +61,10 @@ def backfill_debit_branch(lines: DataFrame, offsets: DataFrame, credit_lines: Da
     ``lines`` are distinct and already kiosk-repaired.  Among several credits the
     one on the lowest offset id wins; with none the branch stays NULL.
     """
-    best = debit_branch_candidates(lines, offsets, credit_lines)
+    return _take_backfill(lines, debit_branch_candidates(lines, offsets, credit_lines))
+
+
+def _take_backfill(lines: DataFrame, best: DataFrame) -> DataFrame:
     joined = lines.join(best, lines["line_id"] == best["debit_id"], "left")
     branch = F.when(
         F.col("debit_type").isNotNull() & F.col("branch").isNull(), F.col("backfill_branch")
@@ -70,9 +73,13 @@ def backfill_debit_branch(lines: DataFrame, offsets: DataFrame, credit_lines: Da
 
 
 def repair_branches(lines: DataFrame, staff: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Kiosk repair, then debit repair, on distinct lines."""
+    """Kiosk repair, then debit repair; ``lines`` may hold copies, the result has none.
+
+    Copies don't change which credit pays a debit, so the candidates are filtered at the
+    scan, and lines are shuffled only once, to keep one of each.
+    """
     kiosk = backfill_kiosk_branch(lines, staff).drop("repaired")
-    return backfill_debit_branch(kiosk, offsets)
+    return _take_backfill(distinct_lines(kiosk), debit_branch_candidates(kiosk, offsets))
 
 
 def repair_subset(chosen: DataFrame, ledger_lines: DataFrame, staff: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -33,12 +33,17 @@ def paid_online() -> Column:
     return F.coalesce(ilike_contains("description", ONLINE_MARKER), F.lit(False))
 
 
-def posting_lines(lines: DataFrame, *more: str) -> DataFrame:
-    """Distinct lines with LINE_COLUMNS, ``online`` and any ``more`` columns.
+def posting_columns(lines: DataFrame, *more: str) -> DataFrame:
+    """The lines, copies included, with LINE_COLUMNS, ``online`` and any ``more`` columns.
 
     The flag stands for the description, which can be long, so no text is shuffled or written.
     """
-    return distinct_lines(lines.select(*LINE_COLUMNS, *more, paid_online().alias("online")))
+    return lines.select(*LINE_COLUMNS, *more, paid_online().alias("online"))
+
+
+def posting_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """Distinct lines with the columns of ``posting_columns``."""
+    return distinct_lines(posting_columns(lines, *more))
 
 
 def income_condition(online: Column | None = None) -> Column:

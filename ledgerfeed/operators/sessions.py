@@ -29,20 +29,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _slot():
-    return F.struct(F.col("closed_at").alias("closed_at"), F.col("cashup_id").alias("cashup_id"))
-
-
-def session_buckets(line_days: DataFrame, cashups: DataFrame) -> DataFrame:
+def session_buckets(line_days: DataFrame, cashups: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Per (register_id, day): the day's cashup slots and the first later one.
 
-    ``line_days`` holds distinct (register_id, day) pairs that have lines.
+    ``line_days`` holds distinct (register_id, day) pairs that have lines.  Slots hold the
+    cashup's closing time, its id and the ``carry`` columns.
     """
+    slot = F.struct("closed_at", "cashup_id", *(carry or []))
     cash_days = (
-        cashups.select("register_id", "cashup_id", "closed_at")
-        .withColumn("day", F.to_date("closed_at"))
+        cashups.withColumn("day", F.to_date("closed_at"))
         .groupBy("register_id", "day")
-        .agg(F.collect_list(_slot()).alias("slots"), F.min(_slot()).alias("first_slot"))
+        .agg(F.collect_list(slot).alias("slots"), F.min(slot).alias("first_slot"))
     )
     days = line_days.select("register_id", "day", F.lit(True).alias("has_lines"))
     both = days.join(cash_days, ["register_id", "day"], "full_outer")
@@ -58,30 +55,36 @@ def session_buckets(line_days: DataFrame, cashups: DataFrame) -> DataFrame:
     )
 
 
-def assign_cashup_session(lines: DataFrame, cashups: DataFrame) -> DataFrame:
-    """Add ``cashup_id`` and ``cashup_closed_at`` to distinct lines.
+def assign_cashup_session(
+    lines: DataFrame, cashups: DataFrame, carry: list[str] | None = None, dated: DataFrame | None = None
+) -> DataFrame:
+    """Add ``cashup_id``, ``cashup_closed_at`` and the cashup's ``carry`` columns to lines.
 
     ``lines`` needs register_id and posted_at.  Lines with no register, or
-    with no cashup at or after them, get NULL.
+    with no cashup at or after them, get NULL.  The days that have lines are read from
+    ``dated``: name the table that ``lines`` came from if they took work to prepare.
     """
+    carry = carry or []
     on_till = lines.where(F.col("register_id").isNotNull())
     off_till = lines.where(F.col("register_id").isNull())
 
     keyed = on_till.withColumn("_day", F.to_date("posted_at"))
-    line_days = keyed.select("register_id", F.col("_day").alias("day")).distinct()
-    buckets = session_buckets(line_days, cashups).withColumnRenamed("day", "_day")
+    days = (lines if dated is None else dated).where(F.col("register_id").isNotNull())
+    line_days = days.select("register_id", F.to_date("posted_at").alias("day")).distinct()
+    buckets = session_buckets(line_days, cashups, carry).withColumnRenamed("day", "_day")
 
     joined = keyed.join(buckets, ["register_id", "_day"], "left")
     same_day = F.array_min(F.filter("slots", lambda s: s["closed_at"] >= F.col("posted_at")))
     slot = F.coalesce(same_day, F.col("later_slot"))
     assigned = joined.withColumns(
-        {"cashup_id": slot["cashup_id"], "cashup_closed_at": slot["closed_at"]}
+        {"cashup_id": slot["cashup_id"], "cashup_closed_at": slot["closed_at"], **{c: slot[c] for c in carry}}
     ).drop("_day", "slots", "later_slot")
 
     unassigned = off_till.withColumns(
         {
             "cashup_id": F.lit(None).cast("bigint"),
             "cashup_closed_at": F.lit(None).cast("timestamp_ntz"),
+            **{c: F.lit(None).cast(cashups.schema[c].dataType) for c in carry},
         }
     )
     return assigned.unionByName(unassigned)

@@ -151,11 +151,10 @@ def _window_postings(ledger: Ledger, selected: DataFrame):
     return session, postings.all_postings(session, links, repaired, carry=["cashup_id"])
 
 
-def _journal_lines(ledger: Ledger, *more: str) -> DataFrame:
-    """All distinct lines with repaired branches and their cashup, written once."""
-    lines = selection.posting_lines(ledger.account_lines, *more)
-    repaired = repair.repair_branches(lines, ledger.staff_members, ledger.account_offsets)
-    return materialize(sessions.assign_cashup_session(repaired, ledger.cashups).drop("cashup_closed_at"), "journal-lines")
+def _repaired_lines(ledger: Ledger) -> DataFrame:
+    """All distinct lines with repaired branches."""
+    lines = selection.posting_columns(ledger.account_lines)
+    return repair.repair_branches(lines, ledger.staff_members, ledger.account_offsets).drop("manager_id")
 
 
 def _whole_history_postings(ledger: Ledger, selected: DataFrame):
@@ -164,7 +163,8 @@ def _whole_history_postings(ledger: Ledger, selected: DataFrame):
     The whole ledger is needed anyway, so it is de-duplicated, repaired and
     assigned to sessions once, written, and read by every later step.
     """
-    prepared = _journal_lines(ledger)
+    assigned = sessions.assign_cashup_session(_repaired_lines(ledger), ledger.cashups)
+    prepared = materialize(assigned.drop("cashup_closed_at"), "journal-lines")
     session = prepared.where(F.col("cashup_id").isNotNull()).join(selected.select("cashup_id"), "cashup_id", "left_semi")
     return session, postings.all_postings(session, ledger.account_offsets, prepared, carry=["cashup_id"])
 
@@ -219,16 +219,18 @@ def late_lines_of_sent_cashups(ledger: Ledger) -> DataFrame:
         | selection.payout_condition()
         | selection.deficit_condition()
     )
-    lines = selection.posting_lines(ledger.account_lines, "recorded_at").where(journal_line)
-    assigned = sessions.assign_cashup_session(lines, ledger.cashups).where("cashup_id is not null")
-    late = assigned.join(sent, "cashup_id").where("recorded_at > sent_at").drop("cashup_closed_at")
-    return materialize(late, "late-lines")
+    lines = selection.posting_columns(ledger.account_lines, "recorded_at").where(journal_line & F.col("register_id").isNotNull())
+    cashups = ledger.cashups.join(sent, "cashup_id", "left")
+    assigned = sessions.assign_cashup_session(lines, cashups, carry=["sent_at"]).drop("cashup_closed_at")
+    # few lines are late, so copies are dropped last
+    return materialize(selection.distinct_lines(assigned.where("recorded_at > sent_at")), "late-lines")
 
 
 def correction_journal(ledger: Ledger, defaults: Defaults, late: DataFrame) -> DataFrame:
     """The income journal of the ``late`` lines alone, split, coded and numbered like any other."""
-    lines = _journal_lines(ledger)
-    session = lines.join(late.select("line_id"), "line_id", "left_semi")
+    # of lines on the other side of an offset, postings take only the type and branch
+    lines = materialize(_repaired_lines(ledger).select("line_id", "debit_type", "branch"), "repaired-branches")
+    session = late.drop("branch").join(lines.select("line_id", "branch"), "line_id")
     posted = postings.all_postings(session, ledger.account_offsets, lines, carry=["cashup_id"])
     summary = materialize(
         income.summarize_income(income.split_vat(posted, ledger.attribute_values, defaults)), "correction-summary"

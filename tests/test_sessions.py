@@ -89,3 +89,14 @@ def test_no_window_over_lines(spark):
     plan = assign_cashup_session(ldf, cdf)._jdf.queryExecution().optimizedPlan().toString()
     # the only window runs over the register-day table, never over line rows
     assert plan.count("Window [") <= 1
+
+
+def test_lines_take_carried_columns_of_their_cashup(spark):
+    at = dt.datetime(2026, 2, 9, 12)
+    lines = spark.createDataFrame([(1, 1, at), (2, None, at), (3, 2, at)], "line_id bigint, register_id bigint, posted_at timestamp_ntz")
+    cashups = spark.createDataFrame(
+        [(7, 1, at + dt.timedelta(hours=6), "early"), (8, 1, at + dt.timedelta(days=1), "late")],
+        "cashup_id bigint, register_id bigint, closed_at timestamp_ntz, note string",
+    )
+    assigned = assign_cashup_session(lines, cashups, carry=["note"]).select("line_id", "cashup_id", "note")
+    assert sorted(map(tuple, assigned.collect())) == [(1, 7, "early"), (2, None, None), (3, None, None)]
