@@ -153,7 +153,9 @@ def _window_postings(ledger: Ledger, selected: DataFrame):
 
 def _repaired_lines(ledger: Ledger) -> DataFrame:
     """All distinct lines with repaired branches."""
-    lines = selection.posting_columns(ledger.account_lines)
+    # only lines of a till are posted; of others, postings take just the type and branch
+    till_only = {c: F.when(F.col("register_id").isNotNull(), F.col(c)) for c in ("posted_at", "amount")}
+    lines = selection.posting_columns(ledger.account_lines).withColumns(till_only)
     return repair.repair_branches(lines, ledger.staff_members, ledger.account_offsets).drop("manager_id")
 
 
@@ -163,7 +165,7 @@ def _whole_history_postings(ledger: Ledger, selected: DataFrame):
     The whole ledger is needed anyway, so it is de-duplicated, repaired and
     assigned to sessions once, written, and read by every later step.
     """
-    assigned = sessions.assign_cashup_session(_repaired_lines(ledger), ledger.cashups)
+    assigned = sessions.assign_cashup_session(_repaired_lines(ledger), ledger.cashups, dated=ledger.account_lines)
     prepared = materialize(assigned.drop("cashup_closed_at"), "journal-lines")
     session = prepared.where(F.col("cashup_id").isNotNull()).join(selected.select("cashup_id"), "cashup_id", "left_semi")
     return session, postings.all_postings(session, ledger.account_offsets, prepared, carry=["cashup_id"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from ledgerfeed.operators.repair import repair_branches
 from ledgerfeed.operators.sessions import assign_cashup_session
 from tests.conftest import ts
 
@@ -100,3 +101,13 @@ def test_lines_take_carried_columns_of_their_cashup(spark):
     )
     assigned = assign_cashup_session(lines, cashups, carry=["note"]).select("line_id", "cashup_id", "note")
     assert sorted(map(tuple, assigned.collect())) == [(1, 7, "early"), (2, None, None), (3, None, None)]
+
+
+def test_branch_repair_shuffles_lines_once_to_drop_copies(spark):
+    line = "line_id bigint, debit_type string, payment_type string, branch string, manager_id bigint"
+    lines = spark.createDataFrame([(1, None, "CASH", "CEN", 5), (1, None, "CASH", "CEN", 5), (2, "FINE", None, None, 5)], line)
+    staff = spark.createDataFrame([(5, "CEN")], "staff_id bigint, branch string")
+    offsets = spark.createDataFrame([(1, 1, 2)], "offset_id bigint, credit_id bigint, debit_id bigint")
+    repaired = repair_branches(lines, staff, offsets)
+    assert sorted(map(tuple, repaired.select("line_id", "branch").collect())) == [(1, "CEN"), (2, "CEN")]
+    assert repaired._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [line_id") == 1
