@@ -54,6 +54,9 @@ def _drop_other_tables(name: str | None) -> None:
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
         if trim is not None:
             trim(0)
+    if name in _kept_table:
+        # each task has its own copy of the name: a long one would be compared letter by letter at every look-up
+        _kept_table[name] = _kept_table.pop(name)
 
 
 def text_blocks(

@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -27,11 +28,30 @@ from ledgerfeed.llm.texts import Block, read_documents, with_text_results, worke
 
 TOKENIZER = "word_bpe_49k.json"
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+#: White space for ``str.split``, but not for the tokenizer.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: What the normalizer may change by more than lower case: combining marks and all after them, and the dotted capital I.
+_COMPOSED = re.compile("[\u0130\u0300-\U0010ffff]")
 #: Encoded words that a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 _NEVER = 1 << 60
 
 
+class _Remembered(dict):
+    """What ``make`` gives for a key, made when it is first asked for.  Too many are forgotten, and made again."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordCodec:
     """Encodes and decodes with a byte-pair vocabulary that marks word ends, as its own library does."""
 
@@ -44,6 +64,7 @@ class WordCodec:
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.numbers = self.ids | self.special
         self.names = {i: t for t, i in self.numbers.items()}
+        self.codes = {t: i.to_bytes(4, "little") for t, i in self.numbers.items()}
         self.normalize = Tokenizer.from_str(definition).normalizer.normalize_str
         self.pattern = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.bytes = _byte_letters()
@@ -58,8 +79,8 @@ class WordCodec:
                 closing = size < len(token)
                 self.automaton.add_word(token[:size] + " " * closing, (token, size, closing))
         self.automaton.make_automaton()
-        self.words: dict[str, str] = {}
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.words = _Remembered(self._encode_word)
+        self.pieces = _Remembered(self._encode_piece)
 
     def _border(self, token: str, side: int) -> list[tuple[str, int]]:
         """The tokens that stand at an end of ``token`` while it is put together, each with the merge that ends it."""
@@ -90,11 +111,10 @@ class WordCodec:
             self.pairs[pair] = self._undisturbed(left, right, _NEVER)
         return self.pairs[pair]
 
-    def encode_word(self, word: str) -> str:
-        """Tokens of one word, with blanks between, in the vocabulary's letters for bytes."""
-        found = self.words.get(word)
-        if found is not None:
-            return found
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of one word."""
+        if not (word.isascii() and word.isalpha()):
+            word = "".join(map(self.bytes.__getitem__, word.encode()))
         n, pairs = len(word), self.pairs
         last: list[str | None] = [None] * (n + 1)
         # a blank marks the word's end, and tokens that close a word end in it
@@ -112,37 +132,30 @@ class WordCodec:
                     last[end] = token
         tokens = []
         while n:
-            tokens.append(last[n])
+            tokens.append(self.codes[last[n]])
             n -= self.sizes[last[n]]
-        found = " ".join(tokens[::-1])
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        self.words[word] = found
-        return found
-
-    def _normalized(self, text: str) -> str:
-        # below the combining marks, lower case is all that the normalizer changes
-        return text.lower() if max(text) < "\u0300" and "\u0130" not in text else self.normalize(text)
-
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Ids as little-endian 32-bit integers, and the tokens, of a text without white space."""
-        found = self.known.get(text)
-        if found is None:
-            tokens: list[str] = []
-            # special tokens stand for themselves wherever they are
-            for part in self.specials.split(text):
-                if part in self.special:
-                    tokens.append(part)
-                elif part:
-                    part = self._normalized(part)
-                    for word in [part] if part.isalpha() else self.pattern.findall(part):
-                        tokens.append(self.encode_word("".join(map(self.bytes.__getitem__, word.encode()))))
-            joined = " ".join(tokens)
-            found = np.array([self.numbers[t] for t in joined.split(" ") if t], "<u4").tobytes(), joined
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[text] = found
-        return found
+        return b"".join(tokens[::-1])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """Ids of a text without white space and special tokens."""
+        piece = self.normalize(piece) if _COMPOSED.search(piece) else piece.lower()
+        if piece.isalpha():
+            return self.words[piece]
+        return b"".join(map(self.words.__getitem__, self.pattern.findall(piece)))
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text as little-endian 32-bit integers."""
+        found: list[bytes] = []
+        # special tokens stand for themselves wherever they are
+        for part in self.specials.split(text):
+            if part in self.special:
+                found.append(self.codes[part])
+                continue
+            if not _COMPOSED.search(part):
+                part = part.lower()
+            pieces = filter(None, _SPACE.split(part)) if _SEPARATORS.search(part) else part.split()
+            found.extend(map(self.pieces.__getitem__, pieces))
+        return b"".join(found)
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.names.__getitem__, ids))
@@ -165,8 +178,7 @@ def _encoded(definition: str, results):
         encode = codec(definition).encode
         made: dict = {}
         for text in block.texts():
-            pieces = [encode(x) for x in _SPACE.split(text) if x]
-            for name, value in results(b"".join(p[0] for p in pieces), pieces).items():
+            for name, value in results(encode(text)).items():
                 made.setdefault(name, []).append(value)
         return made
 
@@ -181,7 +193,7 @@ def read_definition(folder: str | None = None, name: str = TOKENIZER) -> str:
 
 def encode_documents(docs: DataFrame, definition: str, keep: list[str]) -> DataFrame:
     """The ``keep`` columns and the token ids of each whole text; missing and empty texts have none."""
-    results = lambda ids, pieces: {"ids": np.frombuffer(ids, "<u4").astype(np.int32)}
+    results = lambda ids: {"ids": np.frombuffer(ids, "<u4").astype(np.int32)}
     return with_text_results(docs, _encoded(definition, results), "ids array<int>", keep, definition)
 
 
@@ -192,7 +204,8 @@ def decode_documents(encoded: DataFrame, definition: str, keep: list[str]) -> Da
 
     def run(batches):
         for batch in batches:
-            texts = [codec(definition).decode(x or []) for x in batch.column(batch.num_columns - 1).to_pylist()]
+            decode = codec(definition).decode
+            texts = [decode(x or []) for x in batch.column(batch.num_columns - 1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], result.fieldNames())
 
     return chosen.mapInArrow(run, result)
@@ -212,7 +225,7 @@ def token_digests(spark: SparkSession, location: str, folder: str | None = None)
     definition = read_definition(folder)
     return with_text_results(
         read_documents(spark, location),
-        _encoded(definition, lambda ids, pieces: _digests(definition, ids)),
+        _encoded(definition, lambda ids: _digests(definition, ids)),
         "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
         ["doc_id"],
         definition,

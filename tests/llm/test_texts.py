@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerfeed.llm import archives, decontamination, fingerprints, language, licences, near_duplicates, quality, repeats, tokens, toxicity
+from ledgerfeed.llm import archives, decontamination, fingerprints, language, licences, near_duplicates, quality, repeats, texts, tokens, toxicity
 from ledgerfeed.llm.texts import text_blocks
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
@@ -154,6 +154,36 @@ def test_tokens_equal_the_library_and_decode(docs, rows):
     assert {r["doc_id"]: r["text"] for r in decoded} == {i: reference.decode(x, skip_special_tokens=False) for i, x in expected.items()}
 
 
+def test_words_known_in_any_case_are_only_looked_up():
+    codec = tokens.WordCodec(tokens.read_definition())
+    made, encode_piece = [], codec.pieces.make
+    codec.pieces.make = lambda piece: made.append(piece) or encode_piece(piece)
+    assert codec.encode("The river, THE RIVER,") == codec.encode("the River, the river,")
+    assert made == ["the", "river,"]
+
+
+def test_table_is_found_by_the_name_that_the_task_brings(monkeypatch):
+    monkeypatch.setattr(texts, "_kept_table", {})
+    first, second = ("".join(["long ", "name"]) for _ in range(2))
+    table = texts.worker_table(first, object)
+    list(texts.text_blocks(pa.array(["a text"]), table=second))
+    assert texts.worker_table(second, object) is table
+    assert next(iter(texts._kept_table)) is second
+
+
+def test_odd_characters_are_encoded_as_the_library_does(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 3)
+    definition = tokens.read_definition()
+    reference, codec = Tokenizer.from_str(definition), tokens.WordCodec(definition)
+    # made-up texts: separators, special tokens, letters with several lower-case forms, combining marks
+    for text in [
+        "!\x1c! One\x1fTwo\x85three\xa0four", "end<|endoftext|>OF <|STARTOFTEXT|> text", "\u0130stanbul ISTANBUL",
+        "\u03a3\u03a3 \u039f\u03a3 ABC", "Cafe\u0301 caf\u00c9 \u2014 It's", " \n", "",
+    ]:
+        ids = reference.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == ids
+
+
 def test_digest_of_decoded_text_is_made_from_the_ids():
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER))
     ids = reference.encode(prose(1, 20), add_special_tokens=False).ids[::-1]
